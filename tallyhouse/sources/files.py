@@ -1,0 +1,53 @@
+"""File operations through Spark's Hadoop client, so any path that Spark can read will do."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, such as file:/data/warehouse."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
+    system, target = _resolve(spark, folder)
+    if not system.exists(target):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if the path is taken."""
+    system, target = _resolve(spark, path)
+    system.create(target, False).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder under a new name, and have that folder removed when Spark shuts down."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
