@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.plans.reports import trading_history
-from tallyhouse.plans.star import Star, dated_sales, with_customer
+from tallyhouse.plans.star import Star
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
@@ -24,10 +24,8 @@ def customers_and_orders(star: Star) -> DataFrame:
     The fact is sketched once, by month. Longer periods merge these sketches, so only sketches
     are shuffled and a customer of several months still counts once.
     """
-    months = (
-        dated_sales(star, "customer_key", "order_number")
-        .groupBy(month_of("order_date").alias("month"))
-        .agg(F.count("*").alias("lines"), _sketch("customer_key"), _sketch("order_number"))
+    months = star.dated_sales.groupBy(month_of("order_date").alias("month")).agg(
+        F.count("*").alias("lines"), _sketch("customer_key"), _sketch("order_number")
     )
     periods = "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL)"
     return (
@@ -43,11 +41,11 @@ def customers_and_orders(star: Star) -> DataFrame:
 
 def spend_quantiles(star: Star, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """What a country's known customers have spent at each percentile."""
-    history = trading_history(dated_sales(star, "customer_key", "sales_amount"), "customer_key")
+    history = trading_history(star.dated_sales, "customer_key")
     spenders = history.dropna(subset=["customer_key", "total_sales"])
     shares = [percentile / 100 for percentile in percentiles]
     countries = (
-        with_customer(spenders, star, "country")
+        star.with_customer(spenders, "country")
         .groupBy("country")
         .agg(
             F.count("*").alias("customers"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
-from tallyhouse.plans.star import Star, with_customer
+from tallyhouse.plans.star import Star
 
 # The measures of the KPI report, with the labels that it shows them under.
 KPI_LABELS = {
@@ -24,9 +24,9 @@ KPI_LABELS = {
 }
 
 
-def product_hierarchy(star: Star) -> DataFrame:
+def product_hierarchy(products: DataFrame) -> DataFrame:
     """Every combination of category, subcategory and product name on offer."""
-    return star.products("category", "subcategory", "product_name").distinct()
+    return products.select("category", "subcategory", "product_name").distinct()
 
 
 def order_date_range(lines: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def order_date_range(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_age_range(star: Star, today: date) -> DataFrame:
+def customer_age_range(customers: DataFrame, today: date) -> DataFrame:
     """Birthdate and age, in calendar years, of the oldest and the youngest customer."""
     oldest, youngest = F.min("birthdate"), F.max("birthdate")
-    return star.customers("birthdate").agg(
+    return customers.agg(
         oldest.alias("oldest_birthdate"),
         years_apart(oldest, F.lit(today)).alias("oldest_age"),
         youngest.alias("youngest_birthdate"),
@@ -53,8 +53,7 @@ def customer_age_range(star: Star, today: date) -> DataFrame:
 
 def exact_measures(star: Star) -> DataFrame:
     """The big numbers in one row, from one pass over the fact; the mean price is a decimal."""
-    sales = star.sales("order_number", "customer_key", "sales_amount", "quantity", "price")
-    of_sales = sales.agg(
+    of_sales = star.sales.agg(
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         exact_ratio(F.sum("price"), F.count("price")).alias("avg_price"),
@@ -64,8 +63,8 @@ def exact_measures(star: Star) -> DataFrame:
     )
     return of_sales.select(
         *of_sales.columns[:-1],
-        _key_count(star.products("product_key")).alias("total_products"),
-        _key_count(star.customers("customer_key")).alias("total_customers"),
+        _key_count(star.products.select("product_key")).alias("total_products"),
+        _key_count(star.customers.select("customer_key")).alias("total_customers"),
         "total_ordering_customers",
     )
 
@@ -81,18 +80,16 @@ def kpi_report(exact: DataFrame) -> DataFrame:
     return exact.unpivot([], labelled, "measure_name", "measure_value")
 
 
-def customers_by(star: Star, attribute: str) -> DataFrame:
+def customers_by(customers: DataFrame, attribute: str) -> DataFrame:
     """The number of customer rows for each value of an attribute."""
-    return star.customers(attribute).groupBy(attribute).agg(F.count("*").alias("total_customers"))
+    return customers.groupBy(attribute).agg(F.count("*").alias("total_customers"))
 
 
-def products_by_category(star: Star) -> DataFrame:
+def products_by_category(products: DataFrame) -> DataFrame:
     """The number of products in each category, and their mean cost."""
     mean_cost = two_decimals(exact_ratio(F.sum("cost"), F.count("cost")))
-    return (
-        star.products("category", "cost")
-        .groupBy("category")
-        .agg(F.count("*").alias("total_products"), mean_cost.alias("avg_cost"))
+    return products.groupBy("category").agg(
+        F.count("*").alias("total_products"), mean_cost.alias("avg_cost")
     )
 
 
@@ -103,15 +100,15 @@ def revenue_by_category(product_revenue: DataFrame) -> DataFrame:
 
 def revenue_by_customer(customer_revenue: DataFrame, star: Star) -> DataFrame:
     """Revenue per customer with their name; namesakes stay apart."""
-    named = with_customer(customer_revenue, star, "first_name", "last_name")
+    named = star.with_customer(customer_revenue, "first_name", "last_name")
     return named.select("customer_key", full_name().alias("full_name"), "total_revenue")
 
 
 def items_by_country(star: Star) -> DataFrame:
     """Units sold, less returns, per customer country."""
     items = F.sum("quantity").alias("quantity")
-    per_customer = star.sales("customer_key", "quantity").groupBy("customer_key").agg(items)
-    per_country = with_customer(per_customer, star, "country").groupBy("country").agg(items)
+    per_customer = star.sales.groupBy("customer_key").agg(items)
+    per_country = star.with_customer(per_customer, "country").groupBy("country").agg(items)
     return per_country.withColumnRenamed("quantity", "total_sold_items")
 
 

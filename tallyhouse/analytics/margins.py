@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.trends import order_year
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import with_value_as_of
 from tallyhouse.plans.star import order_lines
+from tallyhouse.runtime import materialize
 from tallyhouse.sources.folder import Layer
 
 
@@ -28,17 +30,9 @@ def cost_changes(versions: DataFrame) -> DataFrame:
 
 def margin_at_historic_cost(silver: Layer) -> DataFrame:
     """Sales, cost and margin per product number and year, over the lines that have a cost."""
-    daily = (
-        order_lines(silver("crm_sales_details"))
-        .dropna(subset=["order_date", "sales_amount", "quantity"])
-        .groupBy("product_number", "order_date")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("sales_amount").alias("sales"),
-            F.sum("quantity").alias("units"),
-        )
-    )
-    changes = cost_changes(silver("crm_prd_info"))
+    changes = materialize(cost_changes(silver("crm_prd_info")), "cost-changes")
+    lines = order_lines(silver("crm_sales_details"))
+    daily = _per_day(lines.dropna(subset=["order_date", "sales_amount", "quantity"]), changes)
     return (
         with_value_as_of(daily, changes, "product_number", "order_date", "cost")
         .groupBy("product_number", order_year())
@@ -50,3 +44,21 @@ def margin_at_historic_cost(silver: Layer) -> DataFrame:
         )
         .selectExpr("*", "costed_sales - total_cost AS margin")
     )
+
+
+def _per_day(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Totals per product and day, where the days of a year after the last change count as one.
+
+    Those days share their cost and hold most lines, so this shrinks what must be sorted a lot.
+    """
+    last_changes = changes.groupBy("product_number").agg(F.max("order_date").alias("last_change"))
+    day = F.least("order_date", F.greatest("last_change", F.trunc("order_date", "year")))
+    return (
+        lookup(lines, last_changes, "product_number")
+        .groupBy("product_number", day.alias("order_date"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sales_amount").alias("sales"),
+            F.sum("quantity").alias("units"),
+        )
+    )

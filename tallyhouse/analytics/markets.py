@@ -9,16 +9,13 @@ from tallyhouse.analytics.trends import order_year
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.subtotals import subtotals
-from tallyhouse.plans.star import Star, dated_sales
+from tallyhouse.plans.star import Star
 
 
 def sales_cube(star: Star) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with every subtotal."""
-    sales = star.sales(
-        "order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity"
-    )
-    categories = star.products("product_key", "category")
-    placed = lookup(_with_country(sales, star), categories, "product_key", typical_rows=sales)
+    categories = star.products.select("product_key", "category")
+    placed = lookup(_with_country(star.sales, star), categories, "product_key", star.sales)
     return subtotals(
         placed.select("*", order_year()),
         attributes={"year": "order_year", "country": "country", "category": "category"},
@@ -29,9 +26,8 @@ def sales_cube(star: Star) -> DataFrame:
 
 def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
     """The best-selling known products of each country and year, with ties and market shares."""
-    sales = dated_sales(star, "product_key", "customer_key", "sales_amount")
     per_product = (
-        _with_country(sales.dropna(subset=["product_key", "sales_amount"]), star)
+        _with_country(star.dated_sales.dropna(subset=["product_key", "sales_amount"]), star)
         .groupBy("country", order_year(), "product_key")
         .agg(F.sum("sales_amount").alias("total_sales"))
     )
@@ -47,7 +43,7 @@ def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
     return (
         ranked.where(F.col("sales_rank") <= ranks)
         .join(markets, F.expr("country <=> market_country AND order_year <=> market_year"))
-        .join(star.products("product_key", "product_name"), "product_key")
+        .join(star.products.select("product_key", "product_name"), "product_key")
         .select(
             "country",
             "order_year",
@@ -61,4 +57,4 @@ def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
 
 
 def _with_country(sales: DataFrame, star: Star) -> DataFrame:
-    return lookup(sales, star.customers("customer_key", "country"), "customer_key")
+    return lookup(sales, star.customers.select("customer_key", "country"), "customer_key")

@@ -14,13 +14,15 @@ from tallyhouse.analytics import (
     totals,
     trends,
 )
-from tallyhouse.plans.queries import reporting_date, silver_of, star_of
-from tallyhouse.plans.star import order_lines
+from tallyhouse.plans.queries import KEYS, reporting_date, silver_of, star_of
+from tallyhouse.plans.star import customer_rows, order_lines, product_rows
+
+_NAMED_CUSTOMERS = ("customer_key", "first_name", "last_name")
 
 
 def eda_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories, subcategories and names of current products."""
-    return exploration.product_hierarchy(star_of(spark, data_dir))
+    return exploration.product_hierarchy(product_rows(silver_of(spark, data_dir)))
 
 
 def eda_order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,118 +33,120 @@ def eda_order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_customer_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and the youngest customer's birthdate and age."""
-    return exploration.customer_age_range(star_of(spark, data_dir), reporting_date(spark))
+    customers = customer_rows(silver_of(spark, data_dir))
+    return exploration.customer_age_range(customers, reporting_date(spark))
 
 
 def eda_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, mean price, lines, orders, products and customers in one row."""
-    return exploration.measures(exploration.exact_measures(star_of(spark, data_dir)))
+    return exploration.measures(exploration.exact_measures(star_of(spark, data_dir, *KEYS)))
 
 
 def eda_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven key measures as name and value rows."""
-    return exploration.kpi_report(exploration.exact_measures(star_of(spark, data_dir)))
+    return exploration.kpi_report(exploration.exact_measures(star_of(spark, data_dir, *KEYS)))
 
 
 def eda_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per country."""
-    return exploration.customers_by(star_of(spark, data_dir), "country")
+    return exploration.customers_by(customer_rows(silver_of(spark, data_dir)), "country")
 
 
 def eda_customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per gender."""
-    return exploration.customers_by(star_of(spark, data_dir), "gender")
+    return exploration.customers_by(customer_rows(silver_of(spark, data_dir)), "gender")
 
 
 def eda_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and their mean cost per category."""
-    return exploration.products_by_category(star_of(spark, data_dir))
+    return exploration.products_by_category(product_rows(silver_of(spark, data_dir)))
 
 
 def eda_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category."""
-    return exploration.revenue_by_category(totals.product_revenue(star_of(spark, data_dir)))
+    return exploration.revenue_by_category(_product_revenue(spark, data_dir))
 
 
 def eda_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return exploration.revenue_by_customer(totals.customer_revenue(star), star)
 
 
 def eda_items_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per customer country."""
-    return exploration.items_by_country(star_of(spark, data_dir))
+    return exploration.items_by_country(star_of(spark, data_dir, "customer_key", "country"))
 
 
 def rank_best_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the five product names with the highest revenue."""
-    return rankings.best_products(totals.product_revenue(star_of(spark, data_dir)))
+    return rankings.best_products(_product_revenue(spark, data_dir))
 
 
 def rank_best_products_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names on revenue ranks one to five, unmatched sales included."""
-    return rankings.best_products_with_ties(totals.product_revenue(star_of(spark, data_dir)))
+    return rankings.best_products_with_ties(_product_revenue(spark, data_dir))
 
 
 def rank_best_matched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known products on revenue ranks one to five."""
-    return rankings.best_known_products(totals.product_revenue(star_of(spark, data_dir)))
+    return rankings.best_known_products(_product_revenue(spark, data_dir))
 
 
 def rank_worst_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the five sold product names with the lowest revenue."""
-    return rankings.worst_products(totals.product_revenue(star_of(spark, data_dir)))
+    return rankings.worst_products(_product_revenue(spark, data_dir))
 
 
 def rank_worst_matched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known products on the five lowest revenue ranks."""
-    return rankings.worst_known_products(totals.product_revenue(star_of(spark, data_dir)))
+    return rankings.worst_known_products(_product_revenue(spark, data_dir))
 
 
 def rank_best_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the ten customers with the highest revenue."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return rankings.best_customers(totals.customer_revenue(star), star)
 
 
 def rank_best_customer_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known customers on the ten highest revenue levels."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return rankings.best_customer_levels(totals.customer_revenue(star), star)
 
 
 def rank_bottom3_customers_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the three ordering customers with the fewest orders."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return rankings.customers_with_fewest_orders(totals.customer_orders(star), star)
 
 
 def rank_lowest3_order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers on the three lowest order counts."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return rankings.lowest_order_levels(totals.customer_orders(star), star)
 
 
 def rank_order_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of orders."""
-    return rankings.order_count_histogram(totals.customer_orders(star_of(spark, data_dir)))
+    star = star_of(spark, data_dir, "customer_key")
+    return rankings.order_count_histogram(totals.customer_orders(star))
 
 
 def rank_functions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty customers with the most orders, under three ways of ranking ties."""
-    star = star_of(spark, data_dir)
+    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
     return rankings.rank_functions_compared(totals.customer_orders(star), star)
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct customers and units per month."""
-    return trends.monthly_trend(star_of(spark, data_dir))
+    return trends.monthly_trend(star_of(spark, data_dir, "customer_key"))
 
 
 def trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct customers and units per year."""
-    return trends.yearly_trend(star_of(spark, data_dir))
+    return trends.yearly_trend(star_of(spark, data_dir, "customer_key"))
 
 
 def trend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,32 +166,33 @@ def cumulative_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly product sales against the product's mean and its previous year."""
-    return trends.yearly_performance(star_of(spark, data_dir))
+    return trends.yearly_performance(star_of(spark, data_dir, "product_key", "product_name"))
 
 
 def segment_products_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per cost range."""
-    return segments.products_by_cost(star_of(spark, data_dir))
+    return segments.products_by_cost(product_rows(silver_of(spark, data_dir)))
 
 
 def segment_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of VIP, regular and new customers."""
-    return segments.customers_by_spend(star_of(spark, data_dir))
+    return segments.customers_by_spend(star_of(spark, data_dir, "customer_key"))
 
 
 def part_to_whole_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of all sales."""
-    return segments.category_shares(totals.product_revenue(star_of(spark, data_dir)))
+    return segments.category_shares(_product_revenue(spark, data_dir))
 
 
 def sales_by_year_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with all subtotals."""
-    return markets.sales_cube(star_of(spark, data_dir))
+    return markets.sales_cube(star_of(spark, data_dir, *KEYS, "country", "category"))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products per country and year, with their market shares."""
-    return markets.top_products_per_market(star_of(spark, data_dir))
+    star = star_of(spark, data_dir, *KEYS, "country", "product_name")
+    return markets.top_products_per_market(star)
 
 
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +202,14 @@ def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customers_and_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and orders per month, per year and overall."""
-    return estimates.customers_and_orders(star_of(spark, data_dir))
+    return estimates.customers_and_orders(star_of(spark, data_dir, "customer_key"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of customer spending per country."""
-    return estimates.spend_quantiles(star_of(spark, data_dir))
+    return estimates.spend_quantiles(star_of(spark, data_dir, "customer_key", "country"))
+
+
+def _product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = star_of(spark, data_dir, "product_key", "product_name", "category")
+    return totals.product_revenue(star)

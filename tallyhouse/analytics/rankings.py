@@ -105,5 +105,5 @@ def _known(per_customer: DataFrame) -> DataFrame:
 
 
 def _named(ranked: DataFrame, star: Star) -> DataFrame:
-    names = star.customers("customer_key", "first_name", "last_name")
-    return names.select("customer_key", full_name().alias("full_name")).join(ranked, "customer_key")
+    names = star.customers.select("customer_key", full_name().alias("full_name"))
+    return names.join(ranked, "customer_key")

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.exploration import revenue_by_category
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.plans.reports import VIP_SPENDING, customer_segment, trading_history
-from tallyhouse.plans.star import Star, dated_sales
+from tallyhouse.plans.star import Star
 
 # Cost ranges as (highest cost, label), and the label for what lies beyond them.
 COST_RANGES = ((99, "Below 100"), (500, "100-500"), (1000, "501-1000"))
 TOP_COST_RANGE = "Above 1000"
 
 
-def products_by_cost(star: Star) -> DataFrame:
+def products_by_cost(products: DataFrame) -> DataFrame:
     """The number of products in each cost range."""
     cost_range = band(F.col("cost"), COST_RANGES, TOP_COST_RANGE).alias("cost_range")
-    return star.products("cost").groupBy(cost_range).agg(F.count("*").alias("total_products"))
+    return products.groupBy(cost_range).agg(F.count("*").alias("total_products"))
 
 
 def customers_by_spend(star: Star, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """The number of known customers in each segment of the customer report."""
-    history = trading_history(dated_sales(star, "customer_key", "sales_amount"), "customer_key")
+    history = trading_history(star.dated_sales, "customer_key")
     return history.groupBy(customer_segment(vip_spending).alias("customer_segment")).agg(
         F.count("customer_key").alias("total_customers")
     )

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import exact_ratio
-from tallyhouse.plans.star import Star, dated_sales, with_product
+from tallyhouse.plans.star import Star
 
 
 def product_revenue(star: Star) -> DataFrame:
     """`total_revenue`, name and category per sold `product_key`; null is the unknown products."""
-    return with_product(_revenue(star, "product_key"), star, "product_name", "category")
+    return star.with_product(_revenue(star, "product_key"), "product_name", "category")
 
 
 def customer_revenue(star: Star) -> DataFrame:
@@ -27,21 +27,17 @@ def customer_revenue(star: Star) -> DataFrame:
 def customer_orders(star: Star) -> DataFrame:
     """`total_orders` per `customer_key` of the fact; null is the unknown customers."""
     orders = F.count_distinct("order_number").alias("total_orders")
-    return star.sales("customer_key", "order_number").groupBy("customer_key").agg(orders)
+    return star.sales.groupBy("customer_key").agg(orders)
 
 
 def monthly_sales(star: Star) -> DataFrame:
     """`monthly_sales` and `mean_price` per `order_month` that has sales."""
-    return (
-        dated_sales(star, "sales_amount", "price")
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(
-            F.sum("sales_amount").alias("monthly_sales"),
-            exact_ratio(F.sum("price"), F.count("price")).alias("mean_price"),
-        )
+    return star.dated_sales.groupBy(month_of("order_date").alias("order_month")).agg(
+        F.sum("sales_amount").alias("monthly_sales"),
+        exact_ratio(F.sum("price"), F.count("price")).alias("mean_price"),
     )
 
 
 def _revenue(star: Star, key: str) -> DataFrame:
     revenue = F.sum("sales_amount").alias("total_revenue")
-    return star.sales(key, "sales_amount").groupBy(key).agg(revenue)
+    return star.sales.groupBy(key).agg(revenue)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import exact_ratio, percent, two_decimals
-from tallyhouse.plans.star import Star, dated_sales, with_product
+from tallyhouse.plans.star import Star
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -64,12 +64,12 @@ def year_to_date(monthly_sales: DataFrame) -> DataFrame:
 def yearly_performance(star: Star) -> DataFrame:
     """Each product name's yearly sales against its own mean and its last year with sales."""
     per_key = (
-        dated_sales(star, "product_key", "sales_amount")
+        star.dated_sales
         .groupBy(order_year(), "product_key")
         .agg(F.sum("sales_amount").alias("sales"))
     )
     per_name = (
-        with_product(per_key, star, "product_name")
+        star.with_product(per_key, "product_name")
         .groupBy("order_year", "product_name")
         .agg(F.sum("sales").alias("current_sales"))
     )
@@ -100,14 +100,10 @@ def order_year() -> Column:
 
 
 def _trend(star: Star, period: Column) -> DataFrame:
-    return (
-        dated_sales(star, "customer_key", "sales_amount", "quantity")
-        .groupBy(period)
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity"),
-        )
+    return star.dated_sales.groupBy(period).agg(
+        F.sum("sales_amount").alias("total_sales"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.sum("quantity").alias("total_quantity"),
     )
 
 

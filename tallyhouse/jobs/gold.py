@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.steps import LoadLog, load_in_order
 from tallyhouse.plans.reports import customer_report, product_report
-from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Star, StoredStar, link_sales, order_lines
+from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Star, link_sales, order_lines
 from tallyhouse.sources.folder import Layer
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,18 +32,17 @@ def publish_gold(warehouse: Warehouse, today: date) -> LoadLog:
     return load_in_order(warehouse, "gold", ["*"], write)
 
 
-def write_dimensions(load: Load, silver: Layer) -> dict[str, DataFrame]:
-    """Put both dimensions into a gold load, and return them as stored."""
-    return load.write_all({kind.table: partial(kind.build, silver) for kind in (CUSTOMERS, PRODUCTS)})
+def write_dimensions(load: Load, silver: Layer) -> list[DataFrame]:
+    """Put the customer and the product dimension into a gold load, and return them as stored."""
+    builds = {kind.table: partial(kind.build, silver) for kind in (CUSTOMERS, PRODUCTS)}
+    return list(load.write_all(builds).values())
 
 
 def write_star(load: Load, silver: Layer) -> Star:
     """Put both dimensions and the fact into a gold load, and return them as stored."""
-    stored = write_dimensions(load, silver)
-    lines = order_lines(silver("crm_sales_details"))
-    sales = link_sales(lines, stored[CUSTOMERS.table], stored[PRODUCTS.table])
-    stored["fact_sales"] = load.write("fact_sales", sales)
-    return StoredStar(stored.get)
+    customers, products = write_dimensions(load, silver)
+    sales = link_sales(order_lines(silver("crm_sales_details")), customers, products)
+    return Star(customers, products, load.write("fact_sales", sales))
 
 
 def write_reports(load: Load, star: Star, today: date) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.plans.star import Star, dated_sales, with_product
+from tallyhouse.plans.star import Star
 
 HISTORY_YEARS = 4
 # Growth tends to level off, so only this part of it is carried forward.
@@ -21,13 +21,12 @@ SEASON_DECAY = 0.6
 
 def forecast_sales(star: Star, year: int, history_years: int = HISTORY_YEARS) -> DataFrame:
     """Forecast, flat baseline and actual sales per month of `year`, for categories sold before."""
-    per_product = (
-        dated_sales(star, "product_key", "sales_amount")
-        .groupBy("product_key", month_of("order_date").alias("order_month"))
-        .agg(F.sum("sales_amount").alias("sales"))
+    month = month_of("order_date").alias("order_month")
+    per_product = star.dated_sales.groupBy("product_key", month).agg(
+        F.sum("sales_amount").alias("sales")
     )
     monthly = (
-        with_product(per_product, star, "category")
+        star.with_product(per_product, "category")
         .groupBy("category", "order_month")
         .agg(F.sum("sales").alias("sales"))
     )

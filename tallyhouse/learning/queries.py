@@ -16,14 +16,16 @@ from tallyhouse.plans.queries import reporting_date, star_of
 
 def learned_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, orders and spending."""
-    return learn_segments(star_of(spark, data_dir), reporting_date(spark))
+    return learn_segments(star_of(spark, data_dir, "customer_key"), reporting_date(spark))
 
 
 def learned_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of ordering again last year, beside whether they did."""
-    return predict_repeat_purchase(star_of(spark, data_dir), reporting_date(spark).year - 1)
+    star = star_of(spark, data_dir, "customer_key")
+    return predict_repeat_purchase(star, reporting_date(spark).year - 1)
 
 
 def learned_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of last year's monthly sales per category, beside what was sold."""
-    return forecast_sales(star_of(spark, data_dir), reporting_date(spark).year - 1)
+    star = star_of(spark, data_dir, "product_key", "category")
+    return forecast_sales(star, reporting_date(spark).year - 1)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.star import Star, dated_sales
+from tallyhouse.plans.star import Star
 from tallyhouse.runtime import materialize
 
 # A customer's standing, in whole numbers that level off where more tells nothing new. That puts
@@ -40,8 +40,7 @@ def predict_repeat_purchase(star: Star, year: int) -> DataFrame:
 def _histories(star: Star, years: list[int]) -> DataFrame:
     """Each customer's orders before each `target_year`, and whether they ordered in it."""
     orders = (
-        dated_sales(star, "customer_key", "order_number")
-        .where("customer_key IS NOT NULL")
+        star.dated_sales.where("customer_key IS NOT NULL")
         .groupBy("customer_key", "order_number")
         .agg(
             *(

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.reports import customer_report
+from tallyhouse.plans.reports import order_history
 from tallyhouse.plans.star import Star
 from tallyhouse.runtime import materialize
 
@@ -24,8 +24,8 @@ FEATURES = (
 
 def learn_segments(star: Star, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each known customer's `segment_id`, from 1 for the segment that spends least."""
-    report = customer_report(star, today).where("customer_key IS NOT NULL")
-    customers = materialize(report.select("customer_key", *MEASURES), "customer-measures")
+    known = order_history(star, "customer_key", today).where("customer_key IS NOT NULL")
+    customers = materialize(known.select("customer_key", *MEASURES), "customer-measures")
     return assign_segments(customers, segments, seed)
 
 

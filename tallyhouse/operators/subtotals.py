@@ -1,7 +1,7 @@
 """Cubes with exact distinct counts.
 
 A plain cube over three attributes with two distinct counts makes 24 copies of every row before
-its shuffle. Here the rows are reduced first and only then copied to the subtotals they count in.
+its shuffle. Here the rows are reduced first, and only then copied to the subtotals they count in.
 """
 
 from __future__ import annotations
@@ -27,20 +27,20 @@ def subtotals(
     subset, or is "all". The other two map a result column to the column that it is taken over.
     """
     columns = list(attributes.values())
-    cell = ["grouped_by", *columns]
-    in_every_subset = _subsets(attributes)
+    cell = F.struct(*columns)
 
     finest = rows.groupBy(*columns).agg(*(F.sum(of).alias(name) for name, of in sums.items()))
-    parts = [finest.selectExpr(in_every_subset, *sums)]
+    parts = [finest.select(F.array(cell).alias("cells"), *sums)]
     for name, counted in distinct_counts.items():
-        # A value is left with one row per finest cell, so even a hot value fits in one task. Its
-        # copies stay in that task, and telling them apart needs no further shuffle.
-        occurrences = rows.select(counted, *columns).dropna(subset=counted).distinct()
-        copies = occurrences.repartition(counted).selectExpr(counted, in_every_subset)
-        parts.append(copies.distinct().groupBy(*cell).agg(F.count("*").alias(name)))
+        # All that matters about a value is which cells it occurs in. That set is merged before the
+        # shuffle and cannot outgrow the cube itself, and most values share theirs with many others.
+        values = rows.dropna(subset=counted).groupBy(counted)
+        cell_sets = values.agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        parts.append(cell_sets.groupBy("cells").agg(F.count("*").alias(name)))
     return (
         union_all(parts)
-        .groupBy(*cell)
+        .selectExpr(_groups_of_cells(attributes), *sums, *distinct_counts)
+        .groupBy("grouped_by", *columns)
         .agg(
             *(F.sum(name).alias(name) for name in sums),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in distinct_counts),
@@ -48,14 +48,15 @@ def subtotals(
     )
 
 
-def _subsets(attributes: Mapping[str, str]) -> str:
-    """A generator of one row per subset, with the attributes outside the subset set to null."""
-    cells = []
+def _groups_of_cells(attributes: Mapping[str, str]) -> str:
+    """A generator of one row for each group, on any level, that holds one of the `cells`."""
+    levels = []
     for size in range(len(attributes) + 1):
         for labels in combinations(attributes, size):
-            fields = [
-                column if label in labels else f"if(false, {column}, NULL) AS {column}"
+            fields = ", ".join(
+                f"if({label in labels}, cell.{column}, NULL) AS {column}"
                 for label, column in attributes.items()
-            ]
-            cells.append(f"struct('{','.join(labels) or 'all'}' AS grouped_by, {', '.join(fields)})")
-    return f"inline(array({', '.join(cells)}))"
+            )
+            group = f"struct('{','.join(labels) or 'all'}' AS grouped_by, {fields})"
+            levels.append(f"array_distinct(transform(cells, cell -> {group}))")
+    return f"inline(concat({', '.join(levels)}))"

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import reports
 from tallyhouse.plans.silver import silver_layer
-from tallyhouse.plans.star import DerivedStar, Star
+from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Star
 from tallyhouse.sources.folder import Layer, bronze_layer
 
 TODAY_SETTING = "spark.tallyhouse.today"
 DEFAULT_TODAY = date(2026, 1, 1)
 
+KEYS = (CUSTOMERS.key, PRODUCTS.key)
+REPORT_COLUMNS = (*KEYS, *reports.CUSTOMER_PROFILE, *reports.PRODUCT_PROFILE)
+
 
 def reporting_date(spark: SparkSession) -> date:
     """The day that named queries take as today. It is a setting, so that results are repeatable."""
@@ -25,14 +28,14 @@ def silver_of(spark: SparkSession, data_dir: str) -> Layer:
     return silver_layer(bronze_layer(spark, data_dir), reporting_date(spark))
 
 
-def star_of(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of a data folder."""
-    return DerivedStar(spark, silver_of(spark, data_dir))
+def star_of(spark: SparkSession, data_dir: str, *columns: str) -> Star:
+    """The star schema of a data folder, with only the named keys and dimension attributes."""
+    return Star.derived(spark, silver_of(spark, data_dir), columns)
 
 
 def reports_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The customer report and the product report of a data folder, from one star schema."""
-    star, today = star_of(spark, data_dir), reporting_date(spark)
+    star, today = star_of(spark, data_dir, *REPORT_COLUMNS), reporting_date(spark)
     return reports.customer_report(star, today), reports.product_report(star, today)
 
 
@@ -68,32 +71,35 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: CRM customers with their ERP data, under a gapless key."""
-    return star_of(spark, data_dir).customers()
+    return CUSTOMERS.build(silver_of(spark, data_dir))
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension: current versions with their category, under a gapless key."""
-    return star_of(spark, data_dir).products()
+    return PRODUCTS.build(silver_of(spark, data_dir))
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: cleaned order lines with their customer and product keys."""
-    return star_of(spark, data_dir).sales()
+    return star_of(spark, data_dir, *KEYS).sales
 
 
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, segment, recency, totals and averages per customer."""
-    return reports.customer_report(star_of(spark, data_dir), reporting_date(spark))
+    star = star_of(spark, data_dir, *KEYS, *reports.CUSTOMER_PROFILE)
+    return reports.customer_report(star, reporting_date(spark))
 
 
 def report_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier, recency, totals and averages per product."""
-    return reports.product_report(star_of(spark, data_dir), reporting_date(spark))
+    star = star_of(spark, data_dir, *KEYS, *reports.PRODUCT_PROFILE)
+    return reports.product_report(star, reporting_date(spark))
 
 
 def report_products_selling_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, mean selling price and performer tier per product."""
-    return reports.selling_price_report(star_of(spark, data_dir))
+    star = star_of(spark, data_dir, "product_key", "product_name", "cost")
+    return reports.selling_price_report(star)
 
 
 def report_top10(spark: SparkSession, data_dir: str) -> DataFrame:

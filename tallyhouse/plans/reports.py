@@ -17,9 +17,12 @@ from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ranking import by_score, first_rows
-from tallyhouse.plans.star import Star, dated_sales, with_customer, with_product
+from tallyhouse.plans.star import Star
 from tallyhouse.runtime import union_all
 
+CUSTOMER_PROFILE = ("customer_number", "first_name", "last_name", "birthdate")
+PRODUCT_PROFILE = ("product_name", "category", "subcategory")
+
 # A customer is established after this many months, and then a VIP above this spending.
 ESTABLISHED_MONTHS = 12
 VIP_SPENDING = 5000
@@ -53,16 +56,28 @@ def trading_history(sales: DataFrame, key: str, *figures: Column) -> DataFrame:
     return history.withColumn("lifespan", months_apart("first_day", "last_day"))
 
 
+def order_history(star: Star, key: str, today: date, *figures: Column) -> DataFrame:
+    """The `trading_history` of a surrogate key with its orders, units and `recency` in months."""
+    history = trading_history(
+        star.dated_sales,
+        key,
+        F.expr("sum(quantity) AS total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"),
+        *figures,
+    )
+    return history.withColumn("recency", months_apart("last_day", F.lit(today)))
+
+
 def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """One row per customer with dated sales; all unknown customers share the row of key null."""
-    history = _full_history(star, "customer_key", today, "product_key", "total_products")
-    profiled = with_customer(
-        history, star, "customer_number", "first_name", "last_name", "birthdate"
-    ).withColumn("age", years_apart("birthdate", F.lit(today)))
-    age = F.col("age")
+    products = F.count_distinct("product_key").alias("total_products")
+    history = order_history(star, "customer_key", today, products)
+    profiled = star.with_customer(history, *CUSTOMER_PROFILE)
+    age = years_apart("birthdate", F.lit(today))
     report = profiled.fillna("", ["first_name", "last_name"]).withColumns(
         {
             "customer_name": full_name(),
+            "age": age,
             "age_group": F.nvl2(age, band(age, AGE_GROUPS, OLDEST_AGE_GROUP), F.lit("Unknown")),
             "customer_segment": customer_segment(vip_spending),
             "last_order_date": F.col("last_day"),
@@ -77,9 +92,9 @@ def product_report(
     star: Star, today: date, tiers: Sequence[tuple[int, str]] = PERFORMANCE_TIERS
 ) -> DataFrame:
     """One row per known product with dated sales."""
-    history = _full_history(star, "product_key", today, "customer_key", "total_customers")
-    known = history.where("product_key IS NOT NULL")
-    report = with_product(known, star, "product_name", "category", "subcategory").withColumns(
+    customers = F.count_distinct("customer_key").alias("total_customers")
+    known = order_history(star, "product_key", today, customers).where("product_key IS NOT NULL")
+    report = star.with_product(known, *PRODUCT_PROFILE).withColumns(
         {
             "product_segment": band(F.col("total_sales"), tiers, TOP_PERFORMANCE_TIER),
             "last_sale_date": F.col("last_day"),
@@ -96,7 +111,7 @@ def selling_price_report(
 ) -> DataFrame:
     """Each sold product's cost beside the mean price that its lines fetched, and its tier."""
     figures = (
-        dated_sales(star, "product_key", "sales_amount", "quantity")
+        star.dated_sales
         .where("product_key IS NOT NULL")
         .groupBy("product_key")
         .agg(
@@ -111,7 +126,7 @@ def selling_price_report(
         .otherwise("Low-Performer")
     )
     return (
-        with_product(figures, star, "product_name", "cost")
+        star.with_product(figures, "product_name", "cost")
         .select("product_key", "product_name", "cost", "total_sales", "avg_selling_price")
         .withColumn("product_segment", tier)
     )
@@ -141,17 +156,6 @@ def report_leaders(customers: DataFrame, products: DataFrame, count: int = 10) -
     )
 
 
-def _full_history(star: Star, key: str, today: date, other_key: str, others: str) -> DataFrame:
-    history = trading_history(
-        dated_sales(star, key, other_key, "order_number", "sales_amount", "quantity"),
-        key,
-        F.expr("sum(quantity) AS total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct(other_key).alias(others),
-    )
-    return history.withColumn("recency", months_apart("last_day", F.lit(today)))
-
-
 def _sales_per_order() -> Column:
     orders = F.col("total_orders")
     return two_decimals(F.when(orders > 0, exact_ratio(F.col("total_sales"), orders)).otherwise(0))

@@ -6,10 +6,8 @@ row for each match, and so has the fact. Nothing is hidden here; the gold checks
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from threading import Lock
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +84,10 @@ def order_lines(clean_sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension is made from silver, and how order lines find their rows in it."""
+    """How a dimension is made from silver, and how order lines find their rows in it.
+
+    `key_order` must tell apart any two rows that are not wholly equal.
+    """
 
     table: str
     key: str
@@ -94,18 +95,29 @@ class Dimension:
     key_order: tuple[str, ...]
     rows: Callable[[Layer], DataFrame]
 
-    def build(self, silver: Layer) -> DataFrame:
-        """The dimension, its rows numbered 1 to n. Equal input gives equal keys."""
+    def build(self, silver: Layer, columns: Collection[str] | None = None) -> DataFrame:
+        """The dimension with its rows numbered 1 to n; equal input gives equal keys.
+
+        With `columns`, attributes that are not among them may be left out. The keys stay the same,
+        because trailing order columns only settle the order of rows that are then alike.
+        """
         attributes = [name for name in schemas.GOLD[self.table].names if name != self.key]
-        rows = self.rows(silver).selectExpr(*attributes)
-        return with_row_numbers(rows, self.key, self.key_order)
+        wanted = {self.business_key, *(attributes if columns is None else columns)}
+        order = list(self.key_order)
+        while order[-1] not in wanted:
+            order.pop()
+        kept = [name for name in attributes if name in wanted or name in order]
+        return with_row_numbers(self.rows(silver).selectExpr(*kept), self.key, order)
+
+    def repeats(self, silver: Layer) -> DataFrame:
+        """The business keys of the few rows that share theirs, and so multiply order lines."""
+        shared = self.rows(silver).groupBy(self.business_key).count().where("count > 1")
+        return materialize(repeat_rows(shared, "count"), "repeats")
 
-    def link(
-        self, lines: DataFrame, dimension: DataFrame, typical_lines: DataFrame | None = None
-    ) -> DataFrame:
-        """Add the surrogate key to order lines: one row per match, null without one."""
-        keys = dimension.selectExpr(self.business_key, self.key)
-        return lookup(lines, keys, self.business_key, typical_lines)
+    def link(self, lines: DataFrame, dimension: DataFrame, typical_lines: DataFrame) -> DataFrame:
+        """Give order lines one row per match, with the surrogate key if `dimension` has one."""
+        keys = [name for name in (self.business_key, self.key) if name in dimension.columns]
+        return lookup(lines, dimension.selectExpr(*keys), self.business_key, typical_lines)
 
 
 CUSTOMERS = Dimension(
@@ -143,114 +155,57 @@ def link_sales(
 ) -> DataFrame:
     """The fact rows of some `order_lines`. For a stream, `typical_lines` show the hot keys."""
     typical = lines if typical_lines is None else typical_lines
-    with_products = PRODUCTS.link(lines, products, typical)
-    return CUSTOMERS.link(with_products, customers, typical).selectExpr(*FACT_COLUMNS)
-
-
-class Star(Protocol):
-    """One state of the star schema. Each method gives the named columns, or else all."""
-
-    def customers(self, *columns: str) -> DataFrame: ...
-
-    def products(self, *columns: str) -> DataFrame: ...
-
-    def sales(self, *columns: str) -> DataFrame: ...
-
-
-class StoredStar:
-    """The star schema as it lies in a gold layer now; later publications do not affect it."""
-
-    def __init__(self, gold: Layer):
-        self._customers = gold(CUSTOMERS.table)
-        self._products = gold(PRODUCTS.table)
-        self._sales = gold("fact_sales")
-
-    def customers(self, *columns: str) -> DataFrame:
-        return _only(self._customers, columns)
-
-    def products(self, *columns: str) -> DataFrame:
-        return _only(self._products, columns)
-
-    def sales(self, *columns: str) -> DataFrame:
-        return _only(self._sales, columns)
-
+    linked = CUSTOMERS.link(PRODUCTS.link(lines, products, typical), customers, typical)
+    return linked.selectExpr(*(name for name in FACT_COLUMNS if name in linked.columns))
 
-class DerivedStar:
-    """The star schema computed from silver when it is read, like a set of views.
 
-    Numbering a dimension is the costly part. It is done once, and only if a key is asked for.
-    """
-
-    def __init__(self, spark: SparkSession, silver: Layer):
-        self._spark = spark
-        self._silver = silver
-        self._customers = _DerivedDimension(CUSTOMERS, silver)
-        self._products = _DerivedDimension(PRODUCTS, silver)
-
-    def customers(self, *columns: str) -> DataFrame:
-        return self._customers.select(columns)
+@dataclass(frozen=True)
+class Star:
+    """One state of the star schema."""
+
+    customers: DataFrame
+    products: DataFrame
+    sales: DataFrame
+
+    @classmethod
+    def stored(cls, gold: Layer) -> Star:
+        """The star schema as it lies in a gold layer now; later publications do not affect it."""
+        return cls(gold(CUSTOMERS.table), gold(PRODUCTS.table), gold("fact_sales"))
+
+    @classmethod
+    def derived(
+        cls, spark: SparkSession, silver: Layer, columns: Collection[str] | None = None
+    ) -> Star:
+        """The star schema straight from silver: the dimensions are built now, the fact when read.
+
+        Numbering the dimensions is the costly part, so `columns` can name the keys and attributes
+        that will be used. A dimension whose key is not among them is not numbered at all: it then
+        shows in the fact only where it multiplies a line.
+        """
 
-    def products(self, *columns: str) -> DataFrame:
-        return self._products.select(columns)
+        def dimension(kind: Dimension) -> DataFrame:
+            keyed = columns is None or kind.key in columns
+            return kind.build(silver, columns) if keyed else kind.repeats(silver)
 
-    def sales(self, *columns: str) -> DataFrame:
         customers, products, lines = in_parallel(
-            self._spark,
+            spark,
             [
-                lambda: self._customers.for_fact(columns),
-                lambda: self._products.for_fact(columns),
-                lambda: order_lines(self._silver("crm_sales_details")),
+                lambda: dimension(CUSTOMERS),
+                lambda: dimension(PRODUCTS),
+                lambda: order_lines(silver("crm_sales_details")),
             ],
         )
-        return _only(link_sales(lines, customers, products), columns)
-
-
-class _DerivedDimension:
-    def __init__(self, dimension: Dimension, silver: Layer):
-        self._dimension = dimension
-        self._silver = silver
-        self._numbered: DataFrame | None = None
-        self._lock = Lock()
-
-    def select(self, columns: tuple[str, ...]) -> DataFrame:
-        numbered = self._numbered_if_needed(columns)
-        return _only(self._dimension.rows(self._silver) if numbered is None else numbered, columns)
-
-    def for_fact(self, columns: tuple[str, ...]) -> DataFrame:
-        """The rows that order lines must be linked to for these columns of the fact.
-
-        Without its key, a dimension shows in the fact only where it multiplies a line. Then its
-        few rows with a repeated business key will do.
-        """
-        numbered = self._numbered_if_needed(columns)
-        if numbered is not None:
-            return numbered
-        dimension = self._dimension
-        repeated = dimension.rows(self._silver).groupBy(dimension.business_key).count()
-        copies = materialize(repeat_rows(repeated.where("count > 1"), "count"), "repeats")
-        return copies.selectExpr("*", f"NULL AS {dimension.key}")
-
-    def _numbered_if_needed(self, columns: tuple[str, ...]) -> DataFrame | None:
-        with self._lock:
-            if self._numbered is None and (not columns or self._dimension.key in columns):
-                self._numbered = self._dimension.build(self._silver)
-            return self._numbered
-
-
-def dated_sales(star: Star, *columns: str) -> DataFrame:
-    """`order_date` and the named columns of the fact rows that have an order date."""
-    return star.sales("order_date", *columns).where("order_date IS NOT NULL")
-
-
-def with_customer(rows: DataFrame, star: Star, *attributes: str) -> DataFrame:
-    """Add customer attributes to rows that are already aggregated to a few per `customer_key`."""
-    return rows.join(star.customers(CUSTOMERS.key, *attributes), CUSTOMERS.key, "left")
-
+        return cls(customers, products, link_sales(lines, customers, products))
 
-def with_product(rows: DataFrame, star: Star, *attributes: str) -> DataFrame:
-    """Add product attributes to rows that are already aggregated to a few per `product_key`."""
-    return rows.join(star.products(PRODUCTS.key, *attributes), PRODUCTS.key, "left")
+    @property
+    def dated_sales(self) -> DataFrame:
+        """The fact rows that have an order date."""
+        return self.sales.where("order_date IS NOT NULL")
 
+    def with_customer(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add customer attributes to rows that are aggregated to a few per `customer_key`."""
+        return rows.join(self.customers.select(CUSTOMERS.key, *attributes), CUSTOMERS.key, "left")
 
-def _only(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return rows.selectExpr(*columns) if columns else rows
+    def with_product(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add product attributes to rows that are aggregated to a few per `product_key`."""
+        return rows.join(self.products.select(PRODUCTS.key, *attributes), PRODUCTS.key, "left")

@@ -17,36 +17,30 @@ CUSTOMER_KEYS = ("customer_key", "customer_id")
 PRODUCT_KEYS = ("product_key", "product_number")
 
 
-def duplicate_keys(star: Star) -> DataFrame:
+def duplicate_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
     """The surrogate and business keys that are on several dimension rows and so multiply sales."""
-    dimensions = (star.customers(*CUSTOMER_KEYS), star.products(*PRODUCT_KEYS))
     return union_all(
         rules.repeated_keys(dimension, key).selectExpr(
             f"'{key}' AS column_name",
             "CAST(key_value AS STRING) AS key_value",
             "row_count AS duplicate_count",
         )
-        for dimension in dimensions
-        for key in dimension.columns
+        for dimension, keys in ((customers, CUSTOMER_KEYS), (products, PRODUCT_KEYS))
+        for key in keys
     )
 
 
 def unmatched_sales(star: Star) -> DataFrame:
     """The fact rows that lead to no customer or to no product."""
-    sales = star.sales()
-    parents = {
-        "customer_key": star.customers("customer_key"),
-        "product_key": star.products("product_key"),
-    }
-    return rules.unmatched_rows(sales, parents)
+    parents = {"customer_key": star.customers, "product_key": star.products}
+    return rules.unmatched_rows(star.sales, parents)
 
 
 def repeated_order_lines(star: Star) -> DataFrame:
     """The orders that list a product more than once; one `distinct_rows` means mere repeats."""
     grain = ["order_number", "product_key"]
     return (
-        star.sales()
-        .dropna(subset=grain)
+        star.sales.dropna(subset=grain)
         .groupBy(*FACT_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*grain)
@@ -70,10 +64,8 @@ def business_rule_counts(star: Star) -> DataFrame:
         "shipped_before_order": F.expr("shipping_date < order_date"),
         "shipped_after_due": F.expr("shipping_date > due_date"),
     }
-    return (
-        star.sales(*dates, *amounts)
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(row_count(), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
+    return star.sales.groupBy(month_of("order_date").alias("order_month")).agg(
+        row_count(), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
 
 

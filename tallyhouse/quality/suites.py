@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analytics.exploration import customers_by
 from tallyhouse.plans.silver import CRM_GENDERS, UNKNOWN
-from tallyhouse.plans.star import Star, dated_sales
+from tallyhouse.plans.star import Star
 from tallyhouse.quality import gold, rules
 from tallyhouse.quality import silver as cleaned
 from tallyhouse.runtime import union_all
@@ -53,9 +53,9 @@ def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame
     load = results.begin("gold_checks")
     found = load.write_all(
         {
-            "duplicate_keys": lambda: gold.duplicate_keys(star),
+            "duplicate_keys": lambda: gold.duplicate_keys(star.customers, star.products),
             "unmatched_sales": lambda: gold.unmatched_sales(star),
-            "customers_by_gender": lambda: customers_by(star, "gender"),
+            "customers_by_gender": lambda: customers_by(star.customers, "gender"),
         }
     )
     duplicates = {
@@ -71,7 +71,7 @@ def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame
                 found["customers_by_gender"],
                 gender_values=f"sum(if(gender IN {genders}, 0, total_customers))",
             ),
-            _figures(star.sales(), fact_grain="count(*)"),
+            _figures(star.sales, fact_grain="count(*)"),
             _figures(
                 found["unmatched_sales"],
                 referential="count(*)",
@@ -97,7 +97,7 @@ def run_report_checks(
         }
     )
     in_fact = _figures(
-        dated_sales(star, "customer_key", "product_key", "sales_amount"),
+        star.dated_sales,
         customer_complete="count(DISTINCT customer_key)",
         product_complete="count(DISTINCT product_key)",
         customer_reconcile="sum(sales_amount)",
