@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 def date_from_number(name: str, earliest: int = 1000_01_01, latest: int = 9999_12_31) -> Column:
     """The day that an integer column names as yyyymmdd; null if unreal or out of bounds.
 
-    Each part is nulled before the calendar sees it. That is several times cheaper than parsing
-    the number as text, where every bad value costs an exception.
+    Each test guards the calendar call after it. That is several times cheaper than parsing the
+    number as text, where every bad value costs an exception.
     """
-    number = _only_between(F.col(name), earliest, latest)
-    year = F.floor(number / 10_000)
-    month = _only_between(F.floor(number / 100) % 100, 1, 12)
-    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.make_date(year, month, _only_between(number % 100, 1, days_in_month))
+    year, month, day = f"{name} div 10000", f"{name} div 100 % 100", f"{name} % 100"
+    return F.expr(
+        f"""CASE WHEN {name} >= {earliest} AND {name} <= {latest}
+            AND {name} % 10000 > 100 AND {name} % 10000 < 1300 AND {day} > 0
+            AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+        THEN make_date({year}, {month}, {day}) END"""
+    )
 
 
 def month_of(day: Column | str) -> Column:
@@ -32,7 +34,3 @@ def years_apart(start: Column | str, end: Column | str) -> Column:
 def months_apart(start: Column | str, end: Column | str) -> Column:
     """How many new months begin between two dates: 31 January to 1 February is one."""
     return years_apart(start, end) * 12 + (F.month(end) - F.month(start))
-
-
-def _only_between(value: Column, low: int, high: Column | int) -> Column:
-    return F.when(value.between(low, high), value)
