@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.plans.reports import trading_history
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS
+from tallyhouse.plans.star import DATED, Star, grouped
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
@@ -24,7 +24,8 @@ def customers_and_orders(star: Star) -> DataFrame:
     The fact is sketched once, by month. Longer periods merge these sketches, so only sketches
     are shuffled and a customer of several months still counts once.
     """
-    months = star.dated_sales.groupBy(month_of("order_date").alias("month")).agg(
+    sales = star.sales("customer_key").where(DATED)
+    months = sales.groupBy(month_of("order_date").alias("month")).agg(
         F.count("*").alias("lines"), _sketch("customer_key"), _sketch("order_number")
     )
     periods = "stack(3, 'month', month, 'year', trunc(month, 'year'), 'all', NULL)"
@@ -41,11 +42,11 @@ def customers_and_orders(star: Star) -> DataFrame:
 
 def spend_quantiles(star: Star, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """What a country's known customers have spent at each percentile."""
-    history = trading_history(star.dated_sales, "customer_key")
-    spenders = history.dropna(subset=["customer_key", "total_sales"])
+    spending = grouped("sum(sales_amount) AS total_sales", where=DATED)
     shares = [percentile / 100 for percentile in percentiles]
     countries = (
-        star.with_customer(spenders, "country")
+        star.per(CUSTOMERS, spending, "country")
+        .where("known AND total_sales IS NOT NULL")
         .groupBy("country")
         .agg(
             F.count("*").alias("customers"),

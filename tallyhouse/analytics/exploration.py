@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import exact_ratio, two_decimals
-from tallyhouse.functions.text import full_name
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
+from tallyhouse.plans.star import Star, grouped
 
 # The measures of the KPI report, with the labels that it shows them under.
 KPI_LABELS = {
@@ -24,15 +24,15 @@ KPI_LABELS = {
 }
 
 
-def product_hierarchy(products: DataFrame) -> DataFrame:
+def product_hierarchy(star: Star) -> DataFrame:
     """Every combination of category, subcategory and product name on offer."""
-    return products.select("category", "subcategory", "product_name").distinct()
+    return star.dimension(PRODUCTS, "category", "subcategory", "product_name").distinct()
 
 
-def order_date_range(lines: DataFrame) -> DataFrame:
-    """The first and last `order_date` of some lines, and the calendar years and months between."""
+def order_date_range(star: Star) -> DataFrame:
+    """The first and last order date, and the calendar years and months between them."""
     first, last = F.min("order_date"), F.max("order_date")
-    return lines.agg(
+    return star.lines().agg(
         first.alias("first_order_date"),
         last.alias("last_order_date"),
         years_apart(first, last).alias("order_range_years"),
@@ -40,10 +40,10 @@ def order_date_range(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_age_range(customers: DataFrame, today: date) -> DataFrame:
+def customer_age_range(star: Star, today: date) -> DataFrame:
     """Birthdate and age, in calendar years, of the oldest and the youngest customer."""
     oldest, youngest = F.min("birthdate"), F.max("birthdate")
-    return customers.agg(
+    return star.dimension(CUSTOMERS, "birthdate").agg(
         oldest.alias("oldest_birthdate"),
         years_apart(oldest, F.lit(today)).alias("oldest_age"),
         youngest.alias("youngest_birthdate"),
@@ -52,19 +52,26 @@ def customer_age_range(customers: DataFrame, today: date) -> DataFrame:
 
 
 def exact_measures(star: Star) -> DataFrame:
-    """The big numbers in one row, from one pass over the fact; the mean price is a decimal."""
-    of_sales = star.sales.agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        exact_ratio(F.sum("price"), F.count("price")).alias("avg_price"),
-        F.count("order_number").alias("total_order_lines"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_ordering_customers"),
+    """The big numbers in one row; the mean price is a decimal."""
+    per_customer = grouped(
+        "sum(sales_amount) AS sales",
+        "sum(quantity) AS units",
+        "sum(price) AS prices",
+        "count(price) AS priced_lines",
+        "count(order_number) AS numbered_lines",
+    )
+    of_sales = star.per(CUSTOMERS, per_customer).agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("units").alias("total_quantity"),
+        exact_ratio(F.sum("prices"), F.sum("priced_lines")).alias("avg_price"),
+        F.zeroifnull(F.sum("numbered_lines")).alias("total_order_lines"),
+        F.count_if("known").alias("total_ordering_customers"),
     )
     return of_sales.select(
         *of_sales.columns[:-1],
-        _key_count(star.products.select("product_key")).alias("total_products"),
-        _key_count(star.customers.select("customer_key")).alias("total_customers"),
+        star.lines().agg(F.count_distinct("order_number")).scalar().alias("total_orders"),
+        _size_of(star, PRODUCTS).alias("total_products"),
+        _size_of(star, CUSTOMERS).alias("total_customers"),
         "total_ordering_customers",
     )
 
@@ -80,17 +87,17 @@ def kpi_report(exact: DataFrame) -> DataFrame:
     return exact.unpivot([], labelled, "measure_name", "measure_value")
 
 
-def customers_by(customers: DataFrame, attribute: str) -> DataFrame:
+def customers_by(star: Star, attribute: str) -> DataFrame:
     """The number of customer rows for each value of an attribute."""
-    return customers.groupBy(attribute).agg(F.count("*").alias("total_customers"))
+    values = star.dimension(CUSTOMERS, attribute).groupBy(attribute)
+    return values.agg(F.count("*").alias("total_customers"))
 
 
-def products_by_category(products: DataFrame) -> DataFrame:
+def products_by_category(star: Star) -> DataFrame:
     """The number of products in each category, and their mean cost."""
+    categories = star.dimension(PRODUCTS, "category", "cost").groupBy("category")
     mean_cost = two_decimals(exact_ratio(F.sum("cost"), F.count("cost")))
-    return products.groupBy("category").agg(
-        F.count("*").alias("total_products"), mean_cost.alias("avg_cost")
-    )
+    return categories.agg(F.count("*").alias("total_products"), mean_cost.alias("avg_cost"))
 
 
 def revenue_by_category(product_revenue: DataFrame) -> DataFrame:
@@ -98,19 +105,12 @@ def revenue_by_category(product_revenue: DataFrame) -> DataFrame:
     return product_revenue.groupBy("category").agg(F.sum("total_revenue").alias("total_revenue"))
 
 
-def revenue_by_customer(customer_revenue: DataFrame, star: Star) -> DataFrame:
-    """Revenue per customer with their name; namesakes stay apart."""
-    named = star.with_customer(customer_revenue, "first_name", "last_name")
-    return named.select("customer_key", full_name().alias("full_name"), "total_revenue")
-
-
 def items_by_country(star: Star) -> DataFrame:
     """Units sold, less returns, per customer country."""
-    items = F.sum("quantity").alias("quantity")
-    per_customer = star.sales.groupBy("customer_key").agg(items)
-    per_country = star.with_customer(per_customer, "country").groupBy("country").agg(items)
-    return per_country.withColumnRenamed("quantity", "total_sold_items")
+    per_customer = star.per(CUSTOMERS, grouped("sum(quantity) AS units"), "country")
+    return per_customer.groupBy("country").agg(F.sum("units").alias("total_sold_items"))
 
 
-def _key_count(keys: DataFrame) -> Column:
-    return keys.agg(F.count_distinct(*keys.columns)).scalar()
+def _size_of(star: Star, kind: Dimension) -> Column:
+    """The number of a dimension's rows, each of which has a key of its own."""
+    return star.dimension(kind, kind.business_key).agg(F.count("*")).scalar()

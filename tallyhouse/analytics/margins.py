@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.trends import order_year
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.versions import with_value_as_of
-from tallyhouse.plans.star import order_lines
+from tallyhouse.plans.fact import order_lines
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.folder import Layer
 
@@ -54,7 +54,7 @@ def _per_day(lines: DataFrame, changes: DataFrame) -> DataFrame:
     last_changes = changes.groupBy("product_number").agg(F.max("order_date").alias("last_change"))
     day = F.least("order_date", F.greatest("last_change", F.trunc("order_date", "year")))
     return (
-        lookup(lines, last_changes, "product_number")
+        lookup(lines, "product_number", last_changes)
         .groupBy("product_number", day.alias("order_date"))
         .agg(
             F.count("*").alias("lines"),

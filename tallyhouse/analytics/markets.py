@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.trends import order_year
 from tallyhouse.functions.numbers import percent
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.subtotals import subtotals
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import PRODUCTS
+from tallyhouse.plans.star import DATED, Star, grouped
 
 
 def sales_cube(star: Star) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with every subtotal."""
-    categories = star.products.select("product_key", "category")
-    placed = lookup(_with_country(star.sales, star), categories, "product_key", star.sales)
     return subtotals(
-        placed.select("*", order_year()),
+        star.sales("customer_key", "country", "category").select("*", order_year()),
         attributes={"year": "order_year", "country": "country", "category": "category"},
         sums={"total_sales": "sales_amount", "total_quantity": "quantity"},
         distinct_counts={"total_orders": "order_number", "total_customers": "customer_key"},
@@ -26,11 +24,13 @@ def sales_cube(star: Star) -> DataFrame:
 
 def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
     """The best-selling known products of each country and year, with ties and market shares."""
-    per_product = (
-        _with_country(star.dated_sales.dropna(subset=["product_key", "sales_amount"]), star)
-        .groupBy("country", order_year(), "product_key")
-        .agg(F.sum("sales_amount").alias("total_sales"))
+    per_market = grouped(
+        "sum(sales_amount) AS total_sales",
+        by=["country", order_year()],
+        where=f"{DATED} AND sales_amount IS NOT NULL",
     )
+    columns = ("country", "product_key", "product_name")
+    per_product = star.per(PRODUCTS, per_market, *columns).where("known")
     # Summed apart from the ranking: a window sum would make Spark send whole markets to one task,
     # whereas a rank limit alone is applied before the shuffle too.
     markets = (
@@ -43,7 +43,6 @@ def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
     return (
         ranked.where(F.col("sales_rank") <= ranks)
         .join(markets, F.expr("country <=> market_country AND order_year <=> market_year"))
-        .join(star.products.select("product_key", "product_name"), "product_key")
         .select(
             "country",
             "order_year",
@@ -54,7 +53,3 @@ def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
             percent(F.col("total_sales"), F.col("market_sales")).alias("pct_of_market"),
         )
     )
-
-
-def _with_country(sales: DataFrame, star: Star) -> DataFrame:
-    return lookup(sales, star.customers.select("customer_key", "country"), "customer_key")

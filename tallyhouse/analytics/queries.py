@@ -14,52 +14,47 @@ from tallyhouse.analytics import (
     totals,
     trends,
 )
-from tallyhouse.plans.queries import KEYS, reporting_date, silver_of, star_of
-from tallyhouse.plans.star import customer_rows, order_lines, product_rows
-
-_NAMED_CUSTOMERS = ("customer_key", "first_name", "last_name")
+from tallyhouse.plans.queries import reporting_date, silver_of, star_of
 
 
 def eda_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories, subcategories and names of current products."""
-    return exploration.product_hierarchy(product_rows(silver_of(spark, data_dir)))
+    return exploration.product_hierarchy(star_of(spark, data_dir))
 
 
 def eda_order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last order date and the span between them."""
-    lines = order_lines(silver_of(spark, data_dir)("crm_sales_details"))
-    return exploration.order_date_range(lines)
+    return exploration.order_date_range(star_of(spark, data_dir))
 
 
 def eda_customer_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and the youngest customer's birthdate and age."""
-    customers = customer_rows(silver_of(spark, data_dir))
-    return exploration.customer_age_range(customers, reporting_date(spark))
+    return exploration.customer_age_range(star_of(spark, data_dir), reporting_date(spark))
 
 
 def eda_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, mean price, lines, orders, products and customers in one row."""
-    return exploration.measures(exploration.exact_measures(star_of(spark, data_dir, *KEYS)))
+    return exploration.measures(exploration.exact_measures(star_of(spark, data_dir)))
 
 
 def eda_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven key measures as name and value rows."""
-    return exploration.kpi_report(exploration.exact_measures(star_of(spark, data_dir, *KEYS)))
+    return exploration.kpi_report(exploration.exact_measures(star_of(spark, data_dir)))
 
 
 def eda_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per country."""
-    return exploration.customers_by(customer_rows(silver_of(spark, data_dir)), "country")
+    return exploration.customers_by(star_of(spark, data_dir), "country")
 
 
 def eda_customers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per gender."""
-    return exploration.customers_by(customer_rows(silver_of(spark, data_dir)), "gender")
+    return exploration.customers_by(star_of(spark, data_dir), "gender")
 
 
 def eda_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and their mean cost per category."""
-    return exploration.products_by_category(product_rows(silver_of(spark, data_dir)))
+    return exploration.products_by_category(star_of(spark, data_dir))
 
 
 def eda_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +64,12 @@ def eda_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per customer."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return exploration.revenue_by_customer(totals.customer_revenue(star), star)
+    return totals.customer_revenue(star_of(spark, data_dir))
 
 
 def eda_items_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per customer country."""
-    return exploration.items_by_country(star_of(spark, data_dir, "customer_key", "country"))
+    return exploration.items_by_country(star_of(spark, data_dir))
 
 
 def rank_best_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,48 +99,42 @@ def rank_worst_matched_products(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rank_best_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the ten customers with the highest revenue."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return rankings.best_customers(totals.customer_revenue(star), star)
+    return rankings.best_customers(totals.customer_revenue(star_of(spark, data_dir)))
 
 
 def rank_best_customer_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All known customers on the ten highest revenue levels."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return rankings.best_customer_levels(totals.customer_revenue(star), star)
+    return rankings.best_customer_levels(totals.customer_revenue(star_of(spark, data_dir)))
 
 
 def rank_bottom3_customers_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the three ordering customers with the fewest orders."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return rankings.customers_with_fewest_orders(totals.customer_orders(star), star)
+    return rankings.customers_with_fewest_orders(totals.customer_orders(star_of(spark, data_dir)))
 
 
 def rank_lowest3_order_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers on the three lowest order counts."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return rankings.lowest_order_levels(totals.customer_orders(star), star)
+    return rankings.lowest_order_levels(totals.customer_orders(star_of(spark, data_dir)))
 
 
 def rank_order_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per number of orders."""
-    star = star_of(spark, data_dir, "customer_key")
-    return rankings.order_count_histogram(totals.customer_orders(star))
+    return rankings.order_count_histogram(totals.orders_per_key(star_of(spark, data_dir)))
 
 
 def rank_functions_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty customers with the most orders, under three ways of ranking ties."""
-    star = star_of(spark, data_dir, *_NAMED_CUSTOMERS)
-    return rankings.rank_functions_compared(totals.customer_orders(star), star)
+    return rankings.rank_functions_compared(totals.customer_orders(star_of(spark, data_dir)))
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct customers and units per month."""
-    return trends.monthly_trend(star_of(spark, data_dir, "customer_key"))
+    return trends.monthly_trend(star_of(spark, data_dir))
 
 
 def trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct customers and units per year."""
-    return trends.yearly_trend(star_of(spark, data_dir, "customer_key"))
+    return trends.yearly_trend(star_of(spark, data_dir))
 
 
 def trend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,17 +154,17 @@ def cumulative_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly product sales against the product's mean and its previous year."""
-    return trends.yearly_performance(star_of(spark, data_dir, "product_key", "product_name"))
+    return trends.yearly_performance(star_of(spark, data_dir))
 
 
 def segment_products_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per cost range."""
-    return segments.products_by_cost(product_rows(silver_of(spark, data_dir)))
+    return segments.products_by_cost(star_of(spark, data_dir))
 
 
 def segment_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of VIP, regular and new customers."""
-    return segments.customers_by_spend(star_of(spark, data_dir, "customer_key"))
+    return segments.customers_by_spend(star_of(spark, data_dir))
 
 
 def part_to_whole_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,13 +174,12 @@ def part_to_whole_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_year_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with all subtotals."""
-    return markets.sales_cube(star_of(spark, data_dir, *KEYS, "country", "category"))
+    return markets.sales_cube(star_of(spark, data_dir))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products per country and year, with their market shares."""
-    star = star_of(spark, data_dir, *KEYS, "country", "product_name")
-    return markets.top_products_per_market(star)
+    return markets.top_products_per_market(star_of(spark, data_dir))
 
 
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +189,13 @@ def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customers_and_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and orders per month, per year and overall."""
-    return estimates.customers_and_orders(star_of(spark, data_dir, "customer_key"))
+    return estimates.customers_and_orders(star_of(spark, data_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of customer spending per country."""
-    return estimates.spend_quantiles(star_of(spark, data_dir, "customer_key", "country"))
+    return estimates.spend_quantiles(star_of(spark, data_dir))
 
 
 def _product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_of(spark, data_dir, "product_key", "product_name", "category")
-    return totals.product_revenue(star)
+    return totals.product_revenue(star_of(spark, data_dir))

@@ -1,7 +1,7 @@
 """The best and worst products and customers, with and without ties.
 
 Inputs are the aggregates of `totals`. Products compete by name, so those that share one merge.
-Customers compete by key, and get their names only once the list is short.
+Customers compete by key, so namesakes stay apart.
 """
 
 from __future__ import annotations
@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.exploration import revenue_by_customer
-from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ranking import by_score, first_rows, leading_ranks
-from tallyhouse.plans.star import Star
 
 
 def best_products(product_revenue: DataFrame, count: int = 5) -> DataFrame:
@@ -42,41 +39,37 @@ def worst_known_products(product_revenue: DataFrame, ranks: int = 5) -> DataFram
     return leading_ranks(names, "total_sales", ranks, "rank", lowest=True).drop("rank")
 
 
-def best_customers(customer_revenue: DataFrame, star: Star, count: int = 10) -> DataFrame:
+def best_customers(customer_revenue: DataFrame, count: int = 10) -> DataFrame:
     """Exactly the `count` customers with the highest revenue; unknown ones compete as key null."""
-    leaders = first_rows(customer_revenue, "total_revenue", "customer_key", count)
-    return revenue_by_customer(leaders, star)
+    return first_rows(customer_revenue, "total_revenue", "customer_key", count)
 
 
-def best_customer_levels(customer_revenue: DataFrame, star: Star, levels: int = 10) -> DataFrame:
+def best_customer_levels(customer_revenue: DataFrame, levels: int = 10) -> DataFrame:
     """All known customers on the `levels` highest amounts of revenue."""
-    sales = _known(customer_revenue).withColumnRenamed("total_revenue", "total_sales")
-    ranked = leading_ranks(sales, "total_sales", levels, "sales_rank", dense=True)
-    return _named(ranked, star).withColumnRenamed("full_name", "customer_name")
+    known = customer_revenue.where("customer_key IS NOT NULL").withColumnsRenamed(
+        {"full_name": "customer_name", "total_revenue": "total_sales"}
+    )
+    return leading_ranks(known, "total_sales", levels, "sales_rank", dense=True)
 
 
-def customers_with_fewest_orders(
-    customer_orders: DataFrame, star: Star, count: int = 3
-) -> DataFrame:
+def customers_with_fewest_orders(customer_orders: DataFrame, count: int = 3) -> DataFrame:
     """Exactly the `count` known, ordering customers with the fewest orders."""
-    orders = _known(customer_orders)
-    return _named(first_rows(orders, "total_orders", "customer_key", count, lowest=True), star)
+    return first_rows(customer_orders, "total_orders", "customer_key", count, lowest=True)
 
 
-def lowest_order_levels(customer_orders: DataFrame, star: Star, levels: int = 3) -> DataFrame:
+def lowest_order_levels(customer_orders: DataFrame, levels: int = 3) -> DataFrame:
     """All known customers on the `levels` lowest order counts, which may be most of them."""
-    ranked = leading_ranks(
-        _known(customer_orders), "total_orders", levels, "order_level", lowest=True, dense=True
+    return leading_ranks(
+        customer_orders, "total_orders", levels, "order_level", lowest=True, dense=True
     )
-    return _named(ranked, star)
 
 
-def order_count_histogram(customer_orders: DataFrame) -> DataFrame:
+def order_count_histogram(orders_per_key: DataFrame) -> DataFrame:
     """How many customers have each number of orders; all unknown customers count as one."""
-    return customer_orders.groupBy("total_orders").agg(F.count("*").alias("customers"))
+    return orders_per_key.groupBy("total_orders").agg(F.count("*").alias("customers"))
 
 
-def rank_functions_compared(customer_orders: DataFrame, star: Star, count: int = 20) -> DataFrame:
+def rank_functions_compared(customer_orders: DataFrame, count: int = 20) -> DataFrame:
     """The `count` known customers with the most orders, under three ways of ranking ties.
 
     A rank depends only on the rows ahead, so ranking the short list gives the overall ranks.
@@ -87,9 +80,8 @@ def rank_functions_compared(customer_orders: DataFrame, star: Star, count: int =
         "rnk": F.rank().over(by_orders),
         "dense_rnk": F.dense_rank().over(by_orders),
     }
-    leaders = first_rows(_known(customer_orders), "total_orders", "customer_key", count)
-    ranked = leaders.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
-    return _named(ranked, star)
+    leaders = first_rows(customer_orders, "total_orders", "customer_key", count)
+    return leaders.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
 
 
 def _by_name(product_revenue: DataFrame, total: str = "total_revenue") -> DataFrame:
@@ -97,13 +89,4 @@ def _by_name(product_revenue: DataFrame, total: str = "total_revenue") -> DataFr
 
 
 def _known_by_name(product_revenue: DataFrame) -> DataFrame:
-    return _by_name(product_revenue.where("product_key IS NOT NULL"), "total_sales")
-
-
-def _known(per_customer: DataFrame) -> DataFrame:
-    return per_customer.where("customer_key IS NOT NULL")
-
-
-def _named(ranked: DataFrame, star: Star) -> DataFrame:
-    names = star.customers.select("customer_key", full_name().alias("full_name"))
-    return names.join(ranked, "customer_key")
+    return _by_name(product_revenue.where("known"), "total_sales")

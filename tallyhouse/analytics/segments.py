@@ -7,25 +7,45 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.exploration import revenue_by_category
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
-from tallyhouse.plans.reports import VIP_SPENDING, customer_segment, trading_history
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.reports import VIP_SPENDING, customer_segment
+from tallyhouse.plans.star import DATED, Star, grouped
 
 # Cost ranges as (highest cost, label), and the label for what lies beyond them.
 COST_RANGES = ((99, "Below 100"), (500, "100-500"), (1000, "501-1000"))
 TOP_COST_RANGE = "Above 1000"
 
 
-def products_by_cost(products: DataFrame) -> DataFrame:
+def products_by_cost(star: Star) -> DataFrame:
     """The number of products in each cost range."""
     cost_range = band(F.col("cost"), COST_RANGES, TOP_COST_RANGE).alias("cost_range")
-    return products.groupBy(cost_range).agg(F.count("*").alias("total_products"))
+    ranges = star.dimension(PRODUCTS, "cost").groupBy(cost_range)
+    return ranges.agg(F.count("*").alias("total_products"))
 
 
 def customers_by_spend(star: Star, vip_spending: int = VIP_SPENDING) -> DataFrame:
-    """The number of known customers in each segment of the customer report."""
-    history = trading_history(star.dated_sales, "customer_key")
-    return history.groupBy(customer_segment(vip_spending).alias("customer_segment")).agg(
-        F.count("customer_key").alias("total_customers")
+    """The number of known customers in each segment of the customer report.
+
+    As in the report, all unknown customers together fall into a segment, where they count as 0.
+    """
+    history = grouped(
+        "sum(sales_amount) AS total_sales",
+        "min(order_date) AS first_day",
+        "max(order_date) AS last_day",
+        where=DATED,
+    )
+    segment = customer_segment(vip_spending)
+    return (
+        star.per(CUSTOMERS, history)
+        .groupBy(F.when(F.col("known"), segment).alias("known_segment"))
+        .agg(
+            F.expr("sum(total_sales) AS total_sales"),
+            F.expr("min(first_day) AS first_day"),
+            F.expr("max(last_day) AS last_day"),
+            F.expr("count_if(known) AS customers"),
+        )
+        .groupBy(F.coalesce("known_segment", segment).alias("customer_segment"))
+        .agg(F.sum("customers").alias("total_customers"))
     )
 
 

@@ -11,33 +11,49 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import exact_ratio
-from tallyhouse.plans.star import Star
+from tallyhouse.functions.text import full_name
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.star import DATED, Star, Summary, grouped
+
+_REVENUE = grouped("sum(sales_amount) AS total_revenue")
+_ORDERS = grouped("count(DISTINCT order_number) AS total_orders")
 
 
 def product_revenue(star: Star) -> DataFrame:
-    """`total_revenue`, name and category per sold `product_key`; null is the unknown products."""
-    return star.with_product(_revenue(star, "product_key"), "product_name", "category")
+    """`total_revenue` of each sold product, with its name, its category and whether it is `known`."""
+    per_product = star.per(PRODUCTS, _REVENUE, "product_name", "category")
+    return per_product.select("known", "product_name", "category", "total_revenue")
 
 
 def customer_revenue(star: Star) -> DataFrame:
-    """`total_revenue` per `customer_key` of the fact; null is the unknown customers."""
-    return _revenue(star, "customer_key")
+    """`full_name` and `total_revenue` per `customer_key`; key null is all unknown customers."""
+    return (
+        _per_named_customer(star, _REVENUE)
+        .groupBy("customer_key", "full_name")
+        .agg(F.sum("total_revenue").alias("total_revenue"))
+    )
 
 
 def customer_orders(star: Star) -> DataFrame:
-    """`total_orders` per `customer_key` of the fact; null is the unknown customers."""
-    orders = F.count_distinct("order_number").alias("total_orders")
-    return star.sales.groupBy("customer_key").agg(orders)
+    """`full_name` and `total_orders` per `customer_key` of the known customers who have sales."""
+    known = _per_named_customer(star, _ORDERS).where("known")
+    return known.select("customer_key", "full_name", "total_orders")
+
+
+def orders_per_key(star: Star) -> DataFrame:
+    """`total_orders` per `customer_key` of the fact; key null is all unknown customers."""
+    return _ORDERS(star.sales("customer_key"), "customer_key")
 
 
 def monthly_sales(star: Star) -> DataFrame:
     """`monthly_sales` and `mean_price` per `order_month` that has sales."""
-    return star.dated_sales.groupBy(month_of("order_date").alias("order_month")).agg(
+    months = star.sales().where(DATED).groupBy(month_of("order_date").alias("order_month"))
+    return months.agg(
         F.sum("sales_amount").alias("monthly_sales"),
         exact_ratio(F.sum("price"), F.count("price")).alias("mean_price"),
     )
 
 
-def _revenue(star: Star, key: str) -> DataFrame:
-    revenue = F.sum("sales_amount").alias("total_revenue")
-    return star.sales.groupBy(key).agg(revenue)
+def _per_named_customer(star: Star, summary: Summary) -> DataFrame:
+    customers = star.per(CUSTOMERS, summary, "customer_key", "first_name", "last_name")
+    return customers.withColumn("full_name", full_name())

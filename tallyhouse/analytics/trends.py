@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import exact_ratio, percent, two_decimals
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.star import DATED, Star, grouped
 
 
 def monthly_trend(star: Star) -> DataFrame:
     """Sales, distinct customers and units per month."""
-    return _trend(star, month_of("order_date").alias("order_month"))
+    return _trend(star, "order_month", month_of("order_date"))
 
 
 def yearly_trend(star: Star) -> DataFrame:
     """Sales, distinct customers and units per year."""
-    return _trend(star, order_year())
+    return _trend(star, "order_year", order_year())
 
 
 def growth(monthly_sales: DataFrame) -> DataFrame:
@@ -63,13 +64,9 @@ def year_to_date(monthly_sales: DataFrame) -> DataFrame:
 
 def yearly_performance(star: Star) -> DataFrame:
     """Each product name's yearly sales against its own mean and its last year with sales."""
-    per_key = (
-        star.dated_sales
-        .groupBy(order_year(), "product_key")
-        .agg(F.sum("sales_amount").alias("sales"))
-    )
+    yearly = grouped("sum(sales_amount) AS sales", by=[order_year()], where=DATED)
     per_name = (
-        star.with_product(per_key, "product_name")
+        star.per(PRODUCTS, yearly, "product_name")
         .groupBy("order_year", "product_name")
         .agg(F.sum("sales").alias("current_sales"))
     )
@@ -99,11 +96,13 @@ def order_year() -> Column:
     return F.expr("CAST(year(order_date) AS BIGINT) AS order_year")
 
 
-def _trend(star: Star, period: Column) -> DataFrame:
-    return star.dated_sales.groupBy(period).agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("quantity").alias("total_quantity"),
+def _trend(star: Star, name: str, period: Column) -> DataFrame:
+    figures = ("sum(sales_amount) AS sales", "sum(quantity) AS units")
+    per_customer = star.per(CUSTOMERS, grouped(*figures, by=[period.alias(name)], where=DATED))
+    return per_customer.groupBy(name).agg(
+        F.sum("sales").alias("total_sales"),
+        F.count_if("known").alias("total_customers"),
+        F.sum("units").alias("total_quantity"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import exploration, rankings, segments, totals, trends
 from tallyhouse.jobs.gold import write_reports
 from tallyhouse.operators.profile import null_cells, row_count, sum_of_any
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.runtime import in_parallel, materialize, union_all
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ _SALES_COLUMNS = ("total_sales", "monthly_sales", "current_sales")
 
 def run_exploration(warehouse: Warehouse, output: str, today: date) -> DataFrame:
     """Store the exploratory results in a `TableStore` at `output`; give their rows and nulls."""
-    star = Star.stored(warehouse.layer("gold"))
+    star = StoredStar(warehouse.layer("gold"))
     measures, products, revenue, orders = _shared(
         warehouse.spark,
         star,
@@ -31,28 +31,27 @@ def run_exploration(warehouse: Warehouse, output: str, today: date) -> DataFrame
         totals.customer_revenue,
         totals.customer_orders,
     )
+    order_counts = totals.orders_per_key(star)
     results = {
-        "eda_product_hierarchy": partial(exploration.product_hierarchy, star.products),
-        "eda_order_date_range": partial(exploration.order_date_range, star.sales),
-        "eda_customer_age_range": partial(exploration.customer_age_range, star.customers, today),
+        "eda_product_hierarchy": partial(exploration.product_hierarchy, star),
+        "eda_order_date_range": partial(exploration.order_date_range, star),
+        "eda_customer_age_range": partial(exploration.customer_age_range, star, today),
         "eda_measures": partial(exploration.measures, measures),
         "eda_kpi_report": partial(exploration.kpi_report, measures),
-        "eda_customers_by_country": partial(exploration.customers_by, star.customers, "country"),
-        "eda_customers_by_gender": partial(exploration.customers_by, star.customers, "gender"),
-        "eda_products_by_category": partial(exploration.products_by_category, star.products),
+        "eda_customers_by_country": partial(exploration.customers_by, star, "country"),
+        "eda_customers_by_gender": partial(exploration.customers_by, star, "gender"),
+        "eda_products_by_category": partial(exploration.products_by_category, star),
         "eda_revenue_by_category": partial(exploration.revenue_by_category, products),
-        "eda_revenue_by_customer": partial(exploration.revenue_by_customer, revenue, star),
+        "eda_revenue_by_customer": lambda: revenue,
         "eda_items_by_country": partial(exploration.items_by_country, star),
         "rank_best_products": partial(rankings.best_products, products),
         "rank_best_products_with_ties": partial(rankings.best_products_with_ties, products),
         "rank_worst_products": partial(rankings.worst_products, products),
-        "rank_best_customers": partial(rankings.best_customers, revenue, star),
-        "rank_bottom3_customers_orders": partial(
-            rankings.customers_with_fewest_orders, orders, star
-        ),
-        "rank_lowest3_order_levels": partial(rankings.lowest_order_levels, orders, star),
-        "rank_order_count_histogram": partial(rankings.order_count_histogram, orders),
-        "rank_functions_compared": partial(rankings.rank_functions_compared, orders, star),
+        "rank_best_customers": partial(rankings.best_customers, revenue),
+        "rank_bottom3_customers_orders": partial(rankings.customers_with_fewest_orders, orders),
+        "rank_lowest3_order_levels": partial(rankings.lowest_order_levels, orders),
+        "rank_order_count_histogram": partial(rankings.order_count_histogram, order_counts),
+        "rank_functions_compared": partial(rankings.rank_functions_compared, orders),
     }
     return _store(TableStore(warehouse.spark, output), results, null_cells)
 
@@ -63,7 +62,7 @@ def run_analytics(warehouse: Warehouse, output: str, today: date) -> DataFrame:
     The reports also replace those in the gold layer, which moves their ages and recency to `today`.
     """
     reports_load = warehouse.begin("gold")
-    star = Star.stored(warehouse.layer("gold"))
+    star = StoredStar(warehouse.layer("gold"))
     shared = (totals.product_revenue, totals.customer_revenue, totals.monthly_sales)
     reports, (products, revenue, months) = in_parallel(
         warehouse.spark,
@@ -76,12 +75,12 @@ def run_analytics(warehouse: Warehouse, output: str, today: date) -> DataFrame:
     results = {
         "rank_best_matched_products": partial(rankings.best_known_products, products),
         "rank_worst_matched_products": partial(rankings.worst_known_products, products),
-        "rank_best_customer_levels": partial(rankings.best_customer_levels, revenue, star),
+        "rank_best_customer_levels": partial(rankings.best_customer_levels, revenue),
         "trend_monthly": partial(trends.monthly_trend, star),
         "cumulative_running_total": partial(trends.running_total, months),
         "cumulative_ytd": partial(trends.year_to_date, months),
         "performance_yoy": partial(trends.yearly_performance, star),
-        "segment_products_by_cost": partial(segments.products_by_cost, star.products),
+        "segment_products_by_cost": partial(segments.products_by_cost, star),
         "segment_customers_by_spend": partial(segments.customers_by_spend, star),
         "part_to_whole_category": partial(segments.category_shares, products),
         **{name: partial(reports.get, name) for name in reports},

@@ -12,37 +12,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.steps import LoadLog, load_in_order
+from tallyhouse.plans.dimensions import DIMENSIONS
+from tallyhouse.plans.fact import FACT_TABLE, fact_rows, order_lines
 from tallyhouse.plans.reports import customer_report, product_report
-from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Star, link_sales, order_lines
-from tallyhouse.sources.folder import Layer
+from tallyhouse.plans.silver import Silver
+from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def publish_gold(warehouse: Warehouse, today: date) -> LoadLog:
-    """Replace the dimensions, the fact and both reports with those of the current silver layer.
+def publish_gold(warehouse: Warehouse, today: date, silver: Silver | None = None) -> LoadLog:
+    """Replace the dimensions, the fact and both reports with those of the silver layer.
 
     Keys are given anew each time, so the five objects are a single step that switches all at once.
+    Other cleaned tables than the warehouse's own can be given as `silver`.
     """
 
     def write(load: Load, _: str) -> dict:
-        write_reports(load, write_star(load, warehouse.layer("silver")), today)
+        star = write_star(load, silver or Silver(warehouse.layer("silver")))
+        write_reports(load, star, today)
         return {}
 
     return load_in_order(warehouse, "gold", ["*"], write)
 
 
-def write_dimensions(load: Load, silver: Layer) -> list[DataFrame]:
+def write_dimensions(load: Load, silver: Silver) -> dict[str, DataFrame]:
     """Put the customer and the product dimension into a gold load, and return them as stored."""
-    builds = {kind.table: partial(kind.build, silver) for kind in (CUSTOMERS, PRODUCTS)}
-    return list(load.write_all(builds).values())
+    return load.write_all({kind.table: partial(kind.build, silver) for kind in DIMENSIONS})
 
 
-def write_star(load: Load, silver: Layer) -> Star:
+def write_star(load: Load, silver: Silver) -> Star:
     """Put both dimensions and the fact into a gold load, and return them as stored."""
-    customers, products = write_dimensions(load, silver)
-    sales = link_sales(order_lines(silver("crm_sales_details")), customers, products)
-    return Star(customers, products, load.write("fact_sales", sales))
+    tables = write_dimensions(load, silver)
+    sales = fact_rows(order_lines(silver("crm_sales_details")), tables.get)
+    tables[FACT_TABLE] = load.write(FACT_TABLE, sales)
+    return StoredStar(tables.get)
 
 
 def write_reports(load: Load, star: Star, today: date) -> dict[str, DataFrame]:

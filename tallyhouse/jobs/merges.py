@@ -34,7 +34,8 @@ def upsert_customers(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
     Returns the `cst_id` and `change_type` of the customers that were inserted or updated. A record
     that is already stored changes nothing, so merging the same records again is harmless.
     """
-    stored = warehouse.read_or_empty(CUSTOMERS)
+    warehouse.create_missing(CUSTOMERS)
+    stored = warehouse.read(CUSTOMERS)
     arrived = materialize(clean_customers(raw_records), "arrived-customers")
     rivals = _marked(stored, arrived, "cst_id").where("_marked").drop(schemas.LOAD_TIME)
     contenders = union_all([rivals.withColumnRenamed("_marked", "_stored"), arrived])
@@ -45,7 +46,7 @@ def upsert_customers(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
         .selectExpr(*arrived.columns, "if(_marked, 'updated', 'inserted') AS change_type"),
         "changed-customers",
     )
-    if not warehouse.has(CUSTOMERS) or not changes.isEmpty():
+    if not changes.isEmpty():
         kept = _marked(stored, changes, "cst_id").where("NOT _marked")
         warehouse.replace(CUSTOMERS, union_all([kept, stamped(changes)]))
     return changes.select("cst_id", "change_type")
@@ -59,7 +60,8 @@ def merge_product_versions(warehouse: Warehouse, lines: DataFrame) -> None:
     may repeat, so a file is recognized by its name and content and merged only once. The record
     of that is published together with both tables.
     """
-    merged_files = warehouse.read_or_empty(MERGED_FILES)
+    warehouse.create_missing(RAW_VERSIONS, VERSIONS, MERGED_FILES)
+    merged_files = warehouse.read(MERGED_FILES)
     own_lines = lines.where(F.col("extract_name") == schemas.extract_of("crm_prd_info"))
     delivered = own_lines.groupBy("file_name").agg(
         F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint")
@@ -70,7 +72,7 @@ def merge_product_versions(warehouse: Warehouse, lines: DataFrame) -> None:
     new_lines = _marked(own_lines, new_files, "file_name").where("_marked")
     arrived = materialize(upload.good_rows(new_lines, "crm_prd_info"), "arrived-versions")
 
-    raw, history = warehouse.read_or_empty(RAW_VERSIONS), warehouse.read_or_empty(VERSIONS)
+    raw, history = warehouse.read(RAW_VERSIONS), warehouse.read(VERSIONS)
     load = warehouse.begin()
     load.write_all(
         {
@@ -98,5 +100,5 @@ def _redated(history: DataFrame, raw: DataFrame, arrived: DataFrame) -> DataFram
 
 def _marked(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """Add `_marked`: whether a row's key is in `others`, which hold no key twice."""
-    found = lookup(rows, others.selectExpr(key, "true AS _marked"), key)
+    found = lookup(rows, key, others.selectExpr(key, "true AS _marked"))
     return found.fillna(False, "_marked")

@@ -55,14 +55,12 @@ def load_bronze_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the upload into bronze up to the first bad line, and report on every table."""
     warehouse = empty_warehouse(spark)
     log = bronze.load_upload_strictly(warehouse, upload_lines(spark, data_dir))
-    entries = []
-    for number, step in enumerate(log.steps, start=1):
-        entry = {"step_no": number, "table_name": step.table, "status": step.status, "row_count": 0}
+    rows = warehouse.row_counts("bronze", bronze.TABLES)
+    entries = log.entries()
+    for step, entry in zip(log.steps, entries, strict=True):
+        entry.update(row_count=rows[step.table], error_reason=step.error_message)
         if isinstance(bad := step.error, bronze.BadLine):
             entry.update(error_file=bad.file_name, error_line=bad.line_no, error_reason=bad.reason)
-        elif bad is not None:
-            log.raise_on_failure()
-        entries.append(entry | step.figures)
     schema = (
         "step_no bigint, table_name string, status string, row_count bigint,"
         " error_file string, error_line bigint, error_reason string"
@@ -78,7 +76,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and both reports, and measure each under its name."""
-    return refresh.gold_summary(_filled_warehouse(spark, data_dir))
+    return refresh.gold_summary(_gold_warehouse(spark, data_dir))
 
 
 def reload_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the catalog holds for the gold objects."""
-    return catalog.list_columns(_filled_warehouse(spark, data_dir))
+    return catalog.list_columns(_gold_warehouse(spark, data_dir))
 
 
 def run_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +116,7 @@ def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     records = upload.good_rows(upload_lines(spark, data_dir), "crm_cust_info")
     changes = merges.upsert_customers(warehouse, records)
     customers = warehouse.read(merges.CUSTOMERS).drop(schemas.LOAD_TIME)
-    return lookup(customers, changes, "cst_id").fillna("unchanged", "change_type")
+    return lookup(customers, "cst_id", changes).fillna("unchanged", "change_type")
 
 
 def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +137,12 @@ def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, cleaned = empty_warehouse(spark), silver_of(spark, data_dir)
+    gold.publish_gold(warehouse, reporting_date(spark), cleaned).raise_on_failure()
+    return warehouse
+
+
 def _star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
     load = warehouse.begin("gold")

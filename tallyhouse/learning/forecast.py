@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import PRODUCTS
+from tallyhouse.plans.star import DATED, Star, grouped
 
 HISTORY_YEARS = 4
 # Growth tends to level off, so only this part of it is carried forward.
@@ -22,11 +23,9 @@ SEASON_DECAY = 0.6
 def forecast_sales(star: Star, year: int, history_years: int = HISTORY_YEARS) -> DataFrame:
     """Forecast, flat baseline and actual sales per month of `year`, for categories sold before."""
     month = month_of("order_date").alias("order_month")
-    per_product = star.dated_sales.groupBy("product_key", month).agg(
-        F.sum("sales_amount").alias("sales")
-    )
+    per_month = grouped("sum(sales_amount) AS sales", by=[month], where=DATED)
     monthly = (
-        star.with_product(per_product, "category")
+        star.per(PRODUCTS, per_month, "category")
         .groupBy("category", "order_month")
         .agg(F.sum("sales").alias("sales"))
     )

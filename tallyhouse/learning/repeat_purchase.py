@@ -6,12 +6,15 @@ they then came back. It never sees the year that it predicts.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS
+from tallyhouse.plans.star import DATED, Star
 from tallyhouse.runtime import materialize
 
 # A customer's standing, in whole numbers that level off where more tells nothing new. That puts
@@ -27,7 +30,8 @@ REGULARIZATION = 1e-4
 
 def predict_repeat_purchase(star: Star, year: int) -> DataFrame:
     """For each customer with orders before `year`: the chance of one in it, and the outcome."""
-    histories = materialize(_histories(star, [year - 1, year]), "order-histories")
+    per_customer = star.per(CUSTOMERS, partial(_histories, years=[year - 1, year]), "customer_key")
+    histories = materialize(per_customer.where("known"), "order-histories")
     probability = _fit(histories.where(F.col("target_year") == year - 1))
     return (
         histories.where(F.col("target_year") == year)
@@ -37,11 +41,11 @@ def predict_repeat_purchase(star: Star, year: int) -> DataFrame:
     )
 
 
-def _histories(star: Star, years: list[int]) -> DataFrame:
+def _histories(sales: DataFrame, customer: str, years: list[int]) -> DataFrame:
     """Each customer's orders before each `target_year`, and whether they ordered in it."""
     orders = (
-        star.dated_sales.where("customer_key IS NOT NULL")
-        .groupBy("customer_key", "order_number")
+        sales.where(DATED)
+        .groupBy(customer, "order_number")
         .agg(
             *(
                 F.expr(aggregate)
@@ -64,8 +68,8 @@ def _histories(star: Star, years: list[int]) -> DataFrame:
         )
         for year in years
     ]
-    customers = orders.groupBy("customer_key").agg(F.array(*per_year).alias("years"))
-    return customers.select("customer_key", F.inline("years")).where("last_order_date IS NOT NULL")
+    customers = orders.groupBy(customer).agg(F.array(*per_year).alias("years"))
+    return customers.select(customer, F.inline("years")).where("last_order_date IS NOT NULL")
 
 
 def _fit(examples: DataFrame) -> Column:

@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.reports import order_history
-from tallyhouse.plans.star import Star
+from tallyhouse.functions.dates import months_apart
+from tallyhouse.plans.dimensions import CUSTOMERS
+from tallyhouse.plans.star import DATED, Star, grouped
 from tallyhouse.runtime import materialize
 
 MEASURES = ("recency", "total_orders", "total_sales")
@@ -24,7 +25,17 @@ FEATURES = (
 
 def learn_segments(star: Star, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each known customer's `segment_id`, from 1 for the segment that spends least."""
-    known = order_history(star, "customer_key", today).where("customer_key IS NOT NULL")
+    history = grouped(
+        "max(order_date) AS last_day",
+        "count(DISTINCT order_number) AS total_orders",
+        "sum(sales_amount) AS total_sales",
+        where=DATED,
+    )
+    known = (
+        star.per(CUSTOMERS, history, "customer_key")
+        .where("known")
+        .withColumn("recency", months_apart("last_day", F.lit(today)))
+    )
     customers = materialize(known.select("customer_key", *MEASURES), "customer-measures")
     return assign_segments(customers, segments, seed)
 

@@ -33,12 +33,12 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return lookup(links, onward, "root").selectExpr("node", "coalesce(lowest, root) AS root")
+    return lookup(links, "root", onward).selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
-    return lookup(links, _lowest_neighbours(links), "node").selectExpr(
+    return lookup(links, "node", _lowest_neighbours(links)).selectExpr(
         "if(root = lowest, node, root) AS node", "lowest AS root"
     )
 

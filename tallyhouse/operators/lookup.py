@@ -1,79 +1,135 @@
-"""A left join that suits any table size and any spread of keys."""
+"""Left joins that suit any table size and any spread of keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import sys
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
-from tallyhouse.operators.profile import memory_bytes
-from tallyhouse.operators.spread import hot_keys, slice_count, slice_of_row
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-BROADCAST_SETTING = "spark.tallyhouse.broadcastBytes"
-BROADCAST_BYTES = 64 * 2**20
+from tallyhouse.operators.spread import (
+    KeyProfile,
+    key_profile,
+    shuffle_tasks,
+    slice_count,
+    slice_of_row,
+)
+from tallyhouse.runtime import in_parallel
+from tallyhouse.sources import files
+
+# The most that one task holds of a table in memory, whether it is broadcast or shuffled.
+MEMORY_SETTING = "spark.tallyhouse.joinMemoryBytes"
+MEMORY_BYTES = 64 * 2**20
+# Files up to this size are not worth measuring: Spark's own size check broadcasts them.
+_SMALL_FILES_BYTES = 4 * 2**20
+# A broadcast is built by one thread, so it pays only if it spares this many rows per entry a move.
+_ROWS_PER_ENTRY = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, typical_rows: DataFrame | None = None
+    rows: DataFrame, key: str, *tables: DataFrame, typical_rows: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join `table` to `rows` on `key`: one row per match, and nulls without one.
+    """Left-join each of `tables` to `rows` on `key`: one row per match, and nulls without one.
 
-    A table that is measured to fit `spark.tallyhouse.broadcastBytes` is broadcast, so `rows`
-    never move. Otherwise both sides are shuffled, with their hot keys salted. Measuring reads
-    the inputs, so they should be stored or cheap to compute. A stream cannot be read for that:
-    give `typical_rows` in its place.
+    Tables that are measured to fit `spark.tallyhouse.joinMemoryBytes` are broadcast, so `rows`
+    never move. Otherwise all inputs are shuffled once, with their hot keys salted. Measuring reads
+    the inputs, so they should be stored. Where `rows` are a stream or costly to compute, give
+    stored `typical_rows` with about the same keys.
     """
-    limit = _broadcast_limit(table)
-    if _spark_will_broadcast(table, limit):
-        return rows.join(table, key, "left")
-    if limit > 0 and memory_bytes(table) <= limit:
-        return rows.join(F.broadcast(table), key, "left")
     measured = rows if typical_rows is None else typical_rows
-    hot_in_rows = [] if measured.isStreaming else hot_keys(measured, key)
-    return salted_left_join(rows, table, key, hot_in_rows, hot_keys(table, key))
+
+    def profile_rows() -> KeyProfile:
+        if measured.isStreaming:
+            return KeyProfile(rows=sys.maxsize, hot_keys={None: 0})
+        return key_profile(measured.select(key), key)
+
+    return _join(rows, key, tables, profile_rows)
+
+
+def attach(totals: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """A `lookup` for rows that are aggregated to a few per key, and so need no measuring."""
+    return _join(totals, key, [table], KeyProfile)
 
 
 def salted_left_join(
-    rows: DataFrame, table: DataFrame, key: str, hot_in_rows: list, hot_in_table: list
+    rows: DataFrame, key: str, tables: Sequence[DataFrame], hot_keys: Sequence[Sequence]
 ) -> DataFrame:
-    """A shuffled left join that spreads hot keys, and null keys, over all tasks.
+    """A shuffled left join that spreads hot keys over all tasks.
 
-    Where a key is hot, that side is cut into slices and the other side is copied to every slice,
-    so each matching pair still meets exactly once. Every key of `hot_in_table` must be in `table`.
+    `hot_keys` has a list for `rows` and one for each table, of keys that occur in that input; no
+    key may be in two lists. The input where a key is hot is cut into slices and the others are
+    copied to every slice, so each combination of matches still meets exactly once.
     """
     spark = rows.sparkSession
-    row_is_hot, entry_is_hot = F.col(key).isin(hot_in_rows), F.col(key).isin(hot_in_table)
-
-    def own_slice(hot: Column) -> Column:
-        return F.when(hot, slice_of_row(spark)).otherwise(0)
-
-    def every_slice(hot: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(hot, slice_count(spark) - 1).otherwise(0)))
-
-    rows = rows.withColumn("_row_slice", own_slice(row_is_hot | F.isnull(key)))
-    table = table.withColumn("_row_slice", every_slice(row_is_hot))
-    if not hot_in_table:
-        return rows.join(table, [key, "_row_slice"], "left").drop("_row_slice")
-
-    rows = rows.withColumn("_entry_slice", every_slice(entry_is_hot))
-    table = table.withColumns({"_entry_slice": own_slice(entry_is_hot), "_found": F.lit(True)})
-    # A copy sent to an empty slice is no unmatched row: its key has entries in another slice.
-    return (
-        rows.join(table, [key, "_row_slice", "_entry_slice"], "left")
-        .where(F.col("_found") | F.isnull(key) | ~entry_is_hot)
-        .drop("_row_slice", "_entry_slice", "_found")
-    )
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    """The most bytes to broadcast: none if the session has broadcast joins switched off."""
-    settings = table.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return 0
-    return int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
-def _spark_will_broadcast(table: DataFrame, limit: int) -> bool:
-    """Whether the table's files pass Spark's own size check, which saves measuring it."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return plan.stats().sizeInBytes() < min(threshold, limit)
+    all_hot = [value for own in hot_keys for value in own if value is not None]
+
+    def sliced(frame: DataFrame, own: Sequence) -> DataFrame:
+        frame = frame.withColumn("_slice", F.when(_among(key, own), slice_of_row(spark)).otherwise(0))
+        if copied := [value for value in all_hot if value not in own]:
+            last = F.when(_among(key, copied), slice_count(spark) - 1).otherwise(F.col("_slice"))
+            frame = frame.withColumn("_slice", F.explode(F.sequence("_slice", last)))
+        return frame
+
+    joined = sliced(rows, hot_keys[0])
+    for table, own in zip(tables, hot_keys[1:], strict=True):
+        entries = sliced(table.dropna(subset=key), own).withColumn("_found", F.lit(True))
+        # A copy sent to an empty slice is no unmatched row: its key has entries in another slice.
+        joined = (
+            joined.join(entries, [key, "_slice"], "left")
+            .where(F.col("_found") | ~_among(key, own))
+            .drop("_found")
+        )
+    return joined.drop("_slice")
+
+
+def _join(
+    rows: DataFrame, key: str, tables: Sequence[DataFrame], profile_rows: Callable[[], KeyProfile]
+) -> DataFrame:
+    spark = rows.sparkSession
+    may_broadcast = _may_broadcast(spark)
+    if may_broadcast and all(map(_has_small_files, tables)):
+        return _left_joins(rows, key, tables)
+
+    measures = [profile_rows, *(partial(key_profile, t.dropna(subset=key), key) for t in tables)]
+    of_rows, *of_tables = profiles = in_parallel(spark, measures)
+    size = sum(profile.memory_bytes for profile in of_tables)
+    entries = sum(profile.rows for profile in of_tables)
+    memory = int(spark.conf.get(MEMORY_SETTING, str(MEMORY_BYTES)))
+    if may_broadcast and size <= memory and entries * _ROWS_PER_ENTRY <= of_rows.rows:
+        return _left_joins(rows, key, (F.broadcast(table.dropna(subset=key)) for table in tables))
+    if size <= memory * shuffle_tasks(spark):
+        tables = [table.hint("shuffle_hash") for table in tables]
+    if any(profile.hot_keys for profile in profiles):
+        return salted_left_join(rows, key, tables, _where_hottest(profiles))
+    return _left_joins(rows, key, tables)
+
+
+def _left_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda joined, table: joined.join(table, key, "left"), tables, rows)
+
+
+def _where_hottest(profiles: Sequence[KeyProfile]) -> list[list]:
+    """For each input, the hot keys of which no other input has more rows."""
+    owners = {}
+    for profile in profiles:
+        for value, rows in profile.hot_keys.items():
+            if value not in owners or rows > owners[value].hot_keys[value]:
+                owners[value] = profile
+    return [[value for value in owners if owners[value] is profile] for profile in profiles]
+
+
+def _among(key: str, values: Sequence) -> Column:
+    """Whether the key is one of `values`, which may include null."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.isnull(key), None in values).otherwise(listed)
+
+
+def _may_broadcast(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _has_small_files(table: DataFrame) -> bool:
+    paths = table.inputFiles()
+    return bool(paths) and files.fit_in(table.sparkSession, paths, _SMALL_FILES_BYTES)

@@ -29,10 +29,10 @@ def sum_of_any(table: DataFrame, candidates: Iterable[str]) -> Column:
     return F.sum(name) if name else F.expr("CAST(NULL AS BIGINT)")
 
 
-def memory_bytes(table: DataFrame) -> int:
-    """Measure how many bytes the rows of a table of numbers, dates and text take in memory."""
-    rows, text = table.agg(row_count(), _text_size(table, "octet_length")).first()
-    return rows * 8 * (len(table.columns) + 1) + text
+def memory_bytes(table: DataFrame) -> Column:
+    """The number of bytes that the rows of a table of numbers, dates and text take in memory."""
+    fixed = F.expr(f"count(*) * {8 * (len(table.columns) + 1)}")
+    return (fixed + _text_size(table, "octet_length")).alias("memory_bytes")
 
 
 def _text_size(table: DataFrame, measure: str) -> Column:

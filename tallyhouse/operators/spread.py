@@ -2,20 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.profile import memory_bytes, row_count
+
 # A key beyond this many holds under 1/200 of the rows; adaptive execution splits those.
 _HOTTEST = 200
 _SKETCH_ENTRIES = 1_000
 _MOST_SKETCHES = 10_000
+# The sketch sees one row in this many, and believes in a key once it has seen it this often.
+_SKETCH_STRIDE = 100
+_LEAST_SIGHTINGS = 10
 _COPIES_PER_ARRAY = 10_000
 
 
+@dataclass(frozen=True)
+class KeyProfile:
+    """A table's exact size, and its hot keys with estimates of their rows. Null can be hot."""
+
+    rows: int = 0
+    memory_bytes: int = 0
+    hot_keys: dict = field(default_factory=dict)
+
+
+def key_profile(table: DataFrame, key: str) -> KeyProfile:
+    """Measure a table in one pass that shuffles no row.
+
+    A key is hot if it alone fills over half of an evenly loaded task. Which keys are found hot
+    decides only how a join is laid out, never what it returns.
+    """
+    sketch = f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES}) FILTER (WHERE _sketched)"
+    rows, size, frequent = (
+        table.withColumn("_sketched", F.rand(seed=0) * _SKETCH_STRIDE < 1)
+        .coalesce(_MOST_SKETCHES)
+        .agg(row_count(), memory_bytes(table), F.expr(sketch))
+        .first()
+    )
+    least = max(rows / slice_count(table.sparkSession) / 2 / _SKETCH_STRIDE, _LEAST_SIGHTINGS)
+    hot = {value: seen * _SKETCH_STRIDE for value, seen in frequent if seen >= least}
+    return KeyProfile(rows, size, hot)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks a join or an aggregate is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a hot group is cut: one for each task of a shuffle."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(partitions), spark.sparkContext.defaultParallelism)
+    return max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
 
 
 def slice_of_row(spark: SparkSession) -> Column:
@@ -27,21 +65,6 @@ def slice_of_row(spark: SparkSession) -> Column:
     return F.spark_partition_id() % slice_count(spark)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of `key` that alone fill over half of an evenly loaded task.
-
-    One pass of a frequent-items sketch over that column; no row is shuffled.
-    """
-    total, frequent = (
-        rows.select(key)
-        .coalesce(_MOST_SKETCHES)
-        .selectExpr("count(*)", f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES})")
-        .first()
-    )
-    limit = total / slice_count(rows.sparkSession) / 2
-    return [value for value, count in frequent if value is not None and count > limit]
-
-
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row `copies` times, in blocks so that no count builds a large array."""
     blocks = f"sequence(0, `{copies}` - 1, {_COPIES_PER_ARRAY})"

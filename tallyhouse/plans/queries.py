@@ -7,35 +7,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import reports
-from tallyhouse.plans.silver import silver_layer
-from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Star
-from tallyhouse.sources.folder import Layer, bronze_layer
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.silver import Silver, SilverView
+from tallyhouse.plans.star import DerivedStar, Star
+from tallyhouse.sources.folder import bronze_layer
 
 TODAY_SETTING = "spark.tallyhouse.today"
 DEFAULT_TODAY = date(2026, 1, 1)
 
-KEYS = (CUSTOMERS.key, PRODUCTS.key)
-REPORT_COLUMNS = (*KEYS, *reports.CUSTOMER_PROFILE, *reports.PRODUCT_PROFILE)
-
 
 def reporting_date(spark: SparkSession) -> date:
     """The day that named queries take as today. It is a setting, so that results are repeatable."""
     return date.fromisoformat(spark.conf.get(TODAY_SETTING, DEFAULT_TODAY.isoformat()))
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> Layer:
+def silver_of(spark: SparkSession, data_dir: str) -> Silver:
     """The cleaned tables of a data folder."""
-    return silver_layer(bronze_layer(spark, data_dir), reporting_date(spark))
+    return SilverView(bronze_layer(spark, data_dir), reporting_date(spark))
 
 
-def star_of(spark: SparkSession, data_dir: str, *columns: str) -> Star:
-    """The star schema of a data folder, with only the named keys and dimension attributes."""
-    return Star.derived(spark, silver_of(spark, data_dir), columns)
+def star_of(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema of a data folder."""
+    return DerivedStar(spark, silver_of(spark, data_dir))
 
 
 def reports_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The customer report and the product report of a data folder, from one star schema."""
-    star, today = star_of(spark, data_dir, *REPORT_COLUMNS), reporting_date(spark)
+    star, today = star_of(spark, data_dir).prepared(*reports.REPORT_COLUMNS), reporting_date(spark)
     return reports.customer_report(star, today), reports.product_report(star, today)
 
 
@@ -81,25 +79,22 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: cleaned order lines with their customer and product keys."""
-    return star_of(spark, data_dir, *KEYS).sales
+    return star_of(spark, data_dir).fact()
 
 
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, segment, recency, totals and averages per customer."""
-    star = star_of(spark, data_dir, *KEYS, *reports.CUSTOMER_PROFILE)
-    return reports.customer_report(star, reporting_date(spark))
+    return reports.customer_report(star_of(spark, data_dir), reporting_date(spark))
 
 
 def report_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier, recency, totals and averages per product."""
-    star = star_of(spark, data_dir, *KEYS, *reports.PRODUCT_PROFILE)
-    return reports.product_report(star, reporting_date(spark))
+    return reports.product_report(star_of(spark, data_dir), reporting_date(spark))
 
 
 def report_products_selling_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, mean selling price and performer tier per product."""
-    star = star_of(spark, data_dir, "product_key", "product_name", "cost")
-    return reports.selling_price_report(star)
+    return reports.selling_price_report(star_of(spark, data_dir))
 
 
 def report_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,15 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.distinct import with_distinct_counts
 from tallyhouse.operators.ranking import by_score, first_rows
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.dimensions import CUSTOMERS, KEYS, PRODUCTS, Dimension
+from tallyhouse.plans.star import DATED, Star, grouped
 from tallyhouse.runtime import union_all
 
 CUSTOMER_PROFILE = ("customer_number", "first_name", "last_name", "birthdate")
 PRODUCT_PROFILE = ("product_name", "category", "subcategory")
+REPORT_COLUMNS = (*KEYS, *CUSTOMER_PROFILE, *PRODUCT_PROFILE)
 
 # A customer is established after this many months, and then a VIP above this spending.
 ESTABLISHED_MONTHS = 12
@@ -39,40 +42,15 @@ HIGH_PERFORMER_SALES = 50000
 
 
 def customer_segment(vip_spending: int = VIP_SPENDING) -> Column:
-    """VIP, Regular or New, from the columns `lifespan` and `total_sales`."""
-    established, sales = F.col("lifespan") >= ESTABLISHED_MONTHS, F.col("total_sales")
-    by_spending = band(sales, [(vip_spending, "Regular")], "VIP")
-    return F.when(established & F.isnotnull(sales), by_spending).otherwise("New")
-
-
-def trading_history(sales: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """Per key of some dated fact rows: `total_sales`, `last_day`, `lifespan` and more `figures`."""
-    history = sales.groupBy(key).agg(
-        F.expr("sum(sales_amount) AS total_sales"),
-        F.expr("min(order_date) AS first_day"),
-        F.expr("max(order_date) AS last_day"),
-        *figures,
-    )
-    return history.withColumn("lifespan", months_apart("first_day", "last_day"))
-
-
-def order_history(star: Star, key: str, today: date, *figures: Column) -> DataFrame:
-    """The `trading_history` of a surrogate key with its orders, units and `recency` in months."""
-    history = trading_history(
-        star.dated_sales,
-        key,
-        F.expr("sum(quantity) AS total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        *figures,
-    )
-    return history.withColumn("recency", months_apart("last_day", F.lit(today)))
+    """VIP, Regular or New, from the columns `first_day`, `last_day` and `total_sales`."""
+    established = months_apart("first_day", "last_day") >= ESTABLISHED_MONTHS
+    by_spending = band(F.col("total_sales"), [(vip_spending, "Regular")], "VIP")
+    return F.when(established & F.isnotnull("total_sales"), by_spending).otherwise("New")
 
 
 def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """One row per customer with dated sales; all unknown customers share the row of key null."""
-    products = F.count_distinct("product_key").alias("total_products")
-    history = order_history(star, "customer_key", today, products)
-    profiled = star.with_customer(history, *CUSTOMER_PROFILE)
+    profiled = _histories(star, CUSTOMERS, CUSTOMER_PROFILE, today, total_products=PRODUCTS.key)
     age = years_apart("birthdate", F.lit(today))
     report = profiled.fillna("", ["first_name", "last_name"]).withColumns(
         {
@@ -92,9 +70,8 @@ def product_report(
     star: Star, today: date, tiers: Sequence[tuple[int, str]] = PERFORMANCE_TIERS
 ) -> DataFrame:
     """One row per known product with dated sales."""
-    customers = F.count_distinct("customer_key").alias("total_customers")
-    known = order_history(star, "product_key", today, customers).where("product_key IS NOT NULL")
-    report = star.with_product(known, *PRODUCT_PROFILE).withColumns(
+    profiled = _histories(star, PRODUCTS, PRODUCT_PROFILE, today, total_customers=CUSTOMERS.key)
+    report = profiled.where("product_key IS NOT NULL").withColumns(
         {
             "product_segment": band(F.col("total_sales"), tiers, TOP_PERFORMANCE_TIER),
             "last_sale_date": F.col("last_day"),
@@ -110,15 +87,12 @@ def selling_price_report(
     star: Star, mid_range: int = MID_RANGE_SALES, high_performer: int = HIGH_PERFORMER_SALES
 ) -> DataFrame:
     """Each sold product's cost beside the mean price that its lines fetched, and its tier."""
-    figures = (
-        star.dated_sales
-        .where("product_key IS NOT NULL")
-        .groupBy("product_key")
-        .agg(
-            F.expr("sum(sales_amount) AS total_sales"),
-            F.expr("avg(try_divide(sales_amount, quantity)) AS avg_selling_price"),
-        )
+    figures = grouped(
+        "sum(sales_amount) AS total_sales",
+        "avg(try_divide(sales_amount, quantity)) AS avg_selling_price",
+        where=DATED,
     )
+    profile = ("product_key", "product_name", "cost")
     sales = F.col("total_sales")
     tier = (
         F.when(sales > high_performer, "High-Performer")
@@ -126,9 +100,9 @@ def selling_price_report(
         .otherwise("Low-Performer")
     )
     return (
-        star.with_product(figures, "product_name", "cost")
-        .select("product_key", "product_name", "cost", "total_sales", "avg_selling_price")
-        .withColumn("product_segment", tier)
+        star.per(PRODUCTS, figures, *profile)
+        .where("known")
+        .select(*profile, "total_sales", "avg_selling_price", tier.alias("product_segment"))
     )
 
 
@@ -156,6 +130,29 @@ def report_leaders(customers: DataFrame, products: DataFrame, count: int = 10) -
     )
 
 
+def _histories(
+    star: Star, kind: Dimension, profile: Sequence[str], today: date, **counts: str
+) -> DataFrame:
+    """The figures that both reports share, per surrogate key and with its `profile` columns."""
+    star = star.prepared(*KEYS, *profile)
+    figures = {
+        "total_sales": ("sum", "sales_amount"),
+        "total_quantity": ("sum", "quantity"),
+        "first_day": ("min", "order_date"),
+        "last_day": ("max", "order_date"),
+    }
+    months = {
+        "lifespan": months_apart("first_day", "last_day"),
+        "recency": months_apart("last_day", F.lit(today)),
+    }
+    sales = star.sales(*KEYS).where(DATED)
+    return (
+        with_distinct_counts(sales, kind.key, {"total_orders": "order_number", **counts}, figures)
+        .withColumns(months)
+        .join(star.dimension(kind, kind.key, *profile), kind.key, "left")
+    )
+
+
 def _sales_per_order() -> Column:
     orders = F.col("total_orders")
     return two_decimals(F.when(orders > 0, exact_ratio(F.col("total_sales"), orders)).otherwise(0))

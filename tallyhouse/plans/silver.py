@@ -33,18 +33,47 @@ LEGACY_PREFIX = "NAS"
 # The first and last plausible trading day, as yyyymmdd.
 TRADING_DAYS = (19000101, 20500101)
 
+_VERSION_ORDER = ("started_at", "prd_id", "prd_nm", "prd_cost", "prd_line")
 
-def silver_layer(bronze: Layer, today: date) -> Layer:
-    """The cleaned form of each bronze table, computed when it is read."""
-    rules = {
-        "crm_cust_info": clean_customers,
-        "crm_prd_info": clean_products,
-        "crm_sales_details": clean_sales,
-        "erp_cust_az12": partial(clean_demographics, today=today),
-        "erp_loc_a101": clean_locations,
-        "erp_px_cat_g1v2": clean_categories,
-    }
-    return cache(lambda table: rules[table](bronze(table)))
+
+class Silver:
+    """Gives the silver tables by name, from where they are stored."""
+
+    def __init__(self, tables: Layer):
+        self._tables = cache(tables)
+
+    def __call__(self, table: str) -> DataFrame:
+        return self._tables(table)
+
+    def customer_records(self) -> DataFrame:
+        """Cleaned CRM records that are read without a shuffle and include each id's latest."""
+        return self("crm_cust_info")
+
+    def open_versions(self) -> DataFrame:
+        """The product versions that have no end."""
+        return self("crm_prd_info").where("prd_end_dt IS NULL")
+
+
+class SilverView(Silver):
+    """The silver tables, cleaned from bronze whenever they are read."""
+
+    def __init__(self, bronze: Layer, today: date):
+        rules = {
+            "crm_cust_info": clean_customers,
+            "crm_prd_info": clean_products,
+            "crm_sales_details": clean_sales,
+            "erp_cust_az12": partial(clean_demographics, today=today),
+            "erp_loc_a101": clean_locations,
+            "erp_px_cat_g1v2": clean_categories,
+        }
+        self._bronze = cache(bronze)
+        super().__init__(lambda table: rules[table](self._bronze(table)))
+
+    def customer_records(self) -> DataFrame:
+        return customer_records(self._bronze("crm_cust_info"))
+
+    def open_versions(self) -> DataFrame:
+        return open_versions(self._bronze("crm_prd_info"))
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -90,7 +119,30 @@ def product_key_parts() -> dict[str, Column]:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Product versions, each ending the day before the next version of its raw key starts."""
-    versions = raw.selectExpr("*", "prd_key AS raw_key", "prd_start_dt AS started_at").withColumns(
+    order = [*map(F.asc_nulls_last, _VERSION_ORDER)]
+    return (
+        with_next_day(_versions(raw), "raw_key", "prd_start_dt", order, "next_start")
+        .withColumn("prd_end_dt", F.date_sub("next_start", 1))
+        .selectExpr(*schemas.SILVER["crm_prd_info"].names[:-1])
+    )
+
+
+def open_versions(raw: DataFrame) -> DataFrame:
+    """Those of `clean_products` that have no end, found without dating the whole history.
+
+    They are the last version of each raw key to have a start, and all that have none.
+    """
+    versions = _versions(raw).withColumn("prd_end_dt", F.expr("CAST(NULL AS DATE)"))
+    latest_first = [*map(F.desc_nulls_first, _VERSION_ORDER)]
+    return (
+        first_per_key(versions.where("started_at IS NOT NULL"), "raw_key", latest_first)
+        .union(versions.where("started_at IS NULL"))
+        .selectExpr(*schemas.SILVER["crm_prd_info"].names[:-1])
+    )
+
+
+def _versions(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr("*", "prd_key AS raw_key", "prd_start_dt AS started_at").withColumns(
         {
             **product_key_parts(),
             "prd_cost": F.zeroifnull("prd_cost"),
@@ -98,12 +150,6 @@ def clean_products(raw: DataFrame) -> DataFrame:
             "prd_start_dt": F.to_date("started_at"),
         }
     )
-    order = [*map(F.asc_nulls_last, ("started_at", "prd_id", "prd_nm", "prd_cost", "prd_line"))]
-    return (
-        with_next_day(versions, "raw_key", "prd_start_dt", order, "next_start")
-        .withColumn("prd_end_dt", F.date_sub("next_start", 1))
-        .selectExpr(*schemas.SILVER["crm_prd_info"].names[:-1])
-    )
 
 
 def sales_repairs() -> dict[str, Column]:

@@ -1,211 +1,160 @@
-"""The star schema: a customer dimension, a product dimension and the sales fact.
-
-The sources declare no keys. Where the ERP repeats a customer or a category, the dimension has a
-row for each match, and so has the fact. Nothing is hidden here; the gold checks report it.
-"""
+"""The star schema as analyses, reports and checks see it, whether it is published or not."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.numbering import with_row_numbers
+from tallyhouse.operators.lookup import attach, lookup
 from tallyhouse.operators.spread import repeat_rows
-from tallyhouse.plans.silver import UNKNOWN
+from tallyhouse.plans.dimensions import DIMENSIONS, KEYS, Dimension
+from tallyhouse.plans.fact import FACT_COLUMNS, FACT_TABLE, match_lines, order_lines
+from tallyhouse.plans.silver import Silver
 from tallyhouse.runtime import in_parallel, materialize
 from tallyhouse.sources.folder import Layer
 
-FACT_COLUMNS = tuple(schemas.GOLD["fact_sales"].names)
-
-
-def customer_rows(silver: Layer) -> DataFrame:
-    """CRM customers with their ERP country and birthdate, and the ERP gender as a fallback."""
-    customers = silver("crm_cust_info").withColumnsRenamed(
-        {
-            "cst_id": "customer_id",
-            "cst_key": "customer_number",
-            "cst_firstname": "first_name",
-            "cst_lastname": "last_name",
-            "cst_marital_status": "marital_status",
-            "cst_create_date": "create_date",
-        }
-    )
-    demographics = silver("erp_cust_az12").selectExpr(
-        "cid AS customer_number", "bdate AS birthdate", "gen"
-    )
-    locations = silver("erp_loc_a101").selectExpr("cid AS customer_number", "cntry AS country")
-    enriched = customers
-    for erp_table in (demographics, locations):
-        enriched = lookup(enriched, erp_table, "customer_number", typical_rows=customers)
-    return enriched.withColumn("gender", F.coalesce("cst_gndr", "gen", F.lit(UNKNOWN)))
-
-
-def product_rows(silver: Layer) -> DataFrame:
-    """The product versions that have no end, with their ERP category."""
-    open_versions = silver("crm_prd_info").where("prd_end_dt IS NULL")
-    products = open_versions.withColumnsRenamed(
-        {
-            "prd_id": "product_id",
-            "cat_id": "category_id",
-            "prd_key": "product_number",
-            "prd_nm": "product_name",
-            "prd_cost": "cost",
-            "prd_line": "product_line",
-            "prd_start_dt": "start_date",
-        }
-    )
-    categories = silver("erp_px_cat_g1v2").selectExpr(
-        "id AS category_id", "cat AS category", "subcat AS subcategory", "maintenance"
-    )
-    return lookup(products, categories, "category_id")
-
-
-def order_lines(clean_sales: DataFrame) -> DataFrame:
-    """Cleaned order lines under the fact's column names, still with their business keys."""
-    return clean_sales.withColumnsRenamed(
-        {
-            "sls_ord_num": "order_number",
-            "sls_prd_key": "product_number",
-            "sls_cust_id": "customer_id",
-            "sls_order_dt": "order_date",
-            "sls_ship_dt": "shipping_date",
-            "sls_due_dt": "due_date",
-            "sls_sales": "sales_amount",
-            "sls_quantity": "quantity",
-            "sls_price": "price",
-        }
-    )
-
-
-@dataclass(frozen=True)
-class Dimension:
-    """How a dimension is made from silver, and how order lines find their rows in it.
-
-    `key_order` must tell apart any two rows that are not wholly equal.
+DATED = "order_date IS NOT NULL"
+
+# Aggregates fact rows by the column that it is given, and by any others that it likes.
+Summary = Callable[[DataFrame, str], DataFrame]
+
+
+def grouped(*figures: str, by: Sequence[Column | str] = (), where: str = "true") -> Summary:
+    """The summary made of some SQL aggregates, over the fact rows that meet a condition."""
+    return lambda sales, member: sales.where(where).groupBy(member, *by).agg(*map(F.expr, figures))
+
+
+class Star(ABC):
+    """One state of the two dimensions and the fact.
+
+    Callers name the dimension columns that they need, surrogate keys included, and leave it to
+    the star how to get them.
     """
 
-    table: str
-    key: str
-    business_key: str
-    key_order: tuple[str, ...]
-    rows: Callable[[Layer], DataFrame]
+    @abstractmethod
+    def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
+        """The rows of a dimension with the named columns."""
 
-    def build(self, silver: Layer, columns: Collection[str] | None = None) -> DataFrame:
-        """The dimension with its rows numbered 1 to n; equal input gives equal keys.
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """Every order line at least once, which is enough for extremes and distinct values."""
 
-        With `columns`, attributes that are not among them may be left out. The keys stay the same,
-        because trailing order columns only settle the order of rows that are then alike.
-        """
-        attributes = [name for name in schemas.GOLD[self.table].names if name != self.key]
-        wanted = {self.business_key, *(attributes if columns is None else columns)}
-        order = list(self.key_order)
-        while order[-1] not in wanted:
-            order.pop()
-        kept = [name for name in attributes if name in wanted or name in order]
-        return with_row_numbers(self.rows(silver).selectExpr(*kept), self.key, order)
-
-    def repeats(self, silver: Layer) -> DataFrame:
-        """The business keys of the few rows that share theirs, and so multiply order lines."""
-        shared = self.rows(silver).groupBy(self.business_key).count().where("count > 1")
-        return materialize(repeat_rows(shared, "count"), "repeats")
-
-    def link(self, lines: DataFrame, dimension: DataFrame, typical_lines: DataFrame) -> DataFrame:
-        """Give order lines one row per match, with the surrogate key if `dimension` has one."""
-        keys = [name for name in (self.business_key, self.key) if name in dimension.columns]
-        return lookup(lines, dimension.selectExpr(*keys), self.business_key, typical_lines)
-
-
-CUSTOMERS = Dimension(
-    table="dim_customers",
-    key="customer_key",
-    business_key="customer_id",
-    key_order=("customer_id", "country", "gender", "birthdate"),
-    rows=customer_rows,
-)
-PRODUCTS = Dimension(
-    table="dim_products",
-    key="product_key",
-    business_key="product_number",
-    key_order=(
-        "start_date",
-        "product_number",
-        "product_id",
-        "product_name",
-        "category_id",
-        "category",
-        "subcategory",
-        "maintenance",
-        "cost",
-        "product_line",
-    ),
-    rows=product_rows,
-)
-
-
-def link_sales(
-    lines: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    typical_lines: DataFrame | None = None,
-) -> DataFrame:
-    """The fact rows of some `order_lines`. For a stream, `typical_lines` show the hot keys."""
-    typical = lines if typical_lines is None else typical_lines
-    linked = CUSTOMERS.link(PRODUCTS.link(lines, products, typical), customers, typical)
-    return linked.selectExpr(*(name for name in FACT_COLUMNS if name in linked.columns))
-
-
-@dataclass(frozen=True)
-class Star:
-    """One state of the star schema."""
-
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-
-    @classmethod
-    def stored(cls, gold: Layer) -> Star:
-        """The star schema as it lies in a gold layer now; later publications do not affect it."""
-        return cls(gold(CUSTOMERS.table), gold(PRODUCTS.table), gold("fact_sales"))
-
-    @classmethod
-    def derived(
-        cls, spark: SparkSession, silver: Layer, columns: Collection[str] | None = None
-    ) -> Star:
-        """The star schema straight from silver: the dimensions are built now, the fact when read.
-
-        Numbering the dimensions is the costly part, so `columns` can name the keys and attributes
-        that will be used. A dimension whose key is not among them is not numbered at all: it then
-        shows in the fact only where it multiplies a line.
+    @abstractmethod
+    def sales(self, *columns: str) -> DataFrame:
+        """The fact rows with their order numbers, dates and amounts, and the named columns."""
+
+    @abstractmethod
+    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
+        """Summarize the sales of each row of a dimension, and then add its named columns.
+
+        Named columns of the other dimension are there for the summary to use. Sales that match
+        no row come in one or more summaries where `known` is false and the columns are null.
         """
 
-        def dimension(kind: Dimension) -> DataFrame:
-            keyed = columns is None or kind.key in columns
-            return kind.build(silver, columns) if keyed else kind.repeats(silver)
-
-        customers, products, lines = in_parallel(
-            spark,
-            [
-                lambda: dimension(CUSTOMERS),
-                lambda: dimension(PRODUCTS),
-                lambda: order_lines(silver("crm_sales_details")),
-            ],
-        )
-        return cls(customers, products, link_sales(lines, customers, products))
-
-    @property
-    def dated_sales(self) -> DataFrame:
-        """The fact rows that have an order date."""
-        return self.sales.where("order_date IS NOT NULL")
-
-    def with_customer(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add customer attributes to rows that are aggregated to a few per `customer_key`."""
-        return rows.join(self.customers.select(CUSTOMERS.key, *attributes), CUSTOMERS.key, "left")
-
-    def with_product(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add product attributes to rows that are aggregated to a few per `product_key`."""
-        return rows.join(self.products.select(PRODUCTS.key, *attributes), PRODUCTS.key, "left")
+    def prepared(self, *columns: str) -> Star:
+        """This star, ready for several requests that together name these columns."""
+        return self
+
+    def fact(self) -> DataFrame:
+        """The fact as it is published."""
+        return self.sales(*KEYS).selectExpr(*FACT_COLUMNS)
+
+
+class StoredStar(Star):
+    """The star schema as it lies in a gold layer now; later publications do not affect it."""
+
+    def __init__(self, gold: Layer):
+        self._dimensions = {kind: gold(kind.table) for kind in DIMENSIONS}
+        self._fact = gold(FACT_TABLE)
+
+    def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
+        return self._dimensions[kind].selectExpr(*columns)
+
+    def lines(self) -> DataFrame:
+        return self._fact
+
+    def sales(self, *columns: str) -> DataFrame:
+        sales = self._fact
+        for kind in DIMENSIONS:
+            if attributes := kind.attributes_among(columns):
+                table = self.dimension(kind, kind.key, *attributes)
+                sales = lookup(sales, kind.key, table, typical_rows=self._fact)
+        return sales
+
+    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
+        attributes = kind.attributes_among(columns)
+        totals = summary(self.sales(*set(columns).difference(attributes)), kind.key)
+        if attributes:
+            totals = attach(totals, kind.key, self.dimension(kind, kind.key, *attributes))
+        return totals.withColumn("known", F.isnotnull(kind.key))
+
+
+class DerivedStar(Star):
+    """The star schema as a view of silver, which builds no more of it than is asked for.
+
+    A dimension is numbered only if its surrogate key is named. If none of its columns is, it shows
+    in the fact only through the few business keys that multiply a line. Summaries are taken by
+    business key, so the dimension that they are about is never joined to the order lines.
+    """
+
+    def __init__(self, spark: SparkSession, silver: Silver):
+        self._spark = spark
+        self._silver = silver
+        self._built: dict[Dimension, DataFrame] = {}
+        self._repeats: dict[Dimension, DataFrame] = {}
+        self._sales: dict[frozenset[str], DataFrame] = {}
+
+    def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
+        if kind.key in columns or self._has_built(kind, columns):
+            return self._build(kind, columns).selectExpr(*columns)
+        return kind.rows(self._silver).selectExpr(*columns)
+
+    def lines(self) -> DataFrame:
+        return order_lines(self._silver("crm_sales_details"))
+
+    def sales(self, *columns: str) -> DataFrame:
+        request = frozenset(columns)
+        if request not in self._sales:
+            self._sales[request] = match_lines(self.lines(), self._tables(request))
+        return self._sales[request]
+
+    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
+        tables = self._tables({kind.business_key, *columns})
+        members = tables.pop(kind).withColumn("known", F.lit(True))
+        totals = summary(match_lines(self.lines(), tables), kind.business_key)
+        return attach(totals, kind.business_key, members).fillna(False, "known")
+
+    def prepared(self, *columns: str) -> Star:
+        self._tables(columns)
+        return self
+
+    def _tables(self, columns: Collection[str]) -> dict[Dimension, DataFrame]:
+        """What must be joined of each dimension to turn lines into fact rows with `columns`."""
+        builds = [partial(self._table, kind, kind.among(columns)) for kind in DIMENSIONS]
+        return dict(zip(DIMENSIONS, in_parallel(self._spark, builds), strict=True))
+
+    def _table(self, kind: Dimension, columns: Collection[str]) -> DataFrame:
+        if columns:
+            return self._build(kind, columns).selectExpr(*kind.among({kind.business_key, *columns}))
+        if kind not in self._repeats:
+            copies = repeat_rows(kind.repeated(self._silver), "copies")
+            self._repeats[kind] = materialize(copies, "repeats")
+        return self._repeats[kind]
+
+    def _build(self, kind: Dimension, columns: Collection[str]) -> DataFrame:
+        if self._has_built(kind, columns):
+            return self._built[kind]
+        if kind.key in columns:
+            built = kind.build(self._silver, columns)
+        else:
+            kept = kind.among({kind.business_key, *columns})
+            built = materialize(kind.rows(self._silver).selectExpr(*kept), kind.table)
+        self._built[kind] = built
+        return built
+
+    def _has_built(self, kind: Dimension, columns: Collection[str]) -> bool:
+        return kind in self._built and set(columns) <= set(self._built[kind].columns)

@@ -76,7 +76,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
     )
     shared = materialize(owners.where("first_id < last_id").drop("last_id"), "shared-numbers")
-    links = lookup(records, shared, "cst_key").where("first_id < cst_id")
+    links = lookup(records, "cst_key", shared).where("first_id < cst_id")
     followers = smallest_connected(links, "cst_id", "first_id").toDF("cst_id", "master_id")
 
     sizes = followers.groupBy("master_id").agg(F.expr("count(*) + 1 AS group_size"))
@@ -85,7 +85,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .groupBy("cst_id")
         .agg(F.min("master_id").alias("master_id"))
     )
-    sized = lookup(masters, sizes, "master_id", typical_rows=followers)
+    sized = lookup(masters, "master_id", sizes, typical_rows=followers)
     return sized.selectExpr("cst_id", "master_id", "coalesce(group_size, 1) AS group_size")
 
 

@@ -8,39 +8,42 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import differs_from_product
 from tallyhouse.operators.profile import row_count
+from tallyhouse.plans.dimensions import DIMENSIONS, KEYS
+from tallyhouse.plans.fact import FACT_COLUMNS
 from tallyhouse.plans.reports import report_entries
-from tallyhouse.plans.star import FACT_COLUMNS, Star
+from tallyhouse.plans.star import Star
 from tallyhouse.quality import rules
 from tallyhouse.runtime import union_all
 
-CUSTOMER_KEYS = ("customer_key", "customer_id")
-PRODUCT_KEYS = ("product_key", "product_number")
+UNIQUE_KEYS = {key: kind for kind in DIMENSIONS for key in (kind.key, kind.business_key)}
 
 
-def duplicate_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
+def duplicate_keys(star: Star) -> DataFrame:
     """The surrogate and business keys that are on several dimension rows and so multiply sales."""
+    star = star.prepared(*UNIQUE_KEYS)
     return union_all(
-        rules.repeated_keys(dimension, key).selectExpr(
+        rules.repeated_keys(star.dimension(kind, key), key).selectExpr(
             f"'{key}' AS column_name",
             "CAST(key_value AS STRING) AS key_value",
             "row_count AS duplicate_count",
         )
-        for dimension, keys in ((customers, CUSTOMER_KEYS), (products, PRODUCT_KEYS))
-        for key in keys
+        for key, kind in UNIQUE_KEYS.items()
     )
 
 
 def unmatched_sales(star: Star) -> DataFrame:
     """The fact rows that lead to no customer or to no product."""
-    parents = {"customer_key": star.customers, "product_key": star.products}
-    return rules.unmatched_rows(star.sales, parents)
+    star = star.prepared(*KEYS)
+    parents = {kind.key: star.dimension(kind, kind.key) for kind in DIMENSIONS}
+    return rules.unmatched_rows(star.fact(), parents)
 
 
 def repeated_order_lines(star: Star) -> DataFrame:
     """The orders that list a product more than once; one `distinct_rows` means mere repeats."""
     grain = ["order_number", "product_key"]
     return (
-        star.sales.dropna(subset=grain)
+        star.fact()
+        .dropna(subset=grain)
         .groupBy(*FACT_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*grain)
@@ -64,7 +67,8 @@ def business_rule_counts(star: Star) -> DataFrame:
         "shipped_before_order": F.expr("shipping_date < order_date"),
         "shipped_after_due": F.expr("shipping_date > due_date"),
     }
-    return star.sales.groupBy(month_of("order_date").alias("order_month")).agg(
+    months = star.sales().groupBy(month_of("order_date").alias("order_month"))
+    return months.agg(
         row_count(), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
 

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.gold import write_reports
-from tallyhouse.plans.queries import (
-    KEYS,
-    REPORT_COLUMNS,
-    reporting_date,
-    reports_of,
-    silver_of,
-    star_of,
-)
-from tallyhouse.plans.star import CUSTOMERS, PRODUCTS
+from tallyhouse.plans.queries import reporting_date, reports_of, silver_of, star_of
+from tallyhouse.plans.reports import REPORT_COLUMNS
 from tallyhouse.quality import audits, gold, silver, suites
-from tallyhouse.runtime import in_parallel, scratch_folder
+from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.folder import bronze_layer, read_table
 from tallyhouse.sources.store import TableStore
 
@@ -69,19 +60,17 @@ def dq_silver_birthdate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate and business keys that are on several dimension rows."""
-    cleaned = silver_of(spark, data_dir)
-    builds = [partial(kind.build, cleaned, KEYS) for kind in (CUSTOMERS, PRODUCTS)]
-    return gold.duplicate_keys(*in_parallel(spark, builds))
+    return gold.duplicate_keys(star_of(spark, data_dir))
 
 
 def dq_gold_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that lead to no customer or no product."""
-    return gold.unmatched_sales(star_of(spark, data_dir, *KEYS))
+    return gold.unmatched_sales(star_of(spark, data_dir))
 
 
 def dq_gold_order_line_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of order and product that are on several fact rows."""
-    return gold.repeated_order_lines(star_of(spark, data_dir, *KEYS))
+    return gold.repeated_order_lines(star_of(spark, data_dir))
 
 
 def dq_gold_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +106,13 @@ def run_silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the star schema suite."""
-    cleaned, star = silver_of(spark, data_dir), star_of(spark, data_dir, *KEYS, "gender")
+    cleaned, star = silver_of(spark, data_dir), star_of(spark, data_dir)
     return suites.run_gold_checks(cleaned, star, _scratch_store(spark))
 
 
 def run_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the report suite."""
-    star, store = star_of(spark, data_dir, *REPORT_COLUMNS), _scratch_store(spark)
+    star, store = star_of(spark, data_dir).prepared(*REPORT_COLUMNS), _scratch_store(spark)
     reports = write_reports(store.begin(), star, reporting_date(spark))
     return suites.run_report_checks(star, *reports.values(), store)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import is_padded
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import row_count
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import in_parallel
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
@@ -36,24 +37,25 @@ def distinct_values(table: DataFrame, column: str) -> DataFrame:
 def unmatched_rows(table: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The rows with an integer foreign key that is null or missing from the table it points to.
 
-    `parents` gives that table for each key column. The missing keys are found among the distinct
-    ones first. As there are normally none, the table itself is only filtered, not shuffled.
+    `parents` gives that table for each key column. Surrogate keys normally have no gaps. Once that
+    is confirmed, a key exists exactly if it lies in their range, and the table needs no join.
     """
-    keys = ", ".join(f"{index}, `{key}`" for index, key in enumerate(parents))
-    used = table.selectExpr(f"stack({len(parents)}, {keys}) AS (parent, key)", "false AS known")
-    known = (
-        parent.selectExpr(f"{index} AS parent", f"`{key}` AS key", "true AS known")
-        for index, (key, parent) in enumerate(parents.items())
-    )
-    seen = union_all([used, *known]).groupBy("parent", "key").agg(F.expr("max(known) AS known"))
-    missing = materialize(seen.where("NOT known AND key IS NOT NULL"), "missing-keys")
-
-    marked = table
-    for index, key in enumerate(parents):
-        marks = missing.where(f"parent = {index}").selectExpr(f"key AS `{key}`", f"1 AS _{index}")
-        marked = lookup(marked, marks, key, typical_rows=table)
-    faults = (f"`{key}` IS NULL OR _{index} IS NOT NULL" for index, key in enumerate(parents))
-    return marked.where(" OR ".join(faults)).select(*table.columns)
+    ranges = [partial(_gapless_range, parent, key) for key, parent in parents.items()]
+    marked, matched = table, F.lit(True)
+    for key, bounds in zip(parents, in_parallel(table.sparkSession, ranges), strict=True):
+        if bounds:
+            matched &= F.col(key).between(*bounds)
+        else:
+            present = parents[key].select(key, F.lit(True).alias(f"_has_{key}")).distinct()
+            marked = lookup(marked, key, present, typical_rows=table)
+            matched &= F.col(f"_has_{key}")
+    return marked.where(~matched.eqNullSafe(True)).select(*table.columns)
+
+
+def _gapless_range(table: DataFrame, key: str) -> tuple[int, int] | None:
+    """The lowest and the highest key, if every integer between them is a key too."""
+    low, high, keys = table.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
+    return (low, high) if keys and keys == high - low + 1 else None
 
 
 def _key_counts(table: DataFrame, key: str) -> DataFrame:

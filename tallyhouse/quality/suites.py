@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.analytics.exploration import customers_by
+from tallyhouse.plans.dimensions import KEYS
 from tallyhouse.plans.silver import CRM_GENDERS, UNKNOWN
-from tallyhouse.plans.star import Star
+from tallyhouse.plans.star import DATED, Star
 from tallyhouse.quality import gold, rules
 from tallyhouse.quality import silver as cleaned
 from tallyhouse.runtime import union_all
@@ -50,18 +51,16 @@ def run_silver_checks(bronze: Layer, silver: Layer, today: date, results: TableS
 
 def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame:
     """Check that keys are unique, genders are standard, and lines are neither lost nor orphaned."""
+    star = star.prepared(*KEYS, "gender")
     load = results.begin("gold_checks")
     found = load.write_all(
         {
-            "duplicate_keys": lambda: gold.duplicate_keys(star.customers, star.products),
+            "duplicate_keys": lambda: gold.duplicate_keys(star),
             "unmatched_sales": lambda: gold.unmatched_sales(star),
-            "customers_by_gender": lambda: customers_by(star.customers, "gender"),
+            "customers_by_gender": lambda: customers_by(star, "gender"),
         }
     )
-    duplicates = {
-        f"{key}_unique": f"count_if(column_name = '{key}')"
-        for key in (*gold.CUSTOMER_KEYS, *gold.PRODUCT_KEYS)
-    }
+    duplicates = {f"{key}_unique": f"count_if(column_name = '{key}')" for key in gold.UNIQUE_KEYS}
     genders = (*CRM_GENDERS.values(), UNKNOWN)
     compared = _compare(
         expected=[_figures(silver("crm_sales_details"), fact_grain="count(*)")],
@@ -71,7 +70,7 @@ def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame
                 found["customers_by_gender"],
                 gender_values=f"sum(if(gender IN {genders}, 0, total_customers))",
             ),
-            _figures(star.sales, fact_grain="count(*)"),
+            _figures(star.fact(), fact_grain="count(*)"),
             _figures(
                 found["unmatched_sales"],
                 referential="count(*)",
@@ -97,7 +96,7 @@ def run_report_checks(
         }
     )
     in_fact = _figures(
-        star.dated_sales,
+        star.fact().where(DATED),
         customer_complete="count(DISTINCT customer_key)",
         product_complete="count(DISTINCT product_key)",
         customer_reconcile="sum(sales_amount)",

@@ -179,6 +179,8 @@ GOLD = {
     ),
 }
 
+LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+
 # An upload is a table with one row per line of its CSV files; line 1 of a file is its header.
 UPLOAD_LINES = _columns(file_name=TEXT, line_no=INTEGER, extract_name=TEXT, line_text=TEXT)
 _QUARANTINE = StructType([*UPLOAD_LINES, StructField("reason", TEXT)])
@@ -192,9 +194,7 @@ APPENDED = {
 
 # Every table that a warehouse can hold, by qualified name.
 TABLES = {
-    **{f"bronze.{table}": schema for table, schema in BRONZE.items()},
-    **{f"silver.{table}": schema for table, schema in SILVER.items()},
-    **{f"gold.{table}": schema for table, schema in GOLD.items()},
+    **{f"{layer}.{name}": tables[name] for layer, tables in LAYERS.items() for name in tables},
     "audit.quarantine": _QUARANTINE,
     "audit.merged_files": _columns(file_name=TEXT, fingerprint=INTEGER),
     **APPENDED,

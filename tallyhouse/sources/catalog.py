@@ -7,10 +7,11 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.runtime import log_frame
-from tallyhouse.sources.warehouse import LAYERS, Warehouse
+from tallyhouse.schemas import LAYERS
+from tallyhouse.sources.warehouse import Warehouse
 
 
-def list_objects(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
+def list_objects(warehouse: Warehouse, layers: Sequence[str] = tuple(LAYERS)) -> DataFrame:
     """The tables and views of the given layers, with their numbers of columns."""
     entries = []
     for layer, name in _objects(warehouse, layers):

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def fit_in(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether some files hold at most `limit` bytes; those beyond the limit are not looked at."""
+    places = (_resolve(spark, unquote(uri)) for uri in uris)
+    sizes = (system.getFileStatus(target).getLen() for system, target in places)
+    return all(total <= limit for total in accumulate(sizes))
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the path is taken."""
     system, target = _resolve(spark, path)

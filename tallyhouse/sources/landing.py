@@ -10,8 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.runtime import materialize, union_all
 from tallyhouse.sources import files
 
 _DIALECT = {
@@ -32,15 +35,21 @@ def extract_paths(spark: SparkSession, landing: str, table: str) -> list[str]:
     ]
 
 
-def read_extract(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """Read a table's extract exactly as delivered; a malformed record fails the read."""
+def read_extract(
+    spark: SparkSession, landing: str, table: str, multi_line: bool = True
+) -> DataFrame:
+    """Read a table's extract exactly as delivered; a malformed record fails the read.
+
+    If fields may hold line breaks, a file can only be read from its start, so a large extract
+    should come as many files. Without `multi_line`, large files are split among tasks.
+    """
     paths = extract_paths(spark, landing, table)
     if not paths:
         raise FileNotFoundError(f"no extract {schemas.extract_of(table)} in {landing}")
     return spark.read.schema(schemas.BRONZE[table]).csv(
         paths,
         mode="FAILFAST",
-        multiLine=True,
+        multiLine=multi_line,
         # Spark nulls whatever equals nullValue, by default the empty text, even if it is quoted.
         # With a value that no field holds, only unquoted empty fields are null.
         nullValue=uuid.uuid4().hex,
@@ -48,7 +57,40 @@ def read_extract(spark: SparkSession, landing: str, table: str) -> DataFrame:
     )
 
 
+def stage_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The extracts in a landing folder as an upload, so that their lines can be judged one by one.
+
+    Files are read in blocks by many tasks. The sizes of a file's earlier blocks turn a line's
+    place in its block into its number.
+    """
+    paths = {table: extract_paths(spark, landing, table) for table in schemas.BRONZE}
+    if not any(paths.values()):
+        raise FileNotFoundError(f"no extracts in {landing}")
+    lines = union_all(_text_lines(spark, table, found) for table, found in paths.items() if found)
+    place = ("concat(_start, ' ', file_name) AS _block", "monotonically_increasing_id() AS _id")
+    placed = materialize(lines.selectExpr("*", *place), "lines")
+    lines_so_far = "sum(_lines) OVER (PARTITION BY file_name ORDER BY _start)"
+    shifts = (
+        placed.groupBy("_block", "file_name", "_start")
+        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+        .selectExpr("_block", f"{lines_so_far} - _last_id AS _shift")
+    )
+    shifted = lookup(placed, "_block", materialize(shifts, "blocks"))
+    return shifted.selectExpr("file_name", "_id + _shift AS line_no", "extract_name", "line_text")
+
+
 def write_extract(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as CSV files from which they can be read back unchanged."""
     writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.csv(str(folder), **_DIALECT)
+
+
+def _text_lines(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    """The lines of an extract; a file in the extract's own folder is named with that folder."""
+    extract = schemas.extract_of(table)
+    return spark.read.text(paths).selectExpr(
+        f"'{extract}' AS extract_name",
+        "value AS line_text",
+        f"regexp_extract(_metadata.file_path, '(?i)/(({extract}/)?[^/]+)$') AS file_name",
+        "_metadata.file_block_start AS _start",
+    )

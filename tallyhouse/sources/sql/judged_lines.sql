@@ -15,10 +15,11 @@ SELECT file_name, line_no, extract_name, line_text, fields,
         WHEN NOT regexp_full_match(line_text || ',', '(' || field || ')+') THEN 'quoting'
         WHEN len(fields) <> len(kinds) THEN 'field_count'
         WHEN list_bool_or(list_transform(fields, lambda f, i: f NOTNULL AND NOT CASE kinds[i]
-            WHEN 'i' THEN f ~ '-?\d+' AND try_cast(f AS BIGINT) NOTNULL
-            WHEN 'd' THEN f ~ '\d{4}-\d\d-\d\d' AND f >= '0001' AND try_cast(f AS DATE) NOTNULL
-            WHEN 't' THEN f ~ '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){2})?' AND f >= '0001'
-                AND try_cast(f AS TIMESTAMP) NOTNULL
+            WHEN 'i' THEN regexp_full_match(f, '-?\d+') AND try_cast(f AS BIGINT) NOTNULL
+            WHEN 'd' THEN regexp_full_match(f, '\d{4}-\d\d-\d\d')
+                AND f >= '0001' AND try_cast(f AS DATE) NOTNULL
+            WHEN 't' THEN regexp_full_match(f, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){2})?')
+                AND f >= '0001' AND try_cast(f AS TIMESTAMP) NOTNULL
             END)) THEN 'bad_value'
         WHEN list_bool_or(list_transform(fields, lambda f, i: kinds[i] = 's' AND len(f) > 50))
             THEN 'too_long'

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.runtime import union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.folder import Layer
 from tallyhouse.sources.store import TableStore
 
-LAYERS = ("bronze", "silver", "gold")
-_DATABASES = (*LAYERS, "audit")
+_DATABASES = (*schemas.LAYERS, "audit")
 
 
 class Warehouse(TableStore):
@@ -36,12 +38,19 @@ class Warehouse(TableStore):
             self.spark.catalog.refreshTable(self.catalog_name(name))
         return self.spark.table(self.catalog_name(name))
 
-    def read_or_empty(self, name: str) -> DataFrame:
-        """A table, or no rows of its schema if it has never been loaded."""
-        if self.has(name):
-            return self.read(name)
-        nulls = [f"NULL AS {column}" for column in schemas.TABLES[name].names]
-        return self.conform(name, self.spark.range(1).selectExpr(*nulls).where("false"))
+    def create_missing(self, *names: str) -> None:
+        """Create those of the named tables that do not exist yet, declared but without rows."""
+        if missing := [name for name in names if not self.has(name)]:
+            load = self.begin()
+            for name in missing:
+                files.make_folder(self.spark, load.folder(name))
+            load.publish()
+
+    def row_counts(self, layer: str, tables: Iterable[str]) -> dict[str, int]:
+        """How many rows some tables of a layer hold now."""
+        read = self.layer(layer)
+        counts = (read(name).selectExpr(f"'{name}' AS name", "count(*)") for name in tables)
+        return dict(union_all(counts).collect())
 
     def layer(self, layer: str) -> Layer:
         """The tables of one layer."""
@@ -66,10 +75,7 @@ class Warehouse(TableStore):
 
     def append_folder(self, name: str) -> str:
         """The folder for a stream to append to; the table starts empty if it is new."""
-        if self.current_folder(name) is None:
-            load = self.begin()
-            files.make_folder(self.spark, load.folder(name))
-            load.publish()
+        self.create_missing(name)
         return self.current_folder(name)
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:

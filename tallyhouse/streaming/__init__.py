@@ -1,5 +1,6 @@
 """The batch rules applied to data as it arrives.
 
 No stream has a watermark, so no row is ever dropped for being late. Each keeps its progress in the
-warehouse and, when started again, resumes without losing or doubling a row.
+warehouse and, when started again, resumes without losing or doubling a row. The functions that
+start them return the running queries, to be stopped or given to `sinks.wait_for`.
 """

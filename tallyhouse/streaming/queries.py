@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.jobs import merges
 from tallyhouse.jobs.gold import write_dimensions
-from tallyhouse.jobs.scratch import empty_warehouse
+from tallyhouse.jobs.scratch import empty_warehouse, warehouse_over
 from tallyhouse.plans.queries import silver_of
-from tallyhouse.sources.folder import UPLOAD_TABLE, read_table, stream_table
+from tallyhouse.sources.folder import UPLOAD_TABLE, stream_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, trend
 from tallyhouse.streaming.sinks import wait_for
@@ -20,7 +20,7 @@ _SALES = "crm_sales_details"
 def stream_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload's good sales lines, validated, cleaned and appended as they arrive."""
     warehouse = empty_warehouse(spark)
-    wait_for(*ingest.ingest_sales_lines(warehouse, stream_table(spark, data_dir, UPLOAD_TABLE)))
+    wait_for(ingest.ingest_sales_lines(warehouse, stream_table(spark, data_dir, UPLOAD_TABLE)))
     return warehouse.read(ingest.LIVE_SALES).drop(schemas.LOAD_TIME)
 
 
@@ -28,27 +28,25 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest cleaned record per customer, kept current as CRM records arrive."""
     warehouse = empty_warehouse(spark)
     wait_for(ingest.follow_customers(warehouse, stream_table(spark, data_dir, "crm_cust_info")))
-    return warehouse.read_or_empty(merges.CUSTOMERS).drop(schemas.LOAD_TIME)
+    return warehouse.read(merges.CUSTOMERS).drop(schemas.LOAD_TIME)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, extended as order lines arrive."""
     warehouse = _warehouse_with_dimensions(spark, data_dir)
-    arriving, arrived = stream_table(spark, data_dir, _SALES), read_table(spark, data_dir, _SALES)
-    wait_for(ingest.extend_fact(warehouse, arriving, arrived))
+    wait_for(ingest.extend_fact(warehouse, stream_table(spark, data_dir, _SALES)))
     return warehouse.read(ingest.LIVE_FACT)
 
 
 def stream_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales, distinct customers and units, kept current as order lines arrive."""
     warehouse = _warehouse_with_dimensions(spark, data_dir)
-    arriving, arrived = stream_table(spark, data_dir, _SALES), read_table(spark, data_dir, _SALES)
-    wait_for(trend.follow_monthly_trend(warehouse, arriving, arrived))
-    return warehouse.read_or_empty(trend.LIVE_TREND).drop("dwh_batch_id")
+    wait_for(trend.follow_monthly_trend(warehouse, stream_table(spark, data_dir, _SALES)))
+    return warehouse.read(trend.LIVE_TREND).drop("dwh_batch_id")
 
 
 def _warehouse_with_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_over(spark, data_dir, [_SALES])
     load = warehouse.begin("gold")
     write_dimensions(load, silver_of(spark, data_dir))
     load.publish()

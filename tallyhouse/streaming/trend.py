@@ -15,26 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import month_of
 from tallyhouse.runtime import union_all
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.ingest import fact_rows
+from tallyhouse.streaming.ingest import link_stream
 from tallyhouse.streaming.sinks import merge_into
 
 LIVE_TREND = "gold.live_trend_monthly"
 
 
 def follow_monthly_trend(
-    warehouse: Warehouse,
-    raw_sales: DataFrame,
-    past_sales: DataFrame | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep one row per month with its sales, distinct customers and units, however late lines are."""
+    warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Keep each month's sales, distinct customers and units current, however late lines come."""
 
     def merge(changes: DataFrame, batch_id: int) -> None:
-        stored = warehouse.read_or_empty(LIVE_TREND)
-        warehouse.replace(LIVE_TREND, apply_changes(stored, changes, batch_id))
+        warehouse.replace(LIVE_TREND, apply_changes(warehouse.read(LIVE_TREND), changes, batch_id))
 
-    state = running_state(fact_rows(warehouse, raw_sales, past_sales))
-    return merge_into(warehouse, LIVE_TREND, state, merge, interval)
+    state = running_state(link_stream(warehouse, raw_sales))
+    return [merge_into(warehouse, LIVE_TREND, state, merge, interval)]
 
 
 def running_state(sales: DataFrame) -> DataFrame:
