@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.trends import order_year
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.sizing import rereadable
 from tallyhouse.operators.versions import with_value_as_of
 from tallyhouse.plans.fact import order_lines
-from tallyhouse.runtime import materialize
 from tallyhouse.sources.folder import Layer
 
 
@@ -30,7 +30,7 @@ def cost_changes(versions: DataFrame) -> DataFrame:
 
 def margin_at_historic_cost(silver: Layer) -> DataFrame:
     """Sales, cost and margin per product number and year, over the lines that have a cost."""
-    changes = materialize(cost_changes(silver("crm_prd_info")), "cost-changes")
+    changes = rereadable(cost_changes(silver("crm_prd_info")), "cost-changes")
     lines = order_lines(silver("crm_sales_details"))
     daily = _per_day(lines.dropna(subset=["order_date", "sales_amount", "quantity"]), changes)
     return (

@@ -6,9 +6,10 @@ import sys
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import broadcast_limit, has_small_files, join_memory
 from tallyhouse.operators.spread import (
     KeyProfile,
     key_profile,
@@ -17,13 +18,7 @@ from tallyhouse.operators.spread import (
     slice_of_row,
 )
 from tallyhouse.runtime import in_parallel
-from tallyhouse.sources import files
 
-# The most that one task holds of a table in memory, whether it is broadcast or shuffled.
-MEMORY_SETTING = "spark.tallyhouse.joinMemoryBytes"
-MEMORY_BYTES = 64 * 2**20
-# Files up to this size are not worth measuring: Spark's own size check broadcasts them.
-_SMALL_FILES_BYTES = 4 * 2**20
 # A broadcast is built by one thread, so it pays only if it spares this many rows per entry a move.
 _ROWS_PER_ENTRY = 4
 
@@ -34,10 +29,13 @@ def lookup(
     """Left-join each of `tables` to `rows` on `key`: one row per match, and nulls without one.
 
     Tables that are measured to fit `spark.tallyhouse.joinMemoryBytes` are broadcast, so `rows`
-    never move. Otherwise all inputs are shuffled once, with their hot keys salted. Measuring reads
-    the inputs, so they should be stored. Where `rows` are a stream or costly to compute, give
-    stored `typical_rows` with about the same keys.
+    never move. Otherwise all inputs are shuffled once, with their hot keys salted.
+
+    A table must be stored, or have at most the rows of what it is computed from. Measuring may also
+    read `rows`. Where they are a stream or costly, give `typical_rows` with about the same keys.
     """
+    if all(map(has_small_files, tables)):
+        return _broadcast_joins(rows, key, tables)
     measured = rows if typical_rows is None else typical_rows
 
     def profile_rows() -> KeyProfile:
@@ -45,12 +43,14 @@ def lookup(
             return KeyProfile(rows=sys.maxsize, hot_keys={None: 0})
         return key_profile(measured.select(key), key)
 
-    return _join(rows, key, tables, profile_rows)
+    return _measured_joins(rows, key, tables, profile_rows)
 
 
 def attach(totals: DataFrame, key: str, table: DataFrame) -> DataFrame:
-    """A `lookup` for rows that are aggregated to a few per key, and so need no measuring."""
-    return _join(totals, key, [table], KeyProfile)
+    """Left-join any table to rows that are aggregated to a few per key, and so have no hot one."""
+    if has_small_files(table):
+        return _left_joins(totals, key, [table])
+    return _measured_joins(totals, key, [table], KeyProfile)
 
 
 def salted_left_join(
@@ -63,10 +63,11 @@ def salted_left_join(
     copied to every slice, so each combination of matches still meets exactly once.
     """
     spark = rows.sparkSession
-    all_hot = [value for own in hot_keys for value in own if value is not None]
+    all_hot = [value for own in hot_keys for value in own]
 
     def sliced(frame: DataFrame, own: Sequence) -> DataFrame:
-        frame = frame.withColumn("_slice", F.when(_among(key, own), slice_of_row(spark)).otherwise(0))
+        own_slice = F.when(_among(key, own), slice_of_row(spark)).otherwise(0)
+        frame = frame.withColumn("_slice", own_slice)
         if copied := [value for value in all_hot if value not in own]:
             last = F.when(_among(key, copied), slice_count(spark) - 1).otherwise(F.col("_slice"))
             frame = frame.withColumn("_slice", F.explode(F.sequence("_slice", last)))
@@ -84,28 +85,27 @@ def salted_left_join(
     return joined.drop("_slice")
 
 
-def _join(
+def _measured_joins(
     rows: DataFrame, key: str, tables: Sequence[DataFrame], profile_rows: Callable[[], KeyProfile]
 ) -> DataFrame:
     spark = rows.sparkSession
-    may_broadcast = _may_broadcast(spark)
-    if may_broadcast and all(map(_has_small_files, tables)):
-        return _left_joins(rows, key, tables)
-
     measures = [profile_rows, *(partial(key_profile, t.dropna(subset=key), key) for t in tables)]
     of_rows, *of_tables = profiles = in_parallel(spark, measures)
     size = sum(profile.memory_bytes for profile in of_tables)
     entries = sum(profile.rows for profile in of_tables)
-    memory = int(spark.conf.get(MEMORY_SETTING, str(MEMORY_BYTES)))
-    if may_broadcast and size <= memory and entries * _ROWS_PER_ENTRY <= of_rows.rows:
-        return _left_joins(rows, key, (F.broadcast(table.dropna(subset=key)) for table in tables))
-    if size <= memory * shuffle_tasks(spark):
+    if size <= broadcast_limit(spark) and entries * _ROWS_PER_ENTRY <= of_rows.rows:
+        return _broadcast_joins(rows, key, tables)
+    if size <= join_memory(spark) * shuffle_tasks(spark):
         tables = [table.hint("shuffle_hash") for table in tables]
     if any(profile.hot_keys for profile in profiles):
         return salted_left_join(rows, key, tables, _where_hottest(profiles))
     return _left_joins(rows, key, tables)
 
 
+def _broadcast_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
+    return _left_joins(rows, key, (F.broadcast(table.dropna(subset=key)) for table in tables))
+
+
 def _left_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, key, "left"), tables, rows)
 
@@ -124,12 +124,3 @@ def _among(key: str, values: Sequence) -> Column:
     """Whether the key is one of `values`, which may include null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.isnull(key), None in values).otherwise(listed)
-
-
-def _may_broadcast(spark: SparkSession) -> bool:
-    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def _has_small_files(table: DataFrame) -> bool:
-    paths = table.inputFiles()
-    return bool(paths) and files.fit_in(table.sparkSession, paths, _SMALL_FILES_BYTES)

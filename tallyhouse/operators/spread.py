@@ -66,12 +66,15 @@ def slice_of_row(spark: SparkSession) -> Column:
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Emit each row `copies` times, in blocks so that no count builds a large array."""
-    blocks = f"sequence(0, `{copies}` - 1, {_COPIES_PER_ARRAY})"
-    block = f"sequence(1, least(`{copies}` - _done, {_COPIES_PER_ARRAY}))"
+    """Emit each row as often as its positive `copies` says, or once if that is null.
+
+    Copies are made in blocks, so that no count builds a large array.
+    """
+    size, left = _COPIES_PER_ARRAY, f"`{copies}` - _done"
+    blocks = f"sequence(0, `{copies}` - 1, {size})"
+    block = f"sequence(1, if({left} > {size}, {size}, {left}))"
     return (
-        rows.where(f"`{copies}` > 0")
-        .selectExpr("*", f"explode({blocks}) AS _done")
-        .selectExpr("*", f"explode({block}) AS _copy")
+        rows.selectExpr("*", f"explode_outer({blocks}) AS _done")
+        .selectExpr("*", f"explode_outer({block}) AS _copy")
         .drop(copies, "_done", "_copy")
     )

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import with_row_numbers
+from tallyhouse.operators.sizing import has_small_files, rereadable
 from tallyhouse.plans.silver import UNKNOWN, Silver, latest_customer_records
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import union_all
 
 
 def customer_rows(silver: Silver) -> DataFrame:
@@ -46,8 +47,7 @@ def customer_rows(silver: Silver) -> DataFrame:
 def repeated_customers(silver: Silver) -> DataFrame:
     """Each `customer_id` that has several `customer_rows`, with their number as `copies`.
 
-    Only a number that the ERP repeats can cause that. So the ERP tables are counted instead of
-    joined, and the latest record is sought only for the ids that have ever had such a number.
+    Only a number that the ERP repeats can cause that, so the ERP tables are counted, not joined.
     """
     mentions = union_all(
         silver(table).selectExpr("cid AS cst_key", f"true AS {table}")
@@ -56,10 +56,13 @@ def repeated_customers(silver: Silver) -> DataFrame:
     copies = "greatest(count(erp_cust_az12), 1) * greatest(count(erp_loc_a101), 1) AS copies"
     numbers = mentions.groupBy("cst_key").agg(F.expr(copies)).where("copies > 1")
     records = silver.customer_records()
-    counted = lookup(records, "cst_key", materialize(numbers, "repeated-numbers"))
-    suspects = counted.where("copies > 1").selectExpr("cst_id", "true AS suspect").distinct()
-    rivals = lookup(counted, "cst_id", suspects, typical_rows=records).where("suspect")
-    repeated = latest_customer_records(rivals).where("copies > 1")
+    counted = lookup(records, "cst_key", rereadable(numbers, "repeated-numbers"))
+    if not has_small_files(records):
+        # Few ids have ever had such a number, so a second scan spares nearly all records the sort.
+        suspects = counted.where("copies > 1").selectExpr("cst_id", "true AS suspect").distinct()
+        suspects = rereadable(suspects, "suspect-ids")
+        counted = lookup(counted, "cst_id", suspects, typical_rows=records).where("suspect")
+    repeated = latest_customer_records(counted).where("copies > 1")
     return repeated.selectExpr("cst_id AS customer_id", "copies")
 
 

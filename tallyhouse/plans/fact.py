@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.spread import repeat_rows
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.sources.folder import Layer
 
@@ -41,8 +42,13 @@ def fact_rows(lines: DataFrame, gold: Layer, typical_lines: DataFrame | None = N
 def match_lines(
     lines: DataFrame, tables: Mapping[Dimension, DataFrame], typical_lines: DataFrame | None = None
 ) -> DataFrame:
-    """Join stored dimension rows to `order_lines`. For a stream, `typical_lines` show hot keys."""
+    """Join dimension rows to `order_lines`; a row with `copies` stands for that many.
+
+    For a stream, `typical_lines` show the hot keys.
+    """
     typical = lines if typical_lines is None else typical_lines
     for kind, table in tables.items():
         lines = lookup(lines, kind.business_key, table, typical_rows=typical)
+        if "copies" in table.columns:
+            lines = repeat_rows(lines, "copies")
     return lines

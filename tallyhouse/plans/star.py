@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import attach, lookup
-from tallyhouse.operators.spread import repeat_rows
+from tallyhouse.operators.sizing import has_small_files, rereadable
 from tallyhouse.plans.dimensions import DIMENSIONS, KEYS, Dimension
 from tallyhouse.plans.fact import FACT_COLUMNS, FACT_TABLE, match_lines, order_lines
 from tallyhouse.plans.silver import Silver
@@ -104,14 +104,15 @@ class DerivedStar(Star):
     def __init__(self, spark: SparkSession, silver: Silver):
         self._spark = spark
         self._silver = silver
+        self._rows = cache(lambda kind: kind.rows(silver))
+        self._repeated = cache(lambda kind: rereadable(kind.repeated(silver), "repeated"))
         self._built: dict[Dimension, DataFrame] = {}
-        self._repeats: dict[Dimension, DataFrame] = {}
         self._sales: dict[frozenset[str], DataFrame] = {}
 
     def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
         if kind.key in columns or self._has_built(kind, columns):
             return self._build(kind, columns).selectExpr(*columns)
-        return kind.rows(self._silver).selectExpr(*columns)
+        return self._rows(kind).selectExpr(*columns)
 
     def lines(self) -> DataFrame:
         return order_lines(self._silver("crm_sales_details"))
@@ -123,7 +124,7 @@ class DerivedStar(Star):
         return self._sales[request]
 
     def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
-        tables = self._tables({kind.business_key, *columns})
+        tables = self._tables({kind.business_key, *columns}, summarized=kind)
         members = tables.pop(kind).withColumn("known", F.lit(True))
         totals = summary(match_lines(self.lines(), tables), kind.business_key)
         return attach(totals, kind.business_key, members).fillna(False, "known")
@@ -132,18 +133,23 @@ class DerivedStar(Star):
         self._tables(columns)
         return self
 
-    def _tables(self, columns: Collection[str]) -> dict[Dimension, DataFrame]:
+    def _tables(
+        self, columns: Collection[str], summarized: Dimension | None = None
+    ) -> dict[Dimension, DataFrame]:
         """What must be joined of each dimension to turn lines into fact rows with `columns`."""
-        builds = [partial(self._table, kind, kind.among(columns)) for kind in DIMENSIONS]
-        return dict(zip(DIMENSIONS, in_parallel(self._spark, builds), strict=True))
 
-    def _table(self, kind: Dimension, columns: Collection[str]) -> DataFrame:
-        if columns:
-            return self._build(kind, columns).selectExpr(*kind.among({kind.business_key, *columns}))
-        if kind not in self._repeats:
-            copies = repeat_rows(kind.repeated(self._silver), "copies")
-            self._repeats[kind] = materialize(copies, "repeats")
-        return self._repeats[kind]
+        def table(kind: Dimension) -> DataFrame:
+            if not kind.among(columns):
+                return self._repeated(kind)
+            wanted = kind.among({kind.business_key, *columns})
+            # What is joined to the lines themselves is always stored, as that proves its size.
+            if kind != summarized or not has_small_files(self._rows(kind)):
+                self._build(kind, wanted)
+            return self.dimension(kind, *wanted)
+
+        tasks = [self.lines, *(partial(table, kind) for kind in DIMENSIONS)]
+        _, *tables = in_parallel(self._spark, tasks)
+        return dict(zip(DIMENSIONS, tables, strict=True))
 
     def _build(self, kind: Dimension, columns: Collection[str]) -> DataFrame:
         if self._has_built(kind, columns):
@@ -152,7 +158,7 @@ class DerivedStar(Star):
             built = kind.build(self._silver, columns)
         else:
             kept = kind.among({kind.business_key, *columns})
-            built = materialize(kind.rows(self._silver).selectExpr(*kept), kind.table)
+            built = materialize(self._rows(kind).selectExpr(*kept), kind.table)
         self._built[kind] = built
         return built
 

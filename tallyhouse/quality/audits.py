@@ -9,8 +9,9 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import row_count
+from tallyhouse.operators.sizing import rereadable
 from tallyhouse.plans.silver import sales_repairs
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import union_all
 from tallyhouse.sources.folder import Layer
 
 _SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -75,7 +76,7 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .groupBy("cst_key")
         .agg(F.min("cst_id").alias("first_id"), F.max("cst_id").alias("last_id"))
     )
-    shared = materialize(owners.where("first_id < last_id").drop("last_id"), "shared-numbers")
+    shared = rereadable(owners.where("first_id < last_id").drop("last_id"), "shared-numbers")
     links = lookup(records, "cst_key", shared).where("first_id < cst_id")
     followers = smallest_connected(links, "cst_id", "first_id").toDF("cst_id", "master_id")
 

@@ -23,6 +23,14 @@ _SPELLING = {
     schemas.DATE: _DAY,
     schemas.TIMESTAMP: rf"{_DAY}(?: [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?",
 }
+# Spellings that are sure to fit their type: no overflow, and no day that a month could lack.
+_SAFE_DAY = r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+_SAFE_SPELLING = {
+    schemas.INTEGER: r"-?[0-9]{1,18}+",
+    schemas.DATE: _SAFE_DAY,
+    schemas.TIMESTAMP: rf"{_SAFE_DAY}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
+    schemas.TEXT: rf'[^",]{{0,{schemas.TEXT_WIDTH}}}+',
+}
 _PLACE = ("file_name", "line_no")
 
 
@@ -33,8 +41,8 @@ def judge_lines(lines: DataFrame, table: str) -> DataFrame:
     `field_count`, `bad_value` and `too_long`.
     """
     schema = schemas.BRONZE[table]
-    own = lines.where((F.col("extract_name") == schemas.extract_of(table)) & F.expr("line_no <> 1"))
-    texts = own.withColumn("_fields", _split(F.col("line_text"))).withColumns(
+    fields = _data_lines(lines, table).withColumn("_fields", _split(F.col("line_text")))
+    texts = fields.withColumns(
         {f"_{name}": _unquoted(position) for position, name in enumerate(schema.names)}
     )
     typed = texts.withColumns({field.name: _typed(field) for field in schema})
@@ -51,11 +59,21 @@ def good_rows(lines: DataFrame, table: str, with_place: bool = False) -> DataFra
 
 
 def bad_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The bad lines of a table's extract, unchanged, each with its reason."""
-    rejected = judge_lines(lines, table).where("reason IS NOT NULL")
+    """The bad lines of a table's extract, unchanged, each with its reason.
+
+    One pattern clears the lines that are plainly good, so only the few others are taken apart.
+    """
+    values = (_SAFE_SPELLING[field.dataType] for field in schemas.BRONZE[table])
+    plainly_good = ",".join(f'(?:"{value}"|{value}|)' for value in values)
+    doubtful = _data_lines(lines, table).where(~F.col("line_text").rlike(rf"\A{plainly_good}\z"))
+    rejected = judge_lines(doubtful, table).where("reason IS NOT NULL")
     return rejected.selectExpr(*schemas.UPLOAD_LINES.names, "reason")
 
 
+def _data_lines(lines: DataFrame, table: str) -> DataFrame:
+    return lines.where(f"extract_name = '{schemas.extract_of(table)}' AND line_no <> 1")
+
+
 def _split(line: Column) -> Column:
     """The fields with their quotes, up to the first that breaks the quoting rule."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)

@@ -23,9 +23,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             # Many short jobs run faster without the JVM's slow optimizing compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms2g"
             ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import MEMORY_SETTING, attach, lookup, salted_left_join
+from tallyhouse.operators.lookup import attach, lookup, salted_left_join
+from tallyhouse.operators.sizing import MEMORY_SETTING
 from tallyhouse.operators.spread import key_profile
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 

@@ -102,9 +102,9 @@ def test_first_rows_put_null_scores_highest_and_null_keys_last(spark):
 
 
 def test_rows_are_repeated_across_block_ends(spark):
-    counts = [0, 1, 9_999, 10_000, 10_001, 25_000]
+    counts = [None, 1, 9_999, 10_000, 10_001, 25_000]
     rows = frame(spark, "id long, copies long", [(count, count) for count in counts])
-    assert_rows(repeat_rows(rows, "copies").groupBy("id").count(), [(n, n) for n in counts if n])
+    assert_rows(repeat_rows(rows, "copies").groupBy("id").count(), [(n, n or 1) for n in counts])
 
 
 def test_distinct_counts_skip_nulls_and_figures_count_every_row(spark):
