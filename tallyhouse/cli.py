@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import analysis, bronze, gold, merges, refresh, silver
 from tallyhouse.session import build_session
-from tallyhouse.sources import catalog, upload
+from tallyhouse.sources import catalog
 from tallyhouse.sources.folder import UPLOAD_TABLE, stream_table
 from tallyhouse.sources.landing import stage_lines
 from tallyhouse.sources.warehouse import Warehouse
@@ -104,7 +104,7 @@ def _load_upload(warehouse: Warehouse, options: Namespace) -> bool:
 def _merge_upload(warehouse: Warehouse, options: Namespace) -> bool:
     """Merge the customers and product versions of CSV extracts into silver."""
     lines = stage_lines(warehouse.spark, options.landing)
-    changes = merges.upsert_customers(warehouse, upload.good_rows(lines, "crm_cust_info"))
+    changes = merges.merge_customers(warehouse, lines)
     merges.merge_product_versions(warehouse, lines)
     _show(changes.groupBy("change_type").count())
     return True

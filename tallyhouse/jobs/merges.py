@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.sizing import rereadable
 from tallyhouse.plans.silver import (
     clean_customers,
     clean_products,
@@ -28,6 +29,12 @@ VERSIONS = "silver.crm_prd_info"
 MERGED_FILES = "audit.merged_files"
 
 
+def merge_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """`upsert_customers` with the good customer lines of an upload."""
+    records = rereadable(upload.good_rows(lines, "crm_cust_info"), "uploaded-customers")
+    return upsert_customers(warehouse, records)
+
+
 def upsert_customers(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
     """Merge raw CRM records into the silver customers, keeping the latest record of each id.
 
@@ -38,14 +45,11 @@ def upsert_customers(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
     stored = warehouse.read(CUSTOMERS)
     arrived = materialize(clean_customers(raw_records), "arrived-customers")
     rivals = _marked(stored, arrived, "cst_id").where("_marked").drop(schemas.LOAD_TIME)
-    contenders = union_all([rivals.withColumnRenamed("_marked", "_stored"), arrived])
-    winners = latest_customer_records(contenders, F.asc_nulls_last("_stored"))
-    changes = materialize(
-        winners.where("_stored IS NULL")
-        .join(rivals.select("cst_id", "_marked"), "cst_id", "left")
-        .selectExpr(*arrived.columns, "if(_marked, 'updated', 'inserted') AS change_type"),
-        "changed-customers",
+    contenders = union_all([rivals, arrived]).selectExpr(
+        "*", "if(count(*) OVER (PARTITION BY cst_id) > 1, 'updated', 'inserted') AS change_type"
     )
+    winners = latest_customer_records(contenders, F.asc_nulls_last("_marked"))
+    changes = materialize(winners.where("_marked IS NULL").drop("_marked"), "changed-customers")
     if not changes.isEmpty():
         kept = _marked(stored, changes, "cst_id").where("NOT _marked")
         warehouse.replace(CUSTOMERS, union_all([kept, stamped(changes)]))

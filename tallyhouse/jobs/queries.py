@@ -113,8 +113,7 @@ def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers after merging the upload, each with what the merge did to it."""
     warehouse = _warehouse_with_silver(spark, data_dir, "crm_cust_info")
-    records = upload.good_rows(upload_lines(spark, data_dir), "crm_cust_info")
-    changes = merges.upsert_customers(warehouse, records)
+    changes = merges.merge_customers(warehouse, upload_lines(spark, data_dir))
     customers = warehouse.read(merges.CUSTOMERS).drop(schemas.LOAD_TIME)
     return lookup(customers, "cst_id", changes).fillna("unchanged", "change_type")
 

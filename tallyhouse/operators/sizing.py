@@ -30,8 +30,7 @@ def has_small_files(rows: DataFrame) -> bool:
     That is Spark's own test for a broadcast, with a tighter limit. Measuring or storing so little
     would take longer than any work that it could save.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    return bool(paths) and files.fit_in(spark, paths, broadcast_limit(spark) // _COMPRESSION)
+    return files.inputs_fit_in(rows, broadcast_limit(rows.sparkSession) // _COMPRESSION)
 
 
 def rereadable(rows: DataFrame, purpose: str) -> DataFrame:

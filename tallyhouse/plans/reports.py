@@ -16,7 +16,6 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.distinct import with_distinct_counts
 from tallyhouse.operators.ranking import by_score, first_rows
 from tallyhouse.plans.dimensions import CUSTOMERS, KEYS, PRODUCTS, Dimension
 from tallyhouse.plans.star import DATED, Star, grouped
@@ -50,7 +49,8 @@ def customer_segment(vip_spending: int = VIP_SPENDING) -> Column:
 
 def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """One row per customer with dated sales; all unknown customers share the row of key null."""
-    profiled = _histories(star, CUSTOMERS, CUSTOMER_PROFILE, today, total_products=PRODUCTS.key)
+    products = "count(DISTINCT product_key) AS total_products"
+    profiled = _histories(star, CUSTOMERS, CUSTOMER_PROFILE, today, products)
     age = years_apart("birthdate", F.lit(today))
     report = profiled.fillna("", ["first_name", "last_name"]).withColumns(
         {
@@ -70,7 +70,8 @@ def product_report(
     star: Star, today: date, tiers: Sequence[tuple[int, str]] = PERFORMANCE_TIERS
 ) -> DataFrame:
     """One row per known product with dated sales."""
-    profiled = _histories(star, PRODUCTS, PRODUCT_PROFILE, today, total_customers=CUSTOMERS.key)
+    customers = "count(DISTINCT customer_key) AS total_customers"
+    profiled = _histories(star, PRODUCTS, PRODUCT_PROFILE, today, customers)
     report = profiled.where("product_key IS NOT NULL").withColumns(
         {
             "product_segment": band(F.col("total_sales"), tiers, TOP_PERFORMANCE_TIER),
@@ -131,23 +132,26 @@ def report_leaders(customers: DataFrame, products: DataFrame, count: int = 10) -
 
 
 def _histories(
-    star: Star, kind: Dimension, profile: Sequence[str], today: date, **counts: str
+    star: Star, kind: Dimension, profile: Sequence[str], today: date, own_figure: str
 ) -> DataFrame:
     """The figures that both reports share, per surrogate key and with its `profile` columns."""
     star = star.prepared(*KEYS, *profile)
-    figures = {
-        "total_sales": ("sum", "sales_amount"),
-        "total_quantity": ("sum", "quantity"),
-        "first_day": ("min", "order_date"),
-        "last_day": ("max", "order_date"),
-    }
     months = {
         "lifespan": months_apart("first_day", "last_day"),
         "recency": months_apart("last_day", F.lit(today)),
     }
-    sales = star.sales(*KEYS).where(DATED)
     return (
-        with_distinct_counts(sales, kind.key, {"total_orders": "order_number", **counts}, figures)
+        star.sales(*KEYS)
+        .where(DATED)
+        .groupBy(kind.key)
+        .agg(
+            F.expr("sum(sales_amount) AS total_sales"),
+            F.expr("sum(quantity) AS total_quantity"),
+            F.expr("min(order_date) AS first_day"),
+            F.expr("max(order_date) AS last_day"),
+            F.expr("count(DISTINCT order_number) AS total_orders"),
+            F.expr(own_figure),
+        )
         .withColumns(months)
         .join(star.dimension(kind, kind.key, *profile), kind.key, "left")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.numbers import differs_from_product
+from tallyhouse.functions.planning import computed_once
 from tallyhouse.functions.text import is_padded
 from tallyhouse.plans.silver import TRADING_DAYS
 from tallyhouse.quality import rules
@@ -79,8 +80,8 @@ def bad_raw_due_dates(bronze: Layer) -> DataFrame:
 
 def lines_ordered_late(silver: Layer) -> DataFrame:
     """Order lines that were ordered after they were shipped or due."""
-    lines = _values(silver, "crm_sales_details")
-    return lines.where("sls_order_dt > least(sls_ship_dt, sls_due_dt)")
+    late = computed_once(F.expr("sls_order_dt > least(sls_ship_dt, sls_due_dt)"))
+    return _values(silver, "crm_sales_details").withColumn("late", late).where("late").drop("late")
 
 
 def inconsistent_amounts(silver: Layer) -> DataFrame:

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins whose smaller side turns out to be this small per task skip sorting the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The state of a stream grows with its history, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

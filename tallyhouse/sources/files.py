@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,11 +29,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
-def fit_in(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
-    """Whether some files hold at most `limit` bytes; those beyond the limit are not looked at."""
-    places = (_resolve(spark, unquote(uri)) for uri in uris)
+def inputs_fit_in(rows: DataFrame, limit: int) -> bool:
+    """Whether a frame is read from files, and these hold at most `limit` bytes."""
+    # The list stays in the JVM, so that only the first few names of a large table are fetched.
+    uris = rows._jdf.inputFiles()
+    places = (_resolve(rows.sparkSession, unquote(uri)) for uri in uris)
     sizes = (system.getFileStatus(target).getLen() for system, target in places)
-    return all(total <= limit for total in accumulate(sizes))
+    return len(uris) > 0 and all(total <= limit for total in accumulate(sizes))
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

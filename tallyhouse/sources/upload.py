@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import schemas
+from tallyhouse.functions.planning import computed_once
 
 # A quoted field, or one that does not start with a quote. Possessive repeats keep the match linear.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -46,9 +47,7 @@ def judge_lines(lines: DataFrame, table: str) -> DataFrame:
         {f"_{name}": _unquoted(position) for position, name in enumerate(schema.names)}
     )
     typed = texts.withColumns({field.name: _typed(field) for field in schema})
-    # A filter cannot pass a generator. Without this one, a filter on the reason would be pushed
-    # to the scan with a copy of the whole split for every mention of a field.
-    judged = typed.withColumn("reason", F.explode(F.array(_reason(schema))))
+    judged = typed.withColumn("reason", computed_once(_reason(schema)))
     return judged.selectExpr(*schemas.UPLOAD_LINES.names, *schema.names, "reason")
 
 

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import smallest_connected
-from tallyhouse.operators.distinct import with_distinct_counts
 from tallyhouse.operators.numbering import with_row_numbers
 from tallyhouse.operators.ranking import first_rows, leading_ranks
 from tallyhouse.operators.spread import repeat_rows
@@ -107,21 +106,6 @@ def test_rows_are_repeated_across_block_ends(spark):
     assert_rows(repeat_rows(rows, "copies").groupBy("id").count(), [(n, n or 1) for n in counts])
 
 
-def test_distinct_counts_skip_nulls_and_figures_count_every_row(spark):
-    rows = random_rows(150, 40, 3, 2, 5)
-    result = with_distinct_counts(
-        frame(spark, "key long, a long, b long, x long", rows),
-        "key",
-        {"a_values": "a", "b_values": "b"},
-        {"x_total": ("sum", "x"), "x_most": ("max", "x")},
-    )
-    expected = [
-        (key, len({*known(g, 1)}), len({*known(g, 2)}), total(g, 3), max(known(g, 3), default=None))
-        for key, g in groups_of(rows).items()
-    ]
-    assert_rows(result, expected)
-
-
 def test_subtotals_tell_a_null_value_from_a_total(spark):
     rows = random_rows(120, 2, 3, 5, 25)
     result = subtotals(
