@@ -21,6 +21,8 @@ FEATURES = (
     "log1p(total_orders)",
     "log1p(greatest(total_sales, 0))",
 )
+# Learning ends once no segment's mean moves by more than this many standard deviations.
+SETTLED = 0.01
 
 
 def learn_segments(star: Star, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -50,7 +52,7 @@ def assign_segments(customers: DataFrame, segments: int = 5, seed: int = 1) -> D
     if point is None:
         return customers.selectExpr("*", "1L AS segment_id")
     points = customers.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES)
-    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3)
+    kmeans = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=SETTLED)
     model = kmeans.fit(points.select(array_to_vector(point).alias("features"), "count"))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
 

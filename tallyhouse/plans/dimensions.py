@@ -54,16 +54,19 @@ def repeated_customers(silver: Silver) -> DataFrame:
         for table in ("erp_cust_az12", "erp_loc_a101")
     )
     copies = "greatest(count(erp_cust_az12), 1) * greatest(count(erp_loc_a101), 1) AS copies"
-    numbers = mentions.groupBy("cst_key").agg(F.expr(copies)).where("copies > 1")
+    counts = mentions.groupBy("cst_key").agg(F.expr(copies))
+    numbers = rereadable(counts.where("copies > 1"), "repeated-numbers")
     records = silver.customer_records()
-    counted = lookup(records, "cst_key", rereadable(numbers, "repeated-numbers"))
-    if not has_small_files(records):
-        # Few ids have ever had such a number, so a second scan spares nearly all records the sort.
-        suspects = counted.where("copies > 1").selectExpr("cst_id", "true AS suspect").distinct()
-        suspects = rereadable(suspects, "suspect-ids")
-        counted = lookup(counted, "cst_id", suspects, typical_rows=records).where("suspect")
-    repeated = latest_customer_records(counted).where("copies > 1")
-    return repeated.selectExpr("cst_id AS customer_id", "copies")
+    rivals = records if has_small_files(records) else _records_of_holders(records, numbers)
+    counted = lookup(latest_customer_records(rivals), "cst_key", numbers, typical_rows=records)
+    return counted.where("copies > 1").selectExpr("cst_id AS customer_id", "copies")
+
+
+def _records_of_holders(records: DataFrame, numbers: DataFrame) -> DataFrame:
+    """All records of the few ids that ever had one of the numbers; the rest need no sorting."""
+    held = lookup(records, "cst_key", numbers).where("copies IS NOT NULL")
+    holders = rereadable(held.selectExpr("cst_id", "true AS holder").distinct(), "holders")
+    return lookup(records, "cst_id", holders).where("holder").drop("holder")
 
 
 def product_rows(silver: Silver) -> DataFrame:

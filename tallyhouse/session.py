@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins whose smaller side turns out to be this small per task skip sorting the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Source files compress so well that even a few megabytes are worth sharing among cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # A refresh generates several hundred classes, and its steps have many of them in common.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The state of a stream grows with its history, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -36,11 +36,9 @@ def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a table as its files arrive, taking at most `files_per_batch` at a time."""
-    reader = spark.readStream.schema(_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a table as its files arrive. Batches are bounded, so a restart repeats little work."""
+    reader = spark.readStream.schema(_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
