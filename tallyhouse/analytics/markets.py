@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.trends import order_year
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.subtotals import subtotals
-from tallyhouse.plans.dimensions import PRODUCTS
+from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from tallyhouse.plans.star import DATED, Star, grouped
 
 
@@ -53,3 +53,25 @@ def top_products_per_market(star: Star, ranks: int = 5) -> DataFrame:
             percent(F.col("total_sales"), F.col("market_sales")).alias("pct_of_market"),
         )
     )
+
+
+def shipping_times(star: Star) -> DataFrame:
+    """How long lines took to ship in each country and year; those with unfit dates are left out."""
+    per_year = grouped(
+        "count(*) AS lines",
+        "sum(datediff(shipping_date, order_date)) AS days",
+        "max(datediff(shipping_date, order_date)) AS longest",
+        "count_if(shipping_date > due_date) AS late",
+        by=[order_year()],
+        where="shipping_date >= order_date",
+    )
+    return (
+        star.per(CUSTOMERS, per_year, "country")
+        .groupBy("country", "order_year")
+        .agg(
+            F.expr("sum(lines) AS shipped_lines"),
+            F.expr("sum(days) / sum(lines) AS avg_days_to_ship"),
+            F.expr("bigint(max(longest)) AS max_days_to_ship"),
+            F.expr("sum(late) AS shipped_after_due"),
+        )
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import (
+    cohorts,
     estimates,
     exploration,
     margins,
@@ -182,6 +183,21 @@ def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.top_products_per_market(star_of(spark, data_dir))
 
 
+def shipping_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipping, and lines shipped after they were due, per country and year."""
+    return markets.shipping_times(star_of(spark, data_dir))
+
+
+def sales_by_age_group_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering customers, their orders and their sales per age group and gender."""
+    return segments.sales_by_demographics(star_of(spark, data_dir), reporting_date(spark))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers who order in each later month."""
+    return cohorts.cohort_retention(star_of(spark, data_dir))
+
+
 def margin_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly margin per product, at the cost that was valid on each order date."""
     return margins.margin_at_historic_cost(silver_of(spark, data_dir))

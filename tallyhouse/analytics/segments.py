@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.exploration import revenue_by_category
+from tallyhouse.functions.dates import years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
-from tallyhouse.plans.reports import VIP_SPENDING, customer_segment
+from tallyhouse.plans.reports import VIP_SPENDING, age_group, customer_segment
 from tallyhouse.plans.star import DATED, Star, grouped
 
 # Cost ranges as (highest cost, label), and the label for what lies beyond them.
@@ -49,6 +52,23 @@ def customers_by_spend(star: Star, vip_spending: int = VIP_SPENDING) -> DataFram
     )
 
 
+def sales_by_demographics(star: Star, today: date) -> DataFrame:
+    """Known customers with their dated orders and sales, by the report's age groups and gender."""
+    history = grouped(
+        "count(DISTINCT order_number) AS orders", "sum(sales_amount) AS sales", where=DATED
+    )
+    return (
+        star.per(CUSTOMERS, history, "birthdate", "gender")
+        .where("known")
+        .groupBy(age_group(years_apart("birthdate", F.lit(today))).alias("age_group"), "gender")
+        .agg(
+            F.count("*").alias("total_customers"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("sales").alias("total_sales"),
+        )
+    )
+
+
 def category_shares(product_revenue: DataFrame) -> DataFrame:
     """Each category's sales as a percentage of all sales."""
     categories = revenue_by_category(product_revenue).toDF("category", "total_sales")

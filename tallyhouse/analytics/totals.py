@@ -20,7 +20,7 @@ _ORDERS = grouped("count(DISTINCT order_number) AS total_orders")
 
 
 def product_revenue(star: Star) -> DataFrame:
-    """`total_revenue` of each sold product, with its name, its category and whether it is `known`."""
+    """`total_revenue` of each sold product, with its name, category and whether it is `known`."""
     per_product = star.per(PRODUCTS, _REVENUE, "product_name", "category")
     return per_product.select("known", "product_name", "category", "total_revenue")
 

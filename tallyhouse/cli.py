@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import schemas
 from tallyhouse.jobs import analysis, bronze, gold, merges, refresh, silver
 from tallyhouse.session import build_session
 from tallyhouse.sources import catalog
@@ -48,14 +49,15 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, **folders: str) -> ArgumentParser:
+    def add(name: str, command: Command, **arguments: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for folder, meaning in folders.items():
-            subparser.add_argument(folder, help=meaning)
+        for argument, meaning in arguments.items():
+            subparser.add_argument(argument, help=meaning)
         return subparser
 
     extracts, results = "folder of CSV extracts", "folder for the results"
+    add("init", _init)
     for name, command in (("refresh", _refresh), ("load-bronze", _load_bronze)):
         add(name, command, landing=extracts).add_argument(
             "--single-line", action="store_true", help="no field holds a line break: split files"
@@ -70,12 +72,20 @@ def _parser() -> ArgumentParser:
     add("explore", _explore, output=results)
     add("analyze", _analyze, output=results)
     add("catalog", _catalog)
+    add("sql", _sql, statement="Spark SQL over tables such as gold.fact_sales")
     stream = add("stream", _stream, source="data folder whose tables receive new files")
     stream.add_argument("--into", required=True, choices=_STREAMS)
     stream.add_argument("--interval", help='keep running with this pause, such as "1 minute"')
     return parser
 
 
+def _init(warehouse: Warehouse, _: Namespace) -> bool:
+    """Create the three layers and their tables where they are missing; nothing is dropped."""
+    for layer in schemas.LAYERS:
+        warehouse.create_layer(layer)
+    return True
+
+
 def _refresh(warehouse: Warehouse, options: Namespace) -> bool:
     """Load all three layers from CSV extracts and run the checks."""
     run = refresh.refresh_warehouse(
@@ -147,6 +157,12 @@ def _catalog(warehouse: Warehouse, _: Namespace) -> bool:
     return True
 
 
+def _sql(warehouse: Warehouse, options: Namespace) -> bool:
+    """Run a query of your own and show its first rows."""
+    _show(warehouse.spark.sql(options.statement))
+    return True
+
+
 def _stream(warehouse: Warehouse, options: Namespace) -> bool:
     """Work off newly arrived files, once or continuously."""
     table, start = _STREAMS[options.into]

@@ -85,5 +85,6 @@ def _fit(examples: DataFrame) -> Column:
     features = array_to_vector(F.array(*map(F.expr, FEATURES)))
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION)
     model = regression.fit(grid.withColumn("features", features))
-    terms = (F.expr(x) * weight for x, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.expr(feature) * weight for feature, weight in zip(FEATURES, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -19,7 +19,7 @@ from tallyhouse.operators.spread import (
 )
 from tallyhouse.runtime import in_parallel
 
-# A broadcast is built by one thread, so it pays only if it spares this many rows per entry a move.
+# A broadcast is built by one thread, so it pays only if the rows outnumber its entries this much.
 _ROWS_PER_ENTRY = 4
 
 

@@ -47,6 +47,11 @@ def customer_segment(vip_spending: int = VIP_SPENDING) -> Column:
     return F.when(established & F.isnotnull("total_sales"), by_spending).otherwise("New")
 
 
+def age_group(age: Column) -> Column:
+    """The ten-year band of an age, or Unknown."""
+    return F.nvl2(age, band(age, AGE_GROUPS, OLDEST_AGE_GROUP), F.lit("Unknown"))
+
+
 def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """One row per customer with dated sales; all unknown customers share the row of key null."""
     products = "count(DISTINCT product_key) AS total_products"
@@ -56,7 +61,7 @@ def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -
         {
             "customer_name": full_name(),
             "age": age,
-            "age_group": F.nvl2(age, band(age, AGE_GROUPS, OLDEST_AGE_GROUP), F.lit("Unknown")),
+            "age_group": age_group(age),
             "customer_segment": customer_segment(vip_spending),
             "last_order_date": F.col("last_day"),
             "avg_order_value": _sales_per_order(),

@@ -56,7 +56,7 @@ class Star(ABC):
         """
 
     def prepared(self, *columns: str) -> Star:
-        """This star, ready for several requests that together name these columns."""
+        """This star, ready for several requests, even concurrent ones, that name these columns."""
         return self
 
     def fact(self) -> DataFrame:
@@ -147,8 +147,7 @@ class DerivedStar(Star):
                 self._build(kind, wanted)
             return self.dimension(kind, *wanted)
 
-        tasks = [self.lines, *(partial(table, kind) for kind in DIMENSIONS)]
-        _, *tables = in_parallel(self._spark, tasks)
+        tables = in_parallel(self._spark, [partial(table, kind) for kind in DIMENSIONS])
         return dict(zip(DIMENSIONS, tables, strict=True))
 
     def _build(self, kind: Dimension, columns: Collection[str]) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import differs_from_product
 from tallyhouse.operators.profile import row_count
-from tallyhouse.plans.dimensions import DIMENSIONS, KEYS
-from tallyhouse.plans.fact import FACT_COLUMNS
+from tallyhouse.plans.dimensions import DIMENSIONS, KEYS, Dimension
+from tallyhouse.plans.fact import FACT_COLUMNS, order_lines
 from tallyhouse.plans.reports import report_entries
 from tallyhouse.plans.star import Star
 from tallyhouse.quality import rules
 from tallyhouse.runtime import union_all
+from tallyhouse.sources.folder import Layer
 
 UNIQUE_KEYS = {key: kind for kind in DIMENSIONS for key in (kind.key, kind.business_key)}
 
@@ -38,6 +39,30 @@ def unmatched_sales(star: Star) -> DataFrame:
     return rules.unmatched_rows(star.fact(), parents)
 
 
+def unknown_references(silver: Layer, star: Star) -> DataFrame:
+    """The customer ids and product numbers behind `unmatched_sales`, which the fact has lost.
+
+    Each comes with its lines, sales and latest order, to tell which are worth correcting first.
+    """
+    lines = order_lines(silver("crm_sales_details"))
+    figures = {
+        "order_lines": F.count("*"),
+        "total_sales": F.sum("sales_amount"),
+        "last_order_date": F.max("order_date"),
+    }
+
+    def unknown(kind: Dimension) -> DataFrame:
+        key = kind.business_key
+        return (
+            lines.groupBy(key)
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+            .join(star.dimension(kind, key).distinct(), key, "anti")
+            .selectExpr(f"'{key}' AS column_name", f"string({key}) AS key_value", *figures)
+        )
+
+    return union_all(map(unknown, DIMENSIONS))
+
+
 def repeated_order_lines(star: Star) -> DataFrame:
     """The orders that list a product more than once; one `distinct_rows` means mere repeats."""
     grain = ["order_number", "product_key"]

@@ -68,6 +68,11 @@ def dq_gold_referential(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.unmatched_sales(star_of(spark, data_dir))
 
 
+def dq_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids and product numbers that order lines quote and no dimension has."""
+    return gold.unknown_references(silver_of(spark, data_dir), star_of(spark, data_dir))
+
+
 def dq_gold_order_line_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of order and product that are on several fact rows."""
     return gold.repeated_order_lines(star_of(spark, data_dir))

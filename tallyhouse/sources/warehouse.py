@@ -38,6 +38,10 @@ class Warehouse(TableStore):
             self.spark.catalog.refreshTable(self.catalog_name(name))
         return self.spark.table(self.catalog_name(name))
 
+    def create_layer(self, layer: str) -> None:
+        """Create the tables of a layer that do not exist yet."""
+        self.create_missing(*(f"{layer}.{table}" for table in schemas.LAYERS[layer]))
+
     def create_missing(self, *names: str) -> None:
         """Create those of the named tables that do not exist yet, declared but without rows."""
         if missing := [name for name in names if not self.has(name)]:

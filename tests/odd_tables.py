@@ -79,7 +79,7 @@ def _odd_upload(random: Random) -> list[tuple]:
     rows = []
     for extract, good in _GOOD_LINES.items():
         for file_name in (f"{extract}_1.csv", f"{extract}_2.csv"):
-            texts = ["﻿HEADER", *good, *good]
+            texts = ["\ufeffHEADER", *good, *good]
             if extract != "cust_info":
                 texts += ["", good[0] + ",", *(_damaged(good[0], random) for _ in range(40))]
             rows += [(file_name, number, extract, text) for number, text in enumerate(texts, 1)]

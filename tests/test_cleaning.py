@@ -98,5 +98,5 @@ def test_locations_lose_hyphens_and_get_country_names(spark):
 
 
 def test_category_texts_but_not_ids_are_upper_cased(spark):
-    cleaned = silver.clean_categories(raw(spark, "erp_px_cat_g1v2", (" a_b", " vélo\t", "  ", None)))
-    assert_rows(cleaned, [(" a_b", "VÉLO\t", "", None)])
+    categories = raw(spark, "erp_px_cat_g1v2", (" a_b", " vélo\t", "  ", None))
+    assert_rows(silver.clean_categories(categories), [(" a_b", "VÉLO\t", "", None)])

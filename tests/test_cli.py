@@ -61,3 +61,9 @@ def test_an_upload_can_be_merged_into_an_empty_warehouse(warehouse, run, tmp_pat
     assert run("merge-upload", landing(tmp_path / "landing", EXTRACTS)) == 0
     counts = warehouse.row_counts("silver", ["crm_cust_info", "crm_prd_info"])
     assert counts == {"crm_cust_info": 1, "crm_prd_info": 1}
+
+
+def test_a_new_warehouse_can_be_queried_before_its_first_load(warehouse, run, capsys):
+    assert run("init") == 0
+    assert run("sql", f"SELECT * FROM {warehouse.catalog_name('gold.fact_sales')}") == 0
+    assert "sales_amount" in capsys.readouterr().out

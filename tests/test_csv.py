@@ -10,7 +10,8 @@ from tallyhouse.sources import landing, upload
 from tests.support import assert_rows, raw, settings, upload_rows
 
 HARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "\\", '\\"', "a\\,", "#a", "\ta"]
-HARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "null", "\\N", "﻿a", "é😀", "a b"]
+HARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "a\u2028b"]
+HARD_TEXTS += ["null", "\\N", "\ufeffa", "\0a\0", "é😀", "x" * 5000]
 
 
 @pytest.mark.parametrize(
@@ -31,7 +32,7 @@ def test_an_extract_is_read_back_unchanged(spark, tmp_path, table, rows):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_all_files_of_an_extract_are_read_by_position(spark, tmp_path, multi_line):
-    (tmp_path / "LOC_A101.csv").write_bytes('﻿ID,LAND\r\nK1,DE\r\n"K2",""\r\n'.encode())
+    (tmp_path / "LOC_A101.csv").write_bytes('\ufeffID,LAND\r\nK1,DE\r\n"K2",""\r\n'.encode())
     (tmp_path / "loc_a101_00002.csv").write_text("cntry,cid\nK3,\n")
     (tmp_path / "loc_a101_notes.txt").write_text("not,an\nextract,file\n")
     rows = landing.read_extract(spark, str(tmp_path), "erp_loc_a101", multi_line)

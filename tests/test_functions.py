@@ -76,7 +76,7 @@ def test_codes_ignore_case_and_spaces_but_not_tabs(spark):
 
 
 def test_only_spaces_are_padding(spark):
-    cases = [(" a", True), ("a ", True), (" ", True), ("\ta ", False), ("", False)]
+    cases = [(" a", True), ("a ", True), (" ", True), ("\ta\u00a0", False), ("", False)]
     assert_computes(spark, "text string", is_padded("text"), cases)
 
 
