@@ -1,7 +1,7 @@
 """Merging a small upload into silver between two full loads.
 
 Only the keys in the upload are worked out again. All other rows are copied as they are, with
-their load time, and without a shuffle as long as Spark finds the upload small enough to broadcast.
+their load time, and without a shuffle as long as the upload's keys are few enough to broadcast.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import broadcast_limit, has_small_files, join_memory
+from tallyhouse.operators import sizing
 from tallyhouse.operators.spread import (
     KeyProfile,
     key_profile,
@@ -34,7 +34,7 @@ def lookup(
     A table must be stored, or have at most the rows of what it is computed from. Measuring may also
     read `rows`. Where they are a stream or costly, give `typical_rows` with about the same keys.
     """
-    if all(map(has_small_files, tables)):
+    if all(map(sizing.has_small_files, tables)):
         return _broadcast_joins(rows, key, tables)
     measured = rows if typical_rows is None else typical_rows
 
@@ -48,7 +48,7 @@ def lookup(
 
 def attach(totals: DataFrame, key: str, table: DataFrame) -> DataFrame:
     """Left-join any table to rows that are aggregated to a few per key, and so have no hot one."""
-    if has_small_files(table):
+    if sizing.has_small_files(table):
         return _left_joins(totals, key, [table])
     return _measured_joins(totals, key, [table], KeyProfile)
 
@@ -89,16 +89,19 @@ def _measured_joins(
     rows: DataFrame, key: str, tables: Sequence[DataFrame], profile_rows: Callable[[], KeyProfile]
 ) -> DataFrame:
     spark = rows.sparkSession
-    measures = [profile_rows, *(partial(key_profile, t.dropna(subset=key), key) for t in tables)]
-    of_rows, *of_tables = profiles = in_parallel(spark, measures)
+    of_rows, *of_tables = in_parallel(
+        spark, [profile_rows, *(partial(key_profile, table, key) for table in tables)]
+    )
     size = sum(profile.memory_bytes for profile in of_tables)
-    entries = sum(profile.rows for profile in of_tables)
-    if size <= broadcast_limit(spark) and entries * _ROWS_PER_ENTRY <= of_rows.rows:
+    outnumbered = sum(profile.rows for profile in of_tables) * _ROWS_PER_ENTRY <= of_rows.rows
+    # An estimate can rule a broadcast out, but only an exact size can allow it.
+    worth_measuring = outnumbered and size <= 2 * sizing.broadcast_limit(spark)
+    if worth_measuring and all(map(sizing.fits_broadcast, tables)):
         return _broadcast_joins(rows, key, tables)
-    if size <= join_memory(spark) * shuffle_tasks(spark):
+    if size <= sizing.join_memory(spark) * shuffle_tasks(spark):
         tables = [table.hint("shuffle_hash") for table in tables]
-    if any(profile.hot_keys for profile in profiles):
-        return salted_left_join(rows, key, tables, _where_hottest(profiles))
+    if any(hot_keys := _where_hottest([of_rows, *of_tables])):
+        return salted_left_join(rows, key, tables, hot_keys)
     return _left_joins(rows, key, tables)
 
 
@@ -111,13 +114,15 @@ def _left_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataF
 
 
 def _where_hottest(profiles: Sequence[KeyProfile]) -> list[list]:
-    """For each input, the hot keys of which no other input has more rows."""
-    owners = {}
-    for profile in profiles:
-        for value, rows in profile.hot_keys.items():
-            if value not in owners or rows > owners[value].hot_keys[value]:
-                owners[value] = profile
-    return [[value for value in owners if owners[value] is profile] for profile in profiles]
+    """For each input, the hot keys of which no other input has more rows.
+
+    Null matches nothing, so it matters only in the first input, whose rows are all kept.
+    """
+    lists = [[None] if None in profiles[0].hot_keys else [], *([] for _ in profiles[1:])]
+    for value in {value for profile in profiles for value in profile.hot_keys} - {None}:
+        rows = [profile.hot_keys.get(value, 0) for profile in profiles]
+        lists[rows.index(max(rows))].append(value)
+    return lists
 
 
 def _among(key: str, values: Sequence) -> Column:

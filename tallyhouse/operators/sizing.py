@@ -1,9 +1,10 @@
-"""Size limits, and telling without a Spark job that a table is far below them."""
+"""Size limits for joins, and the checks of a table against them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.profile import memory_bytes
 from tallyhouse.runtime import materialize
 from tallyhouse.sources import files
 
@@ -24,6 +25,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return -1 if switched_off else join_memory(spark)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit, by an exact measurement of all its rows."""
+    return table.agg(memory_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+
+
 def has_small_files(rows: DataFrame) -> bool:
     """Whether all files that `rows` come from could be broadcast whole: 4 MiB by default.
 

@@ -13,15 +13,15 @@ from tallyhouse.operators.profile import memory_bytes, row_count
 _HOTTEST = 200
 _SKETCH_ENTRIES = 1_000
 _MOST_SKETCHES = 10_000
-# The sketch sees one row in this many, and believes in a key once it has seen it this often.
-_SKETCH_STRIDE = 100
+# A profile looks at one row in this many, and believes in a key once it has seen it this often.
+_STRIDE = 100
 _LEAST_SIGHTINGS = 10
 _COPIES_PER_ARRAY = 10_000
 
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """A table's exact size, and its hot keys with estimates of their rows. Null can be hot."""
+    """Estimates of a table's size, and of the rows of each hot key. Null can be hot."""
 
     rows: int = 0
     memory_bytes: int = 0
@@ -29,21 +29,21 @@ class KeyProfile:
 
 
 def key_profile(table: DataFrame, key: str) -> KeyProfile:
-    """Measure a table in one pass that shuffles no row.
+    """Profile a table in one pass that shuffles no row.
 
-    A key is hot if it alone fills over half of an evenly loaded task. Which keys are found hot
-    decides only how a join is laid out, never what it returns.
+    A key is hot if it alone fills over half of an evenly loaded task. A profile decides only how
+    a join is laid out: every row is joined, whatever it finds.
     """
-    sketch = f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES}) FILTER (WHERE _sketched)"
+    sketch = F.expr(f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES})")
     rows, size, frequent = (
-        table.withColumn("_sketched", F.rand(seed=0) * _SKETCH_STRIDE < 1)
+        table.sample(1 / _STRIDE, seed=0)
         .coalesce(_MOST_SKETCHES)
-        .agg(row_count(), memory_bytes(table), F.expr(sketch))
+        .agg(row_count(), memory_bytes(table), sketch)
         .first()
     )
-    least = max(rows / slice_count(table.sparkSession) / 2 / _SKETCH_STRIDE, _LEAST_SIGHTINGS)
-    hot = {value: seen * _SKETCH_STRIDE for value, seen in frequent if seen >= least}
-    return KeyProfile(rows, size, hot)
+    least = max(rows / slice_count(table.sparkSession) / 2, _LEAST_SIGHTINGS)
+    hot = {value: seen * _STRIDE for value, seen in frequent if seen >= least}
+    return KeyProfile(rows * _STRIDE, size * _STRIDE, hot)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -121,18 +121,22 @@ class Dimension:
         """Those of `columns` that belong to this dimension, apart from its surrogate key."""
         return [name for name in self.among(columns) if name != self.key]
 
-    def build(self, silver: Silver, columns: Collection[str] = ()) -> DataFrame:
-        """The dimension with its rows numbered 1 to n; equal input gives equal keys.
+    def build(self, silver: Silver) -> DataFrame:
+        """The dimension as it is published."""
+        return self.numbered(self.rows(silver), self.columns)
 
-        With `columns`, attributes that are not among them may be left out. The keys stay the same,
-        because trailing order columns only settle the order of rows that are then alike.
+    def numbered(self, rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        """The dimension's `rows` under keys from 1 to n; equal input gives equal keys.
+
+        Attributes that are not among `columns` may be left out. The keys stay the same, because
+        trailing order columns only settle the order of rows that are then alike.
         """
-        wanted = {self.business_key, *(columns or self.columns)}
+        wanted = {self.business_key, *columns}
         order = list(self.key_order)
         while order[-1] not in wanted:
             order.pop()
         kept = self.attributes_among({*wanted, *order})
-        return with_row_numbers(self.rows(silver).selectExpr(*kept), self.key, order)
+        return with_row_numbers(rows.selectExpr(*kept), self.key, order)
 
 
 CUSTOMERS = Dimension(

@@ -106,13 +106,11 @@ class DerivedStar(Star):
         self._silver = silver
         self._rows = cache(lambda kind: kind.rows(silver))
         self._repeated = cache(lambda kind: rereadable(kind.repeated(silver), "repeated"))
-        self._built: dict[Dimension, DataFrame] = {}
+        self._parts: dict[Dimension, DataFrame] = {}
         self._sales: dict[frozenset[str], DataFrame] = {}
 
     def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
-        if kind.key in columns or self._has_built(kind, columns):
-            return self._build(kind, columns).selectExpr(*columns)
-        return self._rows(kind).selectExpr(*columns)
+        return self._part(kind, columns, store=False).selectExpr(*columns)
 
     def lines(self) -> DataFrame:
         return order_lines(self._silver("crm_sales_details"))
@@ -143,23 +141,21 @@ class DerivedStar(Star):
                 return self._repeated(kind)
             wanted = kind.among({kind.business_key, *columns})
             # What is joined to the lines themselves is always stored, as that proves its size.
-            if kind != summarized or not has_small_files(self._rows(kind)):
-                self._build(kind, wanted)
-            return self.dimension(kind, *wanted)
+            store = kind != summarized or not has_small_files(self._rows(kind))
+            return self._part(kind, wanted, store).selectExpr(*wanted)
 
         tables = in_parallel(self._spark, [partial(table, kind) for kind in DIMENSIONS])
         return dict(zip(DIMENSIONS, tables, strict=True))
 
-    def _build(self, kind: Dimension, columns: Collection[str]) -> DataFrame:
-        if self._has_built(kind, columns):
-            return self._built[kind]
+    def _part(self, kind: Dimension, columns: Collection[str], store: bool) -> DataFrame:
+        """A dimension with at least `columns`. What is numbered or stored serves later requests."""
+        if kind in self._parts and set(columns) <= set(self._parts[kind].columns):
+            return self._parts[kind]
         if kind.key in columns:
-            built = kind.build(self._silver, columns)
+            part = kind.numbered(self._rows(kind), columns)
+        elif store:
+            part = materialize(self._rows(kind).selectExpr(*columns), kind.table)
         else:
-            kept = kind.among({kind.business_key, *columns})
-            built = materialize(self._rows(kind).selectExpr(*kept), kind.table)
-        self._built[kind] = built
-        return built
-
-    def _has_built(self, kind: Dimension, columns: Collection[str]) -> bool:
-        return kind in self._built and set(columns) <= set(self._built[kind].columns)
+            return self._rows(kind)
+        self._parts[kind] = part
+        return part

@@ -23,10 +23,10 @@ def nested_loop_join(rows, table):
     ]
 
 
-def skewed(spark, hot_key, column="row"):
-    """90,000 rows, of which a third have the hot key."""
+def skewed(spark, hot_key, column="row", count=90_000):
+    """Rows of which a third have the hot key."""
     key = f"if(id % 3 = 0, {hot_key}, id) AS key"
-    return spark.range(90_000, numPartitions=32).selectExpr(key, f"id AS {column}")
+    return spark.range(count, numPartitions=32).selectExpr(key, f"id AS {column}")
 
 
 def numbers(spark, count, column="entry"):
@@ -60,9 +60,10 @@ def test_salting_changes_no_row(spark, hot_keys):
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_profile_finds_the_hot_key_only(spark, hot_key):
-    profile = key_profile(skewed(spark, hot_key or "NULL"), "key")
-    assert (profile.rows, profile.memory_bytes) == (90_000, 90_000 * 24)
-    assert profile.hot_keys == {hot_key: pytest.approx(30_000, rel=0.25)}
+    profile = key_profile(skewed(spark, hot_key or "NULL", count=30_000_000), "key")
+    assert profile.rows == pytest.approx(30_000_000, rel=0.01)
+    assert profile.memory_bytes == profile.rows * 24
+    assert profile.hot_keys == {hot_key: pytest.approx(10_000_000, rel=0.02)}
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
