@@ -47,8 +47,9 @@ def key_profile(table: DataFrame, key: str) -> KeyProfile:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """Over how many tasks a join or an aggregate is spread."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Over how many tasks a join or an aggregate is spread at most."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slice_count(spark: SparkSession) -> int:

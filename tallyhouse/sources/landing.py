@@ -1,12 +1,14 @@
 """CSV extracts in a landing folder.
 
 An extract is `cust_info.csv`, several files like `cust_info_00001.csv`, or a folder `cust_info`
-of such files. Each file starts with a header, which is skipped: fields map by position. Quotes
-are optional and doubled inside a quoted field. An empty field is null unless it is quoted.
+of such files; they may be compressed as `.gz` or `.bz2`. Each file starts with a header, which is
+skipped: fields map by position. Quotes are optional and doubled inside a quoted field. An empty
+field is null unless it is quoted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +29,9 @@ _DIALECT = {
 
 def extract_paths(spark: SparkSession, landing: str, table: str) -> list[str]:
     """The files and folders in `landing` that deliver a bronze table."""
-    extract = schemas.extract_of(table)
-    return [
-        f"{landing}/{name}"
-        for name in files.children(spark, str(landing))
-        if name.lower() == extract or (name.lower().startswith(extract) and ".csv" in name.lower())
-    ]
+    pattern = rf"(?i){schemas.extract_of(table)}(.*\.csv(\.gz|\.bz2)?)?"
+    names = files.children(spark, str(landing))
+    return [f"{landing}/{name}" for name in names if re.fullmatch(pattern, name)]
 
 
 def read_extract(
@@ -88,9 +87,10 @@ def write_extract(rows: DataFrame, folder: str) -> None:
 def _text_lines(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     """The lines of an extract; a file in the extract's own folder is named with that folder."""
     extract = schemas.extract_of(table)
+    name_in_landing = f"(?i)/({extract}[^/]*(/[^/]+)?)$"
     return spark.read.text(paths).selectExpr(
         f"'{extract}' AS extract_name",
         "value AS line_text",
-        f"regexp_extract(_metadata.file_path, '(?i)/(({extract}/)?[^/]+)$') AS file_name",
+        f"regexp_extract(_metadata.file_path, '{name_in_landing}') AS file_name",
         "_metadata.file_block_start AS _start",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -33,8 +34,8 @@ def test_an_extract_is_read_back_unchanged(spark, tmp_path, table, rows):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_all_files_of_an_extract_are_read_by_position(spark, tmp_path, multi_line):
     (tmp_path / "LOC_A101.csv").write_bytes('\ufeffID,LAND\r\nK1,DE\r\n"K2",""\r\n'.encode())
-    (tmp_path / "loc_a101_00002.csv").write_text("cntry,cid\nK3,\n")
-    (tmp_path / "loc_a101_notes.txt").write_text("not,an\nextract,file\n")
+    (tmp_path / "loc_a101_00002.csv.gz").write_bytes(gzip.compress(b"cntry,cid\nK3,\n"))
+    (tmp_path / "loc_a101_00003.csv.part").write_text("still,being\nuploaded,now\n")
     rows = landing.read_extract(spark, str(tmp_path), "erp_loc_a101", multi_line)
     assert_rows(rows, [("K1", "DE"), ("K2", ""), ("K3", None)])
 
@@ -49,6 +50,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         assert_rows(landing.stage_lines(spark, str(tmp_path)), expected)
 
 
+def test_files_of_the_same_name_in_two_extracts_stay_apart(spark, tmp_path):
+    names = {"loc_a101/part.csv": "loc_a101", "prd_info.csv/part.csv": "prd_info"}
+    for name in names:
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("header")
+    expected = [(name, 1, extract, "header") for name, extract in names.items()]
+    assert_rows(landing.stage_lines(spark, str(tmp_path)), expected)
+
+
 def test_a_bad_line_gets_the_first_reason_that_applies(spark):
     reasons = {
         '"K1,2000-01-01,F': "quoting",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import schemas
+from tallyhouse.operators.sizing import has_small_files
 from tallyhouse.runtime import in_parallel, materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -62,8 +63,12 @@ def test_readers_keep_the_state_that_they_opened(spark, warehouse):
 
 def test_a_new_catalog_finds_the_published_tables(spark, tmp_path, prefix):
     location = str(tmp_path / "a shop's 100% warehouse")
-    Warehouse(spark, location, prefix).replace(LOCATIONS, locations(spark, "DE"))
-    assert_rows(Warehouse(spark, location, f"{prefix}2_").read(LOCATIONS), [("K1", "DE")])
+    first = Warehouse(spark, location, prefix)
+    for country in ("US", "DE"):
+        first.replace(LOCATIONS, locations(spark, country))
+    for opened in (first, Warehouse(spark, location, f"{prefix}2_")):
+        assert_rows(opened.read(LOCATIONS), [("K1", "DE")])
+        assert has_small_files(opened.read(LOCATIONS))
 
 
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
