@@ -2,6 +2,7 @@
 
 The year's total is the total of the year before plus part of the least-squares growth per year.
 It is spread over the months by their shares of past years, in which recent years weigh more.
+One-off peaks, such as a bulk order, are cut down first so that they are not predicted to recur.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ HISTORY_YEARS = 4
 TREND_DAMPING = 0.5
 # The weight of a year's seasonal pattern against that of the year after it.
 SEASON_DECAY = 0.6
+# A month counts for at most this many times what is usual both in its year and in its season.
+PEAK_FACTOR = 3
 
 
 def forecast_sales(star: Star, year: int, history_years: int = HISTORY_YEARS) -> DataFrame:
@@ -44,18 +47,22 @@ def forecast_from_months(
         f"{year} - year(order_month) AS years_ago",
         f"if(year(order_month) < {year}, sales, NULL) AS past_sales",
     )
-    years_ago, past_sales = F.col("years_ago"), F.col("past_sales")
+    years_ago, past_sales, steady = F.col("years_ago"), F.col("past_sales"), F.col("steady_sales")
     category = Window.partitionBy("category")
-    year_total = F.sum(past_sales).over(Window.partitionBy("category", years_ago))
-    weighted = F.greatest(past_sales, F.lit(0)) * F.pow(SEASON_DECAY, years_ago)
+    same_year = Window.partitionBy("category", years_ago)
     same_month = Window.partitionBy("category", F.month("order_month"))
+    usual = F.greatest(F.median(past_sales).over(same_year), F.median(past_sales).over(same_month))
+    is_peak = (usual > 0) & (past_sales > PEAK_FACTOR * usual)
+    without_peaks = F.when(is_peak, PEAK_FACTOR * usual).otherwise(past_sales)
 
-    level = F.sum(F.when(years_ago == 1, past_sales)).over(category)
+    weighted = F.greatest(steady, F.lit(0)) * F.pow(SEASON_DECAY, years_ago)
+    level = F.sum(F.when(years_ago == 1, steady)).over(category)
     growth = F.zeroifnull(F.regr_slope("year_total", -years_ago).over(category))
     share = F.try_divide(F.sum(weighted).over(same_month), F.sum(weighted).over(category))
     forecast = F.greatest((level + TREND_DAMPING * growth) * share, F.lit(0.0))
     return (
-        series.withColumn("year_total", year_total)
+        series.withColumn("steady_sales", without_peaks)
+        .withColumn("year_total", F.sum(steady).over(same_year))
         .select(
             "category",
             "order_month",

@@ -92,7 +92,7 @@ class Warehouse(TableStore):
 
     def announce(self, name: str, folder: str) -> None:
         """Point the catalog's table at Parquet files, which may lie outside the warehouse."""
-        table = self.catalog_name(name)
+        table, folder = self.catalog_name(name), files.qualified(self.spark, folder)
         if self.has(name):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
         else:

@@ -99,6 +99,15 @@ def test_the_forecast_repeats_a_steady_season_and_is_never_negative(spark):
     assert_rows(forecast_from_months(monthly, 2025), expected)
 
 
+@pytest.mark.parametrize("peak", [date(2021, 3, 1), date(2024, 3, 1)], ids=str)
+def test_a_one_off_peak_hardly_moves_the_forecast(spark, peak):
+    months = [date(year, number, 1) for year in range(2021, 2025) for number in range(1, 13)]
+    rows = [("tents", month, 1_000_000 if month == peak else 100) for month in months]
+    monthly = frame(spark, "category string, order_month date, sales long", rows)
+    forecast = [row.forecast_sales for row in forecast_from_months(monthly, 2025).collect()]
+    assert sum(forecast) == pytest.approx(1200, rel=0.25)
+
+
 @pytest.mark.parametrize(
     ("query", "outcome"),
     [
