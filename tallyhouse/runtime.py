@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, reduce
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +21,9 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 
+# The folder that each application has made for itself, by its id and checkpoint folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
@@ -34,7 +37,11 @@ def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{_application_folder(spark, _checkpoint_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    root = _checkpoint_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _own_folders:
+        _own_folders[owner] = files.make_temporary_folder(spark, root, "tallyhouse")
+    return f"{_own_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -66,8 +73,3 @@ def _checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return files.make_temporary_folder(spark, root, "tallyhouse")

@@ -47,18 +47,21 @@ class TableStore:
             raise LookupError(f"no table {name} has been published in {self.location}")
         return self.spark.read.parquet(folder)
 
+    def current_load(self, name: str) -> str | None:
+        """The id of a table's latest published load, if it has one. Later ids sort higher."""
+        loads = reversed(files.children(self.spark, self.folder(name)))
+        return next((load for load in loads if files.exists(self.spark, self.marker(load))), None)
+
     def current_folder(self, name: str) -> str | None:
-        """The folder of a table's latest published load, if it has one."""
-        for load_id in reversed(files.children(self.spark, self.folder(name))):
-            if files.exists(self.spark, self.marker(load_id)):
-                return f"{self.folder(name)}/{load_id}"
-        return None
+        """The folder of a table's `current_load`."""
+        load = self.current_load(name)
+        return load and f"{self.folder(name)}/{load}"
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table, finished or not, that are older than its current one."""
-        current = self.current_folder(name) or ""
+        current = self.current_load(name) or ""
         loads = files.children(self.spark, self.folder(name))
-        return [path for load in loads if (path := f"{self.folder(name)}/{load}") < current]
+        return [f"{self.folder(name)}/{load}" for load in loads if load < current]
 
     def folder(self, name: str) -> str:
         """The folder that holds all loads of a table."""
@@ -107,8 +110,8 @@ class Load:
 
     def publish(self) -> None:
         """Switch all written tables over to their new content."""
-        for name, folder in self._folders.items():
-            if (self._store.current_folder(name) or "") > folder:
+        for name in self._folders:
+            if (self._store.current_load(name) or "") > self._id:
                 raise RuntimeError(f"a later load of {name} has been published already")
         files.create_empty_file(self._store.spark, self._store.marker(self._id))
         for name, folder in self._folders.items():

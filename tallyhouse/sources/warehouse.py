@@ -45,10 +45,14 @@ class Warehouse(TableStore):
     def create_missing(self, *names: str) -> None:
         """Create those of the named tables that do not exist yet, declared but without rows."""
         if missing := [name for name in names if not self.has(name)]:
-            load = self.begin()
-            for name in missing:
-                files.make_folder(self.spark, load.folder(name))
-            load.publish()
+            self.clear(*missing)
+
+    def clear(self, *names: str) -> None:
+        """Publish a load without rows for each of the named tables."""
+        load = self.begin()
+        for name in names:
+            files.make_folder(self.spark, load.folder(name))
+        load.publish()
 
     def row_counts(self, layer: str, tables: Iterable[str]) -> dict[str, int]:
         """How many rows some tables of a layer hold now."""
@@ -77,11 +81,6 @@ class Warehouse(TableStore):
         """The name of a layer or table in SQL."""
         return f"{self.prefix}{name}"
 
-    def append_folder(self, name: str) -> str:
-        """The folder for a stream to append to; the table starts empty if it is new."""
-        self.create_missing(name)
-        return self.current_folder(name)
-
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Pick the table's declared columns from `rows` by name, in their declared types."""
         schema = schemas.TABLES[name]

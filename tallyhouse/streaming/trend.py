@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import month_of
 from tallyhouse.runtime import union_all
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.ingest import link_stream
-from tallyhouse.streaming.sinks import merge_into
+from tallyhouse.streaming.ingest import KEY_SOURCE, link_stream
+from tallyhouse.streaming.sinks import Sink
 
 LIVE_TREND = "gold.live_trend_monthly"
 
@@ -30,7 +30,7 @@ def follow_monthly_trend(
         warehouse.replace(LIVE_TREND, apply_changes(warehouse.read(LIVE_TREND), changes, batch_id))
 
     state = running_state(link_stream(warehouse, raw_sales))
-    return [merge_into(warehouse, LIVE_TREND, state, merge, interval)]
+    return [Sink(warehouse, LIVE_TREND, interval, depends_on=KEY_SOURCE).merge(state, merge)]
 
 
 def running_state(sales: DataFrame) -> DataFrame:
