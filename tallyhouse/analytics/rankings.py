@@ -46,7 +46,7 @@ def best_customers(customer_revenue: DataFrame, count: int = 10) -> DataFrame:
 
 def best_customer_levels(customer_revenue: DataFrame, levels: int = 10) -> DataFrame:
     """All known customers on the `levels` highest amounts of revenue."""
-    known = customer_revenue.where("customer_key IS NOT NULL").withColumnsRenamed(
+    known = _known(customer_revenue).withColumnsRenamed(
         {"full_name": "customer_name", "total_revenue": "total_sales"}
     )
     return leading_ranks(known, "total_sales", levels, "sales_rank", dense=True)
@@ -54,13 +54,13 @@ def best_customer_levels(customer_revenue: DataFrame, levels: int = 10) -> DataF
 
 def customers_with_fewest_orders(customer_orders: DataFrame, count: int = 3) -> DataFrame:
     """Exactly the `count` known, ordering customers with the fewest orders."""
-    return first_rows(customer_orders, "total_orders", "customer_key", count, lowest=True)
+    return first_rows(_known(customer_orders), "total_orders", "customer_key", count, lowest=True)
 
 
 def lowest_order_levels(customer_orders: DataFrame, levels: int = 3) -> DataFrame:
     """All known customers on the `levels` lowest order counts, which may be most of them."""
     return leading_ranks(
-        customer_orders, "total_orders", levels, "order_level", lowest=True, dense=True
+        _known(customer_orders), "total_orders", levels, "order_level", lowest=True, dense=True
     )
 
 
@@ -80,7 +80,7 @@ def rank_functions_compared(customer_orders: DataFrame, count: int = 20) -> Data
         "rnk": F.rank().over(by_orders),
         "dense_rnk": F.dense_rank().over(by_orders),
     }
-    leaders = first_rows(customer_orders, "total_orders", "customer_key", count)
+    leaders = first_rows(_known(customer_orders), "total_orders", "customer_key", count)
     return leaders.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
 
 
@@ -90,3 +90,7 @@ def _by_name(product_revenue: DataFrame, total: str = "total_revenue") -> DataFr
 
 def _known_by_name(product_revenue: DataFrame) -> DataFrame:
     return _by_name(product_revenue.where("known"), "total_sales")
+
+
+def _known(per_customer: DataFrame) -> DataFrame:
+    return per_customer.where("customer_key IS NOT NULL")

@@ -35,9 +35,8 @@ def customer_revenue(star: Star) -> DataFrame:
 
 
 def customer_orders(star: Star) -> DataFrame:
-    """`full_name` and `total_orders` per `customer_key` of the known customers who have sales."""
-    known = _per_named_customer(star, _ORDERS).where("known")
-    return known.select("customer_key", "full_name", "total_orders")
+    """`full_name` and `total_orders` per `customer_key`, and of unknown customers under null."""
+    return _per_named_customer(star, _ORDERS).select("customer_key", "full_name", "total_orders")
 
 
 def orders_per_key(star: Star) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.sizing import rereadable
 from tallyhouse.plans.silver import (
     clean_customers,
     clean_products,
@@ -31,7 +30,7 @@ MERGED_FILES = "audit.merged_files"
 
 def merge_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """`upsert_customers` with the good customer lines of an upload."""
-    records = rereadable(upload.good_rows(lines, "crm_cust_info"), "uploaded-customers")
+    records = materialize(upload.good_rows(lines, "crm_cust_info"), "uploaded-customers")
     return upsert_customers(warehouse, records)
 
 

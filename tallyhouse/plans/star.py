@@ -65,7 +65,10 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The star schema as it lies in a gold layer now; later publications do not affect it."""
+    """The star schema as it lies in a gold layer now; later publications do not affect it.
+
+    Summaries are taken by surrogate key, so all sales that match no row come in a single one.
+    """
 
     def __init__(self, gold: Layer):
         self._dimensions = {kind: gold(kind.table) for kind in DIMENSIONS}

@@ -89,12 +89,7 @@ def run_report_checks(
 ) -> DataFrame:
     """Check both reports against the fact: one row per key, no key or sale lost, sane averages."""
     load = results.begin("report_checks")
-    found = load.write_all(
-        {
-            "segments": lambda: gold.report_segments(customers, products),
-            "unmatched_sales": lambda: gold.unmatched_sales(star),
-        }
-    )
+    load.write("segments", gold.report_segments(customers, products))
     in_fact = _figures(
         star.fact().where(DATED),
         customer_complete="count(DISTINCT customer_key)",
@@ -103,7 +98,7 @@ def run_report_checks(
         product_reconcile="sum(sales_amount)",
     )
     in_reports = [*_report_figures(customers, "customer"), *_report_figures(products, "product")]
-    orphans = _figures(found["unmatched_sales"], fact_orphans="count(*)")
+    orphans = _figures(gold.unmatched_sales(star), fact_orphans="count(*)")
     verdicts = load.write("verdicts", _compare([in_fact], [*in_reports, orphans]))
     load.publish()
     return verdicts
