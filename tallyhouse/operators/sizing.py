@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import files
 from tallyhouse.operators.profile import memory_bytes
 from tallyhouse.runtime import materialize
-from tallyhouse.sources import files
 
 MEMORY_SETTING = "spark.tallyhouse.joinMemoryBytes"
 MEMORY_BYTES = 64 * 2**20

@@ -14,10 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.runtime import materialize, union_all
-from tallyhouse.sources import files
 
 _DIALECT = {
     "header": True,

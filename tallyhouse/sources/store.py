@@ -18,8 +18,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import files
 from tallyhouse.runtime import in_parallel
-from tallyhouse.sources import files
 
 
 class TableStore:

@@ -6,9 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import schemas
+from tallyhouse import files, schemas
 from tallyhouse.runtime import union_all
-from tallyhouse.sources import files
 from tallyhouse.sources.folder import Layer
 from tallyhouse.sources.store import TableStore
 
