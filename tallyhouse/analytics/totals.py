@@ -13,8 +13,9 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.numbers import exact_ratio
 from tallyhouse.functions.text import full_name
 from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
-from tallyhouse.plans.star import DATED, Star, Summary, grouped
+from tallyhouse.plans.star import DATED, Star, grouped
 
+_NAMED = ("customer_key", "first_name", "last_name")
 _REVENUE = grouped("sum(sales_amount) AS total_revenue")
 _ORDERS = grouped("count(DISTINCT order_number) AS total_orders")
 
@@ -28,15 +29,16 @@ def product_revenue(star: Star) -> DataFrame:
 def customer_revenue(star: Star) -> DataFrame:
     """`full_name` and `total_revenue` per `customer_key`; key null is all unknown customers."""
     return (
-        _per_named_customer(star, _REVENUE)
-        .groupBy("customer_key", "full_name")
+        star.per(CUSTOMERS, _REVENUE, *_NAMED)
+        .groupBy("customer_key", full_name().alias("full_name"))
         .agg(F.sum("total_revenue").alias("total_revenue"))
     )
 
 
 def customer_orders(star: Star) -> DataFrame:
     """`full_name` and `total_orders` per `customer_key`, and of unknown customers under null."""
-    return _per_named_customer(star, _ORDERS).select("customer_key", "full_name", "total_orders")
+    orders = star.per(CUSTOMERS, _ORDERS, *_NAMED, repeats_matter=False)
+    return orders.select("customer_key", full_name().alias("full_name"), "total_orders")
 
 
 def orders_per_key(star: Star) -> DataFrame:
@@ -51,8 +53,3 @@ def monthly_sales(star: Star) -> DataFrame:
         F.sum("sales_amount").alias("monthly_sales"),
         exact_ratio(F.sum("price"), F.count("price")).alias("mean_price"),
     )
-
-
-def _per_named_customer(star: Star, summary: Summary) -> DataFrame:
-    customers = star.per(CUSTOMERS, summary, "customer_key", "first_name", "last_name")
-    return customers.withColumn("full_name", full_name())

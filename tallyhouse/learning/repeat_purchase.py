@@ -30,7 +30,8 @@ REGULARIZATION = 1e-4
 
 def predict_repeat_purchase(star: Star, year: int) -> DataFrame:
     """For each customer with orders before `year`: the chance of one in it, and the outcome."""
-    per_customer = star.per(CUSTOMERS, partial(_histories, years=[year - 1, year]), "customer_key")
+    summary = partial(_histories, years=[year - 1, year])
+    per_customer = star.per(CUSTOMERS, summary, "customer_key", repeats_matter=False)
     histories = materialize(per_customer.where("known"), "order-histories")
     probability = _fit(histories.where(F.col("target_year") == year - 1))
     return (

@@ -24,6 +24,7 @@ from tallyhouse.runtime import union_all
 CUSTOMER_PROFILE = ("customer_number", "first_name", "last_name", "birthdate")
 PRODUCT_PROFILE = ("product_name", "category", "subcategory")
 REPORT_COLUMNS = (*KEYS, *CUSTOMER_PROFILE, *PRODUCT_PROFILE)
+REPORT_MEASURES = ("order_number", "order_date", "sales_amount", "quantity")
 
 # A customer is established after this many months, and then a VIP above this spending.
 ESTABLISHED_MONTHS = 12

@@ -39,6 +39,10 @@ class Star(ABC):
     def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
         """The rows of a dimension with the named columns."""
 
+    @abstractmethod
+    def fact(self) -> DataFrame:
+        """The fact as it is published."""
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """Every order line at least once, which is enough for extremes and distinct values."""
@@ -48,20 +52,28 @@ class Star(ABC):
         """The fact rows with their order numbers, dates and amounts, and the named columns."""
 
     @abstractmethod
-    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
+    def per(
+        self, kind: Dimension, summary: Summary, *columns: str, repeats_matter: bool = True
+    ) -> DataFrame:
         """Summarize the sales of each row of a dimension, and then add its named columns.
 
         Named columns of the other dimension are there for the summary to use. Sales that match
         no row come in one or more summaries where `known` is false and the columns are null.
+        Unless `repeats_matter`, the summary may be given `lines` in place of the fact rows.
         """
 
     def prepared(self, *columns: str) -> Star:
         """This star, ready for several requests, even concurrent ones, that name these columns."""
         return self
 
-    def fact(self) -> DataFrame:
-        """The fact as it is published."""
-        return self.sales(*KEYS).selectExpr(*FACT_COLUMNS)
+    def excerpt(self, *columns: str) -> Star:
+        """The keys and the named fact and dimension columns, stored for many passes over them."""
+        wanted = {*KEYS, *columns}
+        star = self.prepared(*wanted)
+        tables = {kind.table: star.dimension(kind, *kind.among(wanted)) for kind in DIMENSIONS}
+        sales = star.fact().select(*(name for name in FACT_COLUMNS if name in wanted))
+        tables[FACT_TABLE] = materialize(sales, FACT_TABLE)
+        return StoredStar(tables.get)
 
 
 class StoredStar(Star):
@@ -77,6 +89,9 @@ class StoredStar(Star):
     def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
         return self._dimensions[kind].selectExpr(*columns)
 
+    def fact(self) -> DataFrame:
+        return self._fact
+
     def lines(self) -> DataFrame:
         return self._fact
 
@@ -88,7 +103,9 @@ class StoredStar(Star):
                 sales = lookup(sales, kind.key, table, typical_rows=self._fact)
         return sales
 
-    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
+    def per(
+        self, kind: Dimension, summary: Summary, *columns: str, repeats_matter: bool = True
+    ) -> DataFrame:
         attributes = kind.attributes_among(columns)
         totals = summary(self.sales(*set(columns).difference(attributes)), kind.key)
         if attributes:
@@ -115,6 +132,9 @@ class DerivedStar(Star):
     def dimension(self, kind: Dimension, *columns: str) -> DataFrame:
         return self._part(kind, columns, store=False).selectExpr(*columns)
 
+    def fact(self) -> DataFrame:
+        return self.sales(*KEYS).selectExpr(*FACT_COLUMNS)
+
     def lines(self) -> DataFrame:
         return order_lines(self._silver("crm_sales_details"))
 
@@ -124,8 +144,12 @@ class DerivedStar(Star):
             self._sales[request] = match_lines(self.lines(), self._tables(request))
         return self._sales[request]
 
-    def per(self, kind: Dimension, summary: Summary, *columns: str) -> DataFrame:
-        tables = self._tables({kind.business_key, *columns}, summarized=kind)
+    def per(
+        self, kind: Dimension, summary: Summary, *columns: str, repeats_matter: bool = True
+    ) -> DataFrame:
+        wanted = {kind.business_key, *columns}
+        kinds = [other for other in DIMENSIONS if repeats_matter or other.among(wanted)]
+        tables = self._tables(wanted, kinds, summarized=kind)
         members = tables.pop(kind).withColumn("known", F.lit(True))
         totals = summary(match_lines(self.lines(), tables), kind.business_key)
         return attach(totals, kind.business_key, members).fillna(False, "known")
@@ -135,7 +159,10 @@ class DerivedStar(Star):
         return self
 
     def _tables(
-        self, columns: Collection[str], summarized: Dimension | None = None
+        self,
+        columns: Collection[str],
+        kinds: Sequence[Dimension] = DIMENSIONS,
+        summarized: Dimension | None = None,
     ) -> dict[Dimension, DataFrame]:
         """What must be joined of each dimension to turn lines into fact rows with `columns`."""
 
@@ -147,8 +174,8 @@ class DerivedStar(Star):
             store = kind != summarized or not has_small_files(self._rows(kind))
             return self._part(kind, wanted, store).selectExpr(*wanted)
 
-        tables = in_parallel(self._spark, [partial(table, kind) for kind in DIMENSIONS])
-        return dict(zip(DIMENSIONS, tables, strict=True))
+        tables = in_parallel(self._spark, [partial(table, kind) for kind in kinds])
+        return dict(zip(kinds, tables, strict=True))
 
     def _part(self, kind: Dimension, columns: Collection[str], store: bool) -> DataFrame:
         """A dimension with at least `columns`. What is numbered or stored serves later requests."""

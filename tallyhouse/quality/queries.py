@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.gold import write_reports
 from tallyhouse.plans.queries import reporting_date, reports_of, silver_of, star_of
-from tallyhouse.plans.reports import REPORT_COLUMNS
+from tallyhouse.plans.reports import REPORT_COLUMNS, REPORT_MEASURES
 from tallyhouse.quality import audits, gold, silver, suites
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.folder import bronze_layer, read_table
@@ -117,7 +117,8 @@ def run_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the report suite."""
-    star, store = star_of(spark, data_dir).prepared(*REPORT_COLUMNS), _scratch_store(spark)
+    store = _scratch_store(spark)
+    star = star_of(spark, data_dir).excerpt(*REPORT_COLUMNS, *REPORT_MEASURES)
     reports = write_reports(store.begin(), star, reporting_date(spark))
     return suites.run_report_checks(star, *reports.values(), store)
 

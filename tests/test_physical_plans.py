@@ -51,6 +51,10 @@ def test_revenue_by_category_reads_only_keys_and_amounts_and_numbers_no_dimensio
     assert "product_key" not in plan and "customer_key" not in plan
 
 
+def test_order_counts_need_no_products(explain):
+    assert "crm_prd_info" not in explain(analytics.rank_functions_compared)
+
+
 def test_report_segments_skip_the_distinct_counts_of_the_reports(explain):
     assert "sls_ord_num" not in explain(quality.dq_report_segments)
 
