@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import sizing
-from tallyhouse.operators.spread import (
-    KeyProfile,
-    key_profile,
-    shuffle_tasks,
-    slice_count,
-    slice_of_row,
-)
+from tallyhouse.operators.sizing import fits_broadcast, shuffled
+from tallyhouse.operators.spread import HotKey, hot_keys
 from tallyhouse.runtime import in_parallel
 
-# A broadcast is built by one thread, so it pays only if the rows outnumber its entries this much.
-_ROWS_PER_ENTRY = 4
-
 
 def lookup(
     rows: DataFrame, key: str, *tables: DataFrame, typical_rows: DataFrame | None = None
@@ -29,103 +19,96 @@ def lookup(
     """Left-join each of `tables` to `rows` on `key`: one row per match, and nulls without one.
 
     Tables that are measured to fit `spark.tallyhouse.joinMemoryBytes` are broadcast, so `rows`
-    never move. Otherwise all inputs are shuffled once, with their hot keys salted.
-
-    A table must be stored, or have at most the rows of what it is computed from. Measuring may also
-    read `rows`. Where they are a stream or costly, give `typical_rows` with about the same keys.
+    never move. Otherwise all inputs are shuffled once, with their hot keys salted. Finding those
+    reads `rows`; where that is costly, give `typical_rows` with about the same keys.
     """
-    if all(map(sizing.has_small_files, tables)):
-        return _broadcast_joins(rows, key, tables)
-    measured = rows if typical_rows is None else typical_rows
+    return lookup_each(rows, {key: tables}, typical_rows)
 
-    def profile_rows() -> KeyProfile:
-        if measured.isStreaming:
-            return KeyProfile(rows=sys.maxsize, hot_keys={None: 0})
-        return key_profile(measured.select(key), key)
 
-    return _measured_joins(rows, key, tables, profile_rows)
+def attach(totals: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """`lookup` for rows that are aggregated to a few per key, and so have no hot one."""
+    return lookup(totals, key, table, typical_rows=totals.limit(0))
 
 
-def attach(totals: DataFrame, key: str, table: DataFrame) -> DataFrame:
-    """Left-join any table to rows that are aggregated to a few per key, and so have no hot one."""
-    if sizing.has_small_files(table):
-        return _left_joins(totals, key, [table])
-    return _measured_joins(totals, key, [table], KeyProfile)
+def lookup_each(
+    rows: DataFrame, joins: Mapping[str, Sequence[DataFrame]], typical_rows: DataFrame | None = None
+) -> DataFrame:
+    """One `lookup` per key, in order. One pass finds the hot keys for all that need a shuffle."""
+    fits = in_parallel(rows.sparkSession, [partial(fits_broadcast, *own) for own in joins.values()])
+    large = [key for key, fit in zip(joins, fits, strict=True) if not fit]
+    hot = hot_keys(rows if typical_rows is None else typical_rows, large)
+    for key, tables in joins.items():
+        if key in large:
+            rows = _shuffled_joins(rows, key, tables, hot[key])
+        else:
+            rows = _left_joins(rows, key, (F.broadcast(own.dropna(subset=key)) for own in tables))
+    return rows
 
 
 def salted_left_join(
-    rows: DataFrame, key: str, tables: Sequence[DataFrame], hot_keys: Sequence[Sequence]
+    rows: DataFrame, key: str, tables: Sequence[DataFrame], slices: Sequence[Mapping[object, int]]
 ) -> DataFrame:
-    """A shuffled left join that spreads hot keys over all tasks.
+    """A shuffled left join that spreads hot keys over several tasks.
 
-    `hot_keys` has a list for `rows` and one for each table, of keys that occur in that input; no
-    key may be in two lists. The input where a key is hot is cut into slices and the others are
-    copied to every slice, so each combination of matches still meets exactly once.
+    `slices` says, for `rows` and then for each table, into how many slices to cut which of the keys
+    that occur there; no key may be cut in two inputs. The other inputs' rows of such a key are
+    copied to each of its slices, so every combination of matches still meets exactly once.
     """
-    spark = rows.sparkSession
-    all_hot = [value for own in hot_keys for value in own]
-
-    def sliced(frame: DataFrame, own: Sequence) -> DataFrame:
-        own_slice = F.when(_among(key, own), slice_of_row(spark)).otherwise(0)
-        frame = frame.withColumn("_slice", own_slice)
-        if copied := [value for value in all_hot if value not in own]:
-            last = F.when(_among(key, copied), slice_count(spark) - 1).otherwise(F.col("_slice"))
-            frame = frame.withColumn("_slice", F.explode(F.sequence("_slice", last)))
-        return frame
-
-    joined = sliced(rows, hot_keys[0])
-    for table, own in zip(tables, hot_keys[1:], strict=True):
+    if not any(slices):
+        return _left_joins(rows, key, map(shuffled, tables))
+
+    def sliced(frame: DataFrame, own: Mapping[object, int]) -> DataFrame:
+        copied = {value: n for cuts in slices for value, n in cuts.items() if value not in own}
+        # The partition separates identical rows, and is the same when a lost task runs again.
+        first = F.spark_partition_id() % _slices_of(key, own)
+        frame = frame.withColumn("_slice", first)
+        last = F.col("_slice") + _slices_of(key, copied) - 1
+        return frame.withColumn("_slice", F.explode(F.sequence("_slice", last))) if copied else frame
+
+    joined = sliced(rows, slices[0])
+    for table, own in zip(tables, slices[1:], strict=True):
         entries = sliced(table.dropna(subset=key), own).withColumn("_found", F.lit(True))
         # A copy sent to an empty slice is no unmatched row: its key has entries in another slice.
         joined = (
-            joined.join(entries, [key, "_slice"], "left")
+            joined.join(shuffled(entries), [key, "_slice"], "left")
             .where(F.col("_found") | ~_among(key, own))
             .drop("_found")
         )
     return joined.drop("_slice")
 
 
-def _measured_joins(
-    rows: DataFrame, key: str, tables: Sequence[DataFrame], profile_rows: Callable[[], KeyProfile]
+def _shuffled_joins(
+    rows: DataFrame, key: str, tables: Sequence[DataFrame], hot_rows: Mapping[object, HotKey]
 ) -> DataFrame:
-    spark = rows.sparkSession
-    of_rows, *of_tables = in_parallel(
-        spark, [profile_rows, *(partial(key_profile, table, key) for table in tables)]
-    )
-    size = sum(profile.memory_bytes for profile in of_tables)
-    outnumbered = sum(profile.rows for profile in of_tables) * _ROWS_PER_ENTRY <= of_rows.rows
-    # An estimate can rule a broadcast out, but only an exact size can allow it.
-    worth_measuring = outnumbered and size <= 2 * sizing.broadcast_limit(spark)
-    if worth_measuring and all(map(sizing.fits_broadcast, tables)):
-        return _broadcast_joins(rows, key, tables)
-    if size <= sizing.join_memory(spark) * shuffle_tasks(spark):
-        tables = [table.hint("shuffle_hash") for table in tables]
-    if any(hot_keys := _where_hottest([of_rows, *of_tables])):
-        return salted_left_join(rows, key, tables, hot_keys)
-    return _left_joins(rows, key, tables)
-
-
-def _broadcast_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
-    return _left_joins(rows, key, (F.broadcast(table.dropna(subset=key)) for table in tables))
+    tables = [table.dropna(subset=key) for table in tables]
+    hot = [hot_rows, *(hot_keys(table, [key])[key] for table in tables)]
+    # Entries that match nothing must not be copied. All other copies are outnumbered by results.
+    unmatched = _missing_from(rows, key, {value for own in hot[1:] for value in own})
+    slices: list[dict] = [{} for _ in hot]
+    for value in {value for own in hot for value in own} - unmatched:
+        hottest, place = max((own[value], place) for place, own in enumerate(hot) if value in own)
+        slices[place][value] = hottest.slices
+    matching = [table.where(~_among(key, unmatched)) for table in tables]
+    return salted_left_join(rows, key, matching, slices)
+
+
+def _missing_from(rows: DataFrame, key: str, values: set) -> set:
+    if not values:
+        return values
+    return values - {row[0] for row in rows.where(_among(key, values))[[key]].distinct().collect()}
 
 
 def _left_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, key, "left"), tables, rows)
 
 
-def _where_hottest(profiles: Sequence[KeyProfile]) -> list[list]:
-    """For each input, the hot keys of which no other input has more rows.
-
-    Null matches nothing, so it matters only in the first input, whose rows are all kept.
-    """
-    lists = [[None] if None in profiles[0].hot_keys else [], *([] for _ in profiles[1:])]
-    for value in {value for profile in profiles for value in profile.hot_keys} - {None}:
-        rows = [profile.hot_keys.get(value, 0) for profile in profiles]
-        lists[rows.index(max(rows))].append(value)
-    return lists
+def _slices_of(key: str, slices: Mapping[object, int]) -> Column:
+    """The number of slices of a row's key; 1 if it is not listed."""
+    listed = (F.when(F.col(key).eqNullSafe(value), count) for value, count in slices.items())
+    return F.coalesce(*listed, F.lit(1))
 
 
-def _among(key: str, values: Sequence) -> Column:
+def _among(key: str, values: Collection) -> Column:
     """Whether the key is one of `values`, which may include null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.isnull(key), None in values).otherwise(listed)

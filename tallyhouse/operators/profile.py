@@ -20,7 +20,7 @@ def null_cells(table: DataFrame) -> Column:
 
 def text_chars(table: DataFrame) -> Column:
     """The number of code points over all text columns."""
-    return _text_size(table, "char_length").alias("text_chars")
+    return _size(table, "char_length", "string").alias("text_chars")
 
 
 def sum_of_any(table: DataFrame, candidates: Iterable[str]) -> Column:
@@ -30,14 +30,16 @@ def sum_of_any(table: DataFrame, candidates: Iterable[str]) -> Column:
 
 
 def memory_bytes(table: DataFrame) -> Column:
-    """The number of bytes that the rows of a table of numbers, dates and text take in memory."""
+    """The number of bytes that the rows of a table without nested columns take in memory."""
+    if nested := [name for name, kind in table.dtypes if "<" in kind]:
+        raise ValueError(f"nested columns cannot be measured: {', '.join(nested)}")
     fixed = F.expr(f"count(*) * {8 * (len(table.columns) + 1)}")
-    return (fixed + _text_size(table, "octet_length")).alias("memory_bytes")
+    return (fixed + _size(table, "octet_length", "string", "binary")).alias("memory_bytes")
 
 
-def _text_size(table: DataFrame, measure: str) -> Column:
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return _added(f"coalesce(sum({measure}(`{name}`)), 0)" for name in texts)
+def _size(table: DataFrame, measure: str, *kinds: str) -> Column:
+    names = [name for name, kind in table.dtypes if kind in kinds]
+    return _added(f"coalesce(sum({measure}(`{name}`)), 0)" for name in names)
 
 
 def _added(terms: Iterable[str]) -> Column:

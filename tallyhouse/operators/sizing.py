@@ -1,44 +1,38 @@
-"""Size limits for joins, and the checks of a table against them."""
+"""The size limit for broadcasts, and the check of a table against it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse import files
 from tallyhouse.operators.profile import memory_bytes
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import union_all
 
 MEMORY_SETTING = "spark.tallyhouse.joinMemoryBytes"
 MEMORY_BYTES = 64 * 2**20
-# Rows are taken to fill up to this many times their compressed size in memory.
-_COMPRESSION = 16
-
-
-def join_memory(spark: SparkSession) -> int:
-    """The most bytes of a table that one task may hold for a join, broadcast or shuffled."""
-    return int(spark.conf.get(MEMORY_SETTING, str(MEMORY_BYTES)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes to broadcast; negative if the session has broadcast joins switched off."""
     switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if switched_off else join_memory(spark)
+    return -1 if switched_off else int(spark.conf.get(MEMORY_SETTING, str(MEMORY_BYTES)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the broadcast limit, by an exact measurement of all its rows."""
-    return table.agg(memory_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether tables are together within the broadcast limit, by a measurement of all their rows.
 
+    File sizes prove nothing, since repeated rows compress without bound.
+    """
+    limit = broadcast_limit(tables[0].sparkSession)
+    sizes = union_all(table.agg(memory_bytes(table)) for table in tables)
+    return limit >= 0 and sum(size for (size,) in sizes.collect()) <= limit
 
-def has_small_files(rows: DataFrame) -> bool:
-    """Whether all files that `rows` come from could be broadcast whole: 4 MiB by default.
 
-    That is Spark's own test for a broadcast, with a tighter limit. Measuring or storing so little
-    would take longer than any work that it could save.
-    """
-    return files.inputs_fit_in(rows, broadcast_limit(rows.sparkSession) // _COMPRESSION)
+def sized(table: DataFrame) -> DataFrame:
+    """A table ready to be joined: broadcast if it is measured to fit, and shuffled if not."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
-def rereadable(rows: DataFrame, purpose: str) -> DataFrame:
-    """`rows` in a form that is cheap to read several times: stored, unless their input is small."""
-    return rows if has_small_files(rows) else materialize(rows, purpose)
+def shuffled(table: DataFrame) -> DataFrame:
+    """A table that Spark may not broadcast, however small its files are."""
+    return table.hint("merge")

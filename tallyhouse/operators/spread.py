@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.profile import memory_bytes, row_count
+from tallyhouse.operators.profile import row_count
 
 # A key beyond this many holds under 1/200 of the rows; adaptive execution splits those.
 _HOTTEST = 200
 _SKETCH_ENTRIES = 1_000
 _MOST_SKETCHES = 10_000
-# A profile looks at one row in this many, and believes in a key once it has seen it this often.
+# A search looks at one row in this many, and believes in a key once it has seen it this often.
 _STRIDE = 100
 _LEAST_SIGHTINGS = 10
+# Slices land in tasks at random, so each is made this many times smaller than an even task.
+_SLICES_PER_TASK = 4
 _COPIES_PER_ARRAY = 10_000
 
 
-@dataclass(frozen=True)
-class KeyProfile:
-    """Estimates of a table's size, and of the rows of each hot key. Null can be hot."""
+class HotKey(NamedTuple):
+    """The estimated rows of a key, and the number of slices that they call for."""
 
-    rows: int = 0
-    memory_bytes: int = 0
-    hot_keys: dict = field(default_factory=dict)
+    rows: int
+    slices: int
 
 
-def key_profile(table: DataFrame, key: str) -> KeyProfile:
-    """Profile a table in one pass that shuffles no row.
+def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, HotKey]]:
+    """Find the hot values of some key columns, null included, in one pass that shuffles no row.
 
-    A key is hot if it alone fills over half of an evenly loaded task. A profile decides only how
-    a join is laid out: every row is joined, whatever it finds.
+    A value is hot if it alone fills over half of an evenly loaded task. This decides only how a
+    join is laid out: every row is joined, whatever is found here.
     """
-    sketch = F.expr(f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES})")
-    rows, size, frequent = (
-        table.sample(1 / _STRIDE, seed=0)
-        .coalesce(_MOST_SKETCHES)
-        .agg(row_count(), memory_bytes(table), sketch)
-        .first()
-    )
-    least = max(rows / slice_count(table.sparkSession) / 2, _LEAST_SIGHTINGS)
-    hot = {value: seen * _STRIDE for value, seen in frequent if seen >= least}
-    return KeyProfile(rows * _STRIDE, size * _STRIDE, hot)
+    if not keys:
+        return {}
+    sketches = [F.expr(f"approx_top_k(`{key}`, {_HOTTEST}, {_SKETCH_ENTRIES})") for key in keys]
+    sample = table.select(*keys).sample(1 / _STRIDE, seed=0).coalesce(_MOST_SKETCHES)
+    rows, *frequent = sample.agg(row_count(), *sketches).first()
+    tasks = slice_count(table.sparkSession)
+    least = max(rows / tasks / 2, _LEAST_SIGHTINGS)
+
+    def described(seen: int) -> HotKey:
+        return HotKey(seen * _STRIDE, min(tasks, math.ceil(_SLICES_PER_TASK * tasks * seen / rows)))
+
+    return {
+        key: {value: described(seen) for value, seen in found if seen >= least}
+        for key, found in zip(keys, frequent, strict=True)
+    }
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

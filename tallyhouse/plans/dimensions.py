@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import with_row_numbers
-from tallyhouse.operators.sizing import has_small_files, rereadable
-from tallyhouse.plans.silver import UNKNOWN, Silver, latest_customer_records
+from tallyhouse.operators.sizing import shuffled
+from tallyhouse.plans.silver import UNKNOWN, Silver
 from tallyhouse.runtime import union_all
 
 
@@ -55,18 +55,8 @@ def repeated_customers(silver: Silver) -> DataFrame:
     )
     copies = "greatest(count(erp_cust_az12), 1) * greatest(count(erp_loc_a101), 1) AS copies"
     counts = mentions.groupBy("cst_key").agg(F.expr(copies))
-    numbers = rereadable(counts.where("copies > 1"), "repeated-numbers")
-    records = silver.customer_records()
-    rivals = records if has_small_files(records) else _records_of_holders(records, numbers)
-    counted = lookup(latest_customer_records(rivals), "cst_key", numbers, typical_rows=records)
-    return counted.where("copies > 1").selectExpr("cst_id AS customer_id", "copies")
-
-
-def _records_of_holders(records: DataFrame, numbers: DataFrame) -> DataFrame:
-    """All records of the few ids that ever had one of the numbers; the rest need no sorting."""
-    held = lookup(records, "cst_key", numbers).where("copies IS NOT NULL")
-    holders = rereadable(held.selectExpr("cst_id", "true AS holder").distinct(), "holders")
-    return lookup(records, "cst_id", holders).where("holder").drop("holder")
+    counted = silver("crm_cust_info").join(shuffled(counts.where("copies > 1")), "cst_key")
+    return counted.selectExpr("cst_id AS customer_id", "copies")
 
 
 def product_rows(silver: Silver) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup_each
 from tallyhouse.operators.spread import repeat_rows
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.sources.folder import Layer
@@ -46,9 +47,9 @@ def match_lines(
 
     For a stream, `typical_lines` show the hot keys.
     """
-    typical = lines if typical_lines is None else typical_lines
-    for kind, table in tables.items():
-        lines = lookup(lines, kind.business_key, table, typical_rows=typical)
-        if "copies" in table.columns:
-            lines = repeat_rows(lines, "copies")
-    return lines
+    copies = {kind: f"{kind.key}_copies" for kind in tables if "copies" in tables[kind].columns}
+    joins = {
+        kind.business_key: [table.withColumnRenamed("copies", f"{kind.key}_copies")]
+        for kind, table in tables.items()
+    }
+    return reduce(repeat_rows, copies.values(), lookup_each(lines, joins, typical_lines))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import attach, lookup
-from tallyhouse.operators.sizing import has_small_files, rereadable
 from tallyhouse.plans.dimensions import DIMENSIONS, KEYS, Dimension
 from tallyhouse.plans.fact import FACT_COLUMNS, FACT_TABLE, match_lines, order_lines
 from tallyhouse.plans.silver import Silver
@@ -125,7 +124,7 @@ class DerivedStar(Star):
         self._spark = spark
         self._silver = silver
         self._rows = cache(lambda kind: kind.rows(silver))
-        self._repeated = cache(lambda kind: rereadable(kind.repeated(silver), "repeated"))
+        self._repeated = cache(lambda kind: materialize(kind.repeated(silver), "repeated"))
         self._parts: dict[Dimension, DataFrame] = {}
         self._sales: dict[frozenset[str], DataFrame] = {}
 
@@ -170,9 +169,7 @@ class DerivedStar(Star):
             if not kind.among(columns):
                 return self._repeated(kind)
             wanted = kind.among({kind.business_key, *columns})
-            # What is joined to the lines themselves is always stored, as that proves its size.
-            store = kind != summarized or not has_small_files(self._rows(kind))
-            return self._part(kind, wanted, store).selectExpr(*wanted)
+            return self._part(kind, wanted, store=True).selectExpr(*wanted)
 
         tables = in_parallel(self._spark, [partial(table, kind) for kind in kinds])
         return dict(zip(kinds, tables, strict=True))
