@@ -60,10 +60,9 @@ def salted_left_join(
     def sliced(frame: DataFrame, own: Mapping[object, int]) -> DataFrame:
         copied = {value: n for cuts in slices for value, n in cuts.items() if value not in own}
         # The partition separates identical rows, and is the same when a lost task runs again.
-        first = F.spark_partition_id() % _slices_of(key, own)
-        frame = frame.withColumn("_slice", first)
-        last = F.col("_slice") + _slices_of(key, copied) - 1
-        return frame.withColumn("_slice", F.explode(F.sequence("_slice", last))) if copied else frame
+        frame = frame.withColumn("_slice", F.spark_partition_id() % _slices_of(key, own))
+        copies = F.sequence("_slice", F.col("_slice") + _slices_of(key, copied) - 1)
+        return frame.withColumn("_slice", F.explode(copies)) if copied else frame
 
     joined = sliced(rows, slices[0])
     for table, own in zip(tables, slices[1:], strict=True):

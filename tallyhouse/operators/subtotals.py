@@ -12,8 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import rereadable
-from tallyhouse.runtime import union_all
+from tallyhouse.runtime import materialize, union_all
 
 
 def subtotals(
@@ -31,7 +30,7 @@ def subtotals(
     cell = F.struct(*columns)
     # The sums and each count make a pass of their own, which must not repeat the joins behind it.
     used = dict.fromkeys([*columns, *sums.values(), *distinct_counts.values()])
-    rows = rereadable(rows.select(*used), "cube-rows")
+    rows = materialize(rows.select(*used), "cube-rows")
 
     finest = rows.groupBy(*columns).agg(*(F.sum(of).alias(name) for name, of in sums.items()))
     parts = [finest.select(F.array(cell).alias("cells"), *sums)]

@@ -148,7 +148,7 @@ class DerivedStar(Star):
     ) -> DataFrame:
         wanted = {kind.business_key, *columns}
         kinds = [other for other in DIMENSIONS if repeats_matter or other.among(wanted)]
-        tables = self._tables(wanted, kinds, summarized=kind)
+        tables = self._tables(wanted, kinds)
         members = tables.pop(kind).withColumn("known", F.lit(True))
         totals = summary(match_lines(self.lines(), tables), kind.business_key)
         return attach(totals, kind.business_key, members).fillna(False, "known")
@@ -158,10 +158,7 @@ class DerivedStar(Star):
         return self
 
     def _tables(
-        self,
-        columns: Collection[str],
-        kinds: Sequence[Dimension] = DIMENSIONS,
-        summarized: Dimension | None = None,
+        self, columns: Collection[str], kinds: Sequence[Dimension] = DIMENSIONS
     ) -> dict[Dimension, DataFrame]:
         """What must be joined of each dimension to turn lines into fact rows with `columns`."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import attach, lookup, salted_left_join
 from tallyhouse.operators.sizing import MEMORY_SETTING
-from tallyhouse.operators.spread import key_profile
+from tallyhouse.operators.spread import hot_keys
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 
 FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -44,26 +44,39 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize(
-    "hot_keys",
-    [([], [], []), ([1, 9, None], [], []), ([], [1, 2], []), ([None], [], [1]), ([1], [2], [3])],
+    "slices",
+    [
+        ({}, {}, {}),
+        ({1: 8, 9: 2, None: 3}, {}, {}),
+        ({}, {1: 8, 2: 3}, {}),
+        ({None: 8}, {}, {1: 8}),
+        ({1: 8}, {2: 5}, {3: 2}),
+    ],
     ids=str,
 )
-def test_salting_changes_no_row(spark, hot_keys):
+def test_salting_changes_no_row(spark, slices):
     random = Random(1)
     rows = [(random.choice([None, 1, 1, 2, 3, 4, 9]), random.randrange(3)) for _ in range(60)]
     first = [(1, 10), (1, 10), (1, 11), (2, 20), (4, None), (None, 0)]
     second = [(1, 100), (3, 300), (3, 301), (None, 0), (8, 800)]
     tables = [frame(spark, "key long, b long", first), frame(spark, "key long, c long", second)]
-    joined = salted_left_join(frame(spark, "key long, a long", rows), "key", tables, hot_keys)
+    joined = salted_left_join(frame(spark, "key long, a long", rows), "key", tables, slices)
     assert_rows(joined, nested_loop_join(nested_loop_join(rows, first), second))
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_profile_finds_the_hot_key_only(spark, hot_key):
-    profile = key_profile(skewed(spark, hot_key or "NULL", count=30_000_000), "key")
-    assert profile.rows == pytest.approx(30_000_000, rel=0.01)
-    assert profile.memory_bytes == profile.rows * 24
-    assert profile.hot_keys == {hot_key: pytest.approx(10_000_000, rel=0.02)}
+def test_only_the_hot_key_is_found(spark, hot_key):
+    found = hot_keys(skewed(spark, hot_key or "NULL", count=30_000_000), ["key", "row"])
+    assert found["row"] == {}
+    assert list(found["key"]) == [hot_key]
+    assert found["key"][hot_key].rows == pytest.approx(10_000_000, rel=0.02)
+
+
+def test_a_key_gets_slices_in_proportion_to_its_rows(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, 1, if(id % 50 = 1, 2, id)) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        found = hot_keys(rows, ["key"])["key"]
+    assert found[1].slices == 200 and 8 <= found[2].slices <= 14
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
@@ -84,7 +97,7 @@ def test_entries_with_a_hot_key_are_spread(spark, join):
 
 @pytest.mark.parametrize(
     ("memory", "layout"),
-    [(24_000, "BroadcastHashJoin"), (23_999, "ShuffledHashJoin"), (100, "SortMergeJoin")],
+    [(24_000, "BroadcastHashJoin"), (23_999, "SortMergeJoin"), (100, "SortMergeJoin")],
 )
 def test_the_layout_follows_the_measured_size(spark, capsys, memory, layout):
     limits = {MEMORY_SETTING: str(memory), "spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -92,6 +105,17 @@ def test_the_layout_follows_the_measured_size(spark, capsys, memory, layout):
         assert layout in plan_of(lookup(skewed(spark, 7), "key", numbers(spark, 1000)), capsys)
 
 
-def test_a_table_as_large_as_the_rows_is_not_broadcast(spark, capsys):
-    joined = lookup(numbers(spark, 1000, "row"), "key", numbers(spark, 1000))
+def test_a_tiny_file_of_millions_of_repeated_rows_is_not_broadcast(spark, capsys, tmp_path):
+    path = tmp_path / "repeated"
+    spark.range(4_000_000).selectExpr("-1L AS key", "'Germany' AS entry").write.parquet(str(path))
+    assert sum(file.stat().st_size for file in path.glob("*.parquet")) < 200_000
+    joined = lookup(numbers(spark, 1000, "row"), "key", spark.read.parquet(str(path)))
     assert "Broadcast" not in plan_of(joined, capsys)
+
+
+def test_a_hot_key_that_matches_nothing_is_not_copied(spark, capsys):
+    tables = [skewed(spark, -7, "first"), skewed(spark, -7, "second", count=60_000)]
+    with settings(spark, NO_BROADCAST | FIXED_TASKS):
+        joined = lookup(numbers(spark, 1000, "row"), "key", *tables)
+        assert "explode" not in plan_of(joined, capsys)
+        assert joined.count() == 1000

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import schemas
-from tallyhouse.operators.sizing import has_small_files
 from tallyhouse.runtime import in_parallel, materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
@@ -68,7 +67,6 @@ def test_a_new_catalog_finds_the_published_tables(spark, tmp_path, prefix):
         first.replace(LOCATIONS, locations(spark, country))
     for opened in (first, Warehouse(spark, location, f"{prefix}2_")):
         assert_rows(opened.read(LOCATIONS), [("K1", "DE")])
-        assert has_small_files(opened.read(LOCATIONS))
 
 
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
