@@ -24,7 +24,7 @@ GROUPS = OUTPUTS // 2
 END = 0
 
 _ENDING_BYTES = 3
-_MINIBATCH = 4096
+_MINIBATCH = 2048
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,20 +77,23 @@ class Weights:
         # Steps shrink like the variance of a weight under a Gaussian prior, which is tighter for
         # longer features. Rows that a minibatch uses often are damped, or they would overshoot.
         caution = np.array([[2.0 * 4 ** (len(feature) - 1)] for feature in self.features])
-        # Adding complex numbers moves two weights per index.
-        pairs, columns = self.table.view(np.complex64).reshape(-1), np.arange(WIDTH // 2)
+        # Adding complex numbers moves two weights per index. Both views also give the arrays a
+        # built-in type again after pickling, without which `add.at` is many times slower.
+        pairs, uses = self.table.view(np.complex64).reshape(-1), self.uses.view(np.float64)
+        columns = np.tile(np.arange(WIDTH // 2), _MINIBATCH)
         for rows, choices, targets in self._factors(outputs, bounds):
             for start in range(stride):
                 used = np.ascontiguousarray(rows[:, start::stride])
                 slopes = self._odds(used, choices[start::stride])
-                slopes *= (-1 / np.einsum("ij->i", slopes))[:, None]
-                slopes[np.arange(len(slopes)), targets[start::stride]] += 1
-                before = self.uses[used]
-                np.add.at(self.uses, used.ravel(), 1.0)
-                rates = 1 / (caution + before / WIDTH + 0.3 * (self.uses[used] - before))
-                for own, rate in zip(used, rates.astype(np.float32), strict=True):
-                    steps = (slopes * rate[:, None]).view(np.complex64).ravel()
-                    np.add.at(pairs, (own[:, None] * len(columns) + columns).ravel(), steps)
+                totals = np.einsum("ij->i", slopes)
+                slopes[np.arange(len(slopes)), targets[start::stride]] -= totals
+                before = uses.take(used)
+                np.add.at(uses, used.ravel(), 1.0)
+                damping = caution + before / WIDTH + 0.3 * (uses.take(used) - before)
+                for own, rate in zip(used, (-1 / (damping * totals)).astype(np.float32), strict=True):
+                    places = np.repeat(own * (WIDTH // 2), WIDTH // 2)
+                    places += columns[: len(places)]
+                    np.add.at(pairs, places, (slopes * rate[:, None]).view(np.complex64).ravel())
 
     def _factors(self, outputs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For both softmaxes: the rows of each feature, the row of `priors`, and the target."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from tallyhouse.runtime import materialize
 # The bigram, the trigram, and the bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
 
+_BATCHES_PER_COUNT = 32
 _BLOCK_ROWS = 64
 # Changes of weights travel as 16-bit multiples of this, so their sum is the same in any order.
 _STEP = 2.0**-10
@@ -151,11 +153,10 @@ def score_texts(docs: DataFrame, model: TextModel, keep: Sequence[str] = ("doc_i
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for batch in batches:
-        keys = [token_keys(part.column(0).cast(pa.string()))[0] for part in bounded([batch])]
-        if keys:
-            counted = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.record_batch(list(counted), names=["word", "count"])
+    keys = (token_keys(batch.column(0).cast(pa.string()))[0] for batch in bounded(batches))
+    while some := list(islice(keys, _BATCHES_PER_COUNT)):
+        counted = np.unique(np.concatenate(some), return_counts=True)
+        yield pa.record_batch(list(counted), names=["word", "count"])
 
 
 def _lexicon(frequent: pd.Series, group_masses: np.ndarray) -> Lexicon:
