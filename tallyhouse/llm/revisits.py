@@ -68,7 +68,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The first two get the original's `payload`, and its `headers` as updated by the revisit; for
     the others these are null. Responses of one instant are ordered by a hash of their content.
     Repeated responses count once, repeated revisits each get a row, and other columns are ignored.
-    `records` are read twice, and only the bodies that are needed are shuffled.
+    `records` are read three times, and only the bodies that are needed are shuffled.
     """
     content = F.xxhash64("record_id", "url", "headers", "payload_digest", "payload")
     captures = records.where(f"record_type = 'revisit' OR {_FULL}").select(
