@@ -1,11 +1,15 @@
 """How likely each customer is to order again within a calendar year.
 
 A logistic regression learns from the customers as they stood one year earlier, and from whether
-they then came back. It never sees the year that it predicts.
+they then came back. It never sees the year that it predicts. If most customers are newer than
+that, it learns from the month by which half of them had come, and time is counted in units of the
+shorter span that is left for coming back.
 """
 
 from __future__ import annotations
 
+import math
+from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,14 +17,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.plans.dimensions import CUSTOMERS
-from tallyhouse.plans.star import DATED, Star
+from tallyhouse.plans.star import Star
 from tallyhouse.runtime import materialize
 
 # A customer's standing, in whole numbers that level off where more tells nothing new. That puts
 # any number of customers into a bounded grid, whose counts are all that training needs.
 STANDING = {
-    "idle_months": "least((target_year - year(last_order_date)) * 12 - month(last_order_date), 60)",
+    "idle_months": "least((ceil(months_between(since, last_order_date)) - 1) * 12 DIV months, 60)",
     "orders": "least(past_orders, 50)",
     "recent_orders": "least(recent_orders, 24)",
 }
@@ -30,47 +35,57 @@ REGULARIZATION = 1e-4
 
 def predict_repeat_purchase(star: Star, year: int) -> DataFrame:
     """For each customer with orders before `year`: the chance of one in it, and the outcome."""
-    summary = partial(_histories, years=[year - 1, year])
-    per_customer = star.per(CUSTOMERS, summary, "customer_key", repeats_matter=False)
-    histories = materialize(per_customer.where("known"), "order-histories")
-    probability = _fit(histories.where(F.col("target_year") == year - 1))
+    end = date(year, 1, 1)
+    scored = _histories(star, end, 12)
+    months = _months_to_learn_from(scored, end)
+    examples = _histories(star, date(year - 1, 13 - months, 1), months)
     return (
-        histories.where(F.col("target_year") == year)
-        .withColumns({name: F.expr(sql) for name, sql in STANDING.items()})
-        .withColumn("probability", probability)
+        scored.withColumns({name: F.expr(sql) for name, sql in STANDING.items()})
+        .withColumn("probability", _fit(examples))
         .select("customer_key", "past_orders", "last_order_date", "ordered_again", "probability")
     )
 
 
-def _histories(sales: DataFrame, customer: str, years: list[int]) -> DataFrame:
-    """Each customer's orders before each `target_year`, and whether they ordered in it."""
-    orders = (
-        sales.where(DATED)
+def _months_to_learn_from(histories: DataFrame, end: date) -> int:
+    """The whole months before `end`, 1 to 12, that followed the median customer's first order."""
+    newcomers = sorted(histories.groupBy(month_of("first_order_date")).count().collect())
+    waiting = sum(count for _, count in newcomers) / 2
+    for month, count in newcomers:
+        waiting -= count
+        if waiting <= 0:
+            return min(max((end.year - month.year) * 12 - month.month, 1), 12)
+    return 12
+
+
+def _histories(star: Star, since: date, months: int) -> DataFrame:
+    """Each known customer's orders before a day, and whether they ordered in the months from it."""
+    summary = partial(_summary, since=f"DATE '{since}'", months=months)
+    per_customer = star.per(CUSTOMERS, summary, "customer_key", repeats_matter=False)
+    return materialize(per_customer.where("known"), "order-histories")
+
+
+def _summary(sales: DataFrame, customer: str, since: str, months: int) -> DataFrame:
+    before = f"FILTER (WHERE order_date < {since})"
+    recent = f"FILTER (WHERE last >= add_months({since}, -{months}))"
+    return (
+        sales.where(f"order_date < add_months({since}, {months})")
         .groupBy(customer, "order_number")
         .agg(
-            *(
-                F.expr(aggregate)
-                for year in years
-                for aggregate in (
-                    f"max(order_date) FILTER (WHERE year(order_date) < {year}) AS last_{year}",
-                    f"bool_or(year(order_date) = {year}) AS in_{year}",
-                )
-            )
+            F.expr(f"min(order_date) {before} AS first"),
+            F.expr(f"max(order_date) {before} AS last"),
+            F.expr(f"bool_or(order_date >= {since}) AS again"),
         )
-    )
-    per_year = [
-        F.expr(
-            f"""struct(
-                {year} AS target_year,
-                count(order_number) FILTER (WHERE last_{year} IS NOT NULL) AS past_orders,
-                count(order_number) FILTER (WHERE year(last_{year}) = {year - 1}) AS recent_orders,
-                max(last_{year}) AS last_order_date,
-                bool_or(in_{year}) AS ordered_again)"""
+        .groupBy(customer)
+        .agg(
+            F.expr("count(order_number) FILTER (WHERE last IS NOT NULL) AS past_orders"),
+            F.expr(f"count(order_number) {recent} AS recent_orders"),
+            F.expr("min(first) AS first_order_date"),
+            F.expr("max(last) AS last_order_date"),
+            F.expr("bool_or(again) AS ordered_again"),
         )
-        for year in years
-    ]
-    customers = orders.groupBy(customer).agg(F.array(*per_year).alias("years"))
-    return customers.select(customer, F.inline("years")).where("last_order_date IS NOT NULL")
+        .where("last_order_date IS NOT NULL")
+        .selectExpr("*", f"{since} AS since", f"{months} AS months")
+    )
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -80,8 +95,10 @@ def _fit(examples: DataFrame) -> Column:
     grid = materialize(grid.orderBy(*STANDING, "label"), "standings")
     total, returned = grid.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if returned in (0, total):
-        # Without both outcomes there is only a rate to learn; the rule of succession gives it.
-        return F.lit((returned + 1) / (total + 2))
+        # Without both outcomes only a rate can be learned, by the rule of succession. It is taken
+        # to hold after half a year without an order, and the odds to fall by e with every year.
+        idle_years = F.datediff("since", "last_order_date") / 365
+        return 1 / (1 + F.exp(idle_years - 0.5 - math.log((returned + 1) / (total - returned + 1))))
 
     features = array_to_vector(F.array(*map(F.expr, FEATURES)))
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION)

@@ -10,9 +10,13 @@ import pytest
 
 from tallyhouse.learning import queries
 from tallyhouse.learning.forecast import forecast_from_months
+from tallyhouse.learning.repeat_purchase import predict_repeat_purchase
 from tallyhouse.learning.segments import assign_segments
+from tallyhouse.plans.silver import SilverView
+from tallyhouse.plans.star import DerivedStar
+from tallyhouse.sources.folder import read_table
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, defined, frame, rows_of, write_folder
+from tests.support import TODAY, assert_rows, defined, frame, rows_of, write_folder
 
 MEASURES = "recency long, total_orders long, total_sales long"
 
@@ -57,8 +61,13 @@ def test_few_distinct_customers_get_a_segment_each(spark, points):
     assert sorted(row[-1] for row in set(segments)) == list(range(1, len(points) + 1))
 
 
-def test_repeat_purchase_keeps_up_with_recency_and_beats_a_constant(spark, larger_dir):
-    scored = queries.learned_repeat_purchase(spark, larger_dir).toPandas()
+@pytest.mark.parametrize("first_day", [0, 20231201, 20240101, 20240701])
+def test_repeat_purchase_keeps_up_with_recency_and_beats_a_constant(spark, larger_dir, first_day):
+    def bronze(name):
+        rows = read_table(spark, larger_dir, name)
+        return rows.where(f"sls_order_dt >= {first_day}") if "sales" in name else rows
+
+    scored = predict_repeat_purchase(DerivedStar(spark, SilverView(bronze, TODAY)), 2025).toPandas()
     outcomes = scored.ordered_again
     by_recency = area_under_curve(pd.to_datetime(scored.last_order_date), outcomes)
     assert area_under_curve(scored.probability, outcomes) >= by_recency - 0.02
