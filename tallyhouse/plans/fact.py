@@ -47,9 +47,7 @@ def match_lines(
 
     For a stream, `typical_lines` show the hot keys.
     """
-    copies = {kind: f"{kind.key}_copies" for kind in tables if "copies" in tables[kind].columns}
-    joins = {
-        kind.business_key: [table.withColumnRenamed("copies", f"{kind.key}_copies")]
-        for kind, table in tables.items()
-    }
-    return reduce(repeat_rows, copies.values(), lookup_each(lines, joins, typical_lines))
+    renamed = {kind: tables[kind].withColumnRenamed("copies", kind.table) for kind in tables}
+    joins = {kind.business_key: [table] for kind, table in renamed.items()}
+    copies = [kind.table for kind, table in tables.items() if "copies" in table.columns]
+    return reduce(repeat_rows, copies, lookup_each(lines, joins, typical_lines))

@@ -17,6 +17,7 @@ from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ranking import by_score, first_rows
+from tallyhouse.operators.sizing import shuffled
 from tallyhouse.plans.dimensions import CUSTOMERS, KEYS, PRODUCTS, Dimension
 from tallyhouse.plans.star import DATED, Star, grouped
 from tallyhouse.runtime import union_all
@@ -140,26 +141,31 @@ def report_leaders(customers: DataFrame, products: DataFrame, count: int = 10) -
 def _histories(
     star: Star, kind: Dimension, profile: Sequence[str], today: date, own_figure: str
 ) -> DataFrame:
-    """The figures that both reports share, per surrogate key and with its `profile` columns."""
+    """The figures that both reports share, per surrogate key and with its `profile` columns.
+
+    Two distinct counts in one aggregate would triple the lines before they are shuffled. Apart,
+    each is reduced first, a hot key stays spread by what is counted, and an unused one costs nothing.
+    """
     star = star.prepared(*KEYS, *profile)
     months = {
         "lifespan": months_apart("first_day", "last_day"),
         "recency": months_apart("last_day", F.lit(today)),
     }
+    # Surrogate keys start at 1, so 0 can stand for null in the joins.
+    members = star.sales(*KEYS).where(DATED).groupBy(F.zeroifnull(kind.key).alias("member"))
+    dimension = star.dimension(kind, kind.key, *profile).withColumnRenamed(kind.key, "member")
     return (
-        star.sales(*KEYS)
-        .where(DATED)
-        .groupBy(kind.key)
-        .agg(
+        members.agg(
             F.expr("sum(sales_amount) AS total_sales"),
             F.expr("sum(quantity) AS total_quantity"),
             F.expr("min(order_date) AS first_day"),
             F.expr("max(order_date) AS last_day"),
             F.expr("count(DISTINCT order_number) AS total_orders"),
-            F.expr(own_figure),
         )
         .withColumns(months)
-        .join(star.dimension(kind, kind.key, *profile), kind.key, "left")
+        .join(shuffled(members.agg(F.expr(own_figure))), "member", "left")
+        .join(shuffled(dimension), "member", "left")
+        .withColumn(kind.key, F.nullifzero("member"))
     )
 
 

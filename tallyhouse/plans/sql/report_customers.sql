@@ -1,7 +1,13 @@
 SELECT customer_key, customer_number, concat(first_name, ' ', last_name) AS customer_name,
     2026 - year(birthdate) AS age,
-    if(age ISNULL, 'Unknown', ['Under 20', '20-29', '30-39', '40-49', '50 and above']
-        [least(greatest(age // 10, 1), 5)]) AS age_group,
+    CASE
+        WHEN age >= 50 THEN '50 and above'
+        WHEN age >= 40 THEN '40-49'
+        WHEN age >= 30 THEN '30-39'
+        WHEN age >= 20 THEN '20-29'
+        WHEN age NOTNULL THEN 'Under 20'
+        ELSE 'Unknown'
+    END AS age_group,
     if(lifespan < 12 OR total_sales ISNULL, 'New', if(total_sales > 5000, 'VIP', 'Regular'))
         AS customer_segment,
     last_day AS last_order_date, recency, total_orders, total_sales, total_quantity,

@@ -55,6 +55,11 @@ def test_order_counts_need_no_products(explain):
     assert "crm_prd_info" not in explain(analytics.rank_functions_compared)
 
 
+@pytest.mark.parametrize("report", [plans.report_customers, plans.report_products])
+def test_reports_do_not_multiply_the_lines_for_their_distinct_counts(explain, report):
+    assert "Expand" not in explain(report)
+
+
 def test_report_segments_skip_the_distinct_counts_of_the_reports(explain):
     assert "sls_ord_num" not in explain(quality.dq_report_segments)
 
