@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import fits_broadcast, shuffled
+from tallyhouse.operators.sizing import fits_broadcast, shuffled, sized
 from tallyhouse.operators.spread import HotKey, hot_keys
 from tallyhouse.runtime import in_parallel
 
@@ -45,6 +45,16 @@ def lookup_each(
     return rows
 
 
+def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in `others`. If those keys fit a broadcast, `rows` never move."""
+    return rows.join(sized(others.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows that `among` leaves out, which include all with a null key."""
+    return rows.join(sized(others.select(*keys).distinct()), list(keys), "left_anti")
+
+
 def salted_left_join(
     rows: DataFrame, key: str, tables: Sequence[DataFrame], slices: Sequence[Mapping[object, int]]
 ) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from tallyhouse import files
 
 T = TypeVar("T")
+# Stores a frame for a stated purpose, and gives it back as stored.
+Materializer = Callable[[DataFrame, str], DataFrame]
 
 CONCURRENT_ACTIONS = 8
 
@@ -46,9 +49,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once into shared scratch space, where a lost executor cannot change it."""
-    path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A `materialize` whose tables are removed on leaving, for work that repeats without end."""
+    folder = scratch_folder(spark, "batch")
+    try:
+        yield lambda frame, purpose: _stored(frame, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    finally:
+        files.remove_own_folder(spark, folder)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,6 +75,11 @@ def log_frame(spark: SparkSession, entries: Iterable[Mapping], schema: str) -> D
     )
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
