@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import (
+    baskets,
     cohorts,
     estimates,
     exploration,
@@ -168,6 +169,16 @@ def segment_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customers_by_spend(star_of(spark, data_dir))
 
 
+def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between New, Regular and VIP from one month's end to the next."""
+    return segments.segment_migration(star_of(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are repeatedly ordered together, and how much more than by chance."""
+    return baskets.bought_together(star_of(spark, data_dir))
+
+
 def part_to_whole_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of all sales."""
     return segments.category_shares(_product_revenue(spark, data_dir))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.exploration import revenue_by_category
-from tallyhouse.functions.dates import years_apart
+from tallyhouse.functions.dates import month_of, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from tallyhouse.plans.reports import VIP_SPENDING, age_group, customer_segment
 from tallyhouse.plans.star import DATED, Star, grouped
+from tallyhouse.runtime import materialize, union_all
 
 # Cost ranges as (highest cost, label), and the label for what lies beyond them.
 COST_RANGES = ((99, "Below 100"), (500, "100-500"), (1000, "501-1000"))
@@ -52,6 +53,53 @@ def customers_by_spend(star: Star, vip_spending: int = VIP_SPENDING) -> DataFram
     )
 
 
+def segment_migration(star: Star, vip_spending: int = VIP_SPENDING) -> DataFrame:
+    """Known customers and their sales by month and by their segments at its start and end.
+
+    A segment changes only in a month with orders, so only those months are worked out per customer.
+    All who did not order follow from the running totals of the moves, which have a few rows a month.
+    """
+    monthly = grouped(
+        "sum(sales_amount) AS sales", by=[month_of("order_date").alias("order_month")], where=DATED
+    )
+    own_past = Window.partitionBy("customer_key").orderBy("order_month")
+    history = {
+        "total_sales": F.sum("sales").over(own_past),
+        "first_day": F.min("order_month").over(own_past),
+        "last_day": F.col("order_month"),
+    }
+    cell = ("order_month", "from_segment", "to_segment")
+    moves = materialize(
+        star.per(CUSTOMERS, monthly, "customer_key")
+        .where("known")
+        .withColumns(history)
+        .withColumn("to_segment", customer_segment(vip_spending))
+        .withColumn("from_segment", F.lag("to_segment").over(own_past))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("customers"), F.sum("sales").alias("sales")),
+        "segment-moves",
+    )
+    members = "sum(arrived - departed) OVER (PARTITION BY segment ORDER BY order_month)"
+    idle = (
+        moves.selectExpr("*", "explode(array('New', 'Regular', 'VIP')) AS segment")
+        .groupBy("order_month", "segment")
+        .agg(
+            F.expr("sum(if(to_segment = segment, customers, 0)) AS arrived"),
+            F.expr("sum(if(from_segment = segment, customers, 0)) AS departed"),
+        )
+        .selectExpr("order_month", "segment", "segment", f"{members} - arrived")
+        .toDF(*cell, "customers")
+    )
+    return (
+        union_all([moves, idle.where("customers > 0")])
+        .groupBy(*cell)
+        .agg(
+            F.sum("customers").alias("total_customers"),
+            F.zeroifnull(F.sum("sales")).alias("month_sales"),
+        )
+    )
+
+
 def sales_by_demographics(star: Star, today: date) -> DataFrame:
     """Known customers with their dated orders and sales, by the report's age groups and gender."""
     history = grouped(

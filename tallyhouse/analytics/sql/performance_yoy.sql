@@ -10,8 +10,13 @@ WITH yearly AS (
 SELECT order_year, product_name, current_sales,
     (round(100 * all_sales / selling_years)::BIGINT * 0.01)::DECIMAL(18, 2) AS avg_sales,
     (current_sales * selling_years - all_sales) / selling_years AS diff_avg,
-    ['Below Avg', 'Avg', 'Above Avg'][2 + ifnull(sign(diff_avg), 0)] AS avg_change,
+    CASE sign(diff_avg) WHEN 1 THEN 'Above Avg' WHEN -1 THEN 'Below Avg' ELSE 'Avg' END
+        AS avg_change,
     py_sales, current_sales - py_sales AS diff_py,
-    if(py_sales ISNULL, 'No Prior Year',
-        ['Decrease', 'No Change', 'Increase'][2 + ifnull(sign(diff_py), 0)]) AS py_change
+    CASE
+        WHEN py_sales ISNULL THEN 'No Prior Year'
+        WHEN diff_py > 0 THEN 'Increase'
+        WHEN diff_py < 0 THEN 'Decrease'
+        ELSE 'No Change'
+    END AS py_change
 FROM yearly
