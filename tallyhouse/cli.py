@@ -10,19 +10,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
-from tallyhouse.jobs import analysis, bronze, gold, merges, refresh, silver
+from tallyhouse.jobs import analysis, bronze, exports, gold, merges, refresh, silver
+from tallyhouse.quality.landing import validate_landing
+from tallyhouse.quality.profiles import profile_warehouse
+from tallyhouse.runtime import materialize
 from tallyhouse.session import build_session
 from tallyhouse.sources import catalog
 from tallyhouse.sources.folder import UPLOAD_TABLE, stream_table
-from tallyhouse.sources.landing import stage_lines
+from tallyhouse.sources.landing import stage_lines, write_extract
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, trend
 from tallyhouse.streaming.sinks import wait_for
+from tallyhouse.streaming.uploads import apply_upload
+
+logger = logging.getLogger(__name__)
 
 # A command tells whether all went well.
 Command = Callable[[Warehouse, Namespace], bool]
 
-_SHOWN_ROWS = 100
+_PREVIEW_ROWS = 100
 # What can be kept up to date, with the table that it follows and the function that starts it.
 _STREAMS = {
     "sales": (UPLOAD_TABLE, ingest.ingest_sales_lines),
@@ -30,6 +37,7 @@ _STREAMS = {
     "fact": ("crm_sales_details", ingest.extend_fact),
     "trend": ("crm_sales_details", trend.follow_monthly_trend),
 }
+_INTO_SILVER = ("sales", "customers")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,7 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
-    return 0 if options.command(warehouse, options) else 1
+    succeeded = options.command(warehouse, options)
+    if changed := gold.changed_sources(warehouse):
+        logger.warning("gold is older than silver's %s; run publish-gold", ", ".join(changed))
+    return 0 if succeeded else 1
 
 
 def _parser() -> ArgumentParser:
@@ -60,19 +71,25 @@ def _parser() -> ArgumentParser:
     add("init", _init)
     for name, command in (("refresh", _refresh), ("load-bronze", _load_bronze)):
         add(name, command, landing=extracts).add_argument(
-            "--single-line", action="store_true", help="no field holds a line break: split files"
+            "--check-width", action="store_true", help="fail on text beyond the declared width"
         )
     add("load-upload", _load_upload, landing=extracts).add_argument(
         "--strict", action="store_true", help="stop at the first extract with a bad line"
     )
     add("merge-upload", _merge_upload, landing=extracts)
+    add("apply-upload", _apply_upload, source="data folder that holds the staged upload")
+    add("validate", _validate, landing=extracts)
     add("load-silver", _load_silver)
     add("publish-gold", _publish_gold)
     add("check", _check).add_argument("--suite", action="append", choices=refresh.SUITES)
     add("explore", _explore, output=results)
     add("analyze", _analyze, output=results)
     add("catalog", _catalog)
-    add("sql", _sql, statement="Spark SQL over tables such as gold.fact_sales")
+    add("profile", _profile)
+    add("export", _export, output=results).add_argument("result", choices=exports.EXPORTS)
+    add("sql", _sql, statement="Spark SQL over tables such as gold.fact_sales").add_argument(
+        "--output", help="new folder for the whole result, as CSV files"
+    )
     stream = add("stream", _stream, source="data folder whose tables receive new files")
     stream.add_argument("--into", required=True, choices=_STREAMS)
     stream.add_argument("--interval", help='keep running with this pause, such as "1 minute"')
@@ -88,9 +105,7 @@ def _init(warehouse: Warehouse, _: Namespace) -> bool:
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> bool:
     """Load all three layers from CSV extracts and run the checks."""
-    run = refresh.refresh_warehouse(
-        warehouse, options.landing, options.today, multi_line=not options.single_line
-    )
+    run = refresh.refresh_warehouse(warehouse, options.landing, options.today, options.check_width)
     if run.succeeded:
         _show(refresh.warehouse_summary(warehouse, run.verdicts))
     return run.succeeded
@@ -98,8 +113,7 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> bool:
 
 def _load_bronze(warehouse: Warehouse, options: Namespace) -> bool:
     """Replace the bronze tables with CSV extracts."""
-    log = bronze.load_bronze(warehouse, options.landing, multi_line=not options.single_line)
-    return log.succeeded
+    return bronze.load_bronze(warehouse, options.landing, options.check_width).succeeded
 
 
 def _load_upload(warehouse: Warehouse, options: Namespace) -> bool:
@@ -112,17 +126,34 @@ def _load_upload(warehouse: Warehouse, options: Namespace) -> bool:
 
 
 def _merge_upload(warehouse: Warehouse, options: Namespace) -> bool:
-    """Merge the customers and product versions of CSV extracts into silver."""
+    """Merge the customers and product versions of CSV extracts; gold follows."""
     lines = stage_lines(warehouse.spark, options.landing)
     changes = merges.merge_customers(warehouse, lines)
     merges.merge_product_versions(warehouse, lines)
+    gold.follow_silver(warehouse, options.today)
     _show(changes.groupBy("change_type").count())
     return True
 
 
+def _apply_upload(warehouse: Warehouse, options: Namespace) -> bool:
+    """Add a staged upload's CRM records and replace the ERP tables; gold follows."""
+    apply_upload(warehouse, options.source, options.today)
+    return True
+
+
+def _validate(warehouse: Warehouse, options: Namespace) -> bool:
+    """Check CSV extracts line by line without loading them."""
+    report = materialize(validate_landing(warehouse.spark, options.landing), "validation")
+    _show(report.orderBy("extract_name", "file_name"))
+    return report.where("bad_lines > 0").isEmpty()
+
+
 def _load_silver(warehouse: Warehouse, options: Namespace) -> bool:
-    """Replace the silver tables with the cleaned bronze tables."""
-    return silver.load_silver(warehouse, options.today).succeeded
+    """Replace the silver tables with the cleaned bronze tables; gold follows."""
+    log = silver.load_silver(warehouse, options.today)
+    if log.succeeded:
+        gold.follow_silver(warehouse, options.today)
+    return log.succeeded
 
 
 def _publish_gold(warehouse: Warehouse, options: Namespace) -> bool:
@@ -157,19 +188,40 @@ def _catalog(warehouse: Warehouse, _: Namespace) -> bool:
     return True
 
 
+def _profile(warehouse: Warehouse, _: Namespace) -> bool:
+    """Show nulls, distinct values, range and commonest value of every column."""
+    _show(profile_warehouse(warehouse).orderBy("layer", "object_name", "column_name"))
+    return True
+
+
+def _export(warehouse: Warehouse, options: Namespace) -> bool:
+    """Write a whole report, list or trend as sorted CSV files, and print their folder."""
+    exports.export_result(warehouse, options.result, options.output)
+    print(TableStore(warehouse.spark, options.output).current_folder(options.result))
+    return True
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> bool:
-    """Run a query of your own and show its first rows."""
-    _show(warehouse.spark.sql(options.statement))
+    """Run a query of your own, and write its whole result or else show its first rows."""
+    result = warehouse.spark.sql(options.statement)
+    if options.output:
+        write_extract(result, options.output)
+    else:
+        result.show(_PREVIEW_ROWS, truncate=False)
     return True
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> bool:
-    """Work off newly arrived files, once or continuously."""
+    """Work off newly arrived files, once or continuously; gold follows when it ends."""
     table, start = _STREAMS[options.into]
     arriving = stream_table(warehouse.spark, options.source, table)
     wait_for(start(warehouse, arriving, interval=options.interval))
+    if options.into in _INTO_SILVER:
+        gold.follow_silver(warehouse, options.today)
     return True
 
 
 def _show(summary: DataFrame) -> None:
-    summary.show(_SHOWN_ROWS, truncate=False)
+    """Print all of a summary, which has a row per table, column, check or file."""
+    rows = summary.toArrow()
+    summary.sparkSession.createDataFrame(rows).show(len(rows), truncate=False)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +30,29 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
-def create_empty_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it is an error if the path is taken."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; it is an error if the path is taken."""
     system, target = _resolve(spark, path)
-    system.create(target, False).close()
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def path_of_uri(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file that they report as `uri`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made, under a new name of its own choosing."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,7 @@
 """Publishing the gold layer.
 
-Gold objects are stored tables and not views. A view would number the dimensions and link the
-whole fact again for every dashboard query, and two queries could see different keys.
+Gold rows are stored, and their names only select the current load. Computing them on each read
+would number the dimensions and link the whole fact again for every dashboard query.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import schemas
 from tallyhouse.jobs.steps import LoadLog, load_in_order
 from tallyhouse.plans.dimensions import DIMENSIONS
 from tallyhouse.plans.fact import FACT_TABLE, fact_rows, order_lines
@@ -29,6 +30,7 @@ def publish_gold(warehouse: Warehouse, today: date, silver: Silver | None = None
     """
 
     def write(load: Load, _: str) -> dict:
+        load.note(FACT_TABLE, sources={} if silver else _silver_loads(warehouse))
         star = write_star(load, silver or Silver(warehouse.layer("silver")))
         write_reports(load, star, today)
         return {}
@@ -36,16 +38,32 @@ def publish_gold(warehouse: Warehouse, today: date, silver: Silver | None = None
     return load_in_order(warehouse, "gold", ["*"], write)
 
 
+def changed_sources(warehouse: Warehouse) -> list[str]:
+    """The silver tables that have changed since gold was published; none if it never was."""
+    sources = warehouse.notes(f"gold.{FACT_TABLE}").get("sources", {})
+    current = _silver_loads(warehouse)
+    return [table for table, load in sources.items() if current[table] != load]
+
+
+def follow_silver(warehouse: Warehouse, today: date) -> None:
+    """Publish gold again if silver has changed since."""
+    if changed_sources(warehouse):
+        publish_gold(warehouse, today).raise_on_failure()
+
+
 def write_dimensions(load: Load, silver: Silver) -> dict[str, DataFrame]:
     """Put the customer and the product dimension into a gold load, and return them as stored."""
     return load.write_all({kind.table: partial(kind.build, silver) for kind in DIMENSIONS})
 
 
 def write_star(load: Load, silver: Silver) -> Star:
-    """Put both dimensions and the fact into a gold load, and return them as stored."""
+    """Put both dimensions and the fact into a gold load, and return them as stored.
+
+    Each file of the fact is in date order, so that a query on a period skips most of its pages.
+    """
     tables = write_dimensions(load, silver)
     sales = fact_rows(order_lines(silver("crm_sales_details")), tables.get)
-    tables[FACT_TABLE] = load.write(FACT_TABLE, sales)
+    tables[FACT_TABLE] = load.write(FACT_TABLE, sales.sortWithinPartitions("order_date"))
     return StoredStar(tables.get)
 
 
@@ -57,3 +75,7 @@ def write_reports(load: Load, star: Star, today: date) -> dict[str, DataFrame]:
             "report_products": partial(product_report, star, today),
         }
     )
+
+
+def _silver_loads(warehouse: Warehouse) -> dict[str, str | None]:
+    return {table: warehouse.current_load(f"silver.{table}") for table in schemas.SILVER}

@@ -1,57 +1,69 @@
-"""Merging a small upload into silver between two full loads.
+"""Adding a small delivery of CRM records to the warehouse between two full loads.
 
-Only the keys in the upload are worked out again. All other rows are copied as they are, with
-their load time, and without a shuffle as long as the upload's keys are few enough to broadcast.
+The raw records are appended to bronze, so the next silver load keeps them. In silver, order lines
+are appended, and of customers and products only the hash buckets that the delivery touches are
+written again. The first merge after a full load divides a table into these buckets.
+
+A receipt for each record is published together with both layers, so a record is added only once.
+Receipts lapse when their bronze table is replaced, since the records are then gone too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import among, not_among
 from tallyhouse.plans.silver import (
     clean_customers,
     clean_products,
+    clean_sales,
     latest_customer_records,
     product_key_parts,
     stamped,
 )
-from tallyhouse.runtime import materialize, union_all
+from tallyhouse.runtime import Materializer, materialize, union_all
 from tallyhouse.sources import upload
+from tallyhouse.sources.store import Load
 from tallyhouse.sources.warehouse import Warehouse
 
 CUSTOMERS = "silver.crm_cust_info"
-RAW_VERSIONS = "bronze.crm_prd_info"
 VERSIONS = "silver.crm_prd_info"
-MERGED_FILES = "audit.merged_files"
+SALES = "silver.crm_sales_details"
+ADDED_SALES = "audit.added_sales_details"
+
+BUCKETS_SETTING = "spark.tallyhouse.mergeBuckets"
+BUCKETS = 32
 
 
 def merge_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """`upsert_customers` with the good customer lines of an upload."""
-    records = materialize(upload.good_rows(lines, "crm_cust_info"), "uploaded-customers")
-    return upsert_customers(warehouse, records)
+    return upsert_customers(warehouse, upload.good_rows(lines, "crm_cust_info", with_place=True))
 
 
-def upsert_customers(warehouse: Warehouse, raw_records: DataFrame) -> DataFrame:
+def upsert_customers(
+    warehouse: Warehouse, raw_records: DataFrame, store: Materializer = materialize
+) -> DataFrame:
     """Merge raw CRM records into the silver customers, keeping the latest record of each id.
 
-    Returns the `cst_id` and `change_type` of the customers that were inserted or updated. A record
-    that is already stored changes nothing, so merging the same records again is harmless.
+    Returns the `cst_id` and `change_type` of the customers that were inserted or updated.
     """
     warehouse.create_missing(CUSTOMERS)
-    stored = warehouse.read(CUSTOMERS)
-    arrived = materialize(clean_customers(raw_records), "arrived-customers")
-    rivals = _marked(stored, arrived, "cst_id").where("_marked").drop(schemas.LOAD_TIME)
+    delivery = _Delivery(warehouse, "crm_cust_info", raw_records, store)
+    arrived = clean_customers(delivery.records)
+    buckets = _Buckets(warehouse, CUSTOMERS, F.xxhash64("cst_id"), delivery.records)
+    rivals = among(buckets.rows, delivery.records, "cst_id").withColumn("_stored", F.lit(True))
     contenders = union_all([rivals, arrived]).selectExpr(
         "*", "if(count(*) OVER (PARTITION BY cst_id) > 1, 'updated', 'inserted') AS change_type"
     )
-    winners = latest_customer_records(contenders, F.asc_nulls_last("_marked"))
-    changes = materialize(winners.where("_marked IS NULL").drop("_marked"), "changed-customers")
-    if not changes.isEmpty():
-        kept = _marked(stored, changes, "cst_id").where("NOT _marked")
-        warehouse.replace(CUSTOMERS, union_all([kept, stamped(changes)]))
+    winners = latest_customer_records(contenders, F.asc_nulls_last("_stored"))
+    changes = store(winners.where("_stored IS NULL"), "changed-customers")
+    if load := delivery.begin():
+        if not changes.isEmpty():
+            kept = not_among(buckets.rows, changes, "cst_id")
+            buckets.replace(load, union_all([kept, stamped(changes)]))
+        load.publish()
     return changes.select("cst_id", "change_type")
 
 
@@ -59,49 +71,81 @@ def merge_product_versions(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add an upload's product versions to the history, and re-date the versions around them.
 
     Silver has lost the raw key and the time of day, which decide the order of versions. So the
-    new versions join the bronze table, and their products are cleaned again from there. Versions
-    may repeat, so a file is recognized by its name and content and merged only once. The record
-    of that is published together with both tables.
+    products concerned are cleaned again from bronze. They are matched by a hash of the key's two
+    parts, which also matches null keys. If two share a hash, one is cleaned again for nothing.
     """
-    warehouse.create_missing(RAW_VERSIONS, VERSIONS, MERGED_FILES)
-    merged_files = warehouse.read(MERGED_FILES)
-    own_lines = lines.where(F.col("extract_name") == schemas.extract_of("crm_prd_info"))
-    delivered = own_lines.groupBy("file_name").agg(
-        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint")
-    )
-    new_files = materialize(delivered.join(merged_files, delivered.columns, "anti"), "new-files")
-    if new_files.isEmpty():
-        return
-    new_lines = _marked(own_lines, new_files, "file_name").where("_marked")
-    arrived = materialize(upload.good_rows(new_lines, "crm_prd_info"), "arrived-versions")
-
-    raw, history = warehouse.read(RAW_VERSIONS), warehouse.read(VERSIONS)
-    load = warehouse.begin()
-    load.write_all(
-        {
-            RAW_VERSIONS: lambda: raw.unionByName(arrived),
-            VERSIONS: lambda: _redated(history, raw, arrived),
-            MERGED_FILES: lambda: merged_files.unionByName(new_files),
-        }
-    )
-    load.publish()
-
-
-def _redated(history: DataFrame, raw: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The silver `history` of `raw` versions after others have arrived.
-
-    Products are matched by a hash of the key's two parts, which also matches null keys. If two
-    products share a hash, one is merely cleaned again for nothing.
+    warehouse.create_missing(VERSIONS)
+    versions = upload.good_rows(lines, "crm_prd_info", with_place=True)
+    delivery = _Delivery(warehouse, "crm_prd_info", versions, materialize)
+    if load := delivery.begin():
+        key_parts = product_key_parts()
+        product, of_raw_key = F.xxhash64(*key_parts), F.xxhash64(*key_parts.values())
+        touched = delivery.records.withColumns(key_parts).withColumn("_product", product)
+        buckets = _Buckets(warehouse, VERSIONS, product, touched)
+        kept = not_among(buckets.rows.withColumn("_product", product), touched, "_product")
+        raw = warehouse.read("bronze.crm_prd_info").withColumn("_product", of_raw_key)
+        history = union_all([among(raw, touched, "_product"), delivery.records])
+        buckets.replace(load, union_all([kept, stamped(clean_products(history))]))
+        load.publish()
+
+
+def add_sales(warehouse: Warehouse, lines: DataFrame, store: Materializer = materialize) -> None:
+    """Add an upload's good order lines; `ADDED_SALES` shows which file and line each came from."""
+    warehouse.create_missing(SALES, ADDED_SALES)
+    raw = upload.good_rows(lines, "crm_sales_details", with_place=True)
+    delivery = _Delivery(warehouse, "crm_sales_details", raw, store)
+    if load := delivery.begin():
+        for table in (SALES, ADDED_SALES):
+            load.append(table, stamped(clean_sales(delivery.records)))
+        load.publish()
+
+
+class _Delivery:
+    """Those of some raw records for a bronze table that it has no receipt for, as `records`.
+
+    A record is known by its values, and by its `file_name` and `line_no` if it has them.
     """
-    of_raw_key = F.xxhash64(*product_key_parts().values())
-    touched = arrived.select(of_raw_key.alias("_product")).distinct()
-    history = history.withColumn("_product", F.xxhash64("cat_id", "prd_key"))
-    kept = _marked(history, touched, "_product").where("NOT _marked")
-    earlier = _marked(raw.withColumn("_product", of_raw_key), touched, "_product").where("_marked")
-    return union_all([kept, stamped(clean_products(union_all([earlier, arrived])))])
-
-
-def _marked(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Add `_marked`: whether a row's key is in `others`, which hold no key twice."""
-    found = lookup(rows, key, others.selectExpr(key, "true AS _marked"))
-    return found.fillna(False, "_marked")
+
+    def __init__(self, warehouse: Warehouse, table: str, raw: DataFrame, store: Materializer):
+        self._warehouse = warehouse
+        self._table, self._receipts = f"bronze.{table}", f"audit.received_{table}"
+        warehouse.adopt(self._table)
+        self._full_load = warehouse.parts(self._table)[0]
+        self._continues = warehouse.notes(self._receipts).get("since") == self._full_load
+
+        if "file_name" not in raw.columns:
+            raw = raw.selectExpr("*", "'' AS file_name", "0L AS line_no")
+        values = F.to_json(F.struct(*schemas.BRONZE[table].names))
+        self.records = store(raw.withColumn("fingerprint", F.xxhash64(values)), "delivery")
+        if self._continues:
+            keys = schemas.RECEIPT.names
+            seen = store(among(warehouse.read(self._receipts), self.records, *keys), "seen")
+            self.records = store(not_among(self.records, seen, *keys), "new-records")
+
+    def begin(self) -> Load | None:
+        """A load that holds the raw records and their receipts; none if there are no records."""
+        if self.records.isEmpty():
+            return None
+        load = self._warehouse.begin()
+        load.append(self._table, self.records)
+        (load.append if self._continues else load.write)(self._receipts, self.records)
+        load.note(self._receipts, since=self._full_load)
+        return load
+
+
+class _Buckets:
+    """The `rows` of a table in those hash buckets of its key that `touched` rows fall into."""
+
+    def __init__(self, warehouse: Warehouse, table: str, key_hash: Column, touched: DataFrame):
+        count = int(warehouse.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+        self._table, self._label = table, f"bucket_of_{count}"
+        self._bucket = F.pmod(key_hash, F.lit(count))
+        numbers = {row[0] for row in touched.select(self._bucket).distinct().collect()}
+        others = tuple(f"/{self._label}={n}" for n in range(count) if n not in numbers)
+        parts = warehouse.parts(table)
+        self._kept = [part for part in parts if part.endswith(others)]
+        self.rows = warehouse.read_parts(table, [part for part in parts if part not in self._kept])
+
+    def replace(self, load: Load, rows: DataFrame) -> None:
+        """Put `rows` in the place of these buckets."""
+        load.write_parts(self._table, rows, self._label, self._bucket, self._kept)

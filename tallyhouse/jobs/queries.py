@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs import analysis, bronze, gold, merges, refresh, silver
-from tallyhouse.jobs.scratch import empty_warehouse, warehouse_over
+from tallyhouse.jobs import analysis, bronze, exports, gold, merges, refresh, silver
+from tallyhouse.jobs.scratch import empty_warehouse, filled_warehouse, warehouse_over
+from tallyhouse.jobs.steps import ERROR_COLUMNS
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.queries import reporting_date, silver_of
 from tallyhouse.plans.silver import stamped
-from tallyhouse.runtime import log_frame, scratch_folder
+from tallyhouse.quality import profiles
+from tallyhouse.runtime import in_parallel, log_frame, scratch_folder, union_all
 from tallyhouse.sources import catalog, upload
 from tallyhouse.sources.folder import upload_lines
 from tallyhouse.sources.warehouse import Warehouse
@@ -71,26 +75,27 @@ def load_bronze_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the six bronze tables into silver, and give the load log."""
     log = silver.load_silver(warehouse_over(spark, data_dir), reporting_date(spark))
-    return log.to_frame(spark, *silver.FIGURES).drop("error_message")
+    return log.to_frame(spark, *silver.FIGURES).drop(*ERROR_COLUMNS)
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and both reports, and measure each under its name."""
-    return refresh.gold_summary(_gold_warehouse(spark, data_dir))
+    return refresh.gold_summary(_gold_warehouse(spark, data_dir)).drop("null_cells")
 
 
 def reload_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse, replace everything with the upload, and measure gold after each run."""
-    warehouse = _filled_warehouse(spark, data_dir)
+    warehouse = filled_warehouse(spark, data_dir)
     before = refresh.gold_summary(warehouse).selectExpr("1L AS run_no", "*")
     lines = upload_lines(spark, data_dir)
     refresh.reload_from_upload(warehouse, lines, reporting_date(spark)).raise_on_failure()
-    return before.union(refresh.gold_summary(warehouse).selectExpr("2L AS run_no", "*"))
+    after = refresh.gold_summary(warehouse).selectExpr("2L AS run_no", "*")
+    return before.union(after).drop("null_cells")
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that the catalog holds for a filled warehouse."""
-    return catalog.list_objects(_filled_warehouse(spark, data_dir))
+    return catalog.list_objects(filled_warehouse(spark, data_dir))
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,17 +130,35 @@ def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(merges.VERSIONS).drop(schemas.LOAD_TIME)
 
 
+def profile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, and profile every column of bronze, silver and the star schema."""
+    return profiles.profile_warehouse(filled_warehouse(spark, data_dir))
+
+
+def export_sorted_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export five results as sorted CSV files, and list the records as the files hold them."""
+    warehouse, output = _gold_warehouse(spark, data_dir), scratch_folder(spark, "exports")
+
+    def export(name: str) -> DataFrame:
+        records = exports.in_file_order(exports.export_result(warehouse, name, output))
+        return records.selectExpr(f"'{name}' AS result_name", "*")
+
+    exported = in_parallel(spark, [partial(export, name) for name in exports.EXPORTS])
+    return union_all(exported).selectExpr(
+        "result_name",
+        "row_num",
+        "coalesce(customer_key, product_key) AS entity_key",
+        "coalesce(customer_name, product_name, string(order_month)) AS label",
+        "order_year",
+        "coalesce(total_sales, current_sales) AS sales",
+    )
+
+
 def _uploaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows = upload.good_rows(upload_lines(spark, data_dir), table)
     return empty_warehouse(spark).replace(f"bronze.{table}", rows)
 
 
-def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = warehouse_over(spark, data_dir)
-    refresh.rebuild_from_bronze(warehouse, reporting_date(spark)).raise_on_failure()
-    return warehouse
-
-
 def _gold_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, cleaned = empty_warehouse(spark), silver_of(spark, data_dir)
     gold.publish_gold(warehouse, reporting_date(spark), cleaned).raise_on_failure()

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.jobs.refresh import rebuild_from_bronze
+from tallyhouse.plans.queries import reporting_date
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.folder import table_path
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,3 +28,10 @@ def warehouse_over(
     for table in tables:
         warehouse.announce(f"bronze.{table}", table_path(data_dir, table))
     return warehouse
+
+
+def filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A `warehouse_over` a data folder, with silver and gold loaded."""
+    warehouse = warehouse_over(spark, data_dir)
+    rebuild_from_bronze(warehouse, reporting_date(spark)).raise_on_failure()
+    return warehouse

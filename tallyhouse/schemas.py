@@ -185,19 +185,20 @@ LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 UPLOAD_LINES = _columns(file_name=TEXT, line_no=INTEGER, extract_name=TEXT, line_text=TEXT)
 _QUARANTINE = StructType([*UPLOAD_LINES, StructField("reason", TEXT)])
 
-# The tables that streams append to.
-APPENDED = {
-    "audit.live_quarantine": _QUARANTINE,
-    "silver.live_sales_details": _stamped(_columns(file_name=TEXT, line_no=INTEGER), _CLEAN_SALES),
-    "gold.live_fact_sales": GOLD["fact_sales"],
-}
+# What marks a record as added to a bronze table.
+RECEIPT = _columns(file_name=TEXT, line_no=INTEGER, fingerprint=INTEGER)
+
+# The tables whose files a stream's own sink adds to.
+APPENDED = {"audit.live_quarantine": _QUARANTINE}
 
 # Every table that a warehouse can hold, by qualified name.
 TABLES = {
     **{f"{layer}.{name}": tables[name] for layer, tables in LAYERS.items() for name in tables},
     "audit.quarantine": _QUARANTINE,
-    "audit.merged_files": _columns(file_name=TEXT, fingerprint=INTEGER),
+    **{f"audit.received_{table}": RECEIPT for table in BRONZE if table.startswith("crm_")},
+    "audit.added_sales_details": _stamped(_columns(file_name=TEXT, line_no=INTEGER), _CLEAN_SALES),
     **APPENDED,
+    "gold.live_fact_sales": GOLD["fact_sales"],
     "gold.live_trend_monthly": _columns(
         order_month=DATE,
         total_sales=INTEGER,

@@ -8,16 +8,24 @@ field is null unless it is quoted.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import files, schemas
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.runtime import materialize, union_all
+from tallyhouse.sources.quotes import files_by_open_quotes, files_ending_in_quotes
+from tallyhouse.sources.upload import BadData
 
+logger = logging.getLogger(__name__)
+
+_UNREADABLE_PACKINGS = "7z|br|lz4|lzo|rar|snappy|xz|zip|zst|zstd"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -27,26 +35,50 @@ _DIALECT = {
 
 
 def extract_paths(spark: SparkSession, landing: str, table: str) -> list[str]:
-    """The files and folders in `landing` that deliver a bronze table."""
-    pattern = rf"(?i){schemas.extract_of(table)}(.*\.csv(\.gz|\.bz2)?)?"
-    names = files.children(spark, str(landing))
-    return [f"{landing}/{name}" for name in names if re.fullmatch(pattern, name)]
-
+    """The files and folders in `landing` that deliver a bronze table.
 
-def read_extract(
-    spark: SparkSession, landing: str, table: str, multi_line: bool = True
-) -> DataFrame:
+    Other names that start like the extract's, such as backups, are logged and left out. A file of
+    the extract that is packed in another way is an error, since its records would be missing.
+    """
+    extract, paths = schemas.extract_of(table), []
+    file = rf"{extract}(_[0-9]+)?\.csv"
+    for name in files.children(spark, str(landing)):
+        if re.fullmatch(rf"{extract}|{file}(\.gz|\.bz2)?", name, re.IGNORECASE):
+            paths.append(f"{landing}/{name}")
+        elif re.fullmatch(rf"{file}\.({_UNREADABLE_PACKINGS})", name, re.IGNORECASE):
+            raise ValueError(f"{name} in {landing} must be plain, .gz or .bz2")
+        elif name.lower().startswith(extract):
+            logger.warning("%s in %s is no file of %s and is left out", name, landing, extract)
+    return paths
+
+
+def read_extract(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """Read a table's extract exactly as delivered; a malformed record fails the read.
 
-    If fields may hold line breaks, a file can only be read from its start, so a large extract
-    should come as many files. Without `multi_line`, large files are split among tasks.
+    A first pass finds the files that have line breaks inside fields. Only those must be read from
+    their start by one task; all others are split among tasks.
     """
     paths = extract_paths(spark, landing, table)
     if not paths:
         raise FileNotFoundError(f"no extract {schemas.extract_of(table)} in {landing}")
-    return spark.read.schema(schemas.BRONZE[table]).csv(
-        paths,
+    found = files_by_open_quotes(spark.read.text(paths))
+    whole = [files.path_of_uri(uri) for uri in found if found[uri]]
+    split = [files.path_of_uri(uri) for uri in found if not found[uri]]
+    if whole and (unclosed := files_ending_in_quotes(spark.read.text(whole))):
+        raise BadData(unclosed[0], "quoting")
+    groups = {True: whole, False: split if whole else paths}
+    schema = schemas.BRONZE[table]
+    return union_all(read_csv(spark, own, schema, breaks) for breaks, own in groups.items() if own)
+
+
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, multi_line: bool
+) -> DataFrame:
+    """Read files in the format of the extracts; `multi_line` allows line breaks inside fields."""
+    return spark.read.schema(schema).csv(
+        list(paths),
         mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
         multiLine=multi_line,
         # Spark nulls whatever equals nullValue, by default the empty text, even if it is quoted.
         # With a value that no field holds, only unquoted empty fields are null.

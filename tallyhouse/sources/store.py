@@ -1,26 +1,38 @@
-"""Parquet tables that are replaced by writing beside them, never over them.
+"""Parquet tables that are changed by writing beside them, never over them.
 
     <location>/<table>/<load id>/part-*.parquet
+    <location>/<table>/<load id>/_notes.json
     <location>/_published/<load id>
 
 Overwriting plain Parquet empties the table first, so a job that dies midway loses it, and a job
 cannot read the table that it replaces. Here a load writes new folders and then one marker file.
-Until that exists, readers get the previous load of all its tables. Nothing is ever deleted:
-`superseded` lists what a retention job may expire. A table must have one writer at a time.
+Until that exists, readers get the previous load of all its tables. A load that changes only some
+of a table notes the `parts`, folders of its own and of earlier loads, that the table now has.
+
+A job removes parts that it wrote itself, two changes after it has replaced them. Nothing else is
+deleted: `superseded` lists what a retention job may expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse import files
 from tallyhouse.runtime import in_parallel
 
+_NOTES = "_notes.json"
+# Appended parts are joined into one when a table would get more than this many.
+_MOST_PARTS = 32
+# For how many further changes a replaced part stays, for readers that have it open.
+_GRACE = 2
+
 
 class TableStore:
     """Named tables below one location; a dot in a name starts a subfolder."""
@@ -28,6 +40,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, str(location))
+        self._own_parts: dict[str, set[str]] = defaultdict(set)
+        self._replaced_parts: dict[str, list[set[str]]] = defaultdict(list)
 
     def begin(self, group: str | None = None) -> Load:
         """Start a load whose tables appear all at once; in a group, "a" stands for "<group>.a"."""
@@ -42,10 +56,14 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The latest published content of a table."""
-        folder = self.current_folder(name)
-        if folder is None:
+        parts = self.parts(name)
+        if not parts:
             raise LookupError(f"no table {name} has been published in {self.location}")
-        return self.spark.read.parquet(folder)
+        return self.read_parts(name, parts)
+
+    def read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's parts."""
+        return self.spark.read.parquet(*(f"{self.folder(name)}/{part}" for part in parts))
 
     def current_load(self, name: str) -> str | None:
         """The id of a table's latest published load, if it has one. Later ids sort higher."""
@@ -57,11 +75,25 @@ class TableStore:
         load = self.current_load(name)
         return load and f"{self.folder(name)}/{load}"
 
+    def notes(self, name: str) -> dict:
+        """What a table's current load has noted about it; at least its `parts`."""
+        load = self.current_load(name)
+        if load is None:
+            return {"parts": []}
+        path = f"{self.folder(name)}/{load}/{_NOTES}"
+        noted = files.read_text(self.spark, path) if files.exists(self.spark, path) else "{}"
+        return {"parts": [load]} | json.loads(noted)
+
+    def parts(self, name: str) -> list[str]:
+        """The folders, below that of the table, that hold its rows now."""
+        return self.notes(name)["parts"]
+
     def superseded(self, name: str) -> list[str]:
-        """The folders of a table, finished or not, that are older than its current one."""
+        """The folders of a table's older loads, finished or not, that hold none of its rows now."""
         current = self.current_load(name) or ""
-        loads = files.children(self.spark, self.folder(name))
-        return [f"{self.folder(name)}/{load}" for load in loads if load < current]
+        in_use = {part.partition("/")[0] for part in self.parts(name)}
+        loads = set(files.children(self.spark, self.folder(name))) - in_use
+        return [f"{self.folder(name)}/{load}" for load in sorted(loads) if load < current]
 
     def folder(self, name: str) -> str:
         """The folder that holds all loads of a table."""
@@ -75,8 +107,17 @@ class TableStore:
         """The form in which `rows` are written; a plain store takes them as they are."""
         return rows
 
-    def announce(self, name: str, folder: str) -> None:
-        """Tell readers where a table now lies; those of a plain store look for themselves."""
+    def announce_published(self, names: Collection[str]) -> None:
+        """Tell readers where tables now lie; those of a plain store look for themselves."""
+
+    def expire(self, name: str, written: Collection[str]) -> None:
+        """Note the parts that a load has just published, and remove long replaced ones."""
+        own, replaced = self._own_parts[name], self._replaced_parts[name]
+        own.update(written)
+        replaced.append(own - set(self.parts(name)))
+        own -= replaced[-1]
+        for part in replaced.pop(0) if len(replaced) > _GRACE else ():
+            files.remove_own_folder(self.spark, f"{self.folder(name)}/{part}")
 
 
 class Load:
@@ -87,12 +128,17 @@ class Load:
         self._prefix = prefix
         self._id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._folders: dict[str, str] = {}
+        self._notes: dict[str, dict] = defaultdict(dict)
 
     def folder(self, name: str) -> str:
         """Claim the folder for this load's content of a table."""
         name = self._prefix + name
         return self._folders.setdefault(name, f"{self._store.folder(name)}/{self._id}")
 
+    def note(self, name: str, **facts: object) -> None:
+        """Publish a few facts together with a table of this load."""
+        self._notes[self._prefix + name] |= facts
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new content, and return it as stored."""
         rows = self._store.conform(self._prefix + name, rows)
@@ -108,11 +154,40 @@ class Load:
         stored = in_parallel(self._store.spark, [partial(write, name) for name in tables])
         return dict(zip(tables, stored, strict=True))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. Its first part, the last full load, is never copied."""
+        table = self._prefix + name
+        parts, rows = self._store.parts(table), self._store.conform(table, rows)
+        if len(parts) >= _MOST_PARTS:
+            parts, rows = parts[:1], self._store.read_parts(table, parts[1:]).union(rows)
+        self.write(name, rows)
+        self.note(name, parts=[*parts, self._id])
+
+    def write_parts(
+        self, name: str, rows: DataFrame, label: str, part: Column, kept: Sequence[str]
+    ) -> None:
+        """Make a table of its `kept` parts and of `rows`, in new parts named `<label>=<part>`."""
+        rows = self._store.conform(self._prefix + name, rows).withColumn(label, part)
+        rows.hint("rebalance", label).write.partitionBy(label).parquet(self.folder(name))
+        found = files.children(self._store.spark, self.folder(name))
+        written = [f"{self._id}/{own}" for own in found if own.startswith(f"{label}=")]
+        self.note(name, parts=[*kept, *written] or [self._id])
+
     def publish(self) -> None:
         """Switch all written tables over to their new content."""
+        store = self._store
         for name in self._folders:
-            if (self._store.current_load(name) or "") > self._id:
+            if (store.current_load(name) or "") > self._id:
                 raise RuntimeError(f"a later load of {name} has been published already")
-        files.create_empty_file(self._store.spark, self._store.marker(self._id))
-        for name, folder in self._folders.items():
-            self._store.announce(name, folder)
+        for name, facts in self._notes.items():
+            files.create_file(store.spark, f"{self._folders[name]}/{_NOTES}", json.dumps(facts))
+        files.create_file(store.spark, store.marker(self._id))
+        store.announce_published(self._folders)
+        for name, facts in self._notes.items():
+            store.expire(name, [own for own in facts.get("parts", ()) if own.startswith(self._id)])
+
+    def discard(self) -> None:
+        """Remove what this load has written, unless it is published."""
+        if not files.exists(self._store.spark, self._store.marker(self._id)):
+            for folder in self._folders.values():
+                files.remove_own_folder(self._store.spark, folder)

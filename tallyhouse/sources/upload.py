@@ -7,6 +7,8 @@ These need no shuffle and work on streams as well.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -35,11 +37,34 @@ _SAFE_SPELLING = {
 _PLACE = ("file_name", "line_no")
 
 
+class Fault(NamedTuple):
+    """The SQLSTATE of a reason for rejecting data, and its meaning."""
+
+    state: str
+    message: str
+
+
+FAULTS = {
+    "quoting": Fault("22025", "a quoted field is not closed, or text follows its closing quote"),
+    "field_count": Fault("22000", "the number of fields is not that of the table's columns"),
+    "bad_value": Fault("22018", "a value is not of its column's type"),
+    "too_long": Fault("22001", f"a text is longer than {schemas.TEXT_WIDTH} characters"),
+}
+
+
+class BadData(ValueError):
+    """One of the `FAULTS` at some place, which made a strict load fail."""
+
+    def __init__(self, place: str, reason: str):
+        super().__init__(f"{place}: {FAULTS[reason].message}")
+        self.reason = reason
+
+
 def judge_lines(lines: DataFrame, table: str) -> DataFrame:
     """The data lines of a table's extract, with the table's typed columns and a `reason`.
 
     The reason is null for a good line. Otherwise it is the first that applies of `quoting`,
-    `field_count`, `bad_value` and `too_long`.
+    `field_count`, `bad_value` and `too_long`; for the last two, `faulty_column` is the leftmost.
     """
     schema = schemas.BRONZE[table]
     fields = _data_lines(lines, table).withColumn("_fields", _split(F.col("line_text")))
@@ -48,7 +73,7 @@ def judge_lines(lines: DataFrame, table: str) -> DataFrame:
     )
     typed = texts.withColumns({field.name: _typed(field) for field in schema})
     judged = typed.withColumn("reason", computed_once(_reason(schema)))
-    return judged.selectExpr(*schemas.UPLOAD_LINES.names, *schema.names, "reason")
+    return judged.select(*schemas.UPLOAD_LINES.names, *schema.names, "reason", _column(schema))
 
 
 def good_rows(lines: DataFrame, table: str, with_place: bool = False) -> DataFrame:
@@ -57,8 +82,8 @@ def good_rows(lines: DataFrame, table: str, with_place: bool = False) -> DataFra
     return judge_lines(lines, table).where("reason IS NULL").selectExpr(*columns)
 
 
-def bad_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The bad lines of a table's extract, unchanged, each with its reason.
+def bad_lines(lines: DataFrame, table: str, with_column: bool = False) -> DataFrame:
+    """The bad lines of a table's extract, unchanged, each with its reason and if asked column.
 
     One pattern clears the lines that are plainly good, so only the few others are taken apart.
     """
@@ -66,7 +91,8 @@ def bad_lines(lines: DataFrame, table: str) -> DataFrame:
     plainly_good = ",".join(f'(?:"{value}"|{value}|)' for value in values)
     doubtful = _data_lines(lines, table).where(~F.col("line_text").rlike(rf"\A{plainly_good}\z"))
     rejected = judge_lines(doubtful, table).where("reason IS NOT NULL")
-    return rejected.selectExpr(*schemas.UPLOAD_LINES.names, "reason")
+    details = ("reason", "faulty_column") if with_column else ("reason",)
+    return rejected.selectExpr(*schemas.UPLOAD_LINES.names, *details)
 
 
 def _data_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -94,11 +120,27 @@ def _typed(field: StructField) -> Column:
     return F.when(text.rlike(rf"\A{_SPELLING[field.dataType]}\z"), text.try_cast(field.dataType))
 
 
-def _reason(schema: StructType) -> Column:
+def _value_faults(schema: StructType) -> dict[str, dict[str, str]]:
+    """For both reasons that concern a value, the condition on each column that can have it."""
     texts = [field.name for field in schema if field.dataType == schemas.TEXT]
     others = [name for name in schema.names if name not in texts]
-    untyped = " OR ".join(f"_{name} IS NOT NULL AND {name} IS NULL" for name in others)
-    overlong = " OR ".join(f"char_length({name}) > {schemas.TEXT_WIDTH}" for name in texts)
+    return {
+        "bad_value": {name: f"_{name} IS NOT NULL AND {name} IS NULL" for name in others},
+        "too_long": {name: f"char_length({name}) > {schemas.TEXT_WIDTH}" for name in texts},
+    }
+
+
+def _column(schema: StructType) -> Column:
+    cases = (
+        f"WHEN reason = '{reason}' AND {condition} THEN '{name}'"
+        for reason, conditions in _value_faults(schema).items()
+        for name, condition in conditions.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} END AS faulty_column")
+
+
+def _reason(schema: StructType) -> Column:
+    untyped, overlong = (" OR ".join(own.values()) for own in _value_faults(schema).values())
     return F.expr(
         f"""CASE
             WHEN contains(line_text, '"') AND array_join(_fields, ',') <> line_text THEN 'quoting'

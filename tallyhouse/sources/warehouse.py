@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import files, schemas
 from tallyhouse.runtime import union_all
 from tallyhouse.sources.folder import Layer
+from tallyhouse.sources.gold_views import switch_gold
 from tallyhouse.sources.store import TableStore
 
 _DATABASES = (*schemas.LAYERS, "audit")
+_GOLD_NAMES = {f"gold.{table}" for table in schemas.GOLD}
 
 
 class Warehouse(TableStore):
@@ -27,8 +29,7 @@ class Warehouse(TableStore):
         self.prefix = prefix
         for database in _DATABASES:
             self._create_database(database)
-        for name in self.stored_tables():
-            self.announce(name, self.current_folder(name))
+        self.announce_published(self.stored_tables())
 
     def read(self, name: str) -> DataFrame:
         """A table by its catalog name, such as "gold.fact_sales"."""
@@ -37,6 +38,16 @@ class Warehouse(TableStore):
             self.spark.catalog.refreshTable(self.catalog_name(name))
         return self.spark.table(self.catalog_name(name))
 
+    def read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        paths = (f"{self.folder(name)}/{part}" for part in parts)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+
+    def adopt(self, name: str) -> None:
+        """Give a table a load of its own: an empty one, or a copy of the files it was pointed at."""
+        self.create_missing(name)
+        if self.current_load(name) is None:
+            self.replace(name, self.read(name))
+
     def create_layer(self, layer: str) -> None:
         """Create the tables of a layer that do not exist yet."""
         self.create_missing(*(f"{layer}.{table}" for table in schemas.LAYERS[layer]))
@@ -60,8 +71,22 @@ class Warehouse(TableStore):
         return dict(union_all(counts).collect())
 
     def layer(self, layer: str) -> Layer:
-        """The tables of one layer."""
-        return lambda table: self.read(f"{layer}.{table}")
+        """The tables of one layer. Gold is as published now, so its keys agree whatever follows."""
+        loads = self.gold_loads() if layer == "gold" else {}
+
+        def read(table: str) -> DataFrame:
+            name = f"{layer}.{table}"
+            return self.read_parts(name, [loads[table]]) if table in loads else self.read(name)
+
+        return read
+
+    def gold_loads(self) -> dict[str, str]:
+        """The current load of each gold table that has one, as of a single moment."""
+        earlier, loads = None, {}
+        while loads != earlier:
+            found = {table: self.current_load(f"gold.{table}") for table in schemas.GOLD}
+            earlier, loads = loads, {table: load for table, load in found.items() if load}
+        return loads
 
     def has(self, name: str) -> bool:
         """Whether the catalog knows a table."""
@@ -88,6 +113,14 @@ class Warehouse(TableStore):
             raise ValueError(f"rows for {name} lack the columns {', '.join(missing)}")
         return rows.to(schema)
 
+    def announce_published(self, names: Collection[str]) -> None:
+        for name in set(names) - _GOLD_NAMES:
+            parts = self.parts(name)
+            pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+            self.announce(name, f"{self.folder(name)}/{pattern}")
+        if _GOLD_NAMES.intersection(names):
+            switch_gold(self.spark, self.prefix, self.folder("gold"), self.gold_loads())
+
     def announce(self, name: str, folder: str) -> None:
         """Point the catalog's table at Parquet files, which may lie outside the warehouse."""
         table, folder = self.catalog_name(name), files.qualified(self.spark, folder)

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.jobs import merges
 from tallyhouse.jobs.gold import write_dimensions
-from tallyhouse.jobs.scratch import empty_warehouse, warehouse_over
-from tallyhouse.plans.queries import silver_of
+from tallyhouse.jobs.refresh import gold_summary
+from tallyhouse.jobs.scratch import empty_warehouse, filled_warehouse, warehouse_over
+from tallyhouse.plans.queries import reporting_date, silver_of
+from tallyhouse.runtime import materialize, union_all
 from tallyhouse.sources.folder import UPLOAD_TABLE, stream_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, trend
 from tallyhouse.streaming.sinks import wait_for
+from tallyhouse.streaming.uploads import apply_upload
 
 _SALES = "crm_sales_details"
 
@@ -45,6 +48,19 @@ def stream_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(trend.LIVE_TREND).drop("dwh_batch_id")
 
 
+def apply_upload_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, apply the upload to it, and measure gold after each of the four steps."""
+    warehouse, summaries = filled_warehouse(spark, data_dir), []
+
+    def measure() -> None:
+        summary = gold_summary(warehouse).selectExpr(f"{len(summaries) + 1}L AS step_no", "*")
+        summaries.append(materialize(summary, "gold-summary"))
+
+    measure()
+    apply_upload(warehouse, data_dir, reporting_date(spark), after_step=measure)
+    return union_all(summaries)
+
+
 def _warehouse_with_dimensions(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = warehouse_over(spark, data_dir, [_SALES])
     load = warehouse.begin("gold")

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.runtime import union_all
+from tallyhouse.operators.lookup import among, attach
+from tallyhouse.plans.dimensions import CUSTOMERS, DIMENSIONS
+from tallyhouse.plans.fact import match_lines, order_lines
+from tallyhouse.plans.silver import clean_sales
+from tallyhouse.runtime import Materializer, materialize, union_all
+from tallyhouse.sources.folder import Layer
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.ingest import KEY_SOURCE, link_stream
+from tallyhouse.streaming.ingest import KEY_SOURCE
 from tallyhouse.streaming.sinks import Sink
 
+PAST_SALES = "bronze.crm_sales_details"
 LIVE_TREND = "gold.live_trend_monthly"
 
 
@@ -25,11 +31,21 @@ def follow_monthly_trend(
     warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep each month's sales, distinct customers and units current, however late lines come."""
+    gold = warehouse.layer("gold")
+    warehouse.create_missing(PAST_SALES)
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        warehouse.replace(LIVE_TREND, apply_changes(warehouse.read(LIVE_TREND), changes, batch_id))
+    def merge(changes: DataFrame, batch_id: int, store: Materializer) -> None:
+        changes = store(changes, "changes")
+        members = gold(CUSTOMERS.table).selectExpr("customer_id AS customer", "true AS known")
+        members = store(among(members, changes.where("is_new"), "customer"), "customers")
+        changes = attach(changes, "customer", members)
+        load = warehouse.begin()
+        months = apply_changes(warehouse.read(LIVE_TREND), changes, batch_id)
+        load.write_parts(LIVE_TREND, months, "batch", F.lit(batch_id), kept=[])
+        load.publish()
 
-    state = running_state(link_stream(warehouse, raw_sales))
+    lines, past = order_lines(clean_sales(raw_sales)), order_lines(warehouse.read(PAST_SALES))
+    state = running_state(_as_often_as_matched(lines, gold, past))
     return [Sink(warehouse, LIVE_TREND, interval, depends_on=KEY_SOURCE).merge(state, merge)]
 
 
@@ -43,7 +59,7 @@ def running_state(sales: DataFrame) -> DataFrame:
         month_of("order_date").alias("order_month"),
         F.current_timestamp().alias("batch_time"),
         F.expr(
-            "stack(2, NULL, sales_amount, quantity, customer_key, NULL, NULL)"
+            "stack(2, NULL, sales_amount, quantity, customer_id, NULL, NULL)"
             " AS (customer, sales, units)"
         ),
     )
@@ -55,11 +71,14 @@ def running_state(sales: DataFrame) -> DataFrame:
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-    """The stored months after a batch of `running_state`; applying it again changes nothing."""
+    """The stored months after a batch of `running_state`; applying it again changes nothing.
+
+    A `known` customer's change comes once for each of their rows in the dimension.
+    """
     touched = changes.groupBy("order_month").agg(
         F.expr("max(total_sales) AS total_sales"),
         F.expr("max(total_quantity) AS total_quantity"),
-        F.expr("count_if(is_new AND customer IS NOT NULL) AS newcomers"),
+        F.expr("count_if(is_new AND known) AS newcomers"),
     )
     applied = f"max(dwh_batch_id) >= {batch_id}"
     version = f"coalesce(dwh_batch_id, {batch_id})"
@@ -76,3 +95,12 @@ def apply_changes(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataF
             F.expr(f"max({version}) AS dwh_batch_id"),
         )
     )
+
+
+def _as_often_as_matched(lines: DataFrame, gold: Layer, typical_lines: DataFrame) -> DataFrame:
+    """Each line as often as the fact would hold it. Only the few repeated keys are joined."""
+    repeated = {}
+    for kind in DIMENSIONS:
+        counts = gold(kind.table).groupBy(kind.business_key).agg(F.count("*").alias("copies"))
+        repeated[kind] = materialize(counts.where("copies > 1"), "repeated")
+    return match_lines(lines, repeated, typical_lines)

@@ -32,7 +32,7 @@ def landing(folder, extracts):
 
 
 def test_a_day_in_the_warehouse(spark, warehouse, run, tmp_path, capsys):
-    assert run("refresh", landing(tmp_path / "landing", EXTRACTS), "--single-line") == 0
+    assert run("refresh", landing(tmp_path / "landing", EXTRACTS), "--check-width") == 0
     assert "report_checks" in capsys.readouterr().out
     assert run("check", "--suite", "gold_checks") == 0
 
@@ -46,9 +46,17 @@ def test_a_day_in_the_warehouse(spark, warehouse, run, tmp_path, capsys):
     assert run("catalog") == 0
     assert "live_fact_sales" in capsys.readouterr().out
 
+    newcomer = {"cust_info": "2,K2,Bo,Birch,S,F,2025-01-01"}
+    assert run("merge-upload", landing(tmp_path / "later", newcomer)) == 0
+    assert_rows(warehouse.read("gold.dim_customers").select("first_name"), [("Al",), ("Bo",)])
+    assert run("export", tmp_path / "exports", "trend_monthly") == 0
+    (file,) = tmp_path.glob("exports/trend_monthly/*/*.csv")
+    assert file.read_text().splitlines()[1:] == ["2025-01-01,20,1,2"]
+
 
 def test_a_bad_line_fails_strict_loads_and_is_quarantined_otherwise(warehouse, run, tmp_path):
     folder = landing(tmp_path / "landing", EXTRACTS | {"loc_a101": "K-1,DE\nK-2,DE,extra"})
+    assert run("validate", folder) == 1
     assert run("load-bronze", folder) == 1
     assert run("load-upload", folder, "--strict") == 1
     assert run("load-upload", folder) == 0
@@ -67,3 +75,8 @@ def test_a_new_warehouse_can_be_queried_before_its_first_load(warehouse, run, ca
     assert run("init") == 0
     assert run("sql", f"SELECT * FROM {warehouse.catalog_name('gold.fact_sales')}") == 0
     assert "sales_amount" in capsys.readouterr().out
+
+
+def test_a_query_can_write_its_whole_result(spark, run, tmp_path):
+    assert run("sql", "SELECT * FROM range(5000)", "--output", tmp_path / "all") == 0
+    assert spark.read.csv(str(tmp_path / "all"), header=True).count() == 5000

@@ -31,13 +31,45 @@ def test_an_extract_is_read_back_unchanged(spark, tmp_path, table, rows):
     assert_rows(landing.read_extract(spark, str(tmp_path), table), rows)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_all_files_of_an_extract_are_read_by_position(spark, tmp_path, multi_line):
+def test_all_files_of_an_extract_are_read_by_position(spark, tmp_path, caplog):
     (tmp_path / "LOC_A101.csv").write_bytes('\ufeffID,LAND\r\nK1,DE\r\n"K2",""\r\n'.encode())
     (tmp_path / "loc_a101_00002.csv.gz").write_bytes(gzip.compress(b"cntry,cid\nK3,\n"))
     (tmp_path / "loc_a101_00003.csv.part").write_text("still,being\nuploaded,now\n")
-    rows = landing.read_extract(spark, str(tmp_path), "erp_loc_a101", multi_line)
+    (tmp_path / "loc_a101_backup.csv").write_text("cid,cntry\nK1,DE\n")
+    rows = landing.read_extract(spark, str(tmp_path), "erp_loc_a101")
     assert_rows(rows, [("K1", "DE"), ("K2", ""), ("K3", None)])
+    assert "loc_a101_backup.csv" in caplog.text and "loc_a101_00003.csv.part" in caplog.text
+
+
+def test_a_file_that_cannot_be_unpacked_is_an_error(spark, tmp_path):
+    (tmp_path / "loc_a101_00002.csv.zst").write_bytes(b"")
+    with pytest.raises(ValueError, match="must be plain"):
+        landing.read_extract(spark, str(tmp_path), "erp_loc_a101")
+
+
+@pytest.mark.parametrize("first", ['K1,"DE', 'K1,"', '"a,",7" wide\nK1,"""DE""', '"a\n",",DE'])
+def test_an_unclosed_quote_swallows_no_record(spark, tmp_path, first):
+    (tmp_path / "loc_a101.csv").write_text(f"cid,cntry\n{first}\n" + 'K2,""\n' * 999)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(upload.BadData, match="loc_a101.csv: a quoted field is not closed"):
+            landing.read_extract(spark, str(tmp_path), "erp_loc_a101")
+
+
+def test_a_later_quote_does_not_close_an_unclosed_one(spark, tmp_path):
+    (tmp_path / "loc_a101.csv").write_text('cid,cntry\nK1,"DE\nK2,US\nK3,"FR"\n')
+    with pytest.raises(Exception, match="Unescaped quote"):
+        landing.read_extract(spark, str(tmp_path), "erp_loc_a101").collect()
+
+
+def test_a_large_file_is_split_even_beside_one_with_line_breaks(spark, tmp_path):
+    folder = tmp_path / "100% new" / "loc_a101"
+    folder.mkdir(parents=True)
+    (folder / "large [1].csv").write_text("cid,cntry\n" + 'K1,"a,b"\n' * 1000)
+    (folder / "small.csv").write_text('cid,cntry\nK2,"a\nb"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = landing.read_extract(spark, str(folder.parent), "erp_loc_a101")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() >= 9
+        assert_rows(rows, [("K1", "a,b")] * 1000 + [("K2", "a\nb")])
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

@@ -9,8 +9,10 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.jobs import merges
 from tallyhouse.jobs import queries as jobs
+from tallyhouse.jobs.silver import load_silver
 from tallyhouse.sources.store import Load
 from tests.support import (
+    TODAY,
     assert_as_defined,
     assert_rows,
     defined,
@@ -102,3 +104,36 @@ def test_a_merge_that_died_before_publishing_is_redone_once(spark, warehouse, mo
     assert_rows(validity(warehouse), [("2020-01-01", None)])
     merges.merge_product_versions(warehouse, lines)
     assert_rows(validity(warehouse), [("2020-01-01", "2020-12-31"), ("2021-01-01", None)])
+
+
+def test_merged_records_survive_the_next_silver_load(spark, warehouse):
+    warehouse.create_layer("bronze")
+    merges.upsert_customers(warehouse, raw(spark, "crm_cust_info", record(1, "merged", 2020)))
+    merges.merge_product_versions(warehouse, versions(spark, "a.csv", "2020-01-01"))
+    load_silver(warehouse, TODAY).raise_on_failure()
+    assert_rows(warehouse.read(merges.CUSTOMERS).select("cst_firstname"), [("merged",)])
+    assert_rows(validity(warehouse), [("2020-01-01", None)])
+
+
+def test_a_file_is_merged_again_after_a_reload_has_removed_its_rows(spark, warehouse):
+    lines = versions(spark, "a.csv", "2020-01-01")
+    merges.merge_product_versions(warehouse, lines)
+    warehouse.clear("bronze.crm_prd_info", merges.VERSIONS)
+    merges.merge_product_versions(warehouse, lines)
+    assert_rows(validity(warehouse), [("2020-01-01", None)])
+
+
+def test_small_merges_rewrite_only_their_buckets_and_storage_stays_bounded(
+    spark, warehouse, tmp_path
+):
+    def merge(*records):
+        merges.upsert_customers(warehouse, raw(spark, "crm_cust_info", *records))
+        return set(warehouse.read(merges.CUSTOMERS).inputFiles())
+
+    first = merge(*(record(number, "stored", 2000) for number in range(1000)))
+    for year in range(2001, 2005):
+        latest = merge(record(7, "newer", year))
+    assert len(first) == merges.BUCKETS and len(latest - first) == len(first - latest) == 1
+    stored = list(tmp_path.glob("warehouse/silver/crm_cust_info/*/*/*.parquet"))
+    assert len(stored) == merges.BUCKETS + 2
+    assert warehouse.read(merges.CUSTOMERS).count() == 1000

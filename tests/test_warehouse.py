@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from tallyhouse import schemas
 from tallyhouse.runtime import in_parallel, materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_rows, raw
+from tests.support import assert_rows, frame, raw, rows_of
 
 LOCATIONS = "bronze.erp_loc_a101"
 
@@ -60,6 +61,62 @@ def test_readers_keep_the_state_that_they_opened(spark, warehouse):
     assert_rows(by_name, [("DE",), ("US",)])
 
 
+def publish_keys(warehouse, names):
+    """Publish a dimension with these customers in order, and a fact with an order of each."""
+    rows = {
+        "dim_customers": [(key, None, name, *[None] * 7) for key, name in enumerate(names)],
+        "fact_sales": [(name, None, key, *[None] * 6) for key, name in enumerate(names)],
+    }
+    load = warehouse.begin("gold")
+    for table in rows:
+        load.write(table, frame(warehouse.spark, schemas.GOLD[table], rows[table]))
+    load.publish()
+
+
+def test_gold_is_wholly_old_or_new_whichever_catalog_step_fails(spark, warehouse, monkeypatch):
+    gold, run = warehouse.catalog_name("gold"), spark.sql
+    by_name = f"""SELECT order_number, customer_number
+        FROM {gold}.fact_sales JOIN {gold}.dim_customers USING (customer_key)"""
+    publish_keys(warehouse, "AB")
+    pinned = warehouse.layer("gold")
+    for last_step in count(1):
+        steps = []
+
+        def run_until_stopped(statement, **arguments):
+            steps.append(run(statement, **arguments))
+            if len(steps) == last_step:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(spark, "sql", run_until_stopped)
+            publish_keys(warehouse, "ZAB")
+        if (found := rows_of(run(by_name))) != [("A", "A"), ("B", "B")]:
+            break
+    assert last_step > 2 and found == [("A", "A"), ("B", "B"), ("Z", "Z")]
+    assert pinned("fact_sales").count() == 2
+
+
+def test_a_gold_name_reads_one_load_and_pushes_filters_down(spark, warehouse, capsys):
+    for names in ("AB", "ZAB"):
+        publish_keys(warehouse, names)
+    warehouse.read("gold.fact_sales").where("order_date >= '2025-01-01'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert f"= {warehouse.current_load('gold.fact_sales')})" in plan.partition("PartitionFilters")[2]
+    assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
+
+
+def test_appended_parts_are_joined_and_a_new_catalog_finds_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store._MOST_PARTS", 3)
+    warehouse.replace(LOCATIONS, locations(spark, "first"))
+    for number in range(7):
+        load = warehouse.begin()
+        load.append(LOCATIONS, locations(spark, str(number)))
+        load.publish()
+    assert len(warehouse.parts(LOCATIONS)) <= 3 and len(warehouse.superseded(LOCATIONS)) <= 2
+    for opened in (warehouse, Warehouse(spark, warehouse.location, f"{warehouse.prefix}2_")):
+        assert_rows(opened.read(LOCATIONS), [("K1", text) for text in ("first", *"0123456")])
+
+
 def test_a_new_catalog_finds_the_published_tables(spark, tmp_path, prefix):
     location = str(tmp_path / "a shop's 100% warehouse")
     first = Warehouse(spark, location, prefix)
