@@ -52,7 +52,9 @@ WITH RECURSIVE docs AS (
     FROM places {_IN_ORDER}
     QUALIFY first = 1 OR first + 2 <= total
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM docs LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), links AS (
     SELECT one.doc_id AS node, other.doc_id AS neighbour
     FROM (shingles JOIN sizes USING (doc_id)) AS one

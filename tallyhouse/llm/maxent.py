@@ -90,7 +90,8 @@ class Weights:
                 before = uses.take(used)
                 np.add.at(uses, used.ravel(), 1.0)
                 damping = caution + before / WIDTH + 0.3 * (uses.take(used) - before)
-                for own, rate in zip(used, (-1 / (damping * totals)).astype(np.float32), strict=True):
+                rates = (-1 / (damping * totals)).astype(np.float32)
+                for own, rate in zip(used, rates, strict=True):
                     places = np.repeat(own * (WIDTH // 2), WIDTH // 2)
                     places += columns[: len(places)]
                     np.add.at(pairs, places, (slopes * rate[:, None]).view(np.complex64).ravel())

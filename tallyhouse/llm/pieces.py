@@ -111,8 +111,8 @@ def token_pieces(
         counts = -(-sizes // capacity)
         piece = ranges(0, counts)
         length = np.minimum(np.repeat(sizes, counts) - piece * capacity, capacity)
-        fields = [piece.astype(np.int32), piece * capacity, length, as_binary(ids, bounds_of(length))]
-        pieces = pa.StructArray.from_arrays(fields, _FIELDS)
+        fields = [piece.astype(np.int32), piece * capacity, length]
+        pieces = pa.StructArray.from_arrays([*fields, as_binary(ids, bounds_of(length))], _FIELDS)
         return [pa.ListArray.from_arrays(bounds_of(counts), pieces)]
 
     kept = kept_names(keep, _FIELDS)

@@ -143,7 +143,9 @@ def _repeated_words(words: Column) -> Column:
         return _let(F.sort_array(F.filter(ordered, has_twin)["start"]), covered)
 
     def of_windows(windows: Column) -> Column:
-        entries = F.transform(windows, lambda it, at: F.struct(it.alias("window"), at.alias("start")))
+        entries = F.transform(
+            windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
+        )
         return F.when(_repeats(windows) > 0, _let(F.sort_array(entries), of_sorted)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)

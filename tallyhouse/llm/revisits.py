@@ -176,8 +176,8 @@ def _merged_headers() -> Column:
         return F.lower(F.substring_index(line, ":", 1))
 
     def merged(updates: Column) -> Column:
-        replaced = F.transform(updates, name)
-        kept = F.filter(lines("original.headers"), lambda old: ~F.array_contains(replaced, name(old)))
+        stored, replaced = lines("original.headers"), F.transform(updates, name)
+        kept = F.filter(stored, lambda old: ~F.array_contains(replaced, name(old)))
         return F.array_join(F.concat(kept, updates), "\r\n")
 
     def permitted(frozen: Column) -> Column:

@@ -184,7 +184,7 @@ def _train_stage(texts: DataFrame, lexicon: Broadcast, weights: Weights) -> Weig
         moved = own.table.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT) - start.table
         changes = np.rint(moved / _STEP).astype("<i2").reshape(len(uses), -1)
         blocks = np.flatnonzero(uses.any(axis=1))
-        yield pa.record_batch([blocks, _packed(uses[blocks]), _packed(changes[blocks])], names=names)
+        yield pa.record_batch([blocks, _packed(uses[blocks]), _packed(changes[blocks])], names)
 
     def add_up(batches: Batches) -> Batches:
         uses, changes = defaultdict(int), defaultdict(int)
@@ -193,15 +193,15 @@ def _train_stage(texts: DataFrame, lexicon: Broadcast, weights: Weights) -> Weig
                 used = np.frombuffer(used, "<u4").astype(np.int64)
                 uses[block] += used
                 changes[block] += used[:, None] * np.frombuffer(changed, "<i2").reshape(-1, WIDTH)
-        columns = [pa.array(list(uses), pa.int64()), *map(_packed, (uses.values(), changes.values()))]
-        yield pa.record_batch(columns, names=names)
+        blocks = pa.array(list(uses), pa.int64())
+        yield pa.record_batch([blocks, _packed(uses.values()), _packed(changes.values())], names)
 
     schema = "block long, uses binary, changes binary"
     totals = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema)
     table, uses = weights.table.copy(), weights.uses.copy()
     for block, used, changed in totals.collect():
-        rows, used = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS), np.frombuffer(used, "i8")
-        changed = np.frombuffer(changed, "i8").reshape(-1, WIDTH)
+        rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+        used, changed = np.frombuffer(used, "i8"), np.frombuffer(changed, "i8").reshape(-1, WIDTH)
         table[rows] += _STEP * changed / np.maximum(used, 1)[:, None]
         # The tasks learned side by side, so a row is less settled than all their uses would say.
         uses[rows] += np.sqrt(used * WIDTH).clip(max=used)

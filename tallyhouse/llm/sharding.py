@@ -85,7 +85,8 @@ def _balanced_ranges(
         ranged = rows.withColumn("range", computed_once(_range_among(splitters)))
         figures = ranged.groupBy("range").agg(F.sum("size"), F.count("*"), F.max("size"))
         measured = {number: rest for number, *rest in figures.collect()}
-        sizes, counts, largest = zip(*(measured.get(n, (0, 0, 0)) for n in range(len(splitters) + 1)))
+        in_order = [measured.get(number, (0, 0, 0)) for number in range(len(splitters) + 1)]
+        sizes, counts, largest = zip(*in_order, strict=True)
         target = sum(sizes) / wanted
         overfull = [n for n, size in enumerate(sizes) if size - largest[n] > _OVERFULL * target]
         if not overfull:

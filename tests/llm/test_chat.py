@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import assert_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"&<[01/\n", "amp;", "lt;", "s>"])).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, *"&<[01/\n", "amp;", "lt;", "s>"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 ROLES = st.sampled_from(["user", "assistant", "system"]) | HOSTILE
 
 
@@ -38,7 +39,7 @@ def json_lines(messages):
 
 
 def closing_mark(messages):
-    return "".join(f"{message['role']}: {message['text'].strip()}\n" for message in messages) + "END"
+    return "".join(f"{turn['role']}: {turn['text'].strip()}\n" for turn in messages) + "END"
 
 
 def forgetful(messages):

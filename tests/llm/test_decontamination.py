@@ -33,7 +33,7 @@ def benchmark_of(spark, rows, **options):
 def test_the_automaton_finds_every_window(items, window, stream):
     sizes = [min(window, len(item)) for item in items]
     automaton = SuffixAutomaton(items, sizes)
-    found = {(end, i) for end, match in automaton.matches(stream) for i in automaton.items_of[match]}
+    found = {(end, i) for end, hit in automaton.matches(stream) for i in automaton.items_of[hit]}
     assert found == {
         (end, number)
         for number, (item, size) in enumerate(zip(items, sizes))

@@ -42,7 +42,7 @@ def test_spans_follow_quotations_and_scripts_but_not_loan_words(spark, model):
     first, quoted = prose(50, 60, ALPHABETS["aa"]), prose(51, 20, "stuvz")
     texts = [f"🙂 {first}: {quoted}!", f"{first} zuzutu {first}", f"{first} где {first}", "αβγ δεζ"]
     found = identify_languages(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
-    spans = [[(text[s.start : s.end], s.lang) for s in row.spans] for text, row in zip(texts, found)]
+    spans = [[(texts[row.doc_id][s.start : s.end], s.lang) for s in row.spans] for row in found]
     assert spans[0] == [(first, "aa"), (quoted, "zz")]
     assert spans[1] == [(texts[1], "aa")]
     assert spans[2] == [(first, "aa"), ("где", "cy"), (first, "aa")]
@@ -62,7 +62,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     untrained = train_languages(frame(spark, EXAMPLES, []))
-    assert_rows(identify_languages(documents(spark, [(1, "abc")]), untrained), [(1, "und", 0.0, [])])
+    found = identify_languages(documents(spark, [(1, "abc")]), untrained)
+    assert_rows(found, [(1, "und", 0.0, [])])
 
 
 def test_held_out_documents_are_recognised(spark, larger_dir):

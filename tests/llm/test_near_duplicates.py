@@ -29,7 +29,8 @@ def edited(text, random, edits):
 
 def by_all_pairs(rows, similarity):
     def shingles(words, width=similarity.shingle_words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[start : start + width]) for start in starts} - {()}
 
     sets = [(doc_id, shingles(words_of(text))) for doc_id, text in rows]
     root = {doc_id: doc_id for doc_id, _ in rows}
@@ -80,7 +81,8 @@ def test_prefixes_collide_as_often_as_theory_says():
     pairs = [[f"{n}x{word}" for word in range(200)] for n in range(1500)]
     texts = [" ".join(part) for words in pairs for part in (words[:185], words[15:])]
     signed = signatures(*shingle_sets(pa.array(texts), 1), trees=16).to_pylist()
-    paths = np.array([list(own[: 16 * PATH_BYTES]) for own in signed]).reshape(-1, 2, 16, PATH_BYTES)
+    paths = np.array([list(own[: 16 * PATH_BYTES]) for own in signed])
+    paths = paths.reshape(-1, 2, 16, PATH_BYTES)
     meetings = (paths[:, 0] == paths[:, 1])[:, :, : 1 + 2 * ROOT_DEPTH].all(axis=2).sum(axis=1)
     chance = 0.85**ROOT_DEPTH
     assert meetings.mean() == pytest.approx(16 * chance, rel=0.03)

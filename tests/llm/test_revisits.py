@@ -56,7 +56,8 @@ def test_a_body_comes_back_unchanged_from_archive_files(spark, tmp_path):
 
 def test_damage_is_reported_after_the_good_records(spark):
     good = archived("resource", 1, b"text")
-    archives = [None, b"", good + good[:-7], good + b"junk", gzip.compress(good)[:20], b"WARC/1.1\n"]
+    damaged = [good + good[:-7], good + b"junk", gzip.compress(good)[:20], b"WARC/1.1\n"]
+    archives = [None, b"", *damaged]
     records = parse_archives(frame(spark, "content binary", zip(archives)))
     found = records.selectExpr("record_type", "error IS NULL")
     assert_rows(found, [("resource", True)] * 2 + [(None, False)] * 4)
@@ -107,12 +108,13 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
     assert found["other tag"].payload is None and found["other tag"].original_id == "full"
 
 
-@pytest.mark.parametrize("limits", [MANY_RANGES, MANY_RANGES | NO_BROADCAST], ids=["small", "large"])
+@pytest.mark.parametrize("limits", [MANY_RANGES, MANY_RANGES | NO_BROADCAST])
 def test_the_as_of_join_matches_a_search_when_a_url_spans_many_ranges(spark, limits):
     random = Random(2)
     urls = ["hot"] * 6 + ["cold", "cool", "warm"]
     full = {(random.choice(urls), random.randrange(500)) for _ in range(12)}
-    visits = [(random.choice(urls), random.choice([250, random.randrange(500)])) for _ in range(600)]
+    hours = [random.choice([250, random.randrange(500)]) for _ in range(600)]
+    visits = [(random.choice(urls), hour) for hour in hours]
     records = [response(f"{url} {hour}", url, hour) for url, hour in full] * 2
     records += [revisit(f"{url} {hour}", f"http://{url}/#x", hour) for url, hour in visits]
 
