@@ -57,7 +57,7 @@ def segment_migration(star: Star, vip_spending: int = VIP_SPENDING) -> DataFrame
     """Known customers and their sales by month and by their segments at its start and end.
 
     A segment changes only in a month with orders, so only those months are worked out per customer.
-    All who did not order follow from the running totals of the moves, which have a few rows a month.
+    All who did not order follow from the running totals of the moves, a few rows a month.
     """
     monthly = grouped(
         "sum(sales_amount) AS sales", by=[month_of("order_date").alias("order_month")], where=DATED

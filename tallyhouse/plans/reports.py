@@ -144,7 +144,7 @@ def _histories(
     """The figures that both reports share, per surrogate key and with its `profile` columns.
 
     Two distinct counts in one aggregate would triple the lines before they are shuffled. Apart,
-    each is reduced first, a hot key stays spread by what is counted, and an unused one costs nothing.
+    each is reduced first, a hot key stays spread by what is counted, and an unused one is free.
     """
     star = star.prepared(*KEYS, *profile)
     months = {

@@ -40,7 +40,7 @@ def profile_tables(spark: SparkSession, tables: Mapping[tuple[str, str], DataFra
         for name in table.columns
     ]
     # These rows of weight 0 keep the columns of empty tables in the result.
-    listed = log_frame(spark, columns, "".join(f"{name} string, " for name in _COLUMN) + "count long")
+    listed = log_frame(spark, columns, " string, ".join([*_COLUMN, "count long"]))
     counts = union_all([*(_value_counts(*place, table) for place, table in tables.items()), listed])
 
     known = F.expr(" OR ".join(f"{field} IS NOT NULL" for field in _FIELDS.values()))

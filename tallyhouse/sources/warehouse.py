@@ -43,7 +43,7 @@ class Warehouse(TableStore):
         return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
 
     def adopt(self, name: str) -> None:
-        """Give a table a load of its own: an empty one, or a copy of the files it was pointed at."""
+        """Give a table a load of its own: an empty one, or a copy of the files it points at."""
         self.create_missing(name)
         if self.current_load(name) is None:
             self.replace(name, self.read(name))

@@ -98,7 +98,8 @@ def test_profiles_match_plain_counting(spark, odd_dir):
     expected = []
     for layer, tables in schemas.LAYERS.items():
         for name in (name for name in tables if not name.startswith("report")):
-            rows = odd_tables()[name] if layer == "bronze" else defined(f"{layer}_{name}", odd_dir)[1]
+            is_raw = layer == "bronze"
+            rows = odd_tables()[name] if is_raw else defined(f"{layer}_{name}", odd_dir)[1]
             for column, values in zip(tables[name].names, zip(*rows)):
                 counts = Counter(value for value in values if value is not None)
                 top = max(sorted(counts), key=counts.get)

@@ -101,7 +101,8 @@ def test_a_gold_name_reads_one_load_and_pushes_filters_down(spark, warehouse, ca
         publish_keys(warehouse, names)
     warehouse.read("gold.fact_sales").where("order_date >= '2025-01-01'").explain("formatted")
     plan = capsys.readouterr().out
-    assert f"= {warehouse.current_load('gold.fact_sales')})" in plan.partition("PartitionFilters")[2]
+    load = warehouse.current_load("gold.fact_sales")
+    assert f"= {load})" in plan.partition("PartitionFilters")[2]
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
 
 
