@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**20
+# A task holds several copies of what it sends to Python at once, all of them outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,8 +49,11 @@ def map_texts(
     """The `keep` columns, followed by the columns of `schema` as computed from `text`.
 
     `compute` gets an Arrow array of whole texts, and one for each of `also`. It returns one
-    sequence per result column, with a value for every text.
+    sequence per result column, with a value for every text. Unless the session limits the bytes
+    of an Arrow batch already, it is given a limit here.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, _TRANSFER_BYTES))
     results = StructType.fromDDL(schema)
     kinds = [to_arrow_type(field.dataType) for field in results]
     kept = kept_names(keep, results.names)
@@ -62,6 +67,7 @@ def map_texts(
             values = compute(batch.column(0).cast(pa.string()), *batch.columns[1:read])
             columns = [pa.array(value, kind) for value, kind in zip(values, kinds, strict=True)]
             yield pa.record_batch([*batch.columns[read:], *columns], names=output.names)
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, output).toDF(*kept, *results.names)
 

@@ -127,4 +127,4 @@ def count_tokens(
         return [np.where(filled, total, 0) for total in totals]
 
     schema = "n_pretokens long, n_tokens long, log_probability double"
-    return map_texts(docs, compute, schema, keep, batch_bytes=12 * BATCH_BYTES)
+    return map_texts(docs, compute, schema, keep, batch_bytes=8 * BATCH_BYTES)
