@@ -16,6 +16,8 @@ SETTINGS = {
     # Source files compress so well that even a few megabytes are worth sharing among cores.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Listing the fact's month folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A refresh generates several hundred classes, and its steps have many of them in common.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The state of a stream grows with its history, so it belongs on disk and not on the heap.

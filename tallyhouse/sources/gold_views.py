@@ -3,6 +3,9 @@
 The catalog can change only one object at a time, and a fact must never meet the dimensions of
 another load. So the loads of each gold table are partitions of a helper table, a one-row view
 names the current ones, and changing that view is the only step that readers can see.
+
+`audit.sales_by_month` follows the same pointer. It is the fact with the `order_month` that its
+files are partitioned by.
 """
 
 from __future__ import annotations
@@ -12,23 +15,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.sources import months
 
 
 def switch_gold(spark: SparkSession, prefix: str, folder: str, loads: Mapping[str, str]) -> None:
     """Make the gold names show the given load of each table, whose files lie below `folder`."""
     pointer = f"{prefix}audit.gold_load"
     for table, load in loads.items():
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {prefix}audit.{table}_loads
-            ({schemas.GOLD[table].toDDL()}, load_id STRING)
-            USING parquet PARTITIONED BY (load_id) LOCATION {{path}}""",
-            path=f"{folder}/{table}",
-        )
-        spark.sql(
-            f"""ALTER TABLE {prefix}audit.{table}_loads
-            ADD IF NOT EXISTS PARTITION (load_id = '{load}') LOCATION {{path}}""",
-            path=f"{folder}/{table}/{load}",
-        )
+        _add_load(spark, f"{prefix}audit.{table}_loads", table, f"{folder}/{table}", load)
     current = ", ".join(f"'{loads.get(table, '')}' AS {table}" for table in schemas.GOLD)
     verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
     spark.sql(f"{verb} VIEW {pointer} AS SELECT {current}")
@@ -45,3 +39,28 @@ def switch_gold(spark: SparkSession, prefix: str, folder: str, loads: Mapping[st
             WHERE load_id = (SELECT {table} FROM {pointer})""",
             description=schemas.DESCRIPTIONS[f"gold.{table}"],
         )
+    if months.TABLE in loads:
+        spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {prefix}audit.sales_by_month AS
+            SELECT * EXCEPT (load_id) FROM {prefix}audit.{months.TABLE}_loads
+            WHERE load_id = (SELECT {months.TABLE} FROM {pointer})"""
+        )
+
+
+def _add_load(spark: SparkSession, helper: str, table: str, folder: str, load: str) -> None:
+    """Make a load a partition of its table's helper; the fact has one for each of its months."""
+    keys, places = "load_id STRING", {f"load_id = '{load}'": f"{folder}/{load}"}
+    if table == months.TABLE:
+        keys += f", {months.MONTH} INT"
+        places = {
+            f"load_id = '{load}', {months.MONTH} = {month}": path
+            for month, path in months.month_folders(spark, f"{folder}/{load}").items()
+        }
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {helper} ({schemas.GOLD[table].toDDL()})
+        USING parquet PARTITIONED BY ({keys}) LOCATION {{path}}""",
+        path=folder,
+    )
+    added = (f"PARTITION ({spec}) LOCATION {{path{n}}}" for n, spec in enumerate(places))
+    paths = {f"path{n}": path for n, path in enumerate(places.values())}
+    spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(added)}", **paths)

@@ -107,6 +107,11 @@ class TableStore:
         """The form in which `rows` are written; a plain store takes them as they are."""
         return rows
 
+    def save(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
+        """Write rows of a table to a new folder, and return them as stored."""
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def announce_published(self, names: Collection[str]) -> None:
         """Tell readers where tables now lie; those of a plain store look for themselves."""
 
@@ -141,9 +146,8 @@ class Load:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new content, and return it as stored."""
-        rows = self._store.conform(self._prefix + name, rows)
-        rows.write.parquet(self.folder(name))
-        return self._store.spark.read.schema(rows.schema).parquet(self.folder(name))
+        table = self._prefix + name
+        return self._store.save(table, self._store.conform(table, rows), self.folder(name))
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute and write independent tables side by side, and return them as stored."""

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import files, schemas
 from tallyhouse.runtime import union_all
+from tallyhouse.sources import months
 from tallyhouse.sources.folder import Layer
 from tallyhouse.sources.gold_views import switch_gold
 from tallyhouse.sources.store import TableStore
 
-_DATABASES = (*schemas.LAYERS, "audit")
+DATABASES = (*schemas.LAYERS, "audit")
 _GOLD_NAMES = {f"gold.{table}" for table in schemas.GOLD}
+_FACT = f"gold.{months.TABLE}"
 
 
 class Warehouse(TableStore):
@@ -27,7 +30,7 @@ class Warehouse(TableStore):
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         super().__init__(spark, location)
         self.prefix = prefix
-        for database in _DATABASES:
+        for database in DATABASES:
             self._create_database(database)
         self.announce_published(self.stored_tables())
 
@@ -40,8 +43,17 @@ class Warehouse(TableStore):
 
     def read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
         paths = (f"{self.folder(name)}/{part}" for part in parts)
+        if name == _FACT:
+            return union_all(months.read_months(self.spark, path) for path in paths)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(*paths)
 
+    def sales_between(self, first: date, last: date) -> DataFrame:
+        """The published fact rows ordered on or between two days; only those months are read."""
+        folder = self.current_folder(_FACT)
+        if folder is None:
+            raise LookupError(f"no table {_FACT} has been published in {self.location}")
+        return months.read_months(self.spark, folder, (first, last))
+
     def adopt(self, name: str) -> None:
         """Give a table a load of its own: an empty one, or a copy of the files it points at."""
         self.create_missing(name)
@@ -96,7 +108,7 @@ class Warehouse(TableStore):
         """The names of the tables that have a published load."""
         found = (
             f"{database}.{table}"
-            for database in _DATABASES
+            for database in DATABASES
             for table in files.children(self.spark, self.folder(database))
         )
         return [name for name in found if name in schemas.TABLES and self.current_folder(name)]
@@ -113,6 +125,12 @@ class Warehouse(TableStore):
             raise ValueError(f"rows for {name} lack the columns {', '.join(missing)}")
         return rows.to(schema)
 
+    def save(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
+        if name != _FACT:
+            return super().save(name, rows, folder)
+        months.write_by_month(rows, folder)
+        return months.read_months(self.spark, folder)
+
     def announce_published(self, names: Collection[str]) -> None:
         for name in set(names) - _GOLD_NAMES:
             parts = self.parts(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
@@ -106,6 +107,34 @@ def test_a_gold_name_reads_one_load_and_pushes_filters_down(spark, warehouse, ca
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in plan
 
 
+DAYS = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 2), date(2025, 2, 1), None]
+DATED_SALES = [("O1", 1, 1, day, *[None] * 5) for day in DAYS]
+
+
+def test_a_period_opens_only_the_files_of_its_months(spark, warehouse):
+    sales = frame(spark, schemas.GOLD["fact_sales"], DATED_SALES)
+    stored = warehouse.replace("gold.fact_sales", sales)
+    for whole in (stored, warehouse.read("gold.fact_sales"), warehouse.layer("gold")("fact_sales")):
+        assert_rows(whole, DATED_SALES)
+
+    others = [uri for uri in stored.inputFiles() if "order_month=202501" not in uri]
+    assert len(others) == 3
+    for uri in others:
+        # Deliberately corrupted for the test, so that reading another month is an error.
+        Path(urlparse(uri).path).write_bytes(b"not parquet")
+    assert_rows(warehouse.sales_between(date(2025, 1, 2), date(2025, 1, 31)), DATED_SALES[2:3])
+    january = warehouse.read("audit.sales_by_month").where("order_month = 202501")
+    assert_rows(january.drop("order_month"), DATED_SALES[1:3])
+
+
+def test_a_fact_without_month_folders_is_still_read_in_full(spark, warehouse):
+    load = warehouse.begin("gold")
+    frame(spark, schemas.GOLD["fact_sales"], DATED_SALES).write.parquet(load.folder("fact_sales"))
+    load.publish()
+    assert_rows(warehouse.read("gold.fact_sales"), DATED_SALES)
+    assert_rows(warehouse.sales_between(DAYS[0], DAYS[1]), DATED_SALES[:2])
+
+
 def test_appended_parts_are_joined_and_a_new_catalog_finds_them(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tallyhouse.sources.store._MOST_PARTS", 3)
     warehouse.replace(LOCATIONS, locations(spark, "first"))
