@@ -34,9 +34,13 @@ def duplicate_keys(star: Star) -> DataFrame:
 
 def unmatched_sales(star: Star) -> DataFrame:
     """The fact rows that lead to no customer or to no product."""
+    return rules.unmatched_rows(*fact_and_parents(star))
+
+
+def fact_and_parents(star: Star) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact, and for each of its surrogate keys the values that the dimension has."""
     star = star.prepared(*KEYS)
-    parents = {kind.key: star.dimension(kind, kind.key) for kind in DIMENSIONS}
-    return rules.unmatched_rows(star.fact(), parents)
+    return star.fact(), {kind.key: star.dimension(kind, kind.key) for kind in DIMENSIONS}
 
 
 def unknown_references(silver: Layer, star: Star) -> DataFrame:

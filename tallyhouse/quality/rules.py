@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_padded
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import row_count
-from tallyhouse.runtime import in_parallel
+from tallyhouse.operators.spread import repeat_rows
+from tallyhouse.runtime import in_parallel, materialize
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
@@ -40,6 +41,26 @@ def unmatched_rows(table: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
     `parents` gives that table for each key column. Surrogate keys normally have no gaps. Once that
     is confirmed, a key exists exactly if it lies in their range, and the table needs no join.
     """
+    marked, unmatched = _mark_unmatched(table, parents)
+    return marked.where(unmatched).select(*table.columns)
+
+
+def unmatched_rows_and_total(
+    table: DataFrame, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The `unmatched_rows` and the whole table's `row_count`, from a single pass over it.
+
+    All matched rows fall into one group, which each task reduces to a count before the shuffle.
+    """
+    marked, unmatched = _mark_unmatched(table, parents)
+    offender = F.when(unmatched, F.struct(*table.columns)).alias("offender")
+    tally = materialize(marked.groupBy(offender).agg(row_count()), "references")
+    offenders = repeat_rows(tally.where("offender IS NOT NULL"), "row_count").select("offender.*")
+    return offenders, tally.agg(F.zeroifnull(F.sum("row_count")).alias("row_count"))
+
+
+def _mark_unmatched(table: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """The table, with any helper columns, and the condition under which a row is unmatched."""
     ranges = [partial(_gapless_range, parent, key) for key, parent in parents.items()]
     marked, matched = table, F.lit(True)
     for key, bounds in zip(parents, in_parallel(table.sparkSession, ranges), strict=True):
@@ -49,7 +70,7 @@ def unmatched_rows(table: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
             present = parents[key].select(key, F.lit(True).alias(f"_has_{key}")).distinct()
             marked = lookup(marked, key, present, typical_rows=table)
             matched &= F.col(f"_has_{key}")
-    return marked.where(~matched.eqNullSafe(True)).select(*table.columns)
+    return marked, ~matched.eqNullSafe(True)
 
 
 def _gapless_range(table: DataFrame, key: str) -> tuple[int, int] | None:

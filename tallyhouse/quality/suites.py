@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -52,14 +53,16 @@ def run_silver_checks(bronze: Layer, silver: Layer, today: date, results: TableS
 def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame:
     """Check that keys are unique, genders are standard, and lines are neither lost nor orphaned."""
     star = star.prepared(*KEYS, "gender")
+    references = cache(lambda: rules.unmatched_rows_and_total(*gold.fact_and_parents(star)))
     load = results.begin("gold_checks")
     found = load.write_all(
         {
             "duplicate_keys": lambda: gold.duplicate_keys(star),
-            "unmatched_sales": lambda: gold.unmatched_sales(star),
+            "unmatched_sales": lambda: references()[0],
             "customers_by_gender": lambda: customers_by(star, "gender"),
         }
     )
+    _, fact_size = references()
     duplicates = {f"{key}_unique": f"count_if(column_name = '{key}')" for key in gold.UNIQUE_KEYS}
     genders = (*CRM_GENDERS.values(), UNKNOWN)
     compared = _compare(
@@ -70,7 +73,7 @@ def run_gold_checks(silver: Layer, star: Star, results: TableStore) -> DataFrame
                 found["customers_by_gender"],
                 gender_values=f"sum(if(gender IN {genders}, 0, total_customers))",
             ),
-            _figures(star.fact(), fact_grain="count(*)"),
+            _figures(fact_size, fact_grain="sum(row_count)"),
             _figures(
                 found["unmatched_sales"],
                 referential="count(*)",
