@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Iterable
 
@@ -12,12 +13,33 @@ from tallyhouse.jobs.refresh import rebuild_from_bronze
 from tallyhouse.plans.queries import reporting_date
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.folder import table_path
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import DATABASES, Warehouse
+
+# The scratch warehouses that this application has made and not yet dropped.
+_own_warehouses: list[Warehouse] = []
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in shared scratch space, under database names of its own."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+    """A warehouse in shared scratch space, under database names of its own.
+
+    Its files go when the application ends. So do its names in a lasting catalog, unless the session
+    is stopped before; call `drop_scratch_warehouses` first in that case.
+    """
+    prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), prefix)
+    if not _own_warehouses and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(drop_scratch_warehouses)
+    _own_warehouses.append(warehouse)
+    return warehouse
+
+
+def drop_scratch_warehouses() -> None:
+    """Drop the databases of the running session's scratch warehouses, with their tables."""
+    session = SparkSession.getActiveSession()
+    while session and _own_warehouses:
+        warehouse = _own_warehouses.pop()
+        for database in DATABASES:
+            session.sql(f"DROP DATABASE IF EXISTS {warehouse.catalog_name(database)} CASCADE")
 
 
 def warehouse_over(
