@@ -145,3 +145,24 @@ def test_idle_customers_keep_their_segment(spark, shop):
 def test_lift_is_taken_over_all_baskets(spark, shop):
     expected = [("T", "R", 2, 3, 4, 2 / 3, 5 / 6), ("R", "T", 2, 4, 3, 1 / 2, 5 / 6)]
     assert_rows(queries.products_bought_together(spark, shop), expected)
+
+
+def test_cohorts_count_calendar_months_and_keep_a_month_without_amounts(spark, shop):
+    expected = [
+        (JAN_22, 0, 1, 200, 100.0),
+        (JAN_22, 12, 1, 50, 100.0),
+        (JAN_22, 26, 1, 5100, 100.0),
+        (FEB_22, 0, 1, 300, 100.0),
+        (FEB_22, 2, 1, None, 100.0),
+    ]
+    assert_rows(queries.customer_cohort_retention(spark, shop), expected)
+
+
+def test_shipping_is_averaged_over_lines_and_late_only_after_the_due_date(spark, shop):
+    expected = [
+        ("Germany", 2022, 2, 1.0, 1, 0),
+        ("Germany", 2023, 1, 1.0, 1, 0),
+        ("Germany", 2024, 2, 1.0, 1, 0),
+        ("United States", 2022, 2, 5.0, 9, 1),
+    ]
+    assert_rows(queries.shipping_by_country(spark, shop), expected)
