@@ -25,11 +25,12 @@ from tallyhouse.llm.segments import bounds_of
 from tallyhouse.llm.selection import without
 from tallyhouse.llm.tasks import kept_names, map_texts, named, share, text_of
 from tallyhouse.llm.words import Words, alphanumeric
-from tallyhouse.operators.sizing import shuffled
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.runtime import materialize, union_all
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
+_FINDS = f"struct<item_ids: array<string>, spans: {_SPANS}>"
 _BETWEEN_SPANS = """array_join(zip_with(
     array_prepend(spans.end, 0L),
     array_append(spans.start, CAST(length(text) AS LONG)),
@@ -121,6 +122,9 @@ def find_overlaps(
 
     `n_hit` of its `n_words` lie in a match, of the items in the sorted `item_ids`. `spans` are the
     longest runs of such words, by word and by code point, from 0 with the end excluded.
+
+    With several blocks, the finds of all but the last are gathered per distinct text and looked up
+    once. Texts are shuffled only if those exceed a broadcast, and groups of copies are then salted.
     """
     kept = kept_names(keep, ("n_words", "n_hit", "item_ids", "spans"))
     carried = [f"kept_{place}" for place in range(len(kept))]
@@ -132,12 +136,10 @@ def find_overlaps(
 
         return map_texts(rows, compute, _RESULT, columns, also=[F.col("earlier")])
 
-    nothing = F.lit(None).cast(f"struct<item_ids: array<string>, spans: {_SPANS}>")
-    rows = keyed.withColumn("earlier", nothing)
-    for block in benchmark.blocks[:-1]:
-        found = scan(rows, block, ["key"]).where("n_hit > 0").dropDuplicates(["key"])
-        found = found.select("key", F.struct("item_ids", "spans").alias("earlier"))
-        rows = keyed.join(shuffled(materialize(found, "overlaps")), "key", "left")
+    rows = keyed.withColumn("earlier", F.lit(None).cast(_FINDS))
+    if finds := [scan(rows, block, ["key"]).where("n_hit > 0") for block in benchmark.blocks[:-1]]:
+        rows = lookup(keyed, "key", _gathered(finds))
+        rows = rows.withColumn("earlier", F.from_json("earlier", _FINDS))
     result = scan(rows, benchmark.blocks[-1], carried)
     return result.toDF(*kept, *result.columns[len(kept) :])
 
@@ -167,6 +169,17 @@ def remove_overlaps(
         rows = worth_keeping.select(*carried, F.expr(_BETWEEN_SPANS).alias("text"))
 
 
+def _gathered(finds: Sequence[DataFrame]) -> DataFrame:
+    """Per `key`, the `earlier` finds of all blocks, as JSON so that their size can be measured.
+
+    A group has one row per block at most. Blocks run one by one, so a task holds one automaton.
+    """
+    stored = union_all(materialize(own.dropDuplicates(["key"]), "overlaps") for own in finds)
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    earlier = F.to_json(F.struct(*lists)).alias("earlier")
+    return materialize(stored.groupBy("key").agg(earlier), "earlier-overlaps")
+
+
 def _merged(hits: list[tuple[int, int]]) -> list[list[int]]:
     runs = []
     for first, end in sorted(hits):

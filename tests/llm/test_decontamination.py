@@ -18,7 +18,8 @@ from tests.llm.corpus import (
     prose,
     write_corpus,
 )
-from tests.support import assert_rows, frame, rows_of
+from tests.support import NO_BROADCAST, assert_rows, frame, rows_of
+from tests.support import settings as session_settings
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
 ITEM = prose(1, 24)
@@ -59,13 +60,18 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert_rows(found.drop("spans"), [(1, 200_024, 24, ["7"])])
 
 
-def test_blocks_of_items_change_nothing(spark):
+def test_blocks_of_items_change_nothing_and_leave_the_texts_in_place(spark, capsys):
     words = prose(2, 60).split()
     items = [(start % 20, " ".join(words[start : start + 12])) for start in range(0, 48, 4)]
     docs = documents(spark, odd_rows("é " + " ".join(words), " ".join(words[5:30])))
     whole, split = (benchmark_of(spark, items, block_bytes=size) for size in (10_000, 300))
     assert len(whole.blocks) == 1 < len(split.blocks)
-    assert_rows(find_overlaps(docs, split), rows_of(find_overlaps(docs, whole)))
+    expected, found = rows_of(find_overlaps(docs, whole)), find_overlaps(docs, split)
+    assert_rows(found, expected)
+    found.explain()
+    assert "hashpartitioning(key" not in capsys.readouterr().out
+    with session_settings(spark, NO_BROADCAST):
+        assert_rows(find_overlaps(docs, split), expected)
 
 
 def test_coverage_catches_most_of_a_short_item(spark):
