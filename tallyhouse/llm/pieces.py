@@ -19,7 +19,8 @@ from tallyhouse.llm.words import Words
 
 _FIELDS = ("piece", "start", "length", "ids")
 _CACHE_BITS = 22
-_CACHED_IDS = 2**24
+# A slot packs where a word's ids start, and how many they are, into 32 bits.
+_CACHED_IDS, _IDS_PER_WORD = 2**24, 2**8
 _TEXTS_PER_CALL = 512
 # A text whose ids show whether a tokenizer looks at the white space around words.
 _PROBE = " One  word,\tthen\nanother's 12\r\n\x0b\x0c end. "
@@ -28,7 +29,8 @@ _PROBE = " One  word,\tthen\nanother's 12\r\n\x0b\x0c end. "
 class _Encoder:
     """A tokenizer that, if it drops white space, encodes each distinct word only once.
 
-    Each worker remembers words in a table of fixed size, where a word's hash picks its slot.
+    Each worker remembers words in a table of fixed size, where a word's hash picks its slot. A word
+    with too many ids for a slot is encoded again in every batch that has it.
     """
 
     def __init__(self, definition: str):
@@ -46,18 +48,20 @@ class _Encoder:
             self._hashes[:], self._used = 0, 0
         hashes = words.hashes() | 1
         slots = (hashes >> (64 - _CACHE_BITS)).view(np.int64)
-        places = self._places.take(slots, axis=0)
+        starts, sizes = np.divmod(self._places[slots].astype(np.int64), _IDS_PER_WORD)
 
         missing = np.flatnonzero(self._hashes[slots] != hashes)
         _, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
         ids, bounds = self._encode_each(words.spelled(new))
-        new_places = np.column_stack([self._remember(ids) + bounds[:-1], np.diff(bounds)])
-        places[missing] = new_places[which]
-        taken, takers = np.unique(slots[new], return_index=True)
-        self._hashes[taken], self._places[taken] = hashes[new[takers]], new_places[takers]
-        starts, sizes = places.T
-        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[words.bounds]
+        starts[missing] = self._remember(ids) + bounds[which]
+        sizes[missing] = np.diff(bounds)[which]
+
+        fitting = new[(starts[new] < _CACHED_IDS) & (sizes[new] < _IDS_PER_WORD)]
+        takers = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        self._hashes[slots[takers]] = hashes[takers]
+        self._places[slots[takers]] = starts[takers] * _IDS_PER_WORD + sizes[takers]
+        return self._ids[ranges(starts, sizes)].astype("<u4"), bounds_of(sizes)[words.bounds]
 
     def _start(self) -> None:
         # Spark gives a task one core.
@@ -68,13 +72,14 @@ class _Encoder:
         whole, by_word = self._encode_each([_PROBE]), self._encode_each(_PROBE.split())
         self._by_word = np.array_equal(whole[0], by_word[0])
         self._hashes = np.zeros(2**_CACHE_BITS, np.uint64)
-        self._places = np.zeros((2**_CACHE_BITS, 2), np.int32)
-        self._ids, self._used = np.zeros(_CACHED_IDS, "<u4"), 0
+        self._places = np.zeros(2**_CACHE_BITS, np.uint32)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids, self._used = np.zeros(_CACHED_IDS, id_type), 0
 
     def _remember(self, ids: np.ndarray) -> int:
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
-            self._ids = np.resize(self._ids, self._used)
+            self._ids.resize(self._used, refcheck=False)
         self._ids[start : self._used] = ids
         return start
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 import zlib
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.packing import assemble_sequences, pack
-from tallyhouse.llm.pieces import token_pieces
+from tallyhouse.llm.pieces import _Encoder, token_pieces
 from tallyhouse.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose, table_rows, with_clashes
 from tests.support import assert_rows, frame, in_order
@@ -43,6 +45,19 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert_rows(pieces, plain_pieces(rows, name, 512))
 
 
+def test_a_crowded_word_cache_and_very_long_words_change_no_id(monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.pieces._CACHE_BITS", 6)
+    monkeypatch.setattr("tallyhouse.llm.pieces._CACHED_IDS", 2000)
+    path = tokenizer_path(PACKING_TOKENIZER)
+    plain, cached = Tokenizer.from_file(path), _Encoder(Path(path).read_text(encoding="utf-8"))
+    for seed in range(8):
+        # Every digit is a token of its own.
+        texts = [prose(seed // 2, 80), "", " ".join("7" * size for size in (255, 256, 257, 255))]
+        ids, bounds = cached.encode(pa.array(texts))
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_sequences_give_back_every_document(spark):
     rows = [(number, prose(number, number % 17)) for number in range(60)]
     pieces = token_pieces(documents(spark, rows), tokenizer_path(PACKING_TOKENIZER), 64, end_id=1)
