@@ -30,8 +30,9 @@ Template = Callable[[Sequence[dict]], str]
 _CONTEXT_TURNS = 2
 _PARTS_PER_BATCH = 256
 _ORDER = ("unnumbered", "turn", "role", "text")
-_RESULT = """conv_id long, part long, text string, rewrites_history boolean, turns array<struct<
-    role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"""
+_RESULT = """conv_id long, part long, whole boolean, text string, rewrites_history boolean,
+    turns array<struct<
+        role: string, start: long, end: long, text_start: long, text_end: long, loss: boolean>>"""
 
 
 def format_conversations(
@@ -46,7 +47,8 @@ def format_conversations(
     a conversation. The parts' texts add up to the whole if the template only appends and looks
     back two turns at most. `turns` has each turn's span and that of its text, in code points of
     the part, and whether that text is under the `loss` mask. `rewrites_history` says that a later
-    turn changed earlier output; the spans are then those of the final text.
+    turn changed earlier output; the spans are then those of the final text. A part is `whole` if
+    its conversation has no other.
 
     Turns are ordered by `turn`, null last, then by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and rows without a `conv_id` form one conversation.
@@ -58,9 +60,9 @@ def format_conversations(
     ).toDF("conv_id", *_ORDER)
     parts = (
         _dealt_to_parts(rows, turns_per_part)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "whole")
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-        .selectExpr("conv_id", "part", "transform(turns, it -> struct(it.role, it.text)) AS turns")
+        .withColumn("turns", F.expr("transform(turns, it -> struct(it.role, it.text))"))
     )
     schema = StructType.fromDDL(_RESULT)
     arrow_schema, render = to_arrow_schema(schema), partial(_render_part, template, loss_roles)
@@ -129,7 +131,7 @@ def _dealt_to_parts(rows: DataFrame, size: int) -> DataFrame:
     lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > size)
     lengths = sized(materialize(lengths, "long-conversations"))
     same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = rows.join(lengths, same, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = rows.join(lengths, same, "left_anti").selectExpr("*", "0L AS part", "true AS whole")
 
     numbered = with_row_numbers(rows.join(lengths, same, "left_semi"), "number", rows.columns)
     spans = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
@@ -138,4 +140,4 @@ def _dealt_to_parts(rows: DataFrame, size: int) -> DataFrame:
     own, served = "number", f"least(number + {_CONTEXT_TURNS}, last)"
     parts = f"explode(sequence(({own} - first) DIV {size}, ({served} - first) DIV {size})) AS part"
     long = numbered.join(sized(materialize(spans, "long-spans")), same)
-    return short.union(long.selectExpr(*rows.columns, parts))
+    return short.union(long.selectExpr(*rows.columns, parts, "false AS whole"))

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.tasks import Batches, bounded
+from tallyhouse.runtime import materialize
 
 START = "<s>"
 # What opens and closes a turn of each usual role. Any other role is spelled out.
@@ -78,20 +79,33 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Per conversation: `turns_sha256` covers role, line feed, text and line feed of the `n_turns`
     parsed turns. `loss_sha256` covers the `loss_chars` code points under the loss mask, unescaped.
-    A digest is sequential, so the parts of a conversation stream through it one at a time.
+    A conversation of one part is digested where it lies. A digest is sequential, so the parts of
+    a longer one are brought together and stream through it one at a time.
     """
+    inputs = formatted.select("text", "conv_id", "part", "whole", "turns", "rewrites_history")
     schema = StructType.fromDDL(_DIGESTS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Batches) -> Batches:
+    part_or_digest = StructType([*inputs.schema]).add("digest", schema)
+    arrow_schema, arrow_part_or_digest = map(to_arrow_schema, (schema, part_or_digest))
+
+    def digest_whole(batches: Batches) -> Batches:
+        for batch in bounded(batches):
+            rows = [
+                {"digest": _digest(part["conv_id"], [part])} if part["whole"] else part
+                for part in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, arrow_part_or_digest)
+
+    def digest_sorted(batches: Batches) -> Batches:
         parts = (part for batch in bounded(batches) for part in batch.to_pylist())
         digests = (_digest(*group) for group in groupby(parts, itemgetter("conv_id")))
         while some := list(islice(digests, 1000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    parts = formatted.select("text", "conv_id", "part", "turns", "rewrites_history")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(run, schema)
+    stored = materialize(inputs.mapInArrow(digest_whole, part_or_digest), "digests")
+    done = stored.where("digest IS NOT NULL").select("digest.*")
+    rest = stored.where("NOT whole").drop("digest")
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return done.union(ordered.mapInArrow(digest_sorted, schema))
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:

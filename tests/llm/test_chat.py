@@ -80,6 +80,8 @@ def test_conversations_are_read_back_whole_however_they_are_cut(spark, turns_per
     turns = with_clashes(frame(spark, TURNS, rows[::-1]))
     formatted = format_conversations(turns, render, turns_per_part=turns_per_part)
     assert formatted.selectExpr("max(size(turns))").first()[0] == turns_per_part
+    counted = formatted.groupBy("conv_id", "whole").count()
+    assert counted.where("whole <> (count = 1)").isEmpty()
     assert_rows(read_back(formatted), map(expected, (1, 2, 3, None)))
 
 
