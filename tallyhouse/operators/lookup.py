@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import fits_broadcast, shuffled, sized
-from tallyhouse.operators.spread import HotKey, hot_keys
+from tallyhouse.operators.spread import HotKey, hot_keys, slices_of
 from tallyhouse.runtime import in_parallel
 
 
@@ -70,8 +70,8 @@ def salted_left_join(
     def sliced(frame: DataFrame, own: Mapping[object, int]) -> DataFrame:
         copied = {value: n for cuts in slices for value, n in cuts.items() if value not in own}
         # The partition separates identical rows, and is the same when a lost task runs again.
-        frame = frame.withColumn("_slice", F.spark_partition_id() % _slices_of(key, own))
-        copies = F.sequence("_slice", F.col("_slice") + _slices_of(key, copied) - 1)
+        frame = frame.withColumn("_slice", F.spark_partition_id() % slices_of(key, own))
+        copies = F.sequence("_slice", F.col("_slice") + slices_of(key, copied) - 1)
         return frame.withColumn("_slice", F.explode(copies)) if copied else frame
 
     joined = sliced(rows, slices[0])
@@ -111,12 +111,6 @@ def _left_joins(rows: DataFrame, key: str, tables: Iterable[DataFrame]) -> DataF
     return reduce(lambda joined, table: joined.join(table, key, "left"), tables, rows)
 
 
-def _slices_of(key: str, slices: Mapping[object, int]) -> Column:
-    """The number of slices of a row's key; 1 if it is not listed."""
-    listed = (F.when(F.col(key).eqNullSafe(value), count) for value, count in slices.items())
-    return F.coalesce(*listed, F.lit(1))
-
-
 def _among(key: str, values: Collection) -> Column:
     """Whether the key is one of `values`, which may include null."""
     listed = F.col(key).isin([value for value in values if value is not None])

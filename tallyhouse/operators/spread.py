@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,12 @@ def slice_count(spark: SparkSession) -> int:
     return max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
 
 
+def slices_of(key: str, slices: Mapping[object, int]) -> Column:
+    """The number of slices of a row's key; 1 if it is not listed."""
+    listed = (F.when(F.col(key).eqNullSafe(value), count) for value, count in slices.items())
+    return F.coalesce(*listed, F.lit(1))
+
+
 def slice_of_row(spark: SparkSession) -> Column:
     """A salt below `slice_count`, taken from the partition that a row is read in.
 
