@@ -94,8 +94,10 @@ WITH docs AS (
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(covered, 0) AS n_repeat_words,
+        len([word FOR word IN words IF NOT regexp_matches(word, '[\pL\pN]')]) AS n_bare_words,
         n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-        base_failed OR 100 * n_symbols > 25 * word_chars AS failed
+        base_failed OR 100 * n_symbols > 25 * word_chars
+            OR 100 * n_bare_words > 20 * n_words AS failed
     FROM docs LEFT JOIN repeated USING (doc_id)
 ), hosts AS (
     SELECT source, count(*) AS total, count(*) FILTER (failed) AS failures
@@ -115,6 +117,6 @@ WITH docs AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     NOT failed AND rejected IS NOT TRUE AS kept, rate AS host_failure_rate,
-    rejected IS TRUE AS host_rejected
+    rejected IS TRUE AS host_rejected, n_bare_words
 FROM measured LEFT JOIN verdicts USING (source)
 """

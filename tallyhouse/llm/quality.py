@@ -16,17 +16,23 @@ from tallyhouse.llm.tasks import kept_names, named, text_of
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.runtime import materialize
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*BASE_MEASURES, "n_bare_words")
 # Each rule is the condition on the measures under which a document breaks it.
 BASE_RULES = {
     "too_short": "n_words < 10",
     "repetitive": "100 * n_repeat_words > 20 * n_words",
 }
-RULES = BASE_RULES | {"symbol_heavy": "100 * n_symbols > 25 * word_chars"}
+RULES = BASE_RULES | {
+    "symbol_heavy": "100 * n_symbols > 25 * word_chars",
+    # Menus and tag lists are full of separators. The limit follows Rae et al. (2021).
+    "not_prose": "100 * n_bare_words > 20 * n_words",
+}
 
 # The prior counts for at least and at most this many documents.
 _PRIOR_WEIGHTS = (2.0, 1000.0)
 _WORD = r"[^\x20\x09-\x0D]"
+_BARE_WORD = r"[\x20\x09-\x0D][^\x20\x09-\x0D\p{L}\p{N}]++" + f"(?!{_WORD})"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 5
 _VERDICTS = ("broken_rules", "host_failure_rate", "host_rejected", "kept")
@@ -109,7 +115,8 @@ def measures(text: Column) -> Column:
     """The `MEASURES` of a text as a struct; words lie between ASCII white space.
 
     They are the words, their code points, the symbols, the lines with a word that equal an earlier
-    line, and the words inside any five-word window that occurs more than once.
+    line, the words inside any five-word window that occurs more than once, and the bare words,
+    which have neither a letter nor a number.
     """
 
     def of_words(words: Column) -> Column:
@@ -120,6 +127,7 @@ def measures(text: Column) -> Column:
             F.regexp_count(text, F.lit(_SYMBOL)),
             _let(lines, _repeats),
             _repeated_words(words),
+            F.regexp_count(F.concat(F.lit(" "), text), F.lit(_BARE_WORD)),
         )
         return F.struct(*(v.cast("long").alias(name) for name, v in zip(MEASURES, values)))
 

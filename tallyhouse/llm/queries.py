@@ -119,11 +119,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the rules and its source's verdict."""
     return quality.judge_documents(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id",
-        *quality.MEASURES,
+        *quality.BASE_MEASURES,
         f"{' OR '.join(quality.BASE_RULES.values())} AS base_failed",
         "kept",
         "host_failure_rate",
         "host_rejected",
+        "n_bare_words",
     )
 
 

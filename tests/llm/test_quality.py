@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.definitions import DOCUMENT_QUALITY
 from tallyhouse.llm.quality import MEASURES, beta_prior, judge_documents
-from tallyhouse.llm.queries import document_quality
+from tallyhouse.llm.queries import document_quality, read_corpus_table
 from tests.llm.corpus import LONG_TEXT, SHORT_ODD_TEXTS, by_sql, prose, with_clashes, write_corpus
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
 
@@ -19,17 +19,35 @@ def judged(spark, rows, **options):
 
 def test_measures_worked_by_hand(spark):
     expected = {
-        None: (0, 0, 0, 0, 0),
-        "a a a a a": (5, 5, 0, 0, 0),
-        "a a a a a a": (6, 6, 0, 0, 6),
-        "a b c d e f X a b c d e f Y A b c d e": (19, 19, 0, 0, 12),
-        "#é🙂\n \n#é🙂\n \n#é🙂\r\n<p>": (4, 12, 5, 1, 0),
-        LONG_TEXT: (200_000, len(LONG_TEXT) - 199_999, 0, 0, 200_000),
+        None: (0, 0, 0, 0, 0, 0),
+        "a a a a a": (5, 5, 0, 0, 0, 0),
+        "a a a a a a": (6, 6, 0, 0, 6, 0),
+        "a b c d e f X a b c d e f Y A b c d e": (19, 19, 0, 0, 12, 0),
+        "#é🙂\n \n#é🙂\n \n#é🙂\r\n<p>": (4, 12, 5, 1, 0, 0),
+        "| a -- 7\n»\t-b 漢 🙂": (8, 10, 1, 0, 0, 4),
+        "-" * 200_000 + "a": (1, 200_001, 0, 0, 0, 0),
+        LONG_TEXT: (200_000, len(LONG_TEXT) - 199_999, 0, 0, 200_000, 0),
     }
     found = judged(spark, [(None, text, None) for text in expected], keep=["text"])
     assert_rows(found.select("text", *MEASURES), [(text, *own) for text, own in expected.items()])
 
 
+def test_a_menu_goes_and_prose_with_dashes_and_figures_stays(spark):
+    menu = prose(1, 40).replace(" ", " | ")
+    report = f"{prose(2, 10)} - 12 345 6.7 89 % - {prose(3, 10)}"
+    found = judged(spark, [(1, menu, None), (2, report, None)])
+    expected = [(1, ["not_prose"], False), (2, [], True)]
+    assert_rows(found.select("doc_id", "broken_rules", "kept"), expected)
+
+
+def test_verdicts_agree_with_the_quality_labels(spark, larger_dir):
+    labels = read_corpus_table(spark, larger_dir, "labels")
+    labelled = document_quality(spark, larger_dir).join(labels, "doc_id")
+    kept = labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
+    shares = dict(kept.collect())
+    assert shares[0] < 0.05 and shares[1] > 0.95
+
+
 def test_the_query_gives_the_defined_rows(spark, sample_dir, tmp_path):
     texts = [*SHORT_ODD_TEXTS, *(" ".join(prose(seed, seed, "ab")) for seed in range(30))]
     for folder in (sample_dir, write_corpus(tmp_path, texts, [""])):
