@@ -21,6 +21,7 @@ from tallyhouse.llm.tasks import Batches, map_texts
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.lookup import lookup, lookup_each
 from tallyhouse.operators.sizing import shuffled, sized
+from tallyhouse.operators.spread import hot_keys, slices_of
 from tallyhouse.runtime import materialize
 
 _LINKS_PER_TASK = 1_000_000
@@ -62,6 +63,23 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
+def with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each distinct `id` and `partner`, with their `shingles` from `sets` as `own` and `other`.
+
+    All near copies of a text can have the same partner. Its pairs are then dealt to slices by
+    their hash, and its set is copied to each slice.
+    """
+    pairs = materialize(pairs.distinct(), "pairs")
+    hot = hot_keys(pairs, ["id", "partner"])
+    for end, name in (("id", "own"), ("partner", "other")):
+        slices = slices_of(end, {value: key.slices for value, key in hot[end].items()})
+        copies = sets.selectExpr(f"id AS {end}", f"shingles AS {name}")
+        copies = copies.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        dealt = pairs.withColumn("slice", F.pmod(F.xxhash64("id", "partner"), slices).cast("int"))
+        pairs = dealt.join(shuffled(copies), [end, "slice"])
+    return pairs.select("id", "partner", "own", "other")
+
+
 def _link_near_copies(
     docs: DataFrame, distinct: DataFrame, copies: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -104,18 +122,11 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    Many documents can have one partner. These are plain joins, whose hot keys Spark splits.
-    """
-    own = sets.selectExpr("id", "shingles AS own")
-    other = sets.selectExpr("id AS partner", "shingles AS other")
+    """The pairs whose full sets are similar enough."""
     # The union is both sizes less the intersection, which is thus needed only once.
     shared, percent = "size(array_intersect(own, other))", similarity.percent
     return (
-        pairs.distinct()
-        .join(shuffled(own), "id")
-        .join(shuffled(other), "partner")
+        with_both_sets(pairs, sets)
         .where(f"{100 + percent}L * {shared} >= {percent}L * (size(own) + size(other))")
         .select("id", "partner")
     )

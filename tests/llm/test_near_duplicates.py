@@ -12,7 +12,7 @@ import pytest
 from tallyhouse.llm.definitions import DUPLICATE_GROUPS
 from tallyhouse.llm.forest import LEAF, forest_neighbours
 from tallyhouse.llm.minhash import PATH_BYTES, ROOT_DEPTH, Similarity, shingle_sets, signatures
-from tallyhouse.llm.near_duplicates import near_duplicate_groups
+from tallyhouse.llm.near_duplicates import near_duplicate_groups, with_both_sets
 from tallyhouse.llm.queries import duplicate_groups
 from tests.llm.corpus import LONG_TEXT, by_sql, documents, odd_rows, prose, words_of
 from tests.support import NO_BROADCAST, assert_rows, frame, settings
@@ -76,6 +76,16 @@ def test_the_forest_lists_small_regions_in_full_across_ranges_and_batches(spark)
     assert len(pairs) < LEAF * len(groups)
 
 
+def test_the_pairs_of_one_hub_are_spread_over_tasks_without_adaptive_execution(spark):
+    sets = spark.range(20_001).selectExpr("id", "array(id) AS shingles")
+    pairs = spark.range(1, 20_001).selectExpr("id", "0L AS partner")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = with_both_sets(pairs.union(pairs), sets).where("own[0] = id AND other[0] = 0")
+        by_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        loads = [count for _, count in by_task.collect()]
+    assert sum(loads) == 20_000 and max(loads) < 10_000
+
+
 def test_prefixes_collide_as_often_as_theory_says():
     # Each pair shares 170 of 200 words.
     pairs = [[f"{n}x{word}" for word in range(200)] for n in range(1500)]
