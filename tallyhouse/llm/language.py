@@ -33,27 +33,41 @@ _LEAST_SCRIPT_SHARE = 0.02
 _SMOOTHING = 0.02
 # Scores are whole numbers, in these parts of a natural logarithm.
 _UNITS = 64
-_RESULT = (
-    "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
-)
+_RESULT = """lang_pred string, score double,
+    spans array<struct<start: long, end: long, lang: string>>, surprise double"""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities by n-gram bucket and language, and candidates by script and language."""
+    """Log probabilities by n-gram bucket and language, and candidates by script and language.
+
+    `typical` is each language's mean log probability of its own n-grams.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    typical: np.ndarray
     candidates: np.ndarray
     scripts: np.ndarray
 
-    def gains(self, runs: ScriptRuns, penalty: int) -> np.ndarray:
+    def scores(self, runs: ScriptRuns) -> np.ndarray:
+        """The log probability of each distinct word's n-grams, per language."""
+        grams, bounds = _grams(runs)
+        return sums(sum(self.weights.take(buckets, axis=0) for buckets in grams), bounds)
+
+    def surprises(self, runs: ScriptRuns, scores: np.ndarray, count: int) -> np.ndarray:
+        """Per text, by how much its n-grams fall short of the typical, each word at its best."""
+        sizes = np.diff(runs.letter_bounds) + 2
+        grams = sum((sizes - skipped).clip(0) for skipped in range(_LONGEST_GRAM))
+        shortfalls = (grams[:, None] * self.typical - scores).min(axis=1)
+        per_text = np.bincount(runs.owner, shortfalls[runs.spelling], count)
+        return per_text / np.maximum(np.bincount(runs.owner, grams[runs.spelling], count), 1)
+
+    def gains(self, runs: ScriptRuns, scores: np.ndarray, penalty: int) -> np.ndarray:
         """Each distinct word's score per language, relative to its best candidate.
 
         Spelling alone never pays for a switch, but a foreign script pays for one there and back.
         """
-        grams, bounds = _grams(runs)
-        scores = sums(sum(self.weights.take(buckets, axis=0) for buckets in grams), bounds)
         allowed = (self.candidates | ~self.candidates.any(axis=1, keepdims=True))[runs.scripts]
         best = scores.max(axis=1, where=allowed, initial=-np.inf, keepdims=True)
         behind = np.rint((scores - best) * (_UNITS / _LONGEST_GRAM)).clip(-(penalty // 2), 0)
@@ -64,8 +78,9 @@ class LanguageModel:
         count = len(texts)
         runs = ScriptRuns(texts, self.scripts)
         if not self.languages or not len(runs.owner):
-            return [UNDETERMINED] * count, np.zeros(count), [[]] * count
-        gains = self.gains(runs, penalty).take(runs.spelling, axis=0)
+            return [UNDETERMINED] * count, np.zeros(count), [[]] * count, np.zeros(count)
+        scores = self.scores(runs)
+        gains = self.gains(runs, scores, penalty).take(runs.spelling, axis=0)
         continues = np.diff(runs.owner, prepend=-1) == 0
         labels = best_labels(gains, continues * np.int32(penalty))
 
@@ -87,8 +102,8 @@ class LanguageModel:
         names = pa.array(self.languages)
         fields = [runs.starts[firsts], runs.ends[bounds[1:] - 1], names.take(cell[1])]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
-        span_bounds = np.searchsorted(cell[0], np.arange(count + 1))
-        return names.take(winner), part * confidence, pa.ListArray.from_arrays(span_bounds, spans)
+        spans = pa.ListArray.from_arrays(np.searchsorted(cell[0], np.arange(count + 1)), spans)
+        return names.take(winner), part * confidence, spans, self.surprises(runs, scores, count)
 
 
 def train_languages(examples: DataFrame, per_language: int = 5_000) -> LanguageModel:
@@ -115,7 +130,8 @@ def train_languages(examples: DataFrame, per_language: int = 5_000) -> LanguageM
     common = shares.sum(axis=1, keepdims=True) / max(len(sizes), 1) + 0.1 / _BUCKETS
     weights = np.pad(np.log(shares + _SMOOTHING * common), ((0, 1), (0, 0)))
     candidates = by_script > _LEAST_SCRIPT_SHARE * by_script.sum(axis=0)
-    return LanguageModel(list(sizes), weights, candidates, scripts)
+    typical = (shares * weights[:_BUCKETS]).sum(axis=0)
+    return LanguageModel(list(sizes), weights, typical, candidates, scripts)
 
 
 def identify_languages(
@@ -129,14 +145,20 @@ def identify_languages(
     `spans` are its stretches of one language, in code points from 0, the end excluded. `lang_pred`
     is the language with the most letters; a tie goes to the first by name. `score` is its share of
     the letters times the model's confidence in its spans; letters of a script that no language
-    uses count for none. A null text, one without a letter, and any text under a model without
-    languages is `und`, with score 0. `switch_penalty` is in natural logarithms.
+    uses count for none.
+
+    A score only compares the known languages, so gibberish can get a high one. `surprise` says how
+    much less likely the text's n-grams are than is typical; it is near 0 for a known language.
+    Like `switch_penalty`, it is in natural logarithms.
+
+    A null text, one without a letter, and any text under a model without languages is `und`, with
+    score and surprise 0.
     """
     shared, penalty = share(docs.sparkSession, model), round(switch_penalty * _UNITS)
 
     def compute(texts: pa.Array, has_letter: pa.Array) -> tuple:
-        language, score, spans = shared.value.label(pc.if_else(has_letter, texts, ""), penalty)
-        return pc.if_else(has_letter, pa.array(language), UNDETERMINED), score, spans
+        language, *rest = shared.value.label(pc.if_else(has_letter, texts, ""), penalty)
+        return pc.if_else(has_letter, pa.array(language), UNDETERMINED), *rest
 
     # The scores of a batch take memory in proportion to its words times the languages.
     batch_bytes = 8 * BATCH_BYTES // max(len(model.languages), 4)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -50,6 +51,14 @@ def test_spans_follow_quotations_and_scripts_but_not_loan_words(spark, model):
     assert found[3].lang_pred in ALPHABETS and found[3].score == 0
 
 
+def test_gibberish_is_surprising_and_a_mix_of_known_languages_is_not(spark, model):
+    known = [prose(60, 200, letters) for letters in ALPHABETS.values()]
+    texts = [*known, " ".join(known), prose(61, 200, ascii_lowercase)]
+    found = identify_languages(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
+    *usual, gibberish = (row.surprise for row in found)
+    assert usual == pytest.approx([0] * len(usual), abs=1) and gibberish > 4
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = odd_rows("́ 1", "12.")
     found = identify_languages(documents(spark, rows), model, keep=["text"]).collect()
@@ -63,7 +72,7 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     untrained = train_languages(frame(spark, EXAMPLES, []))
     found = identify_languages(documents(spark, [(1, "abc")]), untrained)
-    assert_rows(found, [(1, "und", 0.0, [])])
+    assert_rows(found, [(1, "und", 0.0, [], 0.0)])
 
 
 def test_held_out_documents_are_recognised(spark, larger_dir):
