@@ -29,10 +29,12 @@ from tallyhouse.session import build_session
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A text that is evenly split between two known languages still passes.
 LEAST_LANGUAGE_SCORE = 0.3
+# Known languages are near 0, even with names or foreign lines; random letters are above 5.
+MOST_SURPRISE = 4.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not in a language that labels teach.
+    """Drop texts that are null, have no letter, or are far from every language that labels teach.
 
     Rows are kept unchanged, with or without a label. If no row has one, there is nothing to hold
     a text against, and all that have a letter stay.
@@ -42,7 +44,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = identify_languages(docs, model, keep=COLUMNS)
-    return labelled.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(*COLUMNS)
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("surprise") <= MOST_SURPRISE)
+    return labelled.where(known).select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
