@@ -35,6 +35,11 @@ def test_texts_in_no_known_language_go(apply):
     assert_rows(apply(pipeline.keep_known_languages, [CLEAN[-1], row(1, "1", None)]), CLEAN[-1:])
 
 
+def test_gibberish_in_a_known_script_goes(apply):
+    gibberish = row(5, prose(5, 80, "qrstuvwxyz"), None)
+    assert_rows(apply(pipeline.keep_known_languages, [*CLEAN, gibberish]), CLEAN)
+
+
 def test_rows_of_poor_quality_go(apply):
     poor = [row(10, "too short"), row(None, None, None, None), row(2, "again and " * 50)]
     symbols = row(3, prose(3, 50, "#$%&<>ab"))
