@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.jobs.steps import LoadLog, load_in_order
 from tallyhouse.plans.dimensions import DIMENSIONS
-from tallyhouse.plans.fact import FACT_TABLE, fact_rows, order_lines
+from tallyhouse.plans.fact import FACT_TABLE, fact_rows_by_month, order_lines
 from tallyhouse.plans.reports import customer_report, product_report
 from tallyhouse.plans.silver import Silver
 from tallyhouse.plans.star import Star, StoredStar
@@ -59,8 +59,8 @@ def write_dimensions(load: Load, silver: Silver) -> dict[str, DataFrame]:
 def write_star(load: Load, silver: Silver) -> Star:
     """Put both dimensions and the fact into a gold load, and return them as stored."""
     tables = write_dimensions(load, silver)
-    sales = fact_rows(order_lines(silver("crm_sales_details")), tables.get)
-    tables[FACT_TABLE] = load.write(FACT_TABLE, sales)
+    sales = fact_rows_by_month(order_lines(silver("crm_sales_details")), tables.get)
+    tables[FACT_TABLE] = load.write(FACT_TABLE, sales, arranged=True)
     return StoredStar(tables.get)
 
 

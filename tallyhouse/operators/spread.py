@@ -53,6 +53,12 @@ def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[str, dict[object, Ho
     }
 
 
+def estimated_rows(table: DataFrame, key: str) -> DataFrame:
+    """About how many `rows` each value of a key has, to lay out work; rare ones may be absent."""
+    sample = table.select(key).sample(1 / _STRIDE, seed=0)
+    return sample.groupBy(key).agg((F.count("*") * _STRIDE).alias("rows"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks a join or an aggregate is spread at most."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

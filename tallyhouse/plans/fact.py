@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
-from tallyhouse.operators.lookup import lookup_each
+from tallyhouse.operators.lookup import lookup_each, lookup_in_tasks
 from tallyhouse.operators.spread import repeat_rows
 from tallyhouse.plans.dimensions import DIMENSIONS, Dimension
 from tallyhouse.sources.folder import Layer
+from tallyhouse.sources.months import writing_tasks
 
 FACT_TABLE = "fact_sales"
 FACT_COLUMNS = tuple(schemas.GOLD[FACT_TABLE].names)
@@ -36,8 +37,13 @@ def order_lines(clean_sales: DataFrame) -> DataFrame:
 
 def fact_rows(lines: DataFrame, gold: Layer, typical_lines: DataFrame | None = None) -> DataFrame:
     """The fact rows of some `order_lines`, with the keys of the dimensions in a gold layer."""
-    key_maps = {kind: gold(kind.table).select(kind.business_key, kind.key) for kind in DIMENSIONS}
-    return match_lines(lines, key_maps, typical_lines).selectExpr(*FACT_COLUMNS)
+    return match_lines(lines, _key_maps(gold), typical_lines).selectExpr(*FACT_COLUMNS)
+
+
+def fact_rows_by_month(lines: DataFrame, gold: Layer) -> DataFrame:
+    """`fact_rows`, arranged for writing by the same shuffle that links them to large dimensions."""
+    tables = {kind.business_key: keys for kind, keys in _key_maps(gold).items()}
+    return lookup_in_tasks(lines, tables, *writing_tasks(lines)).selectExpr(*FACT_COLUMNS)
 
 
 def match_lines(
@@ -51,3 +57,7 @@ def match_lines(
     joins = {kind.business_key: [table] for kind, table in renamed.items()}
     copies = [kind.table for kind, table in tables.items() if "copies" in table.columns]
     return reduce(repeat_rows, copies, lookup_each(lines, joins, typical_lines))
+
+
+def _key_maps(gold: Layer) -> dict[Dimension, DataFrame]:
+    return {kind: gold(kind.table).select(kind.business_key, kind.key) for kind in DIMENSIONS}

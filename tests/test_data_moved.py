@@ -71,6 +71,17 @@ def bytes_of(table):
     return sum(Path(urlparse(uri).path).stat().st_size for uri in table.inputFiles())
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "150", "1000000"])
+def test_order_lines_are_shuffled_once_whatever_the_size_of_the_dimensions(
+    spark, shop, shop_dir, written_plans, broadcast_bytes
+):
+    with settings(spark, {MEMORY_SETTING: broadcast_bytes}):
+        star = gold.write_star(shop.begin("gold"), Silver(shop.layer("silver")))
+    above_lines, _, scan = written_plans[-1].partition("FileScan")
+    assert "sls_price" in scan.splitlines()[0] and above_lines.count("Exchange") == 1
+    assert_as_defined(star.fact(), "gold_fact_sales", shop_dir)
+
+
 def test_tables_are_stored_in_under_half_the_bytes_of_default_parquet(spark, warehouse, tmp_path):
     rows = spark.range(0, 100_000, 1, 1).selectExpr("concat('K', id) AS cid", "'DE' AS cntry")
     rows.write.parquet(str(tmp_path / "plain"))
