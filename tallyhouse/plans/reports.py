@@ -16,10 +16,11 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import months_apart, years_apart
 from tallyhouse.functions.numbers import band, exact_ratio, two_decimals
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.distinct import totals_by_pairs, totals_by_sets
 from tallyhouse.operators.ranking import by_score, first_rows
 from tallyhouse.operators.sizing import shuffled
 from tallyhouse.plans.dimensions import CUSTOMERS, KEYS, PRODUCTS, Dimension
-from tallyhouse.plans.star import DATED, Star, grouped
+from tallyhouse.plans.star import DATED, Star, StoredStar, grouped
 from tallyhouse.runtime import union_all
 
 CUSTOMER_PROFILE = ("customer_number", "first_name", "last_name", "birthdate")
@@ -56,8 +57,7 @@ def age_group(age: Column) -> Column:
 
 def customer_report(star: Star, today: date, vip_spending: int = VIP_SPENDING) -> DataFrame:
     """One row per customer with dated sales; all unknown customers share the row of key null."""
-    products = "count(DISTINCT product_key) AS total_products"
-    profiled = _histories(star, CUSTOMERS, CUSTOMER_PROFILE, today, products)
+    profiled = _histories(star, CUSTOMERS, CUSTOMER_PROFILE, today, total_products="product_key")
     age = years_apart("birthdate", F.lit(today))
     report = profiled.fillna("", ["first_name", "last_name"]).withColumns(
         {
@@ -77,8 +77,7 @@ def product_report(
     star: Star, today: date, tiers: Sequence[tuple[int, str]] = PERFORMANCE_TIERS
 ) -> DataFrame:
     """One row per known product with dated sales."""
-    customers = "count(DISTINCT customer_key) AS total_customers"
-    profiled = _histories(star, PRODUCTS, PRODUCT_PROFILE, today, customers)
+    profiled = _histories(star, PRODUCTS, PRODUCT_PROFILE, today, total_customers="customer_key")
     report = profiled.where("product_key IS NOT NULL").withColumns(
         {
             "product_segment": band(F.col("total_sales"), tiers, TOP_PERFORMANCE_TIER),
@@ -139,31 +138,31 @@ def report_leaders(customers: DataFrame, products: DataFrame, count: int = 10) -
 
 
 def _histories(
-    star: Star, kind: Dimension, profile: Sequence[str], today: date, own_figure: str
+    star: Star, kind: Dimension, profile: Sequence[str], today: date, **counted: str
 ) -> DataFrame:
     """The figures that both reports share, per surrogate key and with its `profile` columns.
 
-    Two distinct counts in one aggregate would triple the lines before they are shuffled. Apart,
-    each is reduced first, a hot key stays spread by what is counted, and an unused one is free.
+    `counted` names further figures, each the number of distinct values in a column.
     """
     star = star.prepared(*KEYS, *profile)
+    figures = (
+        "sum(sales_amount) AS total_sales",
+        "sum(quantity) AS total_quantity",
+        "min(order_date) AS first_day",
+        "max(order_date) AS last_day",
+    )
     months = {
         "lifespan": months_apart("first_day", "last_day"),
         "recency": months_apart("last_day", F.lit(today)),
     }
     # Surrogate keys start at 1, so 0 can stand for null in the joins.
-    members = star.sales(*KEYS).where(DATED).groupBy(F.zeroifnull(kind.key).alias("member"))
+    sales = star.sales(*KEYS).where(DATED).withColumn("member", F.zeroifnull(kind.key))
     dimension = star.dimension(kind, kind.key, *profile).withColumnRenamed(kind.key, "member")
+    # A fact that is not stored would be linked again for every further pass over it.
+    totals = totals_by_sets if isinstance(star, StoredStar) else totals_by_pairs
     return (
-        members.agg(
-            F.expr("sum(sales_amount) AS total_sales"),
-            F.expr("sum(quantity) AS total_quantity"),
-            F.expr("min(order_date) AS first_day"),
-            F.expr("max(order_date) AS last_day"),
-            F.expr("count(DISTINCT order_number) AS total_orders"),
-        )
+        totals(sales, "member", figures, {"total_orders": "order_number", **counted})
         .withColumns(months)
-        .join(shuffled(members.agg(F.expr(own_figure))), "member", "left")
         .join(shuffled(dimension), "member", "left")
         .withColumn(kind.key, F.nullifzero("member"))
     )

@@ -88,3 +88,14 @@ def test_tables_are_stored_in_under_half_the_bytes_of_default_parquet(spark, war
     stored = warehouse.replace("bronze.erp_loc_a101", rows)
     assert bytes_of(stored) < bytes_of(spark.read.parquet(str(tmp_path / "plain"))) / 2
     assert stored.count() == 100_000 and rows.exceptAll(stored).isEmpty()
+
+
+@pytest.mark.parametrize("most_in_a_set", [500, 100_000])
+def test_reports_shuffle_sets_and_stay_exact_for_busy_keys(
+    shop, shop_dir, written_plans, monkeypatch, most_in_a_set
+):
+    monkeypatch.setattr("tallyhouse.operators.distinct._MOST_IN_A_SET", most_in_a_set)
+    reports = gold.write_reports(shop.begin("gold"), StoredStar(shop.layer("gold")), TODAY)
+    assert sum("partial_collect_set(order_number" in plan for plan in written_plans) == 2
+    for name, report in reports.items():
+        assert_as_defined(report, name, shop_dir)
