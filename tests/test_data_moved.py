@@ -99,3 +99,15 @@ def test_reports_shuffle_sets_and_stay_exact_for_busy_keys(
     assert sum("partial_collect_set(order_number" in plan for plan in written_plans) == 2
     for name, report in reports.items():
         assert_as_defined(report, name, shop_dir)
+
+
+def test_the_gold_summary_counts_keys_without_multiplying_the_fact(spark, warehouse, capsys):
+    keys = [None, -(2**63), -65, -64, -1, 0, 1, 1, 31, 32, 63, 64, 65, 2**32, 2**63 - 1]
+    warehouse.create_layer("gold")
+    sales = [("O1", None, key, None, None, None, 2, 1, 2) for key in keys]
+    warehouse.replace("gold.fact_sales", frame(spark, schemas.GOLD["fact_sales"], sales))
+    summary = refresh.gold_summary(warehouse).where("object_name RLIKE 'fact|dim_c'")
+    summary.explain()
+    assert "Expand" not in capsys.readouterr().out
+    expected = [("fact_sales", 15, 13, 0, 30, 61), ("dim_customers", 0, 0, None, None, 0)]
+    assert_rows(summary, expected)
