@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_padded
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.profile import row_count
+from tallyhouse.operators.profile import distinct_integers, row_count
 from tallyhouse.operators.spread import repeat_rows
 from tallyhouse.runtime import in_parallel, materialize
 
@@ -75,7 +75,8 @@ def _mark_unmatched(table: DataFrame, parents: Mapping[str, DataFrame]) -> tuple
 
 def _gapless_range(table: DataFrame, key: str) -> tuple[int, int] | None:
     """The lowest and the highest key, if every integer between them is a key too."""
-    low, high, keys = table.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
+    bounds = table.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    low, high, keys = bounds.select("low", "high", distinct_integers(table, key)).first()
     return (low, high) if keys and keys == high - low + 1 else None
 
 

@@ -109,10 +109,10 @@ def stage_lines(spark: SparkSession, landing: str) -> DataFrame:
     return shifted.selectExpr("file_name", "_id + _shift AS line_no", "extract_name", "line_text")
 
 
-def write_extract(rows: DataFrame, folder: str) -> None:
+def write_extract(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write rows to a new folder as CSV files from which they can be read back unchanged."""
     writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(str(folder), **_DIALECT)
+    writer.csv(str(folder), compression="gzip" if gzip else None, **_DIALECT)
 
 
 def _text_lines(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:

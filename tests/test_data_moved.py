@@ -111,3 +111,11 @@ def test_the_gold_summary_counts_keys_without_multiplying_the_fact(spark, wareho
     assert "Expand" not in capsys.readouterr().out
     expected = [("fact_sales", 15, 13, 0, 30, 61), ("dim_customers", 0, 0, None, None, 0)]
     assert_rows(summary, expected)
+
+
+def test_a_gzipped_extract_is_smaller_and_reads_back_unchanged(spark, tmp_path):
+    rows = [("K1", 'a "b",\r\nc'), ("K2", ""), (None, " Ñ ")] * 2000
+    landing.write_extract(raw(spark, "erp_loc_a101", *rows), tmp_path / "loc_a101", gzip=True)
+    extract = landing.read_extract(spark, str(tmp_path), "erp_loc_a101")
+    assert 0 < bytes_of(extract) < len(rows)
+    assert_rows(extract, rows)
