@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import exploration, trends
-from tallyhouse.operators.numbering import with_row_numbers
 from tallyhouse.plans.star import StoredStar
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.folder import Layer
@@ -57,10 +56,25 @@ def export_result(warehouse: Warehouse, name: str, output: str) -> DataFrame:
 
 
 def in_file_order(exported: DataFrame) -> DataFrame:
-    """Add each record's `row_num` over all files of an export, from 1."""
-    places = ("_metadata.file_name AS _file", "monotonically_increasing_id() AS _record")
+    """Add each record's `row_num` over all files of an export, from 1.
+
+    The records are in order already, so none is shuffled. The sizes of the earlier files and blocks
+    turn a record's place in its own block into its number.
+    """
+    places = (
+        "_metadata.file_name AS _file",
+        "_metadata.file_block_start AS _start",
+        "monotonically_increasing_id() AS _record",
+    )
     placed = materialize(exported.selectExpr("*", *places), "exported")
-    return with_row_numbers(placed, "row_num", ["_file", "_record"]).drop("_file", "_record")
+    records_so_far = "sum(_records) OVER (ORDER BY _file, _start)"
+    shifts = (
+        placed.groupBy("_file", "_start")
+        .agg(F.count("*").alias("_records"), F.max("_record").alias("_last"))
+        .selectExpr("_file", "_start", f"{records_so_far} - _last AS _shift")
+    )
+    shifted = placed.join(F.broadcast(shifts), ["_file", "_start"])
+    return shifted.select(F.expr("_record + _shift AS row_num"), *exported.columns)
 
 
 def _direction(column: str) -> Column:

@@ -119,3 +119,16 @@ def test_a_gzipped_extract_is_smaller_and_reads_back_unchanged(spark, tmp_path):
     extract = landing.read_extract(spark, str(tmp_path), "erp_loc_a101")
     assert 0 < bytes_of(extract) < len(rows)
     assert_rows(extract, rows)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_exported_records_are_numbered_without_a_second_sort(
+    spark, tmp_path, written_plans, multi_line
+):
+    rows, folder = spark.range(0, 3000, 1, 3), str(tmp_path / "export")
+    landing.write_extract(rows, folder)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        numbered = exports.in_file_order(landing.read_csv(spark, [folder], rows.schema, multi_line))
+    numbered.write.format("noop").mode("append").save()
+    assert "rangepartitioning" not in "".join(written_plans)
+    assert_rows(numbered, [(n + 1, n) for n in range(3000)])
