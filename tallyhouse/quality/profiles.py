@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse import schemas
-from tallyhouse.runtime import log_frame, union_all
+from tallyhouse.runtime import in_parallel, materialize, union_all
 from tallyhouse.sources.warehouse import Warehouse
 
-_COLUMN = ("layer", "object_name", "column_name")
-# A value stands in the field of its own type, so that it is compared as that type.
-_FIELDS = {"bigint": "number", "string": "text", "date": "day", "timestamp_ntz": "instant"}
-
 
 def profile_warehouse(warehouse: Warehouse) -> DataFrame:
     """`profile_tables` for bronze, silver without its load time, and the star schema."""
@@ -31,45 +29,36 @@ def profile_warehouse(warehouse: Warehouse) -> DataFrame:
 def profile_tables(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values, range and commonest value per column of each layer and table.
 
-    Every table is read once, and equal values are counted before they are shuffled. Among equally
-    common values the smallest is shown.
+    Each column is read once and counted in its own type, and equal values are counted before they
+    are shuffled. Among equally common values the smallest is shown.
     """
-    columns = [
-        dict(zip(_COLUMN, (*place, name), strict=True), count=0)
-        for place, table in tables.items()
-        for name in table.columns
-    ]
-    # These rows of weight 0 keep the columns of empty tables in the result.
-    listed = log_frame(spark, columns, " string, ".join([*_COLUMN, "count long"]))
-    counts = union_all([*(_value_counts(*place, table) for place, table in tables.items()), listed])
 
-    known = F.expr(" OR ".join(f"{field} IS NOT NULL" for field in _FIELDS.values()))
-    value, count = F.when(known, F.struct(*_FIELDS.values())), F.col("count")
-    commonest = F.min(F.when(known, F.struct(-count, value.alias("value"))))["value"]
-    return counts.groupBy(*_COLUMN).agg(
-        F.sum(count).alias("row_count"),
-        F.sum(F.when(~known, count)).alias("null_count"),
-        F.count_if(known).alias("distinct_count"),
-        _as_text(F.min(value)).alias("min_value"),
-        _as_text(F.max(value)).alias("max_value"),
-        _as_text(commonest).alias("top_value"),
+    def profile(layer: str, name: str) -> DataFrame:
+        table = tables[layer, name]
+        columns = union_all(_column_profile(table, column) for column in table.columns)
+        place = (F.lit(layer).alias("layer"), F.lit(name).alias("object_name"))
+        return materialize(columns.select(*place, "*").coalesce(1), "profile")
+
+    return union_all(in_parallel(spark, [partial(profile, *place) for place in tables]))
+
+
+def _column_profile(table: DataFrame, column: str) -> DataFrame:
+    value, count = F.col("value"), F.col("count")
+    known, kind = F.isnotnull(value), table.schema[column].dataType
+    commonest = F.min(F.when(known, F.struct(-count, value)))["value"]
+    counts = table.groupBy(F.col(column).alias("value")).count()
+    return counts.agg(
+        F.lit(column).alias("column_name"),
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(~known, count))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        _as_text(F.min(value), kind).alias("min_value"),
+        _as_text(F.max(value), kind).alias("max_value"),
+        _as_text(commonest, kind).alias("top_value"),
         F.zeroifnull(F.max(F.when(known, count))).alias("top_count"),
     )
 
 
-def _value_counts(layer: str, name: str, table: DataFrame) -> DataFrame:
-    def cell(column: str, own: str) -> str:
-        fields = (
-            f"CAST({column if kind == own else 'NULL'} AS {kind}) AS {field}"
-            for kind, field in _FIELDS.items()
-        )
-        return f"struct('{column}' AS column_name, {', '.join(fields)})"
-
-    cells = table.selectExpr(f"inline(array({', '.join(cell(*own) for own in table.dtypes)}))")
-    counted = cells.groupBy(*cells.columns).count()
-    return counted.selectExpr(f"'{layer}' AS layer", f"'{name}' AS object_name", "*")
-
-
-def _as_text(value: Column) -> Column:
-    plain = (value[field].cast("string") for field in ("number", "text", "day"))
-    return F.coalesce(*plain, F.substring_index(value["instant"].cast("string"), ".", 1))
+def _as_text(value: Column, kind: DataType) -> Column:
+    text = value.cast("string")
+    return F.substring_index(text, ".", 1) if kind == schemas.TIMESTAMP else text

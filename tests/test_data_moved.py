@@ -121,6 +121,15 @@ def test_a_gzipped_extract_is_smaller_and_reads_back_unchanged(spark, tmp_path):
     assert_rows(extract, rows)
 
 
+def test_columns_are_profiled_without_making_a_row_of_each_cell(spark, written_plans, capsys):
+    table = frame(spark, "number long, text string", [(10, "b"), (9, "a"), (None, "b")])
+    profile = profile_tables(spark, {("bronze", "mixed"): table})
+    profile.explain()
+    assert "Generate" not in "".join([*written_plans, capsys.readouterr().out])
+    figures = [("number", 3, 1, 2, "9", "10", "9", 1), ("text", 3, 0, 2, "a", "b", "b", 2)]
+    assert_rows(profile, [("bronze", "mixed", *own) for own in figures])
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_exported_records_are_numbered_without_a_second_sort(
     spark, tmp_path, written_plans, multi_line
