@@ -141,3 +141,19 @@ def test_exported_records_are_numbered_without_a_second_sort(
     numbered.write.format("noop").mode("append").save()
     assert "rangepartitioning" not in "".join(written_plans)
     assert_rows(numbered, [(n + 1, n) for n in range(3000)])
+
+
+def test_added_order_lines_leave_the_dimensions_as_they_are(spark, shop_dir, tmp_path):
+    warehouse, sales = filled_warehouse(spark, shop_dir), list(SHOP["crm_sales_details"])
+    before = warehouse.gold_loads()
+    for order in ("O5", "N1"):
+        lines = upload_rows("sales_details", f"{order},P1,1,20250301,,,6,2,3")
+        merges.add_sales(warehouse, raw(spark, "stage_csv_lines", *lines))
+        gold.follow_silver(warehouse, TODAY)
+        sales.append((order, "P1", 1, 20250301, None, None, 6, 2, 3))
+    kept = {table for table, load in warehouse.gold_loads().items() if load == before[table]}
+    assert kept == {"dim_customers", "dim_products"} and gold.changed_sources(warehouse) == []
+    final = write_folder(tmp_path, SHOP | {"crm_sales_details": sales})
+    assert_as_defined(warehouse.read("gold.fact_sales"), "gold_fact_sales", final)
+    for report in ("report_customers", "report_products"):
+        assert_as_defined(warehouse.read(f"gold.{report}"), report, final)
